@@ -1,150 +1,159 @@
 """The layer arithmetic that runs inside tasks.
 
-Arrays end in the axes (features, examples); sequences have time as their first axis. A layer takes its
-weights and input and returns its output with a function that, given the output's gradient, fills in the
-weights' gradients and returns the input's.
+Arrays end in the axes (features, examples); sequences have time as their first axis. A layer's weights are
+one matrix: a row per input, then a row per unit of state, then the bias. A layer takes its weights and input
+and returns its output with a function that, given the output's gradient, fills in the weights' gradient and
+returns the input's.
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+Backward = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-class Weights(NamedTuple):
-    """A layer's share of the parameter vector. ``recurrent`` has no rows in a layer without state."""
+# An LSTM's blocks with its three gates side by side, ahead of the candidate.
+SIGMOIDS_FIRST = [0, 1, 3, 2]
 
-    kernel: np.ndarray
-    recurrent: np.ndarray
-    bias: np.ndarray
 
-
-Backward = Callable[[np.ndarray, Weights], np.ndarray]
-
-
-def linear(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+def linear(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """``input * kernel + bias``."""
-    # With a single feature the product is an outer one, which broadcasting does faster.
-    y = weights.kernel.mT * x if x.shape[-2] == 1 else weights.kernel.mT @ x
-    y += weights.bias
-
-    def backward(dy: np.ndarray, gradients: Weights) -> np.ndarray:
-        if x.ndim > weights.kernel.ndim:
-            (x @ dy.mT).sum(0, out=gradients.kernel)
-            dy.sum(0).sum(-1, keepdims=True, out=gradients.bias)
+    kernel = weights[..., :-1, :]
+    y = kernel.mT @ x
+    y += weights[..., -1, :, None]
+
+    def backward(dy: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        if x.ndim > kernel.ndim:
+            gradient[:-1], gradient[-1] = _summed_over_time(x, dy), dy.sum(0).sum(-1)
         else:
-            np.matmul(x, dy.mT, out=gradients.kernel)
-            dy.sum(-1, keepdims=True, out=gradients.bias)
-        return weights.kernel * dy if dy.shape[-2] == 1 else weights.kernel @ dy
+            np.matmul(x, dy.mT, out=gradient[..., :-1, :])
+            np.add.reduce(dy, -1, out=gradient[..., -1, :])
+        # With a single unit the product is an outer one, which broadcasting does faster.
+        return kernel * dy if dy.shape[-2] == 1 else kernel @ dy
 
     return y, backward
 
 
-def relu(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+def relu(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """A linear layer whose negative outputs become 0."""
     y, backward = linear(weights, x)
     np.maximum(y, 0, out=y)
-    return y, lambda dy, gradients: backward(dy * (y > 0), gradients)
+    return y, lambda dy, gradient: backward(dy * (y > 0), gradient)
 
 
-def causal_conv(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+def causal_conv(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """ReLU filters over the values up to each step, zeros standing in before the start. Always first."""
-    taps = weights.kernel.shape[0]
+    taps = len(weights) - 1
     padded = np.concatenate([np.zeros((taps - 1, x.shape[-1]), x.dtype), x[:, 0]])
     return relu(weights, sliding_window_view(padded, taps, axis=0).mT)
 
 
-def rnn(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+def rnn(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """A tanh recurrent layer (Elman 1990) that gives its state at every step."""
-    states, into_inputs = linear(weights, x)
-    recurrent = np.ascontiguousarray(weights.recurrent.mT)
-    previous = np.tanh(states[0], out=states[0])
-    for state in states[1:]:
-        state += recurrent @ previous
-        previous = np.tanh(state, out=state)
-
-    def backward(dy: np.ndarray, gradients: Weights) -> np.ndarray:
-        dz = 1 - states * states
-        later = np.zeros_like(dz[0])
-        for step, from_above in zip(dz[::-1], dy[::-1]):
-            later += from_above
-            step *= later
-            later = weights.recurrent @ step
-        (states[:-1] @ dz[1:].mT).sum(0, out=gradients.recurrent)
-        return into_inputs(dz, gradients)
+    inputs, states = _with_room_for_state(weights, x)
+    transposed = np.ascontiguousarray(weights.T)
+    for step, state in zip(inputs, states):
+        np.tanh(transposed.dot(step), out=state)
+
+    def backward(dy: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        dz, without_bias = 1 - states * states, weights[:-1]
+        d_inputs, dx, d_states = _gradient_room(inputs, x)
+        for step, from_above, from_later, d_input in zip(dz[::-1], dy[::-1], d_states[::-1], d_inputs[::-1]):
+            step *= from_above + from_later
+            without_bias.dot(step, out=d_input)
+        gradient[...] = _summed_over_time(inputs, dz)
+        return dx
 
     return states, backward
 
 
-def rnn_last(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+def rnn_last(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """A tanh recurrent layer that gives only its last state."""
     states, through_time = rnn(weights, x)
 
-    def backward(dy: np.ndarray, gradients: Weights) -> np.ndarray:
+    def backward(dy: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         per_step = np.zeros_like(states)
         per_step[-1] = dy
-        return through_time(per_step, gradients)
+        return through_time(per_step, gradient)
 
     return states[-1], backward
 
 
-def lstm(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+def lstm(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """An LSTM (Hochreiter and Schmidhuber 1997) with the blocks input, forget, candidate, output."""
-    gates, into_inputs = linear(weights, x)
-    enter, keep, candidate, show = np.split(gates, 4, axis=-2)
-    recurrent = np.ascontiguousarray(weights.recurrent.mT)
-    cells, squashed, outputs = (np.empty(enter.shape, gates.dtype) for _ in range(3))
+    inputs, outputs = _with_room_for_state(weights, x)
+    units = outputs.shape[-2]
     # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four blocks and cannot overflow.
-    half = np.full_like(gates[0], 0.5)
-    np.split(half, 4, axis=-2)[2][...] = 1
-    lift = 1 - half
+    blocks = np.ascontiguousarray(np.stack(np.split(weights.mT, 4, axis=-2))[SIGMOIDS_FIRST])
+    blocks[:3] /= 2
+    gates = np.empty((len(x), 4, *outputs.shape[1:]), x.dtype)
+    cells, squashed = np.empty((2, len(x) + 1, *outputs.shape[1:]), x.dtype)
+    cells[0] = 0
     for t, step in enumerate(gates):
-        if t:
-            step += recurrent @ outputs[t - 1]
-        step *= half
-        np.tanh(step, out=step)
-        step *= half
-        step += lift
-        cell = np.multiply(enter[t], candidate[t], out=cells[t])
-        if t:
-            cell += keep[t] * cells[t - 1]
-        np.multiply(show[t], np.tanh(cell, out=squashed[t]), out=outputs[t])
-
-    def backward(dy: np.ndarray, gradients: Weights) -> np.ndarray:
-        dz = gates * (1 - gates)
+        np.tanh(np.matmul(blocks, inputs[t], out=step), out=step)
+        sigmoids = step[:3]
+        sigmoids += 1
+        sigmoids *= 0.5
+        enter, keep, show, candidate = step
+        cell = np.multiply(keep, cells[t], out=cells[t + 1])
+        cell += enter * candidate
+        np.multiply(show, np.tanh(cell, out=squashed[t]), out=outputs[t])
+
+    def backward(dy: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        d_inputs, dx, d_outputs = _gradient_room(inputs, x)
+        dz = np.empty((*outputs.shape[1:-2], 4 * units, x.shape[-1]), x.dtype)
         d_enter, d_keep, d_candidate, d_show = np.split(dz, 4, axis=-2)
-        d_enter *= candidate
-        d_keep[0] = 0
-        d_keep[1:] *= cells[:-1]
-        np.multiply(enter, 1 - candidate * candidate, out=d_candidate)
-        d_show *= squashed
-        output_slope = show * (1 - squashed * squashed)
-        cell_blocks = dz.reshape(*dz.shape[:-2], 4, -1, dz.shape[-1])[..., :3, :, :]
-        d_output, d_cell = np.zeros_like(cells[0]), np.zeros_like(cells[0])
-        for t in reversed(range(len(dz))):
-            d_output += dy[t]
-            d_cell += d_output * output_slope[t]
-            d_show[t] *= d_output
-            cell_blocks[t] *= d_cell[..., None, :, :]
-            d_cell *= keep[t]
-            d_output = weights.recurrent @ dz[t]
-        (outputs[:-1] @ dz[1:].mT).sum(0, out=gradients.recurrent)
-        return into_inputs(dz, gradients)
+        d_cell, without_bias = np.zeros_like(cells[0]), weights[..., :-1, :]
+        total, by_example = np.zeros(weights.mT.shape, x.dtype), np.ascontiguousarray(inputs.mT)
+        for t in reversed(range(len(x))):
+            enter, keep, show, candidate = gates[t]
+            enter_slope, keep_slope, show_slope = gates[t, :3] * (1 - gates[t, :3])
+            d_output = dy[t] + d_outputs[t]
+            d_cell += d_output * (show - outputs[t] * squashed[t])
+            np.multiply(d_cell, candidate * enter_slope, out=d_enter)
+            np.multiply(d_cell, cells[t] * keep_slope, out=d_keep)
+            np.multiply(d_cell, enter * (1 - candidate * candidate), out=d_candidate)
+            np.multiply(d_output, squashed[t] * show_slope, out=d_show)
+            d_cell *= keep
+            np.matmul(without_bias, dz, out=d_inputs[t])
+            total += dz @ by_example[t]
+        gradient[...] = total.mT
+        return dx
 
     return outputs, backward
 
 
-def bilstm(weights: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+def bilstm(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """Two LSTMs, stacked on the weights' first axis. The second reads backwards; outputs are joined."""
     both, through_time = lstm(weights, np.stack([x, x[::-1]], axis=1))
 
-    def backward(dy: np.ndarray, gradients: Weights) -> np.ndarray:
+    def backward(dy: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         forwards, backwards = np.split(dy, 2, axis=-2)
-        dx = through_time(np.stack([forwards, backwards[::-1]], axis=1), gradients)
+        dx = through_time(np.stack([forwards, backwards[::-1]], axis=1), gradient)
         return dx[:, 0] + dx[::-1, 1]
 
     return np.concatenate([both[:, 0], both[::-1, 1]], axis=-2), backward
 
 
+def _with_room_for_state(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each step's ``[input, previous state, 1]``, and a view in which step t writes the state for t + 1."""
+    features = x.shape[-2]
+    joined = np.empty((len(x) + 1, *x.shape[1:-2], weights.shape[-2], x.shape[-1]), x.dtype)
+    joined[0], joined[:-1, ..., :features, :], joined[..., -1, :] = 0, x, 1
+    return joined[:-1], joined[1:, ..., features:-1, :]
+
+
+def _gradient_room(inputs: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Room for the gradient of each step's input and previous state, with views by input and by own state."""
+    features = x.shape[-2]
+    joined = np.empty((len(x) + 1, *inputs[0, ..., :-1, :].shape), x.dtype)
+    joined[-1] = 0
+    return joined[:-1], joined[:-1, ..., :features, :], joined[1:, ..., features:, :]
+
+
+def _summed_over_time(x: np.ndarray, dy: np.ndarray) -> np.ndarray:
+    return x.swapaxes(0, 1).reshape(x.shape[1], -1) @ dy.swapaxes(0, 1).reshape(dy.shape[1], -1).T
+
+
 LAYERS = {layer.__name__: layer for layer in (linear, relu, causal_conv, rnn, rnn_last, lstm, bilstm)}

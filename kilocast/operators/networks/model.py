@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kilocast.operators.networks.layers import LAYERS, Weights
+from kilocast.operators.networks.layers import LAYERS
 
 # Supplied networks state neither their window nor their output scale; these are the ones they assume.
 SUPPLIED_WINDOW = 30
@@ -33,12 +33,20 @@ class Layer(NamedTuple):
     inputs: int
     units: int
 
-    def shapes(self) -> tuple[tuple[int, ...], ...]:
-        """The shapes of kernel, recurrent weights and bias."""
+    @property
+    def state(self) -> int:
+        """How many values the layer carries from one step to the next."""
+        return self.units if self.kind in ("rnn", "rnn_last", "lstm", "bilstm") else 0
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        """The shape of its weights."""
         directions = (2,) if self.kind == "bilstm" else ()
-        columns = self.units * (4 if self.kind in ("lstm", "bilstm") else 1)
-        state = self.units if self.kind in ("rnn", "rnn_last", "lstm", "bilstm") else 0
-        return (*directions, self.inputs, columns), (*directions, state, columns), (*directions, columns, 1)
+        return *directions, self.inputs + self.state + 1, self.units * (4 if "lstm" in self.kind else 1)
+
+    def parts(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of its weights: the kernel, the recurrent weights, and the bias as a single row."""
+        return np.split(weights, [self.inputs, self.inputs + self.state], axis=-2)
 
 
 @dataclass(frozen=True)
@@ -52,18 +60,16 @@ class Architecture:
     @property
     def size(self) -> int:
         """The number of parameters."""
-        return sum(math.prod(shape) for layer in self.layers for shape in layer.shapes())
+        return sum(math.prod(layer.shape) for layer in self.layers)
 
-    def split(self, parameters: np.ndarray) -> list[Weights]:
+    def split(self, parameters: np.ndarray) -> list[np.ndarray]:
         """Each layer's weights as views of ``parameters``. Leading axes, for stacked networks, are kept."""
-        shapes = [shape for layer in self.layers for shape in layer.shapes()]
-        parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in shapes])[:-1], axis=-1)
-        views = [part.reshape(*parameters.shape[:-1], *shape) for part, shape in zip(parts, shapes)]
-        return [Weights(*views[first : first + 3]) for first in range(0, len(views), 3)]
+        parts = np.split(parameters, np.cumsum([math.prod(layer.shape) for layer in self.layers]), axis=-1)
+        return [part.reshape(*parameters.shape[:-1], *layer.shape) for layer, part in zip(self.layers, parts)]
 
     def forward(
-        self, weights: Sequence[Weights], windows: np.ndarray
-    ) -> tuple[np.ndarray, Callable[[np.ndarray, Sequence[Weights]], None]]:
+        self, weights: Sequence[np.ndarray], windows: np.ndarray
+    ) -> tuple[np.ndarray, Callable[[np.ndarray, Sequence[np.ndarray]], None]]:
         """Map (window, examples) to (outputs, examples): one output, or one per step.
 
         The function returned with them takes the outputs' gradient and fills in those of the weights.
@@ -74,7 +80,7 @@ class Architecture:
             x, step = LAYERS[layer.kind](layer_weights, x)
             steps.append(step)
 
-        def backward(d_outputs: np.ndarray, gradients: Sequence[Weights]) -> None:
+        def backward(d_outputs: np.ndarray, gradients: Sequence[np.ndarray]) -> None:
             dy = (d_outputs * self.output_scale).reshape(x.shape)
             for step, layer_gradients in zip(reversed(steps), reversed(gradients)):
                 dy = step(dy, layer_gradients)
@@ -86,14 +92,15 @@ class Architecture:
         random = np.random.default_rng(seed)
         parameters = np.zeros(self.size)
         for layer, weights in zip(self.layers, self.split(parameters)):
-            fan_out = weights.kernel.shape[-1] * (layer.inputs if layer.kind == "causal_conv" else 1)
+            kernel, recurrent, bias = layer.parts(weights)
+            fan_out = kernel.shape[-1] * (layer.inputs if layer.kind == "causal_conv" else 1)
             limit = math.sqrt(6 / (layer.inputs + fan_out))
-            weights.kernel[...] = random.uniform(-limit, limit, weights.kernel.shape)
-            if weights.recurrent.size:
-                basis, triangle = np.linalg.qr(random.standard_normal(weights.recurrent.mT.shape))
-                weights.recurrent[...] = basis.mT * np.sign(np.linalg.diagonal(triangle))[..., None]
-            if layer.kind in ("lstm", "bilstm"):
-                weights.bias[..., layer.units : 2 * layer.units, :] = 1
+            kernel[...] = random.uniform(-limit, limit, kernel.shape)
+            if layer.state:
+                basis, triangle = np.linalg.qr(random.standard_normal(recurrent.mT.shape))
+                recurrent[...] = basis.mT * np.sign(np.linalg.diagonal(triangle))[..., None]
+            if "lstm" in layer.kind:
+                bias[..., layer.units : 2 * layer.units] = 1
         return parameters
 
 
@@ -178,8 +185,8 @@ class Network:
         """Plain lists and numbers. ``layers`` has the form of the table of supplied networks."""
         layers = []
         for layer, weights in zip(self.architecture.layers, self.architecture.split(self.parameters)):
-            directions = zip(*weights) if layer.kind == "bilstm" else [weights]
-            for kind, (kernel, recurrent, bias) in zip(SAVED_KINDS[layer.kind], directions):
+            for kind, matrix in zip(SAVED_KINDS[layer.kind], weights.reshape(-1, *layer.shape[-2:])):
+                kernel, recurrent, bias = layer.parts(matrix)
                 matrices = {"kernel": kernel.tolist(), "recurrent": recurrent.tolist() or None}
                 layers.append({"kind": kind, **matrices, "bias": bias.ravel().tolist()})
         return {
@@ -216,6 +223,6 @@ def _read_layers(entries: Sequence[Mapping]) -> tuple[tuple[Layer, ...], np.ndar
                 raise ValueError(f"Unknown kind of layer: {unknown!r}")
         units = len(entry["recurrent"] or entry["bias"])
         layers.append(Layer(kind, len(entry["kernel"]), units))
-        directions = [entry, following] if kind == "bilstm" else [entry]
-        parameters += [np.ravel(saved[part] or []) for part in Weights._fields for saved in directions]
+        for saved in [entry, following] if kind == "bilstm" else [entry]:
+            parameters.append(np.ravel([*saved["kernel"], *(saved["recurrent"] or ()), saved["bias"]]))
     return tuple(layers), np.concatenate(parameters)

@@ -42,7 +42,7 @@ def forecast_by_version(networks: Mapping[int, Network], version: str | Column,
 def score_windows(architecture: Architecture, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Inside a task: the forecast for each row of ``windows``."""
     weights = architecture.split(parameters)
-    batch = SEQUENCE_BATCH if any(layer.recurrent.size for layer in weights) else DENSE_BATCH
+    batch = SEQUENCE_BATCH if any(layer.state for layer in architecture.layers) else DENSE_BATCH
     forecasts = np.empty(len(windows))
     for first in range(0, len(windows), batch):
         outputs, _ = architecture.forward(weights, windows[first : first + batch].T)
