@@ -40,4 +40,5 @@ def median_ae(actual: str, prediction: str) -> Column:
 
 def r2(actual: str, prediction: str) -> Column:
     """Share of the actual values' variance that the predictions explain; null if they are constant."""
-    return F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(mse(actual, prediction), F.var_pop(actual)))
+    scored = F.when(F.col(prediction).isNotNull(), F.col(actual))
+    return F.when(F.min(scored) < F.max(scored), 1 - F.try_divide(mse(actual, prediction), F.var_pop(scored)))

@@ -15,7 +15,7 @@ from kilocast.operators.series import Layout
 # Variation below this share of a series' level is floating-point noise.
 NOISE = 1e-9
 # A season counts if it explains this share of what the trend leaves, after allowing for its free effects.
-MIN_SEASON_STRENGTH = 0.3
+MIN_SEASON_STRENGTH = 0.15
 MIN_SEASON_CYCLES = 3
 # Spikes and level shifts are judged against this many rows, in multiples of the typical step between rows.
 NEIGHBOURHOOD = 7
@@ -85,7 +85,7 @@ def _split_off(rows: DataFrame, component: str) -> DataFrame:
 
 
 def _with_season(rows: DataFrame, layout: Layout, season: Season) -> DataFrame:
-    """Add the season's mean effect per phase, where the series is long enough and the effects are clear."""
+    """Add the season's median effect per phase, where the series is long enough and the effects are clear."""
     reach, whole = season.days // 2, layout.whole()
     by_day = whole.orderBy("_day")
     # The centred mean is the difference of two running totals, so a long cycle costs no more than a short.
@@ -100,18 +100,17 @@ def _with_season(rows: DataFrame, layout: Layout, season: Season) -> DataFrame:
         & (F.col("step_days") <= reach)
     )
     swing, effect = F.col("_swing"), F.col("_effect")
-    # Adjusted R^2: each phase's effect costs one degree of freedom, which its rows share.
+    # Sizes are compared, not squares, so that one spike cannot hide a season. Each phase's effect costs
+    # one degree of freedom, which its rows share.
     freedom = F.sum(F.when(swing.isNotNull(), 1 - 1 / F.col("_peers"))).over(whole)
-    unexplained = F.try_divide(F.sum((swing - effect) ** 2).over(whole), freedom)
-    variance = F.var_samp(swing).over(whole)
-    detected = (unexplained < (1 - MIN_SEASON_STRENGTH) * variance) & (
-        F.sqrt(variance) > NOISE * F.max(F.abs("trend")).over(whole)
-    )
+    unexplained = F.try_divide(F.sum(F.abs(swing - effect)).over(whole), freedom)
+    size = F.avg(F.abs(swing)).over(whole)
+    detected = (unexplained < (1 - MIN_SEASON_STRENGTH) * size) & (size > NOISE * F.max(F.abs("trend")).over(whole))
     same_phase = layout.whole("_phase")
     return (
         rows.withColumns({"_day": F.unix_date(layout.time), "_phase": season.phase(layout.time)})
         .withColumn("_swing", F.when(measurable, F.col("trend") - total / count))
-        .withColumns({"_effect": F.avg(swing).over(same_phase), "_peers": F.count(swing).over(same_phase)})
+        .withColumns({"_effect": F.median(swing).over(same_phase), "_peers": F.count(swing).over(same_phase)})
         .withColumn(season.name, F.coalesce(F.when(detected, effect - F.avg(effect).over(whole)), F.lit(0.0)))
         .select(*rows.columns, season.name)
     )

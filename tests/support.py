@@ -1,5 +1,6 @@
 """Building small input tables, running SQL on them with DuckDB, and comparing results."""
 
+import importlib.util
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -40,6 +41,14 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_of(job) -> str | None:
+    """The SQL that lies beside a job, if there is any."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
+
+
 def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows in an order that small differences between floats do not upset."""
     if isinstance(result, DataFrame):
