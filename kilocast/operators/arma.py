@@ -19,6 +19,7 @@ MAX_ITERATIONS = 25
 # A search ends once a step gains less than this much AIC, which is too little to change a choice.
 MIN_AIC_GAIN = 0.01
 VALUES_PER_STACK = 2**15
+VALUES_PER_SLICE = 2**10
 FIT_SCHEMA = "struct<drift: double, ar: array<double>, ma: array<double>, variance: double, shocks: array<double>>"
 
 
@@ -111,24 +112,30 @@ def _residuals(coefficients: np.ndarray, design: np.ndarray, target: np.ndarray,
 
 
 def _invert_ma(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Solve ``y[t] = signal[t] - sum(ma[j] * y[t-j])`` along the last axis, without a loop over time.
+    """Solve ``y[t] = signal[t] - sum(ma[j] * y[t-j])`` for arrays of (series, signals, time).
 
     Multiplying both sides by the lag polynomial with alternating signs leaves one in even lags only
-    (cyclic reduction), so each pass doubles the distance at which values still depend on each other.
+    (cyclic reduction). That is repeated until values depend on each other only from so far that the
+    recursion can advance by large slices, however few the series.
     """
-    order, length = ma.shape[1], signals.shape[-1]
-    polynomial = np.concatenate([np.ones((len(ma), 1)), ma], axis=1)
-    stride = 1
-    while order and stride < length:
-        mirrored = polynomial * (-1) ** np.arange(order + 1)
-        filtered, product = signals.copy(), np.zeros((len(ma), 2 * order + 1))
-        for lag in range(order + 1):
-            product[:, lag : lag + order + 1] += mirrored[:, lag, None] * polynomial
-            if 0 < lag * stride < length:
-                filtered[..., lag * stride :] += mirrored[:, lag, None, None] * signals[..., : -lag * stride]
-        signals, polynomial, stride = filtered, product[:, ::2], 2 * stride
-        polynomial[np.abs(polynomial) < 1e-30] = 0
-    return signals
+    if not ma.shape[1]:
+        return signals
+    length = signals.shape[-1]
+    y = signals.reshape(-1, length).T.copy()
+    polynomial = np.vstack([np.ones(len(ma)), ma.T]).repeat(signals.shape[1], axis=1)
+    terms, stride = len(polynomial), 1
+    while stride < length and stride * y.shape[1] < VALUES_PER_SLICE:
+        before, product = y.copy(), np.zeros((2 * terms - 1, y.shape[1]))
+        for lag, weight in enumerate(polynomial * (-1) ** np.arange(terms)[:, None]):
+            product[lag : lag + terms] += weight * polynomial
+            if lag:
+                y[lag * stride :] += weight * before[: -lag * stride]
+        polynomial, stride = product[::2], 2 * stride
+    for start in range(stride, length, stride):
+        current = y[start : start + stride]
+        for weight, earlier in zip(polynomial[1:], range(start - stride, -1, -stride)):
+            current -= weight * y[earlier : earlier + len(current)]
+    return np.ascontiguousarray(y.T).reshape(signals.shape)
 
 
 def _invertible(ma: np.ndarray) -> np.ndarray:

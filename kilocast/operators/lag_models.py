@@ -25,7 +25,7 @@ def feature_names(lags: int) -> list[str]:
 
 def lag_table(rows: DataFrame, layout: Layout, lags: int) -> DataFrame:
     """Add ``pos``, the series' ``length``, the weekday ``dow`` from Sunday's 1, and the lags."""
-    lagged = with_lags(with_series_totals(rows, layout, length=F.count("*")), layout, lags)
+    lagged = with_series_totals(with_lags(rows, layout, lags), layout, length=F.count("*"))
     return lagged.withColumn("dow", F.dayofweek(layout.time))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from kilocast.session import broadcast_if_small, materialize, task_count
 
 JOIN_SALTS = 32
+# A window this wide multiplies its rows' size after the shuffle, so small partitions must not be coalesced.
+WIDE_WINDOW = 16
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,6 @@ def with_window_columns(
     *,
     before: int = 0,
     after: int = 0,
-    spread: bool = False,
 ) -> DataFrame:
     """Add ``pos``, a row's place in its series from 0, and window expressions over the series' order.
 
@@ -74,13 +75,12 @@ def with_window_columns(
         columns: Builds the new columns from the ordered window.
         before: How many rows back the expressions look at most.
         after: How many rows ahead they look at most.
-        spread: Use every core however small the shuffle is, because costly work per row follows.
     """
     chunked = layout.block is not None
     group = [*layout.keys, "_chunk"] if chunked else list(layout.keys)
     if chunked:
         rows = _copy_to_chunks(rows, layout, before, after)
-    if spread and group:
+    if before + after >= WIDE_WINDOW and group:
         rows = rows.repartition(task_count(rows.sparkSession), *group)
     window = Window.partitionBy(*group).orderBy(layout.time, *layout.ties)
     pos = F.row_number().over(window).cast("long") - 1

@@ -15,14 +15,20 @@ def lag_names(count: int, prefix: str = "values") -> list[str]:
 
 
 def with_lags(rows: DataFrame, layout: Layout, count: int, prefix: str = "values") -> DataFrame:
-    """Add ``pos`` and one column for each of the ``count`` previous values. A null keeps its place."""
-    names = lag_names(count, prefix)
-    return with_window_columns(
+    """Add ``pos`` and a column for each of the ``count`` previous values. A null or NaN gives a null lag."""
+    # One list per row is several times faster than as many lag frames. It would skip nulls, but not NaN.
+    value = F.coalesce(layout.value, F.lit(float("nan")))
+    lags = {
+        name: F.expr(f"nanvl(try_element_at(_earlier, -{lag}), NULL)")
+        for lag, name in enumerate(lag_names(count, prefix), 1)
+    }
+    earlier = with_window_columns(
         rows,
         layout,
-        lambda window: {name: F.lag(layout.value, lag).over(window) for lag, name in enumerate(names, 1)},
+        lambda window: {"_earlier": F.collect_list(value).over(window.rowsBetween(-count, -1))},
         before=count,
     )
+    return earlier.withColumns(lags).drop("_earlier")
 
 
 def with_previous(rows: DataFrame, layout: Layout, *columns: str) -> DataFrame:
@@ -42,7 +48,7 @@ def with_history(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
     )
 
 
-def labelled_windows(rows: DataFrame, layout: Layout, size: int, *, spread: bool = False) -> DataFrame:
+def labelled_windows(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
     """The rows that end a null-free run of ``size`` inputs ``x`` and one label, the row's own value.
 
     ``first_time`` is the time of the oldest input.
@@ -55,7 +61,6 @@ def labelled_windows(rows: DataFrame, layout: Layout, size: int, *, spread: bool
             "first_time": F.lag(layout.time, size).over(window),
         },
         before=size,
-        spread=spread,
     )
     return runs.where((F.size("x") == size) & F.col(layout.value).isNotNull())
 
@@ -67,7 +72,7 @@ def sequence_windows(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
 
 
 def with_trailing_window(
-    rows: DataFrame, layout: Layout, size: int, following: Sequence[str] = (), *, spread: bool = False
+    rows: DataFrame, layout: Layout, size: int, following: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``x``, the non-null values among the last ``size`` rows including this one, oldest first.
 
@@ -83,13 +88,12 @@ def with_trailing_window(
         },
         before=size - 1,
         after=1,
-        spread=spread,
     )
 
 
-def scoring_windows(rows: DataFrame, layout: Layout, size: int, *, spread: bool = False) -> DataFrame:
+def scoring_windows(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
     """The rows whose trailing window is complete, including the last one, which looks past the data."""
-    return with_trailing_window(rows, layout, size, [layout.time], spread=spread).where(F.size("x") == size)
+    return with_trailing_window(rows, layout, size, [layout.time]).where(F.size("x") == size)
 
 
 def example_runs(numbered: DataFrame, layout: Layout, size: int, examples_per_run: int = 32) -> DataFrame:

@@ -63,8 +63,8 @@ def lag_imputation(spark: SparkSession, source: str, *, eval_start: date = EVAL_
     """
     own, real = windows.lag_names(lags, "own"), windows.lag_names(lags, "real")
     training = splits.split_at_date("times", eval_start) == splits.TRAIN
-    rows = with_series_totals(read_daily(spark, source, keep_nulls=True), DAILY, train_rows=F.count(F.when(training, 1)))
-    rows = windows.with_lags(rows, DAILY, lags, "real")
+    rows = windows.with_lags(read_daily(spark, source, keep_nulls=True), DAILY, lags, "real")
+    rows = with_series_totals(rows, DAILY, train_rows=F.count(F.when(training, 1)))
     # A lag within a row's own data set is its real lag, unless that reaches back past the set's start.
     rows = rows.withColumn("own_pos", F.col("pos") - F.when(training, 0).otherwise(F.col("train_rows")))
     rows = rows.withColumns({name: F.expr(f"if(own_pos > {i}, {real[i]}, NULL)") for i, name in enumerate(own)})

@@ -7,7 +7,7 @@ from kilocast.session import output_folder
 from kilocast.sources import intraday_feed
 from kilocast.sources.requests import FetchPolicy, fetch, plan_requests, wanted_spans
 from kilocast.sources.stored import StoredTable
-from kilocast.sources.tables import FEED_ENDPOINTS, FETCH_RANGES, INTRADAY_PAYLOADS
+from kilocast.sources.tables import DAILY_PAYLOADS, FEED_ENDPOINTS, FETCH_RANGES, INTRADAY_PAYLOADS
 
 
 def feed_request_plan(spark: SparkSession, source: str) -> DataFrame:
@@ -18,9 +18,26 @@ def feed_request_plan(spark: SparkSession, source: str) -> DataFrame:
 def fetch_planned_requests(
     spark: SparkSession, source: str, *, output: str | None = None, tasks: int | None = None
 ) -> DataFrame:
-    """Fetch every wanted range from the feeds' endpoints; see :func:`land_answers`."""
+    """Fetch every wanted range from the feeds' endpoints, as :func:`land_answers` does.
+
+    The answers are also appended to the two payload tables in ``output``, which is therefore a source for
+    the ingest and streaming jobs. A failed request has a null body there.
+    """
+    output = output_folder(spark, output)
     ranges, endpoints = FETCH_RANGES.read(spark, source), FEED_ENDPOINTS.read(spark, source)
-    return land_answers(ranges, endpoints, output_folder(spark, output), FetchPolicy(tasks=tasks))
+    report = land_answers(ranges, endpoints, output, FetchPolicy(tasks=tasks))
+    payloads = _landed(spark, output).read().withColumns(
+        {
+            "payload_id": F.xxhash64("url", "fetched_at"),
+            "body": F.make_valid_utf8(F.col("body").cast("string")),
+            "feed_day": F.col("first_day"),
+            "start_date": F.col("first_day"),
+            "end_date": F.col("last_day"),
+        }
+    )
+    for table, cadence in ((DAILY_PAYLOADS, "daily"), (INTRADAY_PAYLOADS, "intraday")):
+        table.append(payloads.join(endpoints.where(F.col("cadence") == cadence), "feed", "semi"), output)
+    return report
 
 
 def land_answers(ranges: DataFrame, endpoints: DataFrame, output: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
@@ -30,7 +47,7 @@ def land_answers(ranges: DataFrame, endpoints: DataFrame, output: str, policy: F
     succeeded, and its body's length and MD5.
     """
     answers = fetch(plan_requests(ranges, endpoints), policy).withColumn("fetched_at", F.localtimestamp())
-    landed = StoredTable(ranges.sparkSession, f"{output}/landed").replace(answers).read()
+    landed = _landed(ranges.sparkSession, output).replace(answers).read()
     return landed.select(
         "zone_id",
         "feed",
@@ -55,3 +72,7 @@ def pending_request_backfill(spark: SparkSession, source: str) -> DataFrame:
         F.bool_or(F.size("records") > 0).alias("done"),
     )
     return wanted.join(tried, request, "left").where("done IS NOT TRUE").drop("done").fillna({"attempts": 0})
+
+
+def _landed(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/landed")

@@ -13,10 +13,11 @@ from kilocast.sources import daily_feed, intraday_feed
 from kilocast.sources.catalog import Namespace
 from kilocast.sources.csv_files import csv_export, read_detecting_types, read_lines
 from kilocast.sources.series import KWH_PER_GWH, read_daily, read_daily_feed, timed
-from kilocast.sources.stored import StoredTable
-from kilocast.sources.tables import CSV_FILES, DAILY_PAYLOADS, INTRADAY_ACTUALS, INTRADAY_PAYLOADS
+from kilocast.sources.stored import StoredTable, by_month
+from kilocast.sources.tables import CSV_FILES, DAILY_DEMAND, DAILY_PAYLOADS, INTRADAY_ACTUALS, INTRADAY_PAYLOADS
 
 DELIVERY_SCHEMA = "dataset string, file_id bigint, zone_id bigint, times date, values double"
+MERGED_SCHEMA = "zone_id bigint, ts timestamp_ntz, dem double, added boolean"
 
 
 def daily_feed_ingest(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -45,17 +46,17 @@ def daily_series_upsert(spark: SparkSession, source: str, *, output: str | None
     as ``action``: inserted, updated, unchanged, or kept for want of a point.
     """
     key = list(daily_feed.POINT_KEY)
-    table = StoredTable(spark, f"{output_folder(spark, output)}/series", key=key)
+    table = StoredTable(spark, f"{output_folder(spark, output)}/series", DAILY_DEMAND.schema, key=key, partition=by_month("times"))
     if not table.exists():
         table.replace(read_daily(spark, source, keep_nulls=True).select(*key, "demand"))
-    stored = table.read().select(*key, F.struct("demand").alias("stored"))
+    fetched = materialize(read_daily_feed(spark, source).select(*key, "demand"))
+    stored = table.read(near=fetched).select(*key, F.struct("demand").alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored.demand") == F.col("demand"), "unchanged")
         .otherwise("updated")
     )
-    merge = read_daily_feed(spark, source).join(stored, key, "left")
-    merge = materialize(merge.select(*key, "demand", action.alias("action")))
+    merge = materialize(fetched.join(stored, key, "left").select(*key, "demand", action.alias("action")))
     table.append(merge.where("action != 'unchanged'").drop("action"))
     return table.read().join(merge.drop("demand"), key, "left").fillna({"action": "kept"})
 
@@ -110,20 +111,15 @@ def csv_warehouse_load(
     """
     output = output_folder(spark, output)
     warehouse = Namespace(spark, f"{output}/warehouse", namespace)
-
-    def load_once(table: str, rows: DataFrame) -> None:
-        if warehouse.exists(table):
-            rows = rows.join(warehouse.table(table).select("file_id").distinct(), "file_id", "anti")
-        warehouse.append(table, rows)
-
     files = CSV_FILES.read(spark, source).where(F.col("dataset").isin(TRAIN, EVAL))
-    lines = materialize(read_lines(files).where("line_no > 0"))
-    load_once("rejected_lines", lines.where("reason IS NOT NULL").drop("times", "values"))
+    lines = materialize(read_lines(_not_yet_in(warehouse, [TRAIN, EVAL], files)).where("line_no > 0"))
+    rejected = lines.where("reason IS NOT NULL").drop("times", "values")
+    warehouse.append("rejected_lines", _not_yet_in(warehouse, ["rejected_lines"], rejected))
     accepted = lines.where("reason IS NULL").select("dataset", "file_id", "zone_id", "times", "values")
     [staged] = csv_export(spark, f"{output}/staging").replace(accepted).commits()
     typed = read_detecting_types(spark, staged, DELIVERY_SCHEMA)
     for dataset in (TRAIN, EVAL):
-        load_once(dataset, typed.where(F.col("dataset") == dataset).drop("dataset"))
+        warehouse.append(dataset, typed.where(F.col("dataset") == dataset).drop("dataset"))
     queries = (
         f"SELECT '{dataset}' AS dataset, file_id, zone_id, times, `values` AS scaled, dayofweek(times) AS dow"
         f" FROM `{warehouse.name}`.{dataset}"
@@ -141,7 +137,7 @@ def intraday_feed_ingest(spark: SparkSession, source: str, *, output: str | None
     records = materialize(intraday_feed.read_all_records(INTRADAY_PAYLOADS.read(spark, source)))
     StoredTable(spark, f"{output}/quarantine").insert_missing(intraday_feed.rejected_records(records))
     plan, actuals = (
-        StoredTable(spark, f"{output}/{feed}")
+        StoredTable(spark, f"{output}/{feed}", intraday_feed.table_schema(feed), partition=by_month("ts"))
         .insert_missing(intraday_feed.good_records(records, feed))
         .read()
         .withColumn("feed", F.lit(feed))
@@ -156,10 +152,17 @@ def intraday_actuals_merge(spark: SparkSession, source: str, *, output: str | No
     Only records that it lacks are written, marked as ``added``; nothing is overwritten.
     """
     record = ["zone_id", "ts", "dem"]
-    table = StoredTable(spark, f"{output_folder(spark, output)}/actuals")
+    table = StoredTable(spark, f"{output_folder(spark, output)}/actuals", MERGED_SCHEMA, partition=by_month("ts"))
     if not table.exists():
         held = timed(INTRADAY_ACTUALS.read(spark, source)).select(*record).distinct()
         table.replace(held.withColumn("added", F.lit(False)))
     records = intraday_feed.read_records(INTRADAY_PAYLOADS.read(spark, source), "actuals")
     fetched = intraday_feed.good_records(records, "actuals").withColumn("added", F.lit(True))
-    return table.insert_missing(fetched, record).read()
+    return table.insert_missing(materialize(fetched), record).read()
+
+
+def _not_yet_in(warehouse: Namespace, tables: list[str], rows: DataFrame) -> DataFrame:
+    """The rows of files from which none of the tables has a row."""
+    for table in filter(warehouse.exists, tables):
+        rows = rows.join(warehouse.table(table).select("file_id").distinct(), "file_id", "anti")
+    return rows

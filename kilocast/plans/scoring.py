@@ -152,7 +152,7 @@ def _score(rows: DataFrame, layout: Layout, network: Network | None) -> DataFram
     identity = [*layout.keys, layout.time]
     if network is None:
         return rows.limit(0).selectExpr(*identity, "bigint(NULL) AS network_id", "double(NULL) AS prediction")
-    return scoring_windows(rows, layout, network.architecture.window, spread=True).select(
+    return scoring_windows(rows, layout, network.architecture.window).select(
         *identity,
         F.lit(network.network_id).cast("long").alias("network_id"),
         forecast(network, "x").alias("prediction"),

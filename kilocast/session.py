@@ -86,7 +86,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few records, such as a training history, that needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from kilocast.functions.parsing import decimal_number, evaluated_once, iso_date
+from kilocast.session import small_frame
 from kilocast.sources.stored import Partition, StoredTable
 
 CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd"}
@@ -37,7 +38,7 @@ def read_lines(files: DataFrame) -> DataFrame:
 
 def csv_export(spark: SparkSession, location: str, schema: str | None = None) -> StoredTable:
     """CSV files with headers, in one folder per ``dataset``."""
-    by_dataset = Partition("dataset", "dataset")
+    by_dataset = Partition("dataset", "dataset", rebalance=False)
     return StoredTable(spark, location, schema, partition=by_dataset, file_format="csv", options=CSV_OPTIONS)
 
 
@@ -49,7 +50,7 @@ def read_detecting_types(spark: SparkSession, folder: str, schema: str) -> DataF
     """
     wanted = StructType.fromDDL(schema)
     if not spark.read.text(folder).inputFiles():
-        return spark.createDataFrame([], wanted)
+        return small_frame(spark, [], wanted)
     detected = spark.read.options(**CSV_OPTIONS).csv(folder, inferSchema=True)
     columns = []
     for field in wanted:

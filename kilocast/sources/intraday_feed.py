@@ -20,6 +20,11 @@ def record_schema(measures: Sequence[str]) -> str:
     return f"struct<{', '.join(['ts: string', *(f'{name}: variant' for name in measures)])}>"
 
 
+def table_schema(feed: str) -> str:
+    """The columns of a feed's :func:`good_records`."""
+    return ", ".join(["zone_id bigint", "ts timestamp_ntz", *(f"{name} double" for name in FEED_MEASURES[feed])])
+
+
 def read_answers(payloads: DataFrame, schema: str) -> DataFrame:
     """Parse each ``body`` into its list of ``records`` of the given schema; null if it is unreadable."""
     answer = json_document(jsonp_argument(F.col("body")), f"map<string, array<{schema}>>")

@@ -22,7 +22,7 @@ def daily_values(demand: DataFrame, *, keep_nulls: bool = False) -> DataFrame:
 
     Repeated rows vanish before the shuffle, so no zone brings more rows than the calendar has dates.
     """
-    rows = demand if keep_nulls else demand.where("demand IS NOT NULL")
+    rows = _keyed(demand if keep_nulls else demand.where("demand IS NOT NULL"), DAILY)
     return _with_gwh(rows.select("zone_id", "times", "demand").distinct())
 
 
@@ -40,13 +40,13 @@ def read_daily_feed(spark: SparkSession, source: str) -> DataFrame:
 def read_feeders(spark: SparkSession, source: str, *, keep_nulls: bool = False) -> DataFrame:
     """Each feeder's load as ``value``, in MW and double precision."""
     loads = FEEDER_LOADS.read(spark, source)
-    rows = loads if keep_nulls else loads.where("load_mw IS NOT NULL")
+    rows = _keyed(loads if keep_nulls else loads.where("load_mw IS NOT NULL"), FEEDER)
     return rows.select("feeder_id", "day_no", F.col("load_mw").cast("double").alias("value"))
 
 
 def timed(records: DataFrame) -> DataFrame:
     """The intraday records whose ``ts`` is a real clock minute, with that column parsed."""
-    return records.withColumn("ts", evaluated_once(clock_minute(F.col("ts")))).where("ts IS NOT NULL")
+    return _keyed(records.withColumn("ts", evaluated_once(clock_minute(F.col("ts")))), INTRADAY)
 
 
 def stack_feeds(plan: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -79,5 +79,14 @@ def read_aligned_feeds(spark: SparkSession, source: str) -> DataFrame:
     return newest_values(timed(read_both_feeds(spark, source)), INTRADAY)
 
 
+def _keyed(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with a key and a time.
+
+    A later join would add this filter to its own branch of a plan only, and so keep the branches from
+    sharing their shuffle.
+    """
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*layout.keys, layout.time)))
+
+
 def _with_gwh(rows: DataFrame) -> DataFrame:
     return rows.withColumn("value", F.col("demand") / KWH_PER_GWH)

@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilocast.operators.selection import latest
+from kilocast.session import small_frame
 from kilocast.sources.folders import Folder
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Partition(NamedTuple):
-    """A folder level named ``name``, holding the value of a SQL expression with few distinct results."""
+    """A folder level named ``name``, holding the value of a SQL ``expression`` with few distinct results.
+
+    With ``rebalance`` a shuffle gives a small partition one file and splits a large one over many tasks.
+    Without it every task writes a file to every partition, which suits a handful of them.
+    """
 
     name: str
     expression: str
+    rebalance: bool = True
 
     def value(self) -> Column:
         """The folder that a row belongs in."""
@@ -36,11 +42,6 @@ def by_month(time: str) -> Partition:
     return Partition("month", f"trunc(cast({time} AS date), 'month')")
 
 
-def by_bucket(key: str, buckets: int = 16) -> Partition:
-    """For tables whose changes concern whole series."""
-    return Partition("bucket", f"pmod(xxhash64({key}), {buckets})")
-
-
 class StoredTable:
     """A table at a location.
 
@@ -165,7 +166,7 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         if self._schema is None:
             raise FileNotFoundError(f"No table has been written at {self._folder.location}")
-        return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema))
+        return small_frame(self._spark, [], self._schema)
 
     def _scan(self, commits: list[str], touched: list[str] | None) -> DataFrame:
         generation = commits[0].rpartition("/")[0]
@@ -183,8 +184,8 @@ class StoredTable:
         writer = rows.write
         if self._partition:
             name = self._partition.name
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            writer = rows.withColumn(name, self._partition.value()).hint("rebalance", name).write.partitionBy(name)
+            rows = rows.withColumn(name, self._partition.value())
+            writer = (rows.hint("rebalance", name) if self._partition.rebalance else rows).write.partitionBy(name)
         writer.format(self._format).options(**self._options, **MARK_SUCCESS).save(
             self._commit_folder(generation, commit)
         )

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kilocast.session import fill_cores
 
@@ -34,6 +35,10 @@ class InputTable:
         scan = spark.read.schema(self.schema).parquet(self.location(source))
         return fill_cores(scan, self.document_id) if self.document_id else scan
 
+    def append(self, rows: DataFrame, source: str) -> None:
+        """Add the table's columns of ``rows`` as new files."""
+        rows.to(StructType.fromDDL(self.schema)).write.mode("append").parquet(self.location(source))
+
     def stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
         reader = spark.readStream.schema(self.schema)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.operators.intraday import pair_feeds
-from kilocast.session import output_folder
+from kilocast.session import cached, fill_cores
 from kilocast.sources import daily_feed
 from kilocast.sources.series import INTRADAY, stack_feeds, timed
-from kilocast.sources.stored import StoredTable, by_month
+from kilocast.sources.stored import by_month
 from kilocast.sources.tables import DAILY_PAYLOADS, INTRADAY_ACTUALS, INTRADAY_PLAN
-from kilocast.streaming.runner import run_stream
+from kilocast.streaming.runner import StreamOutput
 
 SERIES_SCHEMA = "zone_id bigint, times date, demand double, fetched_at timestamp_ntz"
 ACTUALS_SCHEMA = "zone_id bigint, ts timestamp_ntz, dem double"
@@ -24,15 +24,16 @@ def stream_daily_feed_upsert(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the table ``series`` at each zone's newest daily values. An older fetch never overwrites a newer."""
-    output = output_folder(spark, output)
-    series = StoredTable(spark, f"{output}/series", SERIES_SCHEMA, key=daily_feed.POINT_KEY, partition=by_month("times"))
+    """Keep each zone's newest daily values in the table ``series``, in whatever order fetches arrive."""
+    job = StreamOutput(spark, output)
+    series = job.table("series", SERIES_SCHEMA, key=daily_feed.POINT_KEY, partition=by_month("times"))
 
-    def update(points: DataFrame, _: int) -> None:
-        series.upsert_newer(points, daily_feed.REVISION_ORDER)
+    def update(payloads: DataFrame, _: int) -> None:
+        points = daily_feed.read_points(fill_cores(payloads, DAILY_PAYLOADS.document_id))
+        with cached(daily_feed.good_points(points)) as arrived:
+            series.upsert_newer(arrived, daily_feed.REVISION_ORDER)
 
-    payloads = DAILY_PAYLOADS.stream(spark, source, files_per_batch)
-    run_stream(daily_feed.good_points(daily_feed.read_points(payloads)), update, output, poll_seconds)
+    job.run(DAILY_PAYLOADS.stream(spark, source, files_per_batch), update, poll_seconds)
     return series.read()
 
 
@@ -45,14 +46,14 @@ def stream_actuals_dedup(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append each distinct intraday record to the table ``actuals`` once, however late its copies come."""
-    output = output_folder(spark, output)
-    actuals = StoredTable(spark, f"{output}/actuals", ACTUALS_SCHEMA, partition=by_month("ts"))
+    job = StreamOutput(spark, output)
+    actuals = job.table("actuals", ACTUALS_SCHEMA, partition=by_month("ts"))
 
     def update(records: DataFrame, _: int) -> None:
         actuals.insert_missing(records)
 
     arriving = timed(INTRADAY_ACTUALS.stream(spark, source, files_per_batch))
-    run_stream(arriving.select("zone_id", "ts", "dem"), update, output, poll_seconds)
+    job.run(arriving.select("zone_id", "ts", "dem"), update, poll_seconds)
     return actuals.read()
 
 
@@ -68,15 +69,17 @@ def stream_feed_join(
 
     Records wait for their partners in the table ``records``, so either side may come first.
     """
-    output = output_folder(spark, output)
-    records = StoredTable(spark, f"{output}/records", f"feed string, {PAIR_SCHEMA}", partition=by_month("ts"))
-    pairs = StoredTable(spark, f"{output}/pairs", PAIR_SCHEMA, partition=by_month("ts"))
+    job = StreamOutput(spark, output)
+    records = job.table("records", f"feed string, {PAIR_SCHEMA}", partition=by_month("ts"))
+    pairs = job.table("pairs", PAIR_SCHEMA, partition=by_month("ts"))
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = records.insert_missing(batch).read_matching(batch, ["zone_id", "ts"])
-        plan, actuals = (touched.where(F.col("feed") == feed) for feed in ("plan", "actuals"))
-        pairs.insert_missing(pair_feeds(plan, actuals, INTRADAY), near=batch)
+        with cached(batch.distinct()) as arrived:
+            touched = arrived.unionByName(records.read_matching(arrived, ["zone_id", "ts"])).distinct()
+            plan, actuals = (touched.where(F.col("feed") == feed) for feed in ("plan", "actuals"))
+            pairs.insert_missing(pair_feeds(plan, actuals, INTRADAY), near=arrived)
+            records.insert_missing(arrived)
 
     feeds = (table.stream(spark, source, files_per_batch) for table in (INTRADAY_PLAN, INTRADAY_ACTUALS))
-    run_stream(timed(stack_feeds(*feeds)).drop("feed_day", "fetched_at"), update, output, poll_seconds)
+    job.run(timed(stack_feeds(*feeds)).drop("feed_day", "fetched_at"), update, poll_seconds)
     return pairs.read()

@@ -5,23 +5,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilocast.operators.baselines import line_aggregates, with_line
 from kilocast.operators.networks import shared
+from kilocast.operators.networks.descent import Recipe
 from kilocast.operators.networks.model import Network
 from kilocast.operators.networks.scoring import forecast, forecast_by_version
 from kilocast.operators.networks.shards import deal
-from kilocast.operators.series import in_order
-from kilocast.operators.windows import labelled_windows, with_previous
-from kilocast.plans.training import DENSE
-from kilocast.session import cached, output_folder
+from kilocast.operators.windows import labelled_windows
+from kilocast.session import cached
 from kilocast.sources.models import ModelStore, find_network
 from kilocast.sources.series import DAILY, KWH_PER_GWH, daily_values
-from kilocast.sources.stored import StoredTable, by_bucket
+from kilocast.sources.stored import by_month
 from kilocast.sources.tables import DAILY_DEMAND
-from kilocast.streaming.runner import run_stream
+from kilocast.streaming.history import DailyHistory, arrived_values
+from kilocast.streaming.runner import StreamOutput
 
-ZONE = ["zone_id"]
-VALUE_SCHEMA = "zone_id bigint, times date, value double"
+ONLINE = Recipe("squared", batch_size=16, rate=1e-3, max_epochs=50, updates=500)
+
+DAY = ["zone_id", "times"]
 LINE_SCHEMA = "zone_id bigint, pairs bigint, slope double, intercept double, prediction double"
 NEXT_DAY_SCHEMA = (
     "zone_id bigint, first_day date, origin date, prediction double,"
@@ -29,7 +29,7 @@ NEXT_DAY_SCHEMA = (
 )
 ONLINE_SCHEMA = (
     "zone_id bigint, times date, actual double, prediction double, saved_prediction double,"
-    " refits int, batch_id bigint"
+    " epochs_trained int, batch_id bigint"
 )
 
 
@@ -48,16 +48,15 @@ def stream_next_day_forecast(
     A zone's row also holds its latest window, which is all that the job remembers. It is written again
     only when that window changes.
     """
-    output = output_folder(spark, output)
-    forecasts = StoredTable(spark, f"{output}/forecasts", NEXT_DAY_SCHEMA, key=ZONE)
+    job = StreamOutput(spark, output)
+    forecasts = job.table("forecasts", NEXT_DAY_SCHEMA, key=DAILY.keys)
     network = find_network(spark, source, model_name, store)
 
     def update(batch: DataFrame, _: int) -> None:
-        held = forecasts.read_matching(batch, ZONE)
+        held = forecasts.read_matching(batch, DAILY.keys)
         values = daily_values(batch).drop("demand").unionByName(held.select("zone_id", F.inline("latest")))
-        age = F.dense_rank().over(DAILY.whole().orderBy(F.desc("times")))
         changed = (
-            values.withColumn("age", age)
+            values.withColumn("age", F.dense_rank().over(DAILY.whole().orderBy(F.desc("times"))))
             .where(F.col("age") <= network.architecture.window)
             .groupBy("zone_id")
             .agg(
@@ -70,7 +69,7 @@ def stream_next_day_forecast(
         forecasts.append(changed.withColumn("prediction", KWH_PER_GWH * forecast(network, "latest.value")))
 
     if network is not None:
-        run_stream(DAILY_DEMAND.stream(spark, source, files_per_batch), update, output, poll_seconds)
+        job.run(DAILY_DEMAND.stream(spark, source, files_per_batch), update, poll_seconds)
     return forecasts.read().where("prediction IS NOT NULL").drop("latest")
 
 
@@ -84,27 +83,18 @@ def stream_one_lag_refit(
 ) -> DataFrame:
     """Keep in the table ``models`` each zone's line of a value on the previous one, fitted to all its values.
 
-    A late value splits the pair that it falls into, so touched zones are refitted from their stored values.
+    A late value splits the pair that it falls into, also across months.
     """
-    output = output_folder(spark, output)
-    values = StoredTable(spark, f"{output}/values", VALUE_SCHEMA, partition=by_bucket("zone_id"))
-    models = StoredTable(spark, f"{output}/models", LINE_SCHEMA, key=ZONE)
+    job = StreamOutput(spark, output)
+    history, models = DailyHistory(job), job.table("models", LINE_SCHEMA, key=DAILY.keys)
 
     def update(batch: DataFrame, _: int) -> None:
-        line = line_aggregates(F.col("value"), F.col("value_lag1"))
-        fits = (
-            with_previous(_series_touched(values, batch), DAILY, "value")
-            .where("pos > 0")
-            .groupBy("zone_id")
-            .agg(
-                F.count("*").alias("pairs"),
-                F.max_by("value", "times").alias("last_value"),
-                *(aggregate.alias(name) for name, aggregate in line.items()),
-            )
-        )
-        models.append(with_line(fits).withColumn("prediction", F.expr("intercept + slope * last_value")))
+        with cached(arrived_values(batch)) as arrived:
+            history.add(arrived)
+            lines = history.lines(arrived)
+            models.append(lines.withColumn("prediction", F.expr("intercept + slope * last_value")))
 
-    run_stream(DAILY_DEMAND.stream(spark, source, files_per_batch), update, output, poll_seconds)
+    job.run(DAILY_DEMAND.stream(spark, source, files_per_batch), update, poll_seconds)
     return models.read()
 
 
@@ -115,63 +105,51 @@ def stream_dense_online_refit(
     output: str | None = None,
     model_name: str = "dense",
     store: str | None = None,
-    epochs: int = 10,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Forecast each daily value with the network as trained so far, and only then learn from it.
 
     A value is forecast once, as soon as a window of earlier ones has come. A backlog is worked through
-    month by month. The table ``forecasts`` has each ``prediction`` in GWh, the number of ``refits`` behind
+    month by month. The table ``forecasts`` has each ``prediction`` in GWh, the ``epochs_trained`` before
     it and, to judge them by, the untouched network's ``saved_prediction``. The network is saved as
     ``<model_name>_online`` with the number of its last batch, so no batch is learned twice. Unlike in the
     other streams, the result depends on the order of arrival: that is what it learns from.
     """
-    output = output_folder(spark, output)
-    values = StoredTable(spark, f"{output}/values", VALUE_SCHEMA, partition=by_bucket("zone_id"))
-    forecasts = StoredTable(spark, f"{output}/forecasts", ONLINE_SCHEMA, key=[*ZONE, "times"])
-    models, online_name = ModelStore(spark, output), f"{model_name}_online"
-    saved = find_network(spark, source, model_name, store)
+    job = StreamOutput(spark, output)
+    history, models = DailyHistory(job), ModelStore(spark, job.folder)
+    forecasts = job.table("forecasts", ONLINE_SCHEMA, key=DAY, partition=by_month("times"))
+    saved, online_name = find_network(spark, source, model_name, store), f"{model_name}_online"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         network = models.load_network(online_name) or replace(saved, history=(), last_batch=None)
         if network.last_batch == batch_id:
             return
-        windows = labelled_windows(_series_touched(values, batch), DAILY, network.architecture.window)
-        done = forecasts.read().where(F.col("batch_id") < batch_id)
-        fresh = windows.join(done, [*ZONE, "times"], "anti").select("zone_id", "times", "value", "x")
-        with cached(fresh.withColumn("month", F.unix_date(F.trunc("times", "month")))) as examples:
-            in_use, network = _learn_by_month(network, examples, epochs)
-            if in_use:
-                refits = [len(version.history) // epochs for version in in_use.values()]
-                results = {
-                    "actual": F.col("value"),
-                    "prediction": forecast_by_version(in_use, "month", "x"),
-                    "saved_prediction": forecast(saved, "x"),
-                    "refits": F.map_from_arrays(F.lit(list(in_use)), F.lit(refits))[F.col("month")],
-                    "batch_id": F.lit(batch_id),
-                }
-                forecasts.append(examples.withColumns(results))
+        window = network.architecture.window
+        with cached(arrived_values(batch)) as arrived:
+            history.add(arrived)
+            nearby = history.around(arrived, window)
+            done = forecasts.read(near=nearby).where(F.col("batch_id") < batch_id)
+            with cached(labelled_windows(nearby, DAILY, window).join(done, DAY, "anti")) as examples:
+                predicted, network = _forecast_then_learn(network, examples)
+                marks = {"saved_prediction": forecast(saved, "x"), "batch_id": F.lit(batch_id)}
+                forecasts.append(predicted.withColumns(marks).withColumnRenamed("value", "actual"))
         models.save_network(online_name, replace(network, last_batch=batch_id))
 
     if saved is not None:
-        run_stream(DAILY_DEMAND.stream(spark, source, files_per_batch), update, output, poll_seconds)
+        job.run(DAILY_DEMAND.stream(spark, source, files_per_batch), update, poll_seconds)
     return forecasts.read().drop("batch_id")
 
 
-def _series_touched(values: StoredTable, batch: DataFrame) -> DataFrame:
-    """Store a batch's new values, and return all values of the zones in it."""
-    return values.insert_missing(daily_values(batch).drop("demand"), near=batch).read_matching(batch, ZONE)
-
-
-def _learn_by_month(network: Network, examples: DataFrame, epochs: int) -> tuple[dict[int, Network], Network]:
-    """Train on one calendar month after another. Returns the network before each, and after the last."""
-    in_use = {}
-    for month, count in sorted(examples.groupBy("month").count().collect()):
-        in_use[month] = network
-        runs = examples.where(F.col("month") == month).select(
-            "zone_id", "times", F.array_append("x", F.col("value")).alias("run")
-        )
-        with deal(runs, network.architecture.window, DENSE, count) as shards:
-            network = shared.train(network, shards, DENSE, epochs)
-    return in_use, network
+def _forecast_then_learn(network: Network, examples: DataFrame) -> tuple[DataFrame, Network]:
+    """Train on one calendar month after another; each month is predicted by the network before it."""
+    examples = examples.withColumn("version", F.unix_date("month_start"))
+    run = F.array_append("x", F.col("value")).alias("run")
+    versions = {}
+    for version, count in sorted(examples.groupBy("version").count().collect()):
+        versions[version] = network
+        runs = examples.where(F.col("version") == version).select(*DAY, run)
+        network = shared.train(network, deal(runs, network.architecture.window, ONLINE, count), ONLINE)
+    epochs = F.map_from_arrays(F.lit(list(versions)), F.lit([len(each.history) for each in versions.values()]))
+    outcome = {"prediction": forecast_by_version(versions, "version", "x"), "epochs_trained": epochs[F.col("version")]}
+    return examples.withColumns(outcome), network

@@ -1,23 +1,28 @@
 """Streams that keep daily figures of the intraday feeds current, and correct them after revisions.
 
 A peak cannot be taken back from a running total, so each day that a batch touches is computed afresh from
-the stored newest values.
+its newest values.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.functions.errors import absolute_error, mae, mse
-from kilocast.session import output_folder
+from kilocast.operators.selection import latest
+from kilocast.session import cached
 from kilocast.sources.series import stack_feeds, timed
 from kilocast.sources.stored import StoredTable, by_month
 from kilocast.sources.tables import INTRADAY_ACTUALS, INTRADAY_PLAN
-from kilocast.streaming.runner import run_stream
+from kilocast.streaming.runner import StreamOutput
 
-DAY = ["zone_id", "times"]
-MINUTE = ["ts", *DAY]
+DAY = ("zone_id", "times")
+MINUTE = ("ts", *DAY)
+REVISION_ORDER = ("fetched_at", "value")
 DAY_SCHEMA = "zone_id bigint, times date"
-MINUTE_SCHEMA = f"{DAY_SCHEMA}, ts timestamp_ntz, fetched_at timestamp_ntz"
+VALUE_SCHEMA = f"{DAY_SCHEMA}, ts timestamp_ntz, fetched_at timestamp_ntz, value double"
 TOTALS_SCHEMA = f"{DAY_SCHEMA}, readings bigint, total double, peak double, peak_ts timestamp_ntz"
 ERRORS_SCHEMA = f"{DAY_SCHEMA}, n bigint, mae double, mse double, max_error double"
 
@@ -30,23 +35,23 @@ def stream_daily_totals(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each zone's daily total and peak demand, with the peak's earliest time, in the table ``totals``."""
-    output = output_folder(spark, output)
-    readings = _monthly_table(spark, f"{output}/readings", f"{MINUTE_SCHEMA}, dem double", MINUTE)
-    totals = StoredTable(spark, f"{output}/totals", TOTALS_SCHEMA, key=DAY)
+    """Keep each zone's daily total and peak demand, and when that first came, in the table ``totals``."""
+    job = StreamOutput(spark, output)
+    readings = job.table("readings", VALUE_SCHEMA, key=MINUTE, partition=by_month("times"))
+    totals = job.table("totals", TOTALS_SCHEMA, key=DAY)
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = readings.upsert_newer(batch, ["fetched_at", "dem"]).read_matching(batch, DAY)
-        days = touched.groupBy(*DAY).agg(
-            F.count("*").alias("readings"),
-            F.sum("dem").alias("total"),
-            F.max("dem").alias("peak"),
-            F.min(F.struct(-F.col("dem"), "ts"))["ts"].alias("peak_ts"),
-        )
-        totals.append(days)
-
-    arriving = _dated(INTRADAY_ACTUALS.stream(spark, source, files_per_batch).where("dem IS NOT NULL"))
-    run_stream(arriving.select(*MINUTE, "fetched_at", "dem"), update, output, poll_seconds)
+        with _days_touched(readings, batch, MINUTE) as newest:
+            days = newest.groupBy(*DAY).agg(
+                F.count("*").alias("readings"),
+                F.sum("value").alias("total"),
+                F.max("value").alias("peak"),
+                F.min(F.struct(-F.col("value"), "ts"))["ts"].alias("peak_ts"),
+            )
+            totals.append(days)
+
+    arriving = INTRADAY_ACTUALS.stream(spark, source, files_per_batch).withColumnRenamed("dem", "value")
+    job.run(_dated_values(arriving), update, poll_seconds)
     return totals.read()
 
 
@@ -59,31 +64,36 @@ def stream_error_monitor(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the daily error of the grid operator's expected demand per zone in the table ``errors``."""
-    output = output_folder(spark, output)
-    schema = f"{MINUTE_SCHEMA}, feed string, value double"
-    values = _monthly_table(spark, f"{output}/values", schema, [*MINUTE, "feed"])
-    errors = StoredTable(spark, f"{output}/errors", ERRORS_SCHEMA, key=DAY)
+    job, key = StreamOutput(spark, output), (*MINUTE, "feed")
+    values = job.table("values", f"{VALUE_SCHEMA}, feed string", key=key, partition=by_month("times"))
+    errors = job.table("errors", ERRORS_SCHEMA, key=DAY)
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = values.upsert_newer(batch, ["fetched_at", "value"]).read_matching(batch, DAY)
-        sides = (F.max(F.when(F.col("feed") == feed, F.col("value"))).alias(feed) for feed in ("actuals", "plan"))
-        days = touched.groupBy(*MINUTE).agg(*sides).dropna().groupBy(*DAY).agg(
-            F.count("*").alias("n"),
-            mae("actuals", "plan").alias("mae"),
-            mse("actuals", "plan").alias("mse"),
-            F.max(absolute_error("actuals", "plan")).alias("max_error"),
-        )
-        errors.append(days)
+        with _days_touched(values, batch, key) as newest:
+            sides = (F.expr(f"max(value) FILTER (WHERE feed = '{feed}') AS {feed}") for feed in ("actuals", "plan"))
+            minutes = newest.groupBy(*MINUTE).agg(*sides).dropna()
+            days = minutes.groupBy(*DAY).agg(
+                F.count("*").alias("n"),
+                mae("actuals", "plan").alias("mae"),
+                mse("actuals", "plan").alias("mse"),
+                F.max(absolute_error("actuals", "plan")).alias("max_error"),
+            )
+            errors.append(days)
 
     feeds = (table.stream(spark, source, files_per_batch) for table in (INTRADAY_PLAN, INTRADAY_ACTUALS))
-    arriving = _dated(stack_feeds(*feeds).withColumn("value", F.coalesce("dem", "pre")).where("value IS NOT NULL"))
-    run_stream(arriving.select(*MINUTE, "fetched_at", "feed", "value"), update, output, poll_seconds)
+    arriving = stack_feeds(*feeds).withColumn("value", F.coalesce("dem", "pre"))
+    job.run(_dated_values(arriving, "feed"), update, poll_seconds)
     return errors.read()
 
 
-def _dated(records: DataFrame) -> DataFrame:
-    return timed(records).withColumn("times", F.col("ts").cast("date"))
+def _dated_values(records: DataFrame, *kept: str) -> DataFrame:
+    dated = timed(records.where("value IS NOT NULL")).withColumn("times", F.col("ts").cast("date"))
+    return dated.select(*MINUTE, *REVISION_ORDER, *kept)
 
 
-def _monthly_table(spark: SparkSession, location: str, schema: str, key: list[str]) -> StoredTable:
-    return StoredTable(spark, location, schema, key=key, partition=by_month("times"))
+@contextmanager
+def _days_touched(values: StoredTable, batch: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """The newest values, stored or just arrived, of the days in a batch. Afterwards the batch is stored."""
+    with cached(latest(batch, key, REVISION_ORDER)) as arrived:
+        yield latest(arrived.unionByName(values.read_matching(arrived, DAY)), key, REVISION_ORDER)
+        values.upsert_newer(arrived, REVISION_ORDER)

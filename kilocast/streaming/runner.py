@@ -1,25 +1,43 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from kilocast.session import cached
+from kilocast.session import output_folder
+from kilocast.sources.stored import Partition, StoredTable
 
+MAX_COMMITS = 256
 
-def run_stream(
-    stream: DataFrame, update: Callable[[DataFrame, int], None], output: str, poll_seconds: int | None = None
-) -> None:
-    """Pass each micro-batch and its number to ``update``, remembering under ``output`` how far it got.
 
-    A batch that a stop interrupts is passed again. Returns once the files present are taken in or, with
-    ``poll_seconds``, once the query is stopped.
-    """
+class StreamOutput:
+    """A streaming job's output folder: its tables, and how far it has read."""
 
-    def update_from_cache(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def __init__(self, spark: SparkSession, output: str | None):
+        self.folder = output_folder(spark, output)
+        self._spark = spark
+        self._tables: list[StoredTable] = []
+
+    def table(
+        self, name: str, schema: str, *, key: Sequence[str] = (), partition: Partition | None = None
+    ) -> StoredTable:
+        """A table of the job. It gains a commit per batch, and is compacted whenever it has too many."""
+        table = StoredTable(self._spark, f"{self.folder}/{name}", schema, key=key, partition=partition)
+        self._tables.append(table)
+        return table
+
+    def run(self, stream: DataFrame, update: Callable[[DataFrame, int], None], poll_seconds: int | None) -> None:
+        """Pass each new micro-batch and its number to ``update``. One that a stop interrupts comes again.
+
+        Returns once the files present are taken in or, with ``poll_seconds``, once the query is stopped.
+        """
+
+        def update_and_compact(batch: DataFrame, batch_id: int) -> None:
             update(batch, batch_id)
+            if (batch_id + 1) % MAX_COMMITS == 0:
+                for table in self._tables:
+                    table.compact()
 
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(update_from_cache).trigger(**trigger)
-    writer.option("checkpointLocation", f"{output}/progress").start().awaitTermination()
+        trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(update_and_compact).trigger(**trigger)
+        writer.option("checkpointLocation", f"{self.folder}/progress").start().awaitTermination()

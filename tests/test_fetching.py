@@ -6,9 +6,11 @@ from urllib.error import HTTPError, URLError
 import pytest
 
 from kilocast.plans.fetching import fetch_planned_requests
+from kilocast.plans.ingest import daily_feed_ingest
 from kilocast.sources import requests
 from kilocast.sources.stored import StoredTable
 from kilocast.sources.tables import FEED_ENDPOINTS, FETCH_RANGES
+from tests.made_up import daily_body, point
 from tests.support import assert_rows, deliver
 
 
@@ -30,6 +32,16 @@ def test_bodies_land_unchanged_and_failures_stop_nothing(spark, tmp_path):
         assert row.first_day in bodies or "No such file" in row.error
 
 
+def test_fetched_answers_can_be_ingested(spark, tmp_path):
+    day = date(2020, 3, 1)
+    answer = tmp_path / f"daily&zone=7&start_date={day}T00:00&end_date={day}T22:00&time_trunc=day"
+    answer.write_text(daily_body([point(5.5, day)]), encoding="utf-8")
+    deliver(tmp_path, FEED_ENDPOINTS, [("daily", "daily", f"{tmp_path.as_uri()}/daily")])
+    source = deliver(tmp_path, FETCH_RANGES, [(1, 7, "daily", day, day), (2, 8, "daily", day, day)])
+    fetch_planned_requests(spark, source, output=source)
+    assert_rows(daily_feed_ingest(spark, source).select("zone_id", "times", "demand"), [(7, day, 5.5)])
+
+
 @pytest.mark.parametrize(
     ("failures", "body", "calls"),
     [

@@ -85,10 +85,10 @@ def test_routes_too_many_to_broadcast_are_joined(ragged, monkeypatch):
 def test_a_hot_series_is_spread_over_tasks(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id AS time", "double(id) AS value")
     layout = replace(PLAIN, block="floor(time / 100)", chunk_rows=250)
-    hot = windows.labelled_windows(rows, layout, 2, spread=True).withColumn("task", F.spark_partition_id()).toPandas()
+    hot = windows.labelled_windows(rows, layout, 20).withColumn("task", F.spark_partition_id()).toPandas()
     hot = hot[hot.key == -1]
-    assert (hot.pos == hot.time // 3).all() and len(hot) == 19_998
-    assert (np.stack(hot.x) == hot.time.to_numpy()[:, None] - [6, 3]).all()
+    assert (hot.pos == hot.time // 3).all() and len(hot) == 19_980
+    assert (np.stack(hot.x) == hot.time.to_numpy()[:, None] - np.arange(60, 0, -3)).all()
     assert hot.task.value_counts(normalize=True).max() < 0.25
 
 

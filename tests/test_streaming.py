@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from kilocast.sources.models import ModelStore
 from kilocast.sources.stored import StoredTable
 from kilocast.sources.tables import DAILY_DEMAND, DAILY_PAYLOADS, INTRADAY_ACTUALS, INTRADAY_PLAN, SAVED_NETWORKS
-from kilocast.streaming import feeds, forecasts, monitors
+from kilocast.streaming import feeds, forecasts, monitors, runner
 from tests import brute_force as brute
 from tests import made_up as tables
 from tests.support import assert_rows, deliver, run_sql, sql_of
@@ -44,7 +44,8 @@ def stopping_after_the_next_write(writes: int = 1):
         (forecasts.stream_one_lag_refit, [DAILY_DEMAND]),
     ],
 )
-def test_order_batches_and_stops_change_nothing(spark, made_up, tmp_path, job, inputs):
+def test_order_batches_and_stops_change_nothing(spark, made_up, tmp_path, monkeypatch, job, inputs):
+    monkeypatch.setattr(runner, "MAX_COMMITS", 2)
     source, output = deliver(tmp_path / "source", SAVED_NETWORKS, tables.saved_networks()), str(tmp_path / "output")
 
     def deliver_part(part: int) -> None:
@@ -68,8 +69,8 @@ def test_online_refit_forecasts_every_value_and_improves_on_the_saved_network(sp
         x, y = brute.examples(values, 30)
         expected += [(zone, *row) for row in zip(times[30:], y, brute.network_output(layers, x))]
     assert_rows(result[["zone_id", "times", "actual", "saved_prediction"]].itertuples(index=False), expected)
-    assert result.sort_values("times").refits.is_monotonic_increasing
-    assert result.query("refits == 0").eval("abs(prediction - saved_prediction) < 1e-12").all()
+    assert result.sort_values("times").epochs_trained.is_monotonic_increasing
+    assert result.query("epochs_trained == 0").eval("abs(prediction - saved_prediction) < 1e-12").all()
     assert result.eval("abs(actual - prediction)").mean() < result.eval("abs(actual - saved_prediction)").mean()
 
 
@@ -82,12 +83,26 @@ def test_online_refit_forecasts_before_it_learns_and_learns_once(spark, tmp_path
         forecasts.stream_dense_online_refit(spark, source, output=source)
         deliver(tmp_path / name, DAILY_DEMAND, rows[60:70] + later)
         if name == "stopped":
-            with stopping_after_the_next_write(writes=2):
+            with stopping_after_the_next_write(writes=3):
                 forecasts.stream_dense_online_refit(spark, source, output=source)
-        result = forecasts.stream_dense_online_refit(spark, source, output=source).select("times", "prediction", "refits")
+        result = forecasts.stream_dense_online_refit(spark, source, output=source).select("times", "prediction", "epochs_trained")
         results[name] = result.toArrow(), ModelStore(spark, source).load_network("dense_online").parameters
 
     for name in ("stopped", "changed"):
         assert_rows(results[name][0], results["straight"][0], tolerance=1e-12)
     assert np.array_equal(results["stopped"][1], results["straight"][1])
     assert not np.array_equal(results["changed"][1], results["straight"][1])
+
+
+def test_online_refit_forecasts_late_values_and_those_they_complete(spark, tmp_path):
+    rows = [(1, tables.day(n), value) for n, value in enumerate(tables.demand_curve(1, 330))]
+    source = deliver(tmp_path, SAVED_NETWORKS, tables.saved_networks())
+    layers, received, expected = brute.saved_network(source, "dense")["layers"], set(), {}
+    for delivery in (rows[50:150] + rows[151:300], rows[:5] + rows[300:], [rows[150]], rows[:2]):
+        deliver(tmp_path, DAILY_DEMAND, delivery)
+        result = forecasts.stream_dense_online_refit(spark, source, output=source)
+        received |= set(delivery)
+        _, times, demands = zip(*sorted(received))
+        outputs = brute.network_output(layers, brute.examples(np.array(demands) / 1e6, 30)[0])
+        expected = dict(zip(times[30:], outputs)) | expected
+    assert_rows(result.select("times", "saved_prediction"), expected.items())
