@@ -23,8 +23,3 @@ def dot(left: Column, right: Column) -> Column:
 def last_entries(values: Column, count: Column | int) -> Column:
     """The last ``count`` entries, or null if there are fewer."""
     return F.when(F.size(values) >= count, F.slice(values, -count, count))
-
-
-def with_channel_axis(values: str, size: int) -> Column:
-    """Wrap each of an array's ``size`` values in a list of one, the shape that sequence models read."""
-    return F.expr(f"array({', '.join(f'array(`{values}`[{i}])' for i in range(size))})")

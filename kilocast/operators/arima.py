@@ -58,7 +58,7 @@ def fit_automatic(components: DataFrame, layout: Layout, seasons: Sequence[Seaso
     """Second half: one model per series for the ``trend`` of :func:`decompose` (Hyndman and Khandakar 2008).
 
     KPSS tests choose ``d``, and the lowest AIC then chooses ``p`` and ``q``. There is no drift after two
-    differences, where it would bend the forecast. A model also has its series' ``last_date``,
+    differences, where it would bend the forecast. A model also has its series' ``last_date``, ``last_value``,
     ``step_days``, final ``level_shift``, the effects of each season by phase, and all ``candidates``.
     """
     keys, time = layout.keys, layout.time
@@ -73,6 +73,7 @@ def fit_automatic(components: DataFrame, layout: Layout, seasons: Sequence[Seaso
             F.array_compact(in_order(time, "_z")).alias("_values"),
             F.struct(
                 F.max(time).alias("last_date"),
+                F.max_by(layout.value, time).alias("last_value"),
                 F.first("step_days").alias("step_days"),
                 F.max_by("level_shift", time).alias("level_shift"),
                 *(F.map_from_entries(entries).alias(season.name) for season, entries in zip(seasons, effects)),

@@ -1,7 +1,7 @@
 """The one step of ARIMA that SQL cannot state: estimating a candidate's coefficients.
 
 Residuals are ``e[t] = z[t] - drift - sum(ar[i] * z[t-i]) - sum(ma[j] * e[t-j])``, and 0 for the first
-``WARM_UP`` values, so all candidates are judged on the same sample. Their mean square is minimised exactly
+``WARM_UP`` values, so all candidates are scored on the same sample. Their mean square is minimised exactly
 without moving-average terms, and from that solution by damped Gauss-Newton steps with them (conditional
 least squares; Box and Jenkins 1970). Arrays have one series per row, padded with zeros at the end.
 """

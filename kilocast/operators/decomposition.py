@@ -17,7 +17,7 @@ NOISE = 1e-9
 # A season counts if it explains this share of what the trend leaves, after allowing for its free effects.
 MIN_SEASON_STRENGTH = 0.15
 MIN_SEASON_CYCLES = 3
-# Spikes and level shifts are judged against this many rows, in multiples of the typical step between rows.
+# Spikes and level shifts are measured against this many rows, in multiples of the typical step between rows.
 NEIGHBOURHOOD = 7
 SPIKE_THRESHOLD = 5.0
 SHIFT_THRESHOLD = 5.0

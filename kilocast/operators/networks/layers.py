@@ -80,16 +80,19 @@ def rnn_last(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     return states[-1], backward
 
 
-def lstm(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """An LSTM (Hochreiter and Schmidhuber 1997) with the blocks input, forget, candidate, output."""
+def lstm(weights: np.ndarray, x: np.ndarray, *, remember: bool = True) -> tuple[np.ndarray, Backward]:
+    """An LSTM (Hochreiter and Schmidhuber 1997) with the blocks input, forget, candidate, output.
+
+    Unless it must ``remember`` them for the backward pass, all steps share one set of gates and cells.
+    """
     inputs, outputs = _with_room_for_state(weights, x)
     units = outputs.shape[-2]
     # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four blocks and cannot overflow.
     blocks = np.ascontiguousarray(np.stack(np.split(weights.mT, 4, axis=-2))[SIGMOIDS_FIRST])
     blocks[:3] /= 2
-    gates = np.empty((len(x), 4, *outputs.shape[1:]), x.dtype)
-    cells, squashed = np.empty((2, len(x) + 1, *outputs.shape[1:]), x.dtype)
-    cells[0] = 0
+    gates = _per_step(len(x), (4, *outputs.shape[1:]), x.dtype, remember)
+    cells, squashed = (_per_step(len(x) + 1, outputs.shape[1:], x.dtype, remember) for _ in range(2))
+    cells[0][...] = 0
     for t, step in enumerate(gates):
         np.tanh(np.matmul(blocks, inputs[t], out=step), out=step)
         sigmoids = step[:3]
@@ -136,6 +139,22 @@ def bilstm(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     return np.concatenate([both[:, 0], both[::-1, 1]], axis=-2), backward
 
 
+def outputs_only(kind: str, weights: np.ndarray, x: np.ndarray, *, last_step: bool) -> np.ndarray:
+    """A layer's output where no backward pass follows. With ``last_step`` an LSTM gives only that one."""
+    wanted = slice(-1 if last_step else 0, None)
+    if kind == "lstm":
+        return lstm(weights, x, remember=False)[0][wanted]
+    if kind == "bilstm":
+        forwards = lstm(weights[0], x, remember=False)[0][wanted]
+        backwards = lstm(weights[1], x[wanted][::-1], remember=False)[0][::-1]
+        return np.concatenate([forwards, backwards], axis=-2)
+    return LAYERS[kind](weights, x)[0]
+
+
+def _per_step(steps: int, shape: tuple[int, ...], dtype: np.dtype, distinct: bool) -> np.ndarray | list[np.ndarray]:
+    return np.empty((steps, *shape), dtype) if distinct else [np.empty(shape, dtype)] * steps
+
+
 def _with_room_for_state(weights: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each step's ``[input, previous state, 1]``, and a view in which step t writes the state for t + 1."""
     features = x.shape[-2]

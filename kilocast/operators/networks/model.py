@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kilocast.operators.networks.layers import LAYERS
+from kilocast.operators.networks.layers import LAYERS, outputs_only
 
 # Supplied networks state neither their window nor their output scale; these are the ones they assume.
 SUPPLIED_WINDOW = 30
@@ -62,6 +62,11 @@ class Architecture:
         """The number of parameters."""
         return sum(math.prod(layer.shape) for layer in self.layers)
 
+    @property
+    def reads_sequences(self) -> bool:
+        """Whether a window is read step by step, rather than as so many features."""
+        return self.layers[0].kind not in ("linear", "relu")
+
     def split(self, parameters: np.ndarray) -> list[np.ndarray]:
         """Each layer's weights as views of ``parameters``. Leading axes, for stacked networks, are kept."""
         parts = np.split(parameters, np.cumsum([math.prod(layer.shape) for layer in self.layers]), axis=-1)
@@ -74,8 +79,7 @@ class Architecture:
 
         The function returned with them takes the outputs' gradient and fills in those of the weights.
         """
-        x = windows if self.layers[0].kind in ("linear", "relu") else np.ascontiguousarray(windows)[:, None]
-        steps = []
+        x, steps = self._inputs(windows), []
         for layer, layer_weights in zip(self.layers, weights):
             x, step = LAYERS[layer.kind](layer_weights, x)
             steps.append(step)
@@ -87,6 +91,17 @@ class Architecture:
 
         return x.reshape(*windows.shape[:-2], -1, windows.shape[-1]) * self.output_scale, backward
 
+    def forecast(self, weights: Sequence[np.ndarray], windows: np.ndarray) -> np.ndarray:
+        """The last of the outputs of :meth:`forward`, computed without what only training needs."""
+        x = self._inputs(windows)
+        for place, (layer, layer_weights) in enumerate(zip(self.layers, weights), 1):
+            last_step = not any(later.state for later in self.layers[place:])
+            x = outputs_only(layer.kind, layer_weights, x, last_step=last_step)
+        return x.reshape(-1, windows.shape[-1])[-1] * self.output_scale
+
+    def _inputs(self, windows: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(windows)[:, None] if self.reads_sequences else windows
+
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Glorot-uniform kernels, orthogonal recurrent weights, and biases of 0, or 1 in forget gates."""
         random = np.random.default_rng(seed)
@@ -115,10 +130,10 @@ def dense(window: int) -> Architecture:
     return Architecture((Layer("relu", window, units), Layer("linear", units, 1)), window)
 
 
-def stacked_rnn(window: int, units: int, *, hidden_head: bool, output_scale: float = 1.0) -> Architecture:
-    """Two recurrent layers whose last state gives the output, through ReLU units if ``hidden_head``."""
-    head = [Layer("relu", units, units)] if hidden_head else []
-    layers = (Layer("rnn", 1, units), Layer("rnn_last", units, units), *head, Layer("linear", units, 1))
+def stacked_rnn(window: int, units: int, *, head_units: int = 0, output_scale: float = 1.0) -> Architecture:
+    """Two recurrent layers whose last state gives the output, through ``head_units`` ReLU units if any."""
+    head = [Layer("relu", units, head_units)] if head_units else []
+    layers = (Layer("rnn", 1, units), Layer("rnn_last", units, units), *head, Layer("linear", head_units or units, 1))
     return Architecture(layers, window, output_scale)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kilocast.operators.networks.model import Architecture, Network
 
 # Windows scored at once, so that a layer's activations stay in the processor's cache.
-SEQUENCE_BATCH = 64
+SEQUENCE_BATCH = 128
 DENSE_BATCH = 1024
 
 
@@ -42,9 +42,8 @@ def forecast_by_version(networks: Mapping[int, Network], version: str | Column,
 def score_windows(architecture: Architecture, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Inside a task: the forecast for each row of ``windows``."""
     weights = architecture.split(parameters)
-    batch = SEQUENCE_BATCH if any(layer.state for layer in architecture.layers) else DENSE_BATCH
+    batch = SEQUENCE_BATCH if architecture.reads_sequences else DENSE_BATCH
     forecasts = np.empty(len(windows))
     for first in range(0, len(windows), batch):
-        outputs, _ = architecture.forward(weights, windows[first : first + batch].T)
-        forecasts[first : first + batch] = outputs[-1]
+        forecasts[first : first + batch] = architecture.forecast(weights, windows[first : first + batch].T)
     return forecasts

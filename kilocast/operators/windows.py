@@ -15,20 +15,14 @@ def lag_names(count: int, prefix: str = "values") -> list[str]:
 
 
 def with_lags(rows: DataFrame, layout: Layout, count: int, prefix: str = "values") -> DataFrame:
-    """Add ``pos`` and a column for each of the ``count`` previous values. A null or NaN gives a null lag."""
-    # One list per row is several times faster than as many lag frames. It would skip nulls, but not NaN.
-    value = F.coalesce(layout.value, F.lit(float("nan")))
-    lags = {
-        name: F.expr(f"nanvl(try_element_at(_earlier, -{lag}), NULL)")
-        for lag, name in enumerate(lag_names(count, prefix), 1)
-    }
-    earlier = with_window_columns(
+    """Add ``pos`` and one column for each of the ``count`` previous values. A null keeps its place."""
+    names = lag_names(count, prefix)
+    return with_window_columns(
         rows,
         layout,
-        lambda window: {"_earlier": F.collect_list(value).over(window.rowsBetween(-count, -1))},
+        lambda window: {name: F.lag(layout.value, lag).over(window) for lag, name in enumerate(names, 1)},
         before=count,
     )
-    return earlier.withColumns(lags).drop("_earlier")
 
 
 def with_previous(rows: DataFrame, layout: Layout, *columns: str) -> DataFrame:
@@ -66,9 +60,13 @@ def labelled_windows(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
 
 
 def sequence_windows(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
-    """:func:`labelled_windows` with a label ``y`` for every step: the inputs shifted one step ahead."""
-    shifted = F.array_append(F.slice("x", 2, size - 1), F.col(layout.value))
-    return labelled_windows(rows, layout, size).withColumn("y", shifted)
+    """:func:`labelled_windows` with a label ``y`` for every step: the inputs shifted one step ahead.
+
+    Each value is wrapped in a list of one, the channel axis that sequence models read.
+    """
+    value = F.col(layout.value)
+    channels = rows.withColumn(layout.value, F.when(value.isNotNull(), F.array(value)))
+    return labelled_windows(channels, layout, size).withColumn("y", F.array_append(F.slice("x", 2, size - 1), value))
 
 
 def with_trailing_window(

@@ -165,6 +165,36 @@ def arima_model_report(
     )
 
 
+def arima_holdout_report(
+    spark: SparkSession,
+    source: str,
+    *,
+    eval_start: date = EVAL_START,
+    horizon: int = 14,
+    confidence: float = CONFIDENCE,
+) -> DataFrame:
+    """Show over all zones how the automatic models' error grows with each step into the evaluation period.
+
+    ``naive_mae`` is the error of repeating the last known value, and ``coverage`` the share of actual
+    values inside their interval.
+    """
+    rows = read_daily(spark, source)
+    history = split_at_date("times", eval_start) == TRAIN
+    models = arima.fit_automatic(arima.decompose(rows.where(history), DAILY), DAILY)
+    forecasts = arima.with_interval(arima.forecast_automatic(models, horizon), confidence)
+    return (
+        rows.where(~history)
+        .join(forecasts.withColumnRenamed("forecast_date", "times"), ["zone_id", "times"])
+        .groupBy("step")
+        .agg(
+            F.count("*").alias("zones"),
+            mae("value", "prediction").alias("mae"),
+            mae("value", "last_value").alias("naive_mae"),
+            F.avg(F.expr("int(value BETWEEN lower AND upper)")).alias("coverage"),
+        )
+    )
+
+
 def arima_model_components(
     spark: SparkSession, source: str, *, horizon: int = 14, confidence: float = CONFIDENCE
 ) -> DataFrame:

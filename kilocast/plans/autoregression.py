@@ -79,7 +79,9 @@ def linear_ar_momentum_history(
     return history_per_series(models, FEEDER)
 
 
-def monthly_refit_backtest(spark: SparkSession, source: str, *, window: int = LAGS, min_examples: int = 60) -> DataFrame:
+def monthly_refit_backtest(
+    spark: SparkSession, source: str, *, window: int = LAGS, min_examples: int = 60
+) -> DataFrame:
     """Refit each zone's autoregression on all history at every month's start, and score it in that month."""
     key = ["zone_id", "month_start"]
     examples = labelled_windows(read_daily(spark, source), DAILY, window)
@@ -106,15 +108,15 @@ def trend_season_regression(spark: SparkSession, source: str, *, split: int = FE
     rows = with_position(read_feeders(spark, source), FEEDER).withColumn("x", F.array("day_no", profile))
     models = fit_linear(rows.where(F.col("pos") < split), FEEDER.keys, "x", "value")
     coefficients = [
-        F.col("bias").alias("baseline"),
-        F.col("weights")[0].alias("slope"),
-        F.col("weights")[1].alias("amplitude"),
+        F.first("bias").alias("baseline"),
+        F.first(F.col("weights")[0]).alias("slope"),
+        F.first(F.col("weights")[1]).alias("amplitude"),
     ]
     # A feeder's first row is kept too, so that one without validation values is still reported.
     return (
         join_series(rows.where(~F.col("pos").between(1, split - 1)), models, FEEDER)
         .where(F.col("examples") >= DAYS_PER_YEAR)
         .withColumn("prediction", F.when(F.col("pos") >= split, predict("x", 2)))
-        .groupBy("feeder_id", *coefficients)
-        .agg(F.count("prediction").alias("valid_rows"), mae("value", "prediction").alias("mae"))
+        .groupBy("feeder_id")
+        .agg(*coefficients, F.count("prediction").alias("valid_rows"), mae("value", "prediction").alias("mae"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.functions.seasonality import season_phase, season_profile
-from kilocast.functions.vectors import with_channel_axis
 from kilocast.operators import splits, windows
 from kilocast.operators.intraday import feature_table
 from kilocast.operators.lag_models import feature_names, lag_table
@@ -33,7 +32,9 @@ def time_split_labels(
     )
 
 
-def series_slice(spark: SparkSession, source: str, *, start: int = DAILY_SPLIT + 7, end: int | None = None) -> DataFrame:
+def series_slice(
+    spark: SparkSession, source: str, *, start: int = DAILY_SPLIT + 7, end: int | None = None
+) -> DataFrame:
     """Cut a range of positions from each daily series; by default, validation without its first week."""
     rows = splits.slice_rows(read_daily(spark, source, keep_nulls=True), DAILY, start, end)
     return rows.select("zone_id", "times", "pos", "demand")
@@ -113,7 +114,7 @@ def windows_to_one(spark: SparkSession, source: str, *, window: int = DAILY_WIND
 def windows_to_sequence(spark: SparkSession, source: str, *, window: int = SEQUENCE_WINDOW) -> DataFrame:
     """Turn each feeder's series into sequence examples whose label is the input shifted by one step."""
     examples = windows.sequence_windows(read_feeders(spark, source, keep_nulls=True), FEEDER, window)
-    return examples.select("feeder_id", "day_no", *(with_channel_axis(name, window).alias(name) for name in "xy"))
+    return examples.select("feeder_id", "day_no", "x", "y")
 
 
 def windows_unlabelled(spark: SparkSession, source: str, *, window: int = SEQUENCE_WINDOW) -> DataFrame:

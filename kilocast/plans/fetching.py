@@ -40,7 +40,9 @@ def fetch_planned_requests(
     return report
 
 
-def land_answers(ranges: DataFrame, endpoints: DataFrame, output: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+def land_answers(
+    ranges: DataFrame, endpoints: DataFrame, output: str, policy: FetchPolicy = FetchPolicy()
+) -> DataFrame:
     """Fetch the requests for ``ranges`` from the ``base_url`` of each feed in ``endpoints``, in parallel.
 
     The table ``landed`` gets each URL with its unchanged body or its error. Returns whether each request

@@ -45,8 +45,8 @@ def daily_series_upsert(spark: SparkSession, source: str, *, output: str | None
     Only new and revised days are written. Returns the merged table, with what this run did to each row
     as ``action``: inserted, updated, unchanged, or kept for want of a point.
     """
-    key = list(daily_feed.POINT_KEY)
-    table = StoredTable(spark, f"{output_folder(spark, output)}/series", DAILY_DEMAND.schema, key=key, partition=by_month("times"))
+    key, output = list(daily_feed.POINT_KEY), output_folder(spark, output)
+    table = StoredTable(spark, f"{output}/series", DAILY_DEMAND.schema, key=key, partition=by_month("times"))
     if not table.exists():
         table.replace(read_daily(spark, source, keep_nulls=True).select(*key, "demand"))
     fetched = materialize(read_daily_feed(spark, source).select(*key, "demand"))

@@ -54,7 +54,7 @@ def ridge_pooled_fit(spark: SparkSession, source: str, *, strength: float = STRE
 
 
 def ridge_holdout_report(spark: SparkSession, source: str, *, strength: float = STRENGTH) -> DataFrame:
-    """Judge each zone's ridge model on its last 30% of examples, beside the operator's own expectation."""
+    """Score each zone's ridge model on its last 30% of examples, beside the operator's own expectation."""
     features = feature_table(read_aligned_feeds(spark, source).dropna(), INTRADAY)
     examples = with_extent(materialize(features.select("zone_id", "ts", "features", "dem", "pre")), INTRADAY)
     examples = examples.where(F.col("length") >= MIN_HOLDOUT_EXAMPLES)

@@ -102,7 +102,9 @@ def dense_batch_score(
     return _score(read_daily(spark, source), DAILY, find_network(spark, source, model_name, store))
 
 
-def rnn_batch_score(spark: SparkSession, source: str, *, model_name: str = "rnn", store: str | None = None) -> DataFrame:
+def rnn_batch_score(
+    spark: SparkSession, source: str, *, model_name: str = "rnn", store: str | None = None
+) -> DataFrame:
     """Score every window of every zone, in GWh, with the saved stacked recurrent network."""
     return _score(read_daily(spark, source), DAILY, find_network(spark, source, model_name, store))
 

@@ -16,6 +16,7 @@ MAX_BROADCAST_ROWS = 250_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Series are shuffled narrow and widened 20 to 30 times afterwards, so a small shuffle is real work.

@@ -1,13 +1,15 @@
 """Stored tables under names that SQL can query."""
 
+import hashlib
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kilocast.sources.folders import Folder
 from kilocast.sources.stored import StoredTable
 
+FOLDER_PROPERTY = "kilocast.folder"
+
 
 def checked_name(name: str) -> str:
     """``name``, if it is safe both as a SQL identifier and as a folder name."""
@@ -21,13 +23,13 @@ class Namespace:
 
     Each table is external, so the catalog never deletes its files, and its partitions are the commits of
     a :class:`StoredTable`. A load becomes visible only after its files are complete, and a catalog that
-    has forgotten a table learns it again from the files. Without a ``name`` the namespace gets a new one.
+    has forgotten a table learns it again from the files. Without a ``name`` it is named after its location.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self._spark = spark
         self._location = Folder(spark, location).location
-        self.name = checked_name(name or f"demand_{uuid.uuid4().hex}")
+        self.name = checked_name(name or f"demand_{hashlib.sha256(self._location.encode()).hexdigest()[:16]}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self._location)}")
 
     def exists(self, table: str) -> bool:
@@ -70,7 +72,10 @@ class Namespace:
             self._spark.sql(
                 f"CREATE TABLE {name} ({columns}, generation int, commit int) USING parquet"
                 f" PARTITIONED BY (generation, commit) LOCATION {_quoted(root)}"
+                f" TBLPROPERTIES ('{FOLDER_PROPERTY}' = {_quoted(root)})"
             )
+        elif self._spark.sql(f"SHOW TBLPROPERTIES {name} ('{FOLDER_PROPERTY}')").first().value != root:
+            raise ValueError(f"Table {name} exists and does not lie at {root}; use another namespace")
         known = {row.partition for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()}
         live = {folder.removeprefix(f"{root}/") for folder in stored.commits()}
         if known - live:

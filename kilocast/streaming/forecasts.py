@@ -1,6 +1,8 @@
 """Streams that keep models and forecasts current as daily values arrive."""
 
+import math
 from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from kilocast.sources.tables import DAILY_DEMAND
 from kilocast.streaming.history import DailyHistory, arrived_values
 from kilocast.streaming.runner import StreamOutput
 
-ONLINE = Recipe("squared", batch_size=16, rate=1e-3, max_epochs=50, updates=500)
+ONLINE = Recipe("squared", batch_size=16, rate=1e-3, max_epochs=50, updates=1_000)
+MAX_REFITS_PER_BATCH = 8
 
 DAY = ["zone_id", "times"]
 LINE_SCHEMA = "zone_id bigint, pairs bigint, slope double, intercept double, prediction double"
@@ -111,8 +114,8 @@ def stream_dense_online_refit(
     """Forecast each daily value with the network as trained so far, and only then learn from it.
 
     A value is forecast once, as soon as a window of earlier ones has come. A backlog is worked through
-    month by month. The table ``forecasts`` has each ``prediction`` in GWh, the ``epochs_trained`` before
-    it and, to judge them by, the untouched network's ``saved_prediction``. The network is saved as
+    in time order. The table ``forecasts`` has each ``prediction`` in GWh, the ``epochs_trained`` before
+    it and, for comparison, the untouched network's ``saved_prediction``. The network is saved as
     ``<model_name>_online`` with the number of its last batch, so no batch is learned twice. Unlike in the
     other streams, the result depends on the order of arrival: that is what it learns from.
     """
@@ -142,14 +145,16 @@ def stream_dense_online_refit(
 
 
 def _forecast_then_learn(network: Network, examples: DataFrame) -> tuple[DataFrame, Network]:
-    """Train on one calendar month after another; each month is predicted by the network before it."""
-    examples = examples.withColumn("version", F.unix_date("month_start"))
+    """Train on a few periods of whole months in turn; each is predicted by the network before it."""
+    month = F.unix_date("month_start")
+    counts = dict(examples.groupBy(month).count().collect())
     run = F.array_append("x", F.col("value")).alias("run")
-    versions = {}
-    for version, count in sorted(examples.groupBy("version").count().collect()):
-        versions[version] = network
-        runs = examples.where(F.col("version") == version).select(*DAY, run)
-        network = shared.train(network, deal(runs, network.architecture.window, ONLINE, count), ONLINE)
-    epochs = F.map_from_arrays(F.lit(list(versions)), F.lit([len(each.history) for each in versions.values()]))
-    outcome = {"prediction": forecast_by_version(versions, "version", "x"), "epochs_trained": epochs[F.col("version")]}
+    versions, version = {}, F.lit(0)
+    for period in batched(sorted(counts), math.ceil(len(counts) / MAX_REFITS_PER_BATCH) or 1):
+        versions[len(network.history)] = network
+        version = F.when(month >= period[0], len(network.history)).otherwise(version)
+        runs = examples.where(month.between(period[0], period[-1])).select(*DAY, run)
+        shards = deal(runs, network.architecture.window, ONLINE, sum(map(counts.get, period)))
+        network = shared.train(network, shards, ONLINE)
+    outcome = {"prediction": forecast_by_version(versions, version, "x"), "epochs_trained": version}
     return examples.withColumns(outcome), network

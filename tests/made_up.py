@@ -213,14 +213,15 @@ def saved_networks() -> list[tuple]:
         ("dense", LATER, model.dense(30)),
         ("dense", LATER, model.dense(30)),
         ("dense", NOON, model.dense(30)),
-        ("rnn", NOON, model.stacked_rnn(30, 61, hidden_head=True)),
+        ("rnn", NOON, model.stacked_rnn(30, 61, head_units=61)),
         ("conv_lstm", NOON, model.conv_lstm(30, taps=3)),
         ("conv_bilstm", NOON, model.conv_lstm(30, taps=5, bidirectional=True)),
     ]
     rows = []
     for number, (name, saved_at, architecture) in enumerate(saves):
         parameters = np.random.default_rng(number).normal(0, 0.08, architecture.size)
-        rows.append((number, name, saved_at, model.Network(architecture, parameters, parameters).to_document()["layers"]))
+        network = model.Network(architecture, parameters, np.zeros_like(parameters))
+        rows.append((number, name, saved_at, network.to_document()["layers"]))
     return rows
 
 

@@ -107,7 +107,8 @@ def test_forecast_follows_the_recursion_of_differences(spark, d):
         return future
 
     arrays = ", ".join(f"{name} array<double>" for name in ("ar", "ma", "shocks", "recent"))
-    model = frame(spark, [(d, 0.1, 4.0, ar, ma, shocks, history[::-1])], f"d int, drift double, variance double, {arrays}")
+    schema = f"d int, drift double, variance double, {arrays}"
+    model = frame(spark, [(d, 0.1, 4.0, ar, ma, shocks, history[::-1])], schema)
     stderr = 2 * np.sqrt(np.cumsum((path(1.0) - path(0.0)) ** 2))
     assert_rows(arima.forecast(model, 4).select("step", "prediction", "stderr"), zip([1, 2, 3, 4], path(0.0), stderr))
 

@@ -14,8 +14,8 @@ from tests.support import frame
 ARCHITECTURES = {
     "linear": model.linear_unit(4),
     "dense": model.dense(4),
-    "rnn": model.stacked_rnn(5, 3, hidden_head=True),
-    "scaled rnn": model.stacked_rnn(5, 3, hidden_head=False, output_scale=3.0),
+    "rnn": model.stacked_rnn(5, 3, head_units=4),
+    "scaled rnn": model.stacked_rnn(5, 3, output_scale=3.0),
     "conv lstm": model.conv_lstm(6, taps=3, units=3),
     "conv bilstm": model.conv_lstm(6, taps=4, bidirectional=True, units=2),
 }
@@ -42,7 +42,8 @@ def test_gradients_match_finite_differences(name, loss):
     def loss_at(point: np.ndarray) -> float:
         return recipe.losses(Descent(architecture, recipe, point, point).errors(examples)).mean()
 
-    slopes = [(loss_at(parameters + step) - loss_at(parameters - step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
+    steps = np.eye(len(parameters)) * 1e-6
+    slopes = [(loss_at(parameters + step) - loss_at(parameters - step)) / 2e-6 for step in steps]
     assert descent.gradient == pytest.approx(slopes, abs=1e-7 * np.abs(slopes).max())
 
 

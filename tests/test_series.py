@@ -46,7 +46,8 @@ def test_labelled_windows(six, layout):
 
 
 def test_sequence_and_scoring_windows(six, layout):
-    assert_rows(windows.sequence_windows(six, layout, 5).select("x", "y"), [([10, 20, 40, 30, 50], [20, 40, 30, 50, 60])])
+    channels = [[10], [20], [40], [30], [50], [60]]
+    assert_rows(windows.sequence_windows(six, layout, 5).select("x", "y"), [(channels[:-1], channels[1:])])
     expected = [(12, [10, 20, 40, 30, 50], 15), (15, [20, 40, 30, 50, 60], None)]
     assert_rows(windows.scoring_windows(six, layout, 5).select("time", "x", "next_time"), expected)
 
@@ -111,7 +112,8 @@ def test_runs_hold_every_example_once(ragged):
 
 def test_latest_breaks_ties_by_the_further_order(spark):
     rows = frame(spark, [("a", 1, 9.0), ("a", 2, 1.0), ("a", 2, 3.0), ("a", 2, None), ("b", 0, None)], SCHEMA)
-    assert_rows(latest(rows, ["key"], ["time", "value"], F.count("*").alias("n")), [("a", 2, 3.0, 4), ("b", 0, None, 1)])
+    winners = latest(rows, ["key"], ["time", "value"], F.count("*").alias("n"))
+    assert_rows(winners, [("a", 2, 3.0, 4), ("b", 0, None, 1)])
 
 
 def test_the_best_candidate_is_the_first_within_tolerance(spark):

@@ -79,7 +79,7 @@ def test_named_tables_outlive_the_catalog(spark, tmp_path, rows):
     first.append("loads", rows((MAY, 2, 2.0)))
     assert spark.sql(f"SELECT sum(version) FROM {first.name}.loads").first()[0] == 3
 
-    second = Namespace(spark, location)
+    second = Namespace(spark, location, "seen_afresh")
     assert second.table("loads").count() == 2
     second.replace("loads", rows((JUNE, 9, 9.0)))
     assert_rows(first.table("loads"), [(JUNE, 9, 9.0)])
@@ -87,6 +87,14 @@ def test_named_tables_outlive_the_catalog(spark, tmp_path, rows):
         second.append("loads", rows().drop("value"))
 
 
+def test_a_table_that_lies_elsewhere_is_left_alone(spark, tmp_path, rows):
+    first = Namespace(spark, str(tmp_path / "first"))
+    first.replace("loads", rows((MAY, 1, 1.0)))
+    with pytest.raises(ValueError, match="does not lie at"):
+        Namespace(spark, str(tmp_path / "second"), first.name).replace("loads", rows())
+    assert first.table("loads").count() == 1
+
+
 def test_unsafe_names_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="only letters"):
         Namespace(spark, str(tmp_path)).exists("../elsewhere")

@@ -76,8 +76,8 @@ def test_online_refit_forecasts_every_value_and_improves_on_the_saved_network(sp
 
 def test_online_refit_forecasts_before_it_learns_and_learns_once(spark, tmp_path):
     rows = [(1, tables.day(n), value) for n, value in enumerate(tables.demand_curve(1, 91))]
-    results = {}
-    for name, later in (("straight", rows[70:]), ("stopped", rows[70:]), ("changed", [*rows[70:90], (*rows[90][:2], 0.0)])):
+    results, last_changed = {}, [*rows[70:90], (1, tables.day(90), 0.0)]
+    for name, later in (("straight", rows[70:]), ("stopped", rows[70:]), ("changed", last_changed)):
         source = deliver(tmp_path / name, SAVED_NETWORKS, tables.saved_networks())
         deliver(tmp_path / name, DAILY_DEMAND, rows[:70])
         forecasts.stream_dense_online_refit(spark, source, output=source)
@@ -85,8 +85,9 @@ def test_online_refit_forecasts_before_it_learns_and_learns_once(spark, tmp_path
         if name == "stopped":
             with stopping_after_the_next_write(writes=3):
                 forecasts.stream_dense_online_refit(spark, source, output=source)
-        result = forecasts.stream_dense_online_refit(spark, source, output=source).select("times", "prediction", "epochs_trained")
-        results[name] = result.toArrow(), ModelStore(spark, source).load_network("dense_online").parameters
+        result = forecasts.stream_dense_online_refit(spark, source, output=source)
+        predictions = result.select("times", "prediction", "epochs_trained").toArrow()
+        results[name] = predictions, ModelStore(spark, source).load_network("dense_online").parameters
 
     for name in ("stopped", "changed"):
         assert_rows(results[name][0], results["straight"][0], tolerance=1e-12)
