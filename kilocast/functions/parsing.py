@@ -60,10 +60,12 @@ def json_document(text: Column, schema: str) -> Column:
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"content":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     envelope_schema = f"struct<content: array<{schema}>, seal: bigint>"
-    # Variants reject a member name that comes twice, which JSON allows; the plain reader takes those.
+    # Variants reject a member name that comes twice, which JSON allows, so the plain reader takes those.
+    # It reads on past bad syntax inside a field that it converts, but not inside one that it skips.
+    well_formed = F.from_json(envelope, "seal bigint", STRICT_JSON)["seal"].isNotNull()
     parsed = F.coalesce(
         F.try_parse_json(envelope).try_cast(envelope_schema),
-        F.from_json(envelope, envelope_schema, STRICT_JSON),
+        F.when(well_formed, F.from_json(envelope, envelope_schema, STRICT_JSON)),
     )
     intact = F.filter(F.array(parsed), lambda read: (read["seal"] == seal) & (F.size(read["content"]) == 1))
     return F.get(F.get(intact, 0)["content"], 0)

@@ -16,7 +16,7 @@ from kilocast.functions.vectors import dot, total
 from kilocast.operators.arma import WARM_UP, fit_arma
 from kilocast.operators.decomposition import SEASONS, Season, model_components
 from kilocast.operators.frequency import regular_grid
-from kilocast.operators.series import Layout, in_order, spread_series, with_series_totals
+from kilocast.operators.series import Layout, in_order, last_values, spread_series
 from kilocast.operators.stationarity import with_differences, with_differencing_order
 from kilocast.operators.windows import labelled_windows
 
@@ -49,35 +49,34 @@ def decompose(rows: DataFrame, layout: Layout, seasons: Sequence[Season] = SEASO
 
     Series with fewer than 30 observations are left out.
     """
-    counted = with_series_totals(spread_series(rows, layout), layout, _rows=F.count("*"))
-    grid = regular_grid(counted.where(F.col("_rows") >= MIN_OBSERVATIONS), layout)
+    grid = regular_grid(spread_series(rows, layout), layout, MIN_OBSERVATIONS)
     return model_components(grid, layout, seasons)
 
 
 def fit_automatic(components: DataFrame, layout: Layout, seasons: Sequence[Season] = SEASONS) -> DataFrame:
-    """Second half: one model per series for the ``trend`` of :func:`decompose` (Hyndman and Khandakar 2008).
+    """Second half: one model per series for what :func:`decompose` has ``adjusted`` (Hyndman and Khandakar 2008).
 
     KPSS tests choose ``d``, and the lowest AIC then chooses ``p`` and ``q``. There is no drift after two
     differences, where it would bend the forecast. A model also has its series' ``last_date``, ``last_value``,
     ``step_days``, final ``level_shift``, the effects of each season by phase, and all ``candidates``.
     """
     keys, time = layout.keys, layout.time
-    tested = with_differencing_order(spread_series(components, layout), layout.of("trend"))
+    tested = with_differencing_order(spread_series(components, layout), layout.of("adjusted"))
     bend = F.col("change") - F.lag("change").over(layout.ordered())
-    differenced = F.get(F.array("trend", "change", bend), F.col("d"))
+    differenced = F.get(F.array("adjusted", "change", bend), F.col("d"))
     effects = (F.collect_set(F.struct(season.phase(time), season.name)) for season in seasons)
     series = (
         tested.withColumn("_z", differenced)
         .groupBy(*keys)
         .agg(
-            F.array_compact(in_order(time, "_z")).alias("_values"),
+            in_order(time, "_z").alias("_values"),
             F.struct(
                 F.max(time).alias("last_date"),
                 F.max_by(layout.value, time).alias("last_value"),
                 F.first("step_days").alias("step_days"),
                 F.max_by("level_shift", time).alias("level_shift"),
                 *(F.map_from_entries(entries).alias(season.name) for season, entries in zip(seasons, effects)),
-                F.slice(F.reverse(in_order(time, "trend")), 1, MAX_ORDER + MAX_DIFFERENCES).alias("recent"),
+                last_values("adjusted", MAX_ORDER + MAX_DIFFERENCES).alias("recent"),
                 F.first("d").alias("d"),
             ).alias("_state"),
         )

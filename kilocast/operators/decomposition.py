@@ -69,19 +69,22 @@ def model_components(grid: DataFrame, layout: Layout, seasons: Sequence[Season]
     """Split series on a regular grid into columns that add up to the value.
 
     They are one column per season, which is 0 throughout a series where the season is not detected, then
-    ``spike``, ``level_shift``, and ``trend``: what is left, for ARIMA to model.
+    ``spike``, ``level_shift``, a smooth ``trend`` and the ``remainder``. The last two make up ``adjusted``,
+    the series for ARIMA to model.
     """
-    rows = grid.withColumn("trend", F.col(layout.value))
+    rows = grid.withColumn("adjusted", F.col(layout.value))
     for season in seasons:
         rows = _split_off(_with_season(rows, layout, season), season.name)
-    step = F.abs(F.col("trend") - F.lag("trend").over(layout.ordered()))
+    step = F.abs(F.col("adjusted") - F.lag("adjusted").over(layout.ordered()))
     rows = rows.withColumn("_step", step).withColumn("_typical_step", F.median("_step").over(layout.whole()))
     rows = _split_off(_with_spikes(rows, layout), "spike")
-    return _split_off(_with_level_shifts(rows, layout), "level_shift").drop("_step", "_typical_step")
+    rows = _split_off(_with_level_shifts(rows, layout), "level_shift").drop("_step", "_typical_step")
+    trend = F.avg("adjusted").over(layout.ordered().rowsBetween(-(NEIGHBOURHOOD // 2), NEIGHBOURHOOD // 2))
+    return rows.withColumn("trend", trend).withColumn("remainder", F.col("adjusted") - F.col("trend"))
 
 
 def _split_off(rows: DataFrame, component: str) -> DataFrame:
-    return rows.withColumn("trend", F.col("trend") - F.col(component))
+    return rows.withColumn("adjusted", F.col("adjusted") - F.col(component))
 
 
 def _with_season(rows: DataFrame, layout: Layout, season: Season) -> DataFrame:
@@ -90,8 +93,8 @@ def _with_season(rows: DataFrame, layout: Layout, season: Season) -> DataFrame:
     by_day = whole.orderBy("_day")
     # The centred mean is the difference of two running totals, so a long cycle costs no more than a short.
     through, before = (by_day.rangeBetween(Window.unboundedPreceding, end) for end in (reach, -reach - 1))
-    total = F.sum("trend").over(through) - F.coalesce(F.sum("trend").over(before), F.lit(0.0))
-    count = F.count("trend").over(through) - F.count("trend").over(before)
+    total = F.sum("adjusted").over(through) - F.coalesce(F.sum("adjusted").over(before), F.lit(0.0))
+    count = F.count("adjusted").over(through) - F.count("adjusted").over(before)
     everything = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first, last = F.min("_day").over(everything), F.max("_day").over(everything)
     measurable = (
@@ -105,11 +108,11 @@ def _with_season(rows: DataFrame, layout: Layout, season: Season) -> DataFrame:
     freedom = F.sum(F.when(swing.isNotNull(), 1 - 1 / F.col("_peers"))).over(whole)
     unexplained = F.try_divide(F.sum(F.abs(swing - effect)).over(whole), freedom)
     size = F.avg(F.abs(swing)).over(whole)
-    detected = (unexplained < (1 - MIN_SEASON_STRENGTH) * size) & (size > NOISE * F.max(F.abs("trend")).over(whole))
+    detected = (unexplained < (1 - MIN_SEASON_STRENGTH) * size) & (size > NOISE * F.max(F.abs("adjusted")).over(whole))
     same_phase = layout.whole("_phase")
     return (
         rows.withColumns({"_day": F.unix_date(layout.time), "_phase": season.phase(layout.time)})
-        .withColumn("_swing", F.when(measurable, F.col("trend") - total / count))
+        .withColumn("_swing", F.when(measurable, F.col("adjusted") - total / count))
         .withColumns({"_effect": F.median(swing).over(same_phase), "_peers": F.count(swing).over(same_phase)})
         .withColumn(season.name, F.coalesce(F.when(detected, effect - F.avg(effect).over(whole)), F.lit(0.0)))
         .select(*rows.columns, season.name)
@@ -123,14 +126,14 @@ def _with_spikes(rows: DataFrame, layout: Layout) -> DataFrame:
     """
     reach, ordered = NEIGHBOURHOOD // 2, layout.ordered()
     near = {
-        "_near": F.collect_list("trend").over(ordered.rowsBetween(-reach, reach)),
+        "_near": F.collect_list("adjusted").over(ordered.rowsBetween(-reach, reach)),
         "_earlier": F.least(F.row_number().over(ordered) - 1, F.lit(reach)),
     }
     side = F.least("_earlier", F.size("_near") - F.col("_earlier") - 1)
     median = F.get(F.sort_array(F.slice("_near", F.col("_earlier") - side + 1, 2 * side + 1)), side)
     return (
         rows.withColumns(near)
-        .withColumn("_distance", F.col("trend") - median)
+        .withColumn("_distance", F.col("adjusted") - median)
         .select(*rows.columns, _if_exceptional(F.col("_distance"), SPIKE_THRESHOLD).alias("spike"))
     )
 
@@ -143,8 +146,8 @@ def _with_level_shifts(rows: DataFrame, layout: Layout) -> DataFrame:
     """
     ordered = layout.ordered()
     before, after = ordered.rowsBetween(-NEIGHBOURHOOD, -1), ordered.rowsBetween(0, NEIGHBOURHOOD - 1)
-    ends = F.lag("trend", NEIGHBOURHOOD).over(ordered) + F.lead("trend", NEIGHBOURHOOD - 1).over(ordered)
-    change = F.when(ends.isNotNull(), F.avg("trend").over(after) - F.avg("trend").over(before))
+    ends = F.lag("adjusted", NEIGHBOURHOOD).over(ordered) + F.lead("adjusted", NEIGHBOURHOOD - 1).over(ordered)
+    change = F.when(ends.isNotNull(), F.avg("adjusted").over(after) - F.avg("adjusted").over(before))
     size = F.abs("_jump")
     peak = (size > F.max(size).over(before)) & (size >= F.max(size).over(after))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -157,5 +160,5 @@ def _with_level_shifts(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _if_exceptional(distance: Column, threshold: float) -> Column:
-    limit = F.greatest(threshold * F.col("_typical_step"), NOISE * F.abs("trend"))
+    limit = F.greatest(threshold * F.col("_typical_step"), NOISE * F.abs("adjusted"))
     return F.when(F.abs(distance) > limit, distance).otherwise(0.0)

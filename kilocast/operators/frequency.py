@@ -26,12 +26,12 @@ def sampling_steps(times: DataFrame, layout: Layout, tick: Column) -> DataFrame:
     )
 
 
-def regular_grid(rows: DataFrame, layout: Layout) -> DataFrame:
+def regular_grid(rows: DataFrame, layout: Layout, min_rows: int = 1) -> DataFrame:
     """Put null-free series of dates on a grid that starts at the first date and has the commonest gap.
 
     Gives ``step_days``, ``observed`` and the value, which is interpolated between the nearest
     observations, on the grid or not, where it was not observed. Each observation emits the grid dates up
-    to the next one, so no calendar table is joined.
+    to the next one, so no calendar table is joined. Series of under ``min_rows`` rows are left out.
     """
     time, value = F.col(layout.time), F.col(layout.value)
     spans = with_window_columns(
@@ -42,7 +42,7 @@ def regular_grid(rows: DataFrame, layout: Layout) -> DataFrame:
             "_rise": F.lead(value).over(window) - value,
         },
         after=1,
-    )
+    ).where(F.col("length") >= min_rows)
     spans = with_series_totals(spans, layout, _origin=F.min(time), _step=F.mode("_gap", deterministic=True))
     step = F.coalesce("_step", F.lit(1))
     first = F.pmod(F.datediff("_origin", time), step)

@@ -12,6 +12,7 @@ from kilocast.operators.selection import mark_best
 from kilocast.operators.series import Layout, join_series, with_series_totals
 from kilocast.operators.splits import TRAIN, split_by_share
 from kilocast.operators.windows import fill_with_means, lag_names, with_lags
+from kilocast.session import materialize
 
 L1_TRIALS = (0.0, 0.001, 0.01, 1.0)
 MIN_HISTORY = 100
@@ -25,8 +26,7 @@ def feature_names(lags: int) -> list[str]:
 
 def lag_table(rows: DataFrame, layout: Layout, lags: int) -> DataFrame:
     """Add ``pos``, the series' ``length``, the weekday ``dow`` from Sunday's 1, and the lags."""
-    lagged = with_series_totals(with_lags(rows, layout, lags), layout, length=F.count("*"))
-    return lagged.withColumn("dow", F.dayofweek(layout.time))
+    return with_lags(rows, layout, lags).withColumn("dow", F.dayofweek(layout.time))
 
 
 def run_trials(history: DataFrame, layout: Layout, lags: int, strengths: Sequence[float] = L1_TRIALS) -> DataFrame:
@@ -39,14 +39,12 @@ def run_trials(history: DataFrame, layout: Layout, lags: int, strengths: Sequenc
     rows = history.where(F.col("length") >= MIN_HISTORY)
     training = split_by_share() == TRAIN
     filled = fill_with_means(rows.where(training), layout, lag_names(lags), F.lit(True))
-    models = fit_linear(filled, layout.keys, F.array(*feature_names(lags)), layout.value, lasso(strengths))
+    fits = fit_linear(filled, layout.keys, F.array(*feature_names(lags)), layout.value, lasso(strengths))
+    models = materialize(fits.drop("examples", "mse"))
     holdout = predict_lags(rows.where(~training), layout, models, lags)
     metrics = (metric(layout.value, "prediction").alias(metric.__name__) for metric in (mae, mse, median_ae, r2))
-    trials = holdout.groupBy(*layout.keys, F.col("penalty").alias("l1")).agg(
-        F.count("*").alias("holdout_rows"),
-        *metrics,
-        *(F.first(part).alias(part) for part in ("bias", "weights", "means")),
-    )
+    scores = holdout.groupBy(*layout.keys, "penalty").agg(F.count("*").alias("holdout_rows"), *metrics)
+    trials = scores.join(models, [*layout.keys, "penalty"]).withColumnRenamed("penalty", "l1")
     trial = F.array_position(F.lit([float(strength) for strength in strengths]), F.col("l1")).cast("int")
     return mark_best(trials.withColumn("trial", trial), layout.keys, "mae", ["l1"], TIE_TOLERANCE)
 

@@ -153,6 +153,9 @@ def _factor_rows(summaries: Iterator[_Summary]) -> Iterator[tuple]:
 
 
 def _models(summary: _Summary, solver: Solver) -> Iterator[tuple]:
+    """The solver's models. A key whose values overflow has none, and does not fail the others."""
+    if not np.isfinite(summary.matrix).all():
+        return
     moments = Moments(summary.count, summary.matrix)
     for penalty, standard_weights in solver(moments):
         bias, weights = moments.in_original_units(standard_weights)

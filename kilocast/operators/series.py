@@ -67,7 +67,7 @@ def with_window_columns(
     before: int = 0,
     after: int = 0,
 ) -> DataFrame:
-    """Add ``pos``, a row's place in its series from 0, and window expressions over the series' order.
+    """Add window expressions over the series' order, and the columns of :func:`with_position`.
 
     Args:
         rows: The series. Where the layout has blocks they are read twice, so materialize costly ones.
@@ -83,44 +83,47 @@ def with_window_columns(
     if before + after >= WIDE_WINDOW and group:
         rows = rows.repartition(task_count(rows.sparkSession), *group)
     window = Window.partitionBy(*group).orderBy(layout.time, *layout.ties)
-    pos = F.row_number().over(window).cast("long") - 1
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pos, length = F.row_number().over(window).cast("long") - 1, F.count("*").over(everything)
     if not chunked:
-        return rows.withColumns({"pos": pos, **columns(window)})
+        return rows.withColumns({"pos": pos, "length": length, **columns(window)})
 
-    chunk_start = F.first("_start").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pos = pos + F.coalesce(F.first("_start").over(everything), F.lit(0))
+    length = F.coalesce(F.max("_length").over(everything), length)
     return (
-        rows.withColumns({"pos": pos + F.coalesce(chunk_start, F.lit(0)), **columns(window)})
+        rows.withColumns({"pos": pos, "length": length, **columns(window)})
         .where(F.floor(F.col("pos") / layout.chunk_rows) == F.col("_chunk"))
-        .drop("_start", "_chunk")
+        .drop("_start", "_length", "_chunk")
     )
 
 
 def _copy_to_chunks(rows: DataFrame, layout: Layout, before: int, after: int) -> DataFrame:
     """Send every block to each ``_chunk`` that owns or looks at one of its rows.
 
-    Block sizes are counted before the shuffle, and their running total is each block's first position,
-    ``_start``. Only blocks that reach past the first chunk need a route, so short series add nothing to
-    the routing table and it can usually be broadcast.
+    Block sizes are counted before the shuffle. Their running total is each block's first position,
+    ``_start``, and their sum the series' ``_length``. Only blocks that reach the end of the first chunk
+    need a route, so short series add nothing to the routing table and it can usually be broadcast.
     """
-    block_key = [*layout.keys, "_block"]
+    block_key, series = [*layout.keys, "_block"], Window.partitionBy(*layout.keys)
     blocks = rows.withColumn("_block", F.expr(layout.block))
-    end = F.sum("count").over(Window.partitionBy(*layout.keys).orderBy("_block"))
-    start = end - F.col("count")
+    start, end = F.col("_end") - F.col("count"), F.col("_end")
     routes = (
         blocks.groupBy(*block_key)
         .count()
+        .withColumns({"_end": F.sum("count").over(series.orderBy("_block")), "_length": F.sum("count").over(series)})
+        .where(end + before >= layout.chunk_rows)
         .select(
             *block_key,
             start.alias("_start"),
+            "_length",
             F.floor(F.greatest(start - after, F.lit(0)) / layout.chunk_rows).alias("_first"),
             F.floor((end - 1 + before) / layout.chunk_rows).alias("_last"),
         )
-        .where("_last > 0")
     )
     return (
         blocks.join(broadcast_if_small(routes), block_key, "left")
         .withColumn("_chunk", F.expr("explode(sequence(coalesce(_first, 0), coalesce(_last, 0)))"))
-        .select(*rows.columns, "_start", "_chunk")
+        .select(*rows.columns, "_start", "_length", "_chunk")
     )
 
 
@@ -130,7 +133,7 @@ def spread_series(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def with_position(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``pos``, a row's place in its series from 0."""
+    """Add ``pos``, a row's place in its series from 0, and the series' ``length``."""
     return with_window_columns(rows, layout, lambda window: {})
 
 
@@ -158,6 +161,12 @@ def with_series_totals(rows: DataFrame, layout: Layout, **aggregates: Column) ->
 
 
 def in_order(order: str, value: str | Column) -> Column:
-    """Aggregate a bounded group's values into an array sorted by ``order``."""
-    entry = F.struct(F.col(order), (F.col(value) if isinstance(value, str) else value).alias("_entry"))
+    """Aggregate a bounded group's non-null values into an array sorted by ``order``."""
+    value = F.col(value) if isinstance(value, str) else value
+    entry = F.when(value.isNotNull(), F.struct(F.col(order), value.alias("_entry")))
     return F.sort_array(F.collect_list(entry))["_entry"]
+
+
+def last_values(value: str, count: int) -> Column:
+    """Aggregate the last ``count`` values of a series that has positions into an array, newest first."""
+    return F.reverse(in_order("pos", F.when(F.col("length") - F.col("pos") <= count, F.col(value))))

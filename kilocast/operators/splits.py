@@ -1,4 +1,7 @@
-"""Time-ordered splits. No validation row ever precedes a training row of its series."""
+"""Time-ordered splits. No validation row ever precedes a training row of its series.
+
+The splits by position read the columns that :func:`~kilocast.operators.series.with_position` adds.
+"""
 
 from datetime import date
 
@@ -6,16 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.functions.calendar import day
-from kilocast.operators.series import Layout, with_position, with_series_totals
+from kilocast.operators.series import Layout, with_position
 
 TRAIN, VALID, UNUSED, EVAL = "train", "valid", "unused", "eval"
 
 
-def with_extent(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add what the positional splits read: ``pos`` and the series' ``length``."""
-    return with_series_totals(with_position(rows, layout), layout, length=F.count("*"))
-
-
 def split_at_index(position: int) -> Column:
     """The first ``position`` rows train and the rest validate."""
     return F.when(F.col("pos") < position, TRAIN).otherwise(VALID)

@@ -121,7 +121,8 @@ def fill_with_means(rows: DataFrame, layout: Layout, columns: Sequence[str], tra
 def shuffled_batches(examples: DataFrame, layout: Layout, epochs: int, batch_size: int, seed: int) -> DataFrame:
     """One row per example and ``epoch``, with its ``rank`` from 1 in a seeded order and its ``batch_id``.
 
-    The order comes from a hash of the example's identity, so it repeats under any partitioning.
+    ``examples`` is the series' count of them. The order comes from a hash of the example's identity, so
+    it repeats under any partitioning.
     """
     drawn = examples.withColumn("epoch", F.explode(F.lit(list(range(epochs))))).withColumn(
         "_draw", F.xxhash64(F.lit(seed), "epoch", *layout.keys, layout.time)
@@ -135,5 +136,6 @@ def shuffled_batches(examples: DataFrame, layout: Layout, epochs: int, batch_siz
     return (
         with_position(drawn, random_order)
         .withColumns({"rank": F.col("pos") + 1, "batch_id": F.floor(F.col("pos") / batch_size)})
+        .withColumnRenamed("length", "examples")
         .drop("_draw", "pos")
     )

@@ -10,7 +10,7 @@ from kilocast.operators import arima
 from kilocast.operators.decomposition import SEASONS, classical_decomposition
 from kilocast.operators.regression import fit_linear, predict
 from kilocast.operators.selection import mark_best
-from kilocast.operators.series import in_order, spread_series
+from kilocast.operators.series import in_order, last_values, spread_series, with_position
 from kilocast.operators.splits import TRAIN, split_at_date
 from kilocast.operators.stationarity import varies, with_differences, with_differencing_order
 from kilocast.plans.defaults import CONFIDENCE, EVAL_START
@@ -20,7 +20,7 @@ from kilocast.sources.series import DAILY, read_daily
 
 MIN_ROWS = 60
 WEEK_OF_LAGS = 7
-COMPONENTS = ("trend", *(season.name for season in SEASONS), "spike", "level_shift")
+COMPONENTS = ("trend", *(season.name for season in SEASONS), "spike", "level_shift", "remainder")
 
 
 def seasonal_decomposition(spark: SparkSession, source: str) -> DataFrame:
@@ -63,9 +63,8 @@ def arima_horizon_forecast(
     """Forecast each series of 60 or more rows past its end by ARIMA(p, 1, 0) with drift, with intervals."""
     rows = read_daily(spark, source)
     fits = _fit_differences(arima.change_windows(rows, DAILY, p), p)
-    ends = rows.groupBy("zone_id").agg(
-        F.max("times").alias("origin"), F.slice(F.reverse(in_order("times", "value")), 1, p + 1).alias("recent")
-    )
+    end = [F.max("times").alias("origin"), last_values("value", p + 1).alias("recent")]
+    ends = with_position(rows, DAILY).groupBy("zone_id").agg(*end)
     nothing = F.array().cast("array<double>")
     models = fits.join(ends, "zone_id").withColumns(
         {"d": F.lit(1), "drift": F.col("bias"), "ar": F.reverse("weights"), "ma": nothing, "shocks": nothing}
@@ -209,7 +208,7 @@ def arima_model_components(
     future = (
         arima.with_interval(forecasts, confidence)
         .withColumnsRenamed({"forecast_date": "times", "prediction": "value"})
-        .withColumns({"role": F.lit("forecast"), "spike": F.lit(0.0)})
+        .withColumns({"role": F.lit("forecast"), "spike": F.lit(0.0), "remainder": F.lit(0.0)})
     )
     return past.unionByName(future.select(*past.columns, "lower", "upper"), allowMissingColumns=True)
 

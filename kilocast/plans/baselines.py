@@ -28,8 +28,7 @@ QUANTILE_ACCURACY = 2000
 
 def naive_baseline_score(spark: SparkSession, source: str, *, tail: int = 30) -> DataFrame:
     """Score the previous-value forecast within the last ``tail`` values of each zone's daily feed."""
-    rows = with_series_totals(read_daily_feed(spark, source), DAILY, length=F.count("*"))
-    rows = with_moving_averages(rows.where("length >= 2"), DAILY, previous=1)
+    rows = with_moving_averages(read_daily_feed(spark, source), DAILY, previous=1).where("length >= 2")
     split = split_last_rows(tail)
     return (
         rows.withColumn("naive", F.when(F.col("length") - F.col("pos") < tail, F.col("previous")))
@@ -57,7 +56,8 @@ def system_total_forecast(spark: SparkSession, source: str, *, window: int = MOV
         .groupBy("times")
         .agg(F.count("*").alias("zones"), (F.sum("demand") / KWH_PER_GWH).alias("total"))
     )
-    return with_moving_averages(totals, Layout((), "times", "total"), naive=1, prediction=window).drop("pos")
+    system = Layout(keys=(), time="times", value="total")
+    return with_moving_averages(totals, system, naive=1, prediction=window).drop("pos", "length")
 
 
 def best_moving_average_window(
@@ -83,9 +83,8 @@ def best_moving_average_window(
 
 def baseline_comparison(spark: SparkSession, source: str, *, window: int = MOVING_AVERAGE_ROWS) -> DataFrame:
     """Compare a fitted one-lag line with the naive and moving-average forecasts on each series' last 30%."""
-    rows = with_series_totals(read_daily(spark, source), DAILY, length=F.count("*"))
+    rows = with_moving_averages(read_daily(spark, source), DAILY.of("demand"), naive=1, moving_average=window)
     rows = rows.where(F.col("length") >= MIN_COMPARISON_ROWS)
-    rows = with_moving_averages(rows, DAILY.of("demand"), naive=1, moving_average=window)
     training = split_by_share() == TRAIN
     line = line_aggregates(F.col("demand"), F.when(training, F.col("naive")))
     errors = (mae("demand", name).alias(f"{name}_mae") for name in ("naive", "moving_average", "one_lag"))

@@ -9,7 +9,7 @@ from kilocast.functions.seasonality import season_phase, season_profile
 from kilocast.operators import splits, windows
 from kilocast.operators.intraday import feature_table
 from kilocast.operators.lag_models import feature_names, lag_table
-from kilocast.operators.series import with_series_totals
+from kilocast.operators.series import with_position, with_series_totals
 from kilocast.plans.defaults import DAILY_SPLIT, DAILY_WINDOW, EVAL_START, LAGS, SEQUENCE_WINDOW
 from kilocast.session import materialize, output_folder
 from kilocast.sources.catalog import Namespace
@@ -21,7 +21,7 @@ def time_split_labels(
     spark: SparkSession, source: str, *, split: int = DAILY_SPLIT, tail: int = 30, train_percent: int = 70
 ) -> DataFrame:
     """Label each daily row under three splits: at a position, by the last rows, and by a share."""
-    return splits.with_extent(read_daily(spark, source, keep_nulls=True), DAILY).select(
+    return with_position(read_daily(spark, source, keep_nulls=True), DAILY).select(
         "zone_id",
         "times",
         "pos",
@@ -134,8 +134,7 @@ def shuffled_example_batches(
 ) -> DataFrame:
     """Put each zone's window examples in a seeded random order per epoch, and group them in batches."""
     examples = splits.slice_rows(read_daily(spark, source), DAILY, window)
-    counted = with_series_totals(examples, DAILY, examples=F.count("*"))
-    batches = windows.shuffled_batches(counted, DAILY, epochs, batch_size, seed)
+    batches = windows.shuffled_batches(examples, DAILY, epochs, batch_size, seed)
     return batches.select("zone_id", "times", "epoch", "examples", "rank", "batch_id")
 
 

@@ -1,6 +1,7 @@
 """Jobs that turn raw feed answers and delivered files into stored tables. Each may be rerun after a stop."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from kilocast.operators.selection import latest
 from kilocast.operators.splits import EVAL, TRAIN, split_at_date
 from kilocast.plans.defaults import EVAL_START
-from kilocast.session import materialize, output_folder
+from kilocast.session import materialize, output_folder, side_by_side
 from kilocast.sources import daily_feed, intraday_feed
 from kilocast.sources.catalog import Namespace
 from kilocast.sources.csv_files import csv_export, read_detecting_types, read_lines
-from kilocast.sources.series import KWH_PER_GWH, read_daily, read_daily_feed, timed
+from kilocast.sources.series import KWH_PER_GWH, read_daily, read_daily_feed, stack_feeds, timed
 from kilocast.sources.stored import StoredTable, by_month
 from kilocast.sources.tables import CSV_FILES, DAILY_DEMAND, DAILY_PAYLOADS, INTRADAY_ACTUALS, INTRADAY_PAYLOADS
 
@@ -135,15 +136,16 @@ def intraday_feed_ingest(spark: SparkSession, source: str, *, output: str | None
     """
     output = output_folder(spark, output)
     records = materialize(intraday_feed.read_all_records(INTRADAY_PAYLOADS.read(spark, source)))
-    StoredTable(spark, f"{output}/quarantine").insert_missing(intraday_feed.rejected_records(records))
-    plan, actuals = (
-        StoredTable(spark, f"{output}/{feed}", intraday_feed.table_schema(feed), partition=by_month("ts"))
-        .insert_missing(intraday_feed.good_records(records, feed))
-        .read()
-        .withColumn("feed", F.lit(feed))
-        for feed in intraday_feed.FEED_MEASURES
-    )
-    return plan.unionByName(actuals, allowMissingColumns=True).select("zone_id", "feed", "ts", "pro", "pre", "dem")
+
+    def accumulate(feed: str) -> DataFrame:
+        table = StoredTable(spark, f"{output}/{feed}", intraday_feed.table_schema(feed), partition=by_month("ts"))
+        return table.insert_missing(intraday_feed.good_records(records, feed)).read()
+
+    def quarantine() -> None:
+        StoredTable(spark, f"{output}/quarantine").insert_missing(intraday_feed.rejected_records(records))
+
+    plan, actuals, _ = side_by_side(spark, partial(accumulate, "plan"), partial(accumulate, "actuals"), quarantine)
+    return stack_feeds(plan, actuals).select("zone_id", "feed", "ts", "pro", "pre", "dem")
 
 
 def intraday_actuals_merge(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kilocast.operators.lag_models import L1_TRIALS, evaluate, feature_names, lag_table, run_trials
 from kilocast.operators.penalties import lasso
 from kilocast.operators.regression import fit_linear, weights_by_name
-from kilocast.operators.splits import EVAL, TRAIN, split_at_date, with_extent
+from kilocast.operators.series import with_position
+from kilocast.operators.splits import EVAL, TRAIN, split_at_date
 from kilocast.operators.windows import lag_names
 from kilocast.plans.defaults import EVAL_START, LAGS
 from kilocast.session import materialize, output_folder
@@ -76,6 +77,6 @@ def lasso_pooled_fit(spark: SparkSession, source: str, *, lags: int = LAGS, stre
         F.expr(f"coalesce(avg(value) FILTER (WHERE pos + {lag} < length), 0) AS {name}")
         for lag, name in enumerate(lag_names(lags), 1)
     )
-    filled = lag_table(rows, DAILY, lags).fillna(with_extent(rows, DAILY).agg(*means).first().asDict())
+    filled = lag_table(rows, DAILY, lags).fillna(with_position(rows, DAILY).agg(*means).first().asDict())
     model = fit_linear(filled, (), F.array(*feature_names(lags)), "value", lasso([strength]))
     return weights_by_name(model, feature_names(lags)).select("term", "weight", "examples")

@@ -1,7 +1,5 @@
 """Jobs that explain intraday demand by the previous plan values and the hour, with a ridge penalty."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,30 +7,31 @@ from kilocast.functions.errors import mae, mse
 from kilocast.operators.intraday import FEATURES, feature_table, pair_feeds
 from kilocast.operators.penalties import ridge
 from kilocast.operators.regression import fit_linear, predict, weights_by_name
-from kilocast.operators.series import join_series
-from kilocast.operators.splits import TRAIN, split_by_share, with_extent
-from kilocast.session import materialize
+from kilocast.operators.series import join_series, with_position
+from kilocast.operators.splits import TRAIN, split_by_share
+from kilocast.session import materialize, output_folder
 from kilocast.sources.intraday_feed import good_records, read_all_records
 from kilocast.sources.series import INTRADAY, read_aligned_feeds, read_pairs
+from kilocast.sources.stored import StoredTable
 from kilocast.sources.tables import INTRADAY_PAYLOADS
 
 STRENGTH = 0.1
 MIN_HOLDOUT_EXAMPLES = 20
 COMPLETE_EXAMPLE = "features IS NOT NULL AND dem IS NOT NULL"
 
-logger = logging.getLogger(__name__)
-
 
-def intraday_next_step_forecast(spark: SparkSession, source: str, *, strength: float = STRENGTH) -> DataFrame:
+def intraday_next_step_forecast(
+    spark: SparkSession, source: str, *, output: str | None = None, strength: float = STRENGTH
+) -> DataFrame:
     """Go from both raw intraday feeds to a ridge model per zone, its fitted values and next-step forecasts.
 
     ``ts`` is the origin of ``next_prediction``, which uses the plan of that moment. It is no holdout; for
-    one, see :func:`ridge_holdout_report`. The count of distinct plan records is logged.
+    one, see :func:`ridge_holdout_report`. The table ``plan_records`` gets each zone's count of distinct ones.
     """
     parsed = read_all_records(INTRADAY_PAYLOADS.read(spark, source))
     records = materialize(parsed.drop("payload_id", "record_no").distinct())
     plan = good_records(records, "plan")
-    logger.info("The plan feed has %d distinct records", plan.count())
+    StoredTable(spark, f"{output_folder(spark, output)}/plan_records").replace(plan.groupBy("zone_id").count())
     pairs = pair_feeds(plan, good_records(records, "actuals"), INTRADAY)
     examples = feature_table(pairs, INTRADAY).where(COMPLETE_EXAMPLE)
     models = fit_linear(examples, INTRADAY.keys, "features", "dem", ridge(strength))
@@ -56,7 +55,7 @@ def ridge_pooled_fit(spark: SparkSession, source: str, *, strength: float = STRE
 def ridge_holdout_report(spark: SparkSession, source: str, *, strength: float = STRENGTH) -> DataFrame:
     """Score each zone's ridge model on its last 30% of examples, beside the operator's own expectation."""
     features = feature_table(read_aligned_feeds(spark, source).dropna(), INTRADAY)
-    examples = with_extent(materialize(features.select("zone_id", "ts", "features", "dem", "pre")), INTRADAY)
+    examples = with_position(materialize(features.select("zone_id", "ts", "features", "dem", "pre")), INTRADAY)
     examples = examples.where(F.col("length") >= MIN_HOLDOUT_EXAMPLES)
     training = split_by_share() == TRAIN
     models = fit_linear(examples.where(training), INTRADAY.keys, "features", "dem", ridge(strength))

@@ -13,7 +13,7 @@ from kilocast.operators.splits import EVAL, TRAIN, split_at_date
 from kilocast.plans.arima import fit_and_save
 from kilocast.plans.defaults import EVAL_START, LAGS
 from kilocast.plans.lag_regression import LAG_TABLE, replace_lag_table, tune_and_save
-from kilocast.session import output_folder
+from kilocast.session import output_folder, side_by_side
 from kilocast.sources.catalog import Namespace, checked_name
 from kilocast.sources.csv_files import csv_export, read_detecting_types
 from kilocast.sources.folders import Folder
@@ -54,19 +54,20 @@ class WarehouseRun:
         self._warehouse = Namespace(spark, f"{output}/warehouse", namespace)
         self._store = ModelStore(spark, output)
 
-    def stages(self) -> list[Callable[[], None]]:
-        """The stages in their order."""
-        return [self.export_csv, self.load_tables, self.fit_arima, self.build_lags, self.tune_linear, self.predict]
-
     def finish(self, run_id: str) -> None:
-        """Do the stages that this run has not yet marked as finished."""
+        """Do the stages that this run has not yet marked as finished. The two models proceed side by side."""
         finished = Folder(self._spark, f"{self._output}/runs/{checked_name(run_id)}")
-        for stage in self.stages():
-            if finished.exists(stage.__name__):
-                logger.info("Run %s has already finished %s", run_id, stage.__name__)
-            else:
-                stage()
-                finished.write_text(stage.__name__, "")
+
+        def do(*stages: Callable[[], None]) -> None:
+            for stage in stages:
+                if finished.exists(stage.__name__):
+                    logger.info("Run %s has already finished %s", run_id, stage.__name__)
+                else:
+                    stage()
+                    finished.write_text(stage.__name__, "")
+
+        do(self.export_csv, self.load_tables, self.build_lags)
+        side_by_side(self._spark, lambda: do(self.fit_arima), lambda: do(self.tune_linear, self.predict))
 
     def export_csv(self) -> None:
         """Write the feed's newest values, in GWh, as a training and an evaluation CSV folder."""

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Series are shuffled narrow and widened 20 to 30 times afterwards, so a small shuffle is real work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and training repeat the same plans, whose generated code these two keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site per expression dominates the time it takes to build a table of lags.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -66,6 +71,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that one's small stages do not idle the cluster.
+
+    Returns their results, or raises the first one's failure, after all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that costs processor time rather than bytes, and so must not be coalesced."""
     shuffle = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

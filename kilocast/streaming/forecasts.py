@@ -1,6 +1,7 @@
 """Streams that keep models and forecasts current as daily values arrive."""
 
 import math
+from contextlib import ExitStack
 from dataclasses import replace
 from itertools import batched
 
@@ -32,7 +33,7 @@ NEXT_DAY_SCHEMA = (
 )
 ONLINE_SCHEMA = (
     "zone_id bigint, times date, actual double, prediction double, saved_prediction double,"
-    " epochs_trained int, batch_id bigint"
+    " epochs_trained int, batch_id bigint, month_start date"
 )
 
 
@@ -121,7 +122,7 @@ def stream_dense_online_refit(
     """
     job = StreamOutput(spark, output)
     history, models = DailyHistory(job), ModelStore(spark, job.folder)
-    forecasts = job.table("forecasts", ONLINE_SCHEMA, key=DAY, partition=by_month("times"))
+    forecasts = job.table("forecasts", ONLINE_SCHEMA, key=DAY, partition=by_month("month_start"))
     saved, online_name = find_network(spark, source, model_name, store), f"{model_name}_online"
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -129,19 +130,20 @@ def stream_dense_online_refit(
         if network.last_batch == batch_id:
             return
         window = network.architecture.window
-        with cached(arrived_values(batch)) as arrived:
+        with ExitStack() as caches:
+            arrived = caches.enter_context(cached(arrived_values(batch)))
             history.add(arrived)
-            nearby = history.around(arrived, window)
-            done = forecasts.read(near=nearby).where(F.col("batch_id") < batch_id)
-            with cached(labelled_windows(nearby, DAILY, window).join(done, DAY, "anti")) as examples:
-                predicted, network = _forecast_then_learn(network, examples)
-                marks = {"saved_prediction": forecast(saved, "x"), "batch_id": F.lit(batch_id)}
-                forecasts.append(predicted.withColumns(marks).withColumnRenamed("value", "actual"))
+            months = caches.enter_context(cached(history.months_around(arrived, window)))
+            done = forecasts.read(near=months).where(F.col("batch_id") < batch_id)
+            fresh = labelled_windows(history.values_in(months), DAILY, window).join(done, DAY, "anti")
+            predicted, network = _forecast_then_learn(network, caches.enter_context(cached(fresh)))
+            marks = {"saved_prediction": forecast(saved, "x"), "batch_id": F.lit(batch_id)}
+            forecasts.append(predicted.withColumns(marks).withColumnRenamed("value", "actual"))
         models.save_network(online_name, replace(network, last_batch=batch_id))
 
     if saved is not None:
         job.run(DAILY_DEMAND.stream(spark, source, files_per_batch), update, poll_seconds)
-    return forecasts.read().drop("batch_id")
+    return forecasts.read().drop("batch_id", "month_start")
 
 
 def _forecast_then_learn(network: Network, examples: DataFrame) -> tuple[DataFrame, Network]:

@@ -35,7 +35,7 @@ class DailyHistory:
 
     def add(self, arrived: DataFrame) -> None:
         """Store the new ones among :func:`arrived_values`, and summarise their months afresh."""
-        touched = arrived.unionByName(self._values.read_matching(arrived, MONTH)).distinct()
+        touched = arrived.unionByName(self.values_in(arrived)).distinct()
         x, y = "value_lag1", "value"
         summaries = with_previous(touched, DAILY.within("month_start"), y).groupBy(*MONTH).agg(
             F.count("*").alias("days"),
@@ -85,17 +85,21 @@ class DailyHistory:
             .drop(*centres)
         )
 
-    def around(self, arrived: DataFrame, reach: int) -> DataFrame:
-        """The stored values of every month that lies within ``reach`` values of a month in ``arrived``."""
+    def values_in(self, months: DataFrame) -> DataFrame:
+        """The stored values of the zones' months in ``months``."""
+        return self._values.read_matching(months, MONTH)
+
+    def months_around(self, arrived: DataFrame, reach: int) -> DataFrame:
+        """Each zone's months that lie within ``reach`` values of one of its months in ``arrived``."""
         touched = arrived.select(*MONTH).distinct().withColumn("touched", F.lit(True))
         months = self._months.read_matching(arrived, DAILY.keys).join(touched, list(MONTH), "left")
         in_order = Window.partitionBy(*DAILY.keys).orderBy("month_start")
         end, start = F.col("end"), F.col("end") - F.col("days")
         previous_end = F.max(F.when(F.col("touched"), end)).over(in_order)
         next_start = F.min(F.when(F.col("touched"), start)).over(in_order.orderBy(F.desc("month_start")))
-        near = (
+        return (
             months.withColumn("end", F.sum("days").over(in_order))
             .withColumn("distance", F.least(start - previous_end, next_start - end))
             .where(F.col("distance") < reach)
+            .select(*MONTH)
         )
-        return self._values.read_matching(near, MONTH)

@@ -21,9 +21,10 @@ def spark(tmp_path_factory):
         # A zone with clock changes, so that any result which depends on the session's zone fails.
         "spark.sql.session.timeZone": "Europe/Madrid",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         # Thousands of tiny queries never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -149,6 +149,20 @@ def test_model_report_says_what_was_detected(spark, made_up):
     }
 
 
+def test_holdout_report_summarises_the_forecasts_of_each_step(spark, made_up):
+    forecasts = jobs.arima_baseline_forecast(spark, made_up, horizon=14).where("times = forecast_date").toPandas()
+    series, by_step = brute.daily_series(made_up), {}
+    for row in forecasts.itertuples():
+        times, values = series[row.zone_id]
+        last = brute.history_length(times) - 1
+        step = (row.times - times[last]).days // (7 if row.zone_id == zones.WEEKLY else 1)
+        errors = abs(row.actual - row.prediction), abs(row.actual - values[last])
+        by_step.setdefault(step, []).append((*errors, row.lower <= row.actual <= row.upper))
+    report = jobs.arima_holdout_report(spark, made_up).toArrow()
+    assert_rows(report, [(step, len(rows), *np.mean(rows, axis=0)) for step, rows in by_step.items()])
+    assert np.mean(report["mae"]) < np.mean(report["naive_mae"])
+
+
 def test_components_find_what_was_planted(spark, tmp_path):
     time, noise = np.arange(1500), np.random.default_rng(5).normal(0, 8e3, 1500)
     series = {

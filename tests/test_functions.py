@@ -1,12 +1,15 @@
 """Column functions. The broken texts are made up for the tests."""
 
+import json
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from kilocast.functions import calendar, errors, parsing, seasonality, vectors
-from tests.made_up import ODD_TIMES
+from kilocast.sources.daily_feed import ANSWER_SCHEMA
+from tests.made_up import ODD_TIMES, daily_body, point
 from tests.support import assert_rows, frame
 
 
@@ -63,6 +66,21 @@ def test_a_json_document_is_exactly_one_value(spark):
     assert applied(spark, read, [*good, *bad]) == [[number] for number in good.values()] + [None] * len(bad)
 
 
+def test_randomly_damaged_json_is_read_exactly_when_it_is_still_an_object(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    body, chance, texts = daily_body([point(1.5, "2020-01-01"), point(None, None)], {"a": [1]}), random.Random(0), []
+    for _ in range(5000):
+        place = chance.randrange(len(body) + 1)
+        texts.append(body[:place] + chance.choice(["", *'{}[],:"\\0ex\t']) + body[place + chance.randrange(4) :])
+    read = applied(spark, lambda text: parsing.json_document(text, ANSWER_SCHEMA).isNotNull(), texts)
+    assert [text for text, accepted in zip(texts, read) if accepted != is_object(text)] == []
+
+
 def test_the_jsonp_argument_spans_the_outermost_brackets(spark):
     texts = ['cb({"a": "(x)"});\n', "a.b(\n1\n)", "no brackets", ")(", "cb(" + "x" * 500_000]
     assert applied(spark, parsing.jsonp_argument, texts) == ['{"a": "(x)"}', "\n1\n", "", "", ""]

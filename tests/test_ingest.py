@@ -5,13 +5,14 @@ from datetime import date
 
 import pytest
 
-from kilocast.plans import audits, ingest, scoring
+from kilocast.plans import audits, ingest, ridge, scoring
+from kilocast.plans.ingest_sql import INTRADAY_FEED_INGEST_SQL
 from kilocast.sources import inference, tables
 from kilocast.sources.catalog import Namespace
 from kilocast.sources.intraday_feed import good_records, read_records
 from kilocast.sources.stored import StoredTable
 from tests.made_up import LATER, NOON, intraday_body
-from tests.support import assert_rows, deliver
+from tests.support import assert_rows, deliver, run_sql
 
 
 def reasons(rows) -> Counter:
@@ -99,6 +100,12 @@ def test_inferred_records_are_delivered_as_typed_tables(spark, made_up, tmp_path
     assert narrow.where("other_fields['note'] = 'a),{(b'").count() == 1
 
 
+def test_the_next_step_forecast_reports_its_distinct_plan_records(spark, made_up, tmp_path):
+    ridge.intraday_next_step_forecast(spark, made_up, output=str(tmp_path))
+    counts = f"SELECT zone_id, count(*) AS count FROM ({INTRADAY_FEED_INGEST_SQL}) WHERE feed = 'plan' GROUP BY ALL"
+    assert_rows(StoredTable(spark, str(tmp_path / "plan_records")).read(), run_sql(made_up, counts))
+
+
 def test_the_first_record_can_be_kept(spark, tmp_path):
     body = intraday_body([{"ts": "2017-02-14 00:00", "dem": 1}, {"ts": "2017-02-14 00:10", "dem": 3}])
     source = deliver(tmp_path, tables.INTRADAY_PAYLOADS, [(1, 1, "actuals", date(2017, 2, 14), NOON, body)])

@@ -1,5 +1,7 @@
 """Every job that has SQL beside it returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kilocast.cli import jobs
@@ -7,11 +9,20 @@ from tests.support import assert_rows, run_sql, sql_of
 
 # Differences of demands near 1e6 kWh keep the absolute noise of those demands.
 KWH_DIFFERENCES = {"seasonal_decomposition": 1e-8, "baseline_comparison": 1e-8}
+JOBS = {name: job for name, job in jobs().items() if sql_of(job)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, source):
+    """The selected jobs' results. On tables this small a job cannot fill the cores, so several run at once."""
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(params["name"] for params in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in names}
 
 
-@pytest.mark.parametrize("name", [name for name, job in jobs().items() if sql_of(job)])
-def test_job_matches_its_sql(spark, source, name):
-    job = jobs()[name]
-    expected = run_sql(source, sql_of(job))
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(results, source, name):
+    expected = run_sql(source, sql_of(JOBS[name]))
     assert expected.num_rows > 0
-    assert_rows(job(spark, source), expected, KWH_DIFFERENCES.get(name, 1e-9))
+    assert_rows(results[name].result(), expected, KWH_DIFFERENCES.get(name, 1e-9))

@@ -61,6 +61,12 @@ def test_shared_backtests(spark, source, tmp_path, job, read, split, window, sca
     assert network.history[0].examples == sum(max(len(values) - window, 0) for values in training_values)
 
 
+def test_the_loss_curve_is_that_of_the_backtested_network(spark, made_up, tmp_path):
+    training.dense_daily_backtest(spark, made_up, output=str(tmp_path), epochs=6)
+    history = ModelStore(spark, str(tmp_path)).load_network("dense").history
+    assert_rows(training.dense_training_history(spark, made_up, epochs=6, first_epoch=2), history[2:], tolerance=0)
+
+
 def test_validation_values_and_row_order_leave_the_weights_alone(spark, tmp_path):
     rows = [row for row in tables.feeder_loads() if row[0] in (1, 3)]
     changed = [(feeder, day, 500.0 if day > 1050 else load) for feeder, day, load in reversed(rows)]

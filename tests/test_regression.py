@@ -28,6 +28,7 @@ def test_keys_scattered_over_tasks(spark, monkeypatch, merge_limit):
     problems = {"hot": problem(1, 5000), "just enough": problem(2, 4), None: problem(3, 30)}
     x, y = problem(4, 30)
     without_solution = {"too few": (x[:3], y[:3]), "constant": (x * [0, 1, 1] + 0.1, y), "twins": (x[:, [0, 0, 1]], y)}
+    without_solution["overflow"] = (x * 1e306, y)
     models = regression.fit_linear(as_frame(spark, problems | without_solution), ["key"], "x", "y")
     solutions = {key: brute.least_squares(*own) for key, own in problems.items()}
     expected = [(key, len(problems[key][1]), own[0], list(own[1:])) for key, own in solutions.items()]

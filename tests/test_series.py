@@ -33,9 +33,10 @@ def six(spark):
 def ragged(spark):
     """Series of many lengths, with gaps, nulls and negative times."""
     random, rows = np.random.default_rng(1), []
-    for length in (1, 2, 4, 5, 13, 150):
+    for length in (1, 2, 4, 5, 8, 13, 150):
         times = np.cumsum(random.choice([1, 1, 1, 2, 17], length)) - 40
         rows += [(str(length), time, None if random.random() < 0.04 else random.normal()) for time in times]
+    rows += [("a block ends with the chunk", time, 1.0) for time in range(1, 9)]
     return frame(spark, rows, SCHEMA).repartition(5)
 
 
@@ -59,7 +60,7 @@ def test_moving_averages_leave_out_the_row_itself(six, layout):
 
 def test_splits(six, layout):
     labels = (splits.split_at_index(1), splits.split_last_rows(2), splits.split_by_share(70))
-    initials = splits.with_extent(six, layout).select("pos", F.concat(*(label.substr(1, 1) for label in labels)))
+    initials = series.with_position(six, layout).select("pos", F.concat(*(label.substr(1, 1) for label in labels)))
     assert_rows(initials, enumerate(["ttt", "vtt", "vtt", "vut", "vvv", "vvv"]))
     assert_rows(splits.slice_rows(six, layout, 2, 5).select("pos", "value"), [(2, 40), (3, 30), (4, 50)])
 
@@ -67,7 +68,7 @@ def test_splits(six, layout):
 OPERATORS = {
     "lags longer than a chunk": partial(windows.with_lags, count=11),
     "scoring windows": partial(windows.scoring_windows, size=3),
-    "extent": splits.with_extent,
+    "positions": series.with_position,
     "filled": lambda rows, layout: windows.fill_with_means(rows, layout, ["value"], F.col("time") < 0),
     "batches": partial(windows.shuffled_batches, epochs=2, batch_size=3, seed=1),
 }
