@@ -61,7 +61,7 @@ def fit_automatic(components: DataFrame, layout: Layout, seasons: Sequence[Seaso
     ``step_days``, final ``level_shift``, the effects of each season by phase, and all ``candidates``.
     """
     keys, time = layout.keys, layout.time
-    tested = with_differencing_order(spread_series(components, layout), layout.of("adjusted"))
+    tested = with_differencing_order(components, layout.of("adjusted"))
     bend = F.col("change") - F.lag("change").over(layout.ordered())
     differenced = F.get(F.array("adjusted", "change", bend), F.col("d"))
     effects = (F.collect_set(F.struct(season.phase(time), season.name)) for season in seasons)

@@ -135,7 +135,7 @@ def fit_and_save(store: ModelStore, model_name: str, history: DataFrame) -> None
     Each model's row reports its step, orders, variance and AIC, and those of the candidates that it beat.
     """
     components = store.save(f"{model_name}_components", arima.decompose(history, DAILY))
-    store.save(model_name, arima.fit_automatic(components, DAILY))
+    store.save(model_name, arima.fit_automatic(spread_series(components, DAILY), DAILY))
 
 
 def arima_model_report(
@@ -204,7 +204,7 @@ def arima_model_components(
     components = materialize(arima.decompose(read_daily(spark, source), DAILY))
     role = F.when(F.col("observed"), "history").otherwise("filled")
     past = components.select("zone_id", "times", role.alias("role"), "value", *COMPONENTS)
-    forecasts = arima.forecast_automatic(arima.fit_automatic(components, DAILY), horizon)
+    forecasts = arima.forecast_automatic(arima.fit_automatic(spread_series(components, DAILY), DAILY), horizon)
     future = (
         arima.with_interval(forecasts, confidence)
         .withColumnsRenamed({"forecast_date": "times", "prediction": "value"})

@@ -25,11 +25,11 @@ def daily_feed_ingest(spark: SparkSession, source: str, *, output: str | None =
     """Turn the daily feed's answers into one stored demand series per zone.
 
     The latest fetch of a date wins, and ``versions`` counts the distinct values it has had. Writes the
-    tables ``series`` and ``quarantine``, which names each unusable answer and point and says why.
+    tables ``feed_series`` and ``daily_quarantine``, which names each unusable answer and point and says why.
     """
     output = output_folder(spark, output)
     points = materialize(daily_feed.read_points(DAILY_PAYLOADS.read(spark, source)))
-    StoredTable(spark, f"{output}/quarantine").replace(daily_feed.rejected_points(points))
+    StoredTable(spark, f"{output}/daily_quarantine").replace(daily_feed.rejected_points(points))
     versions = (
         daily_feed.good_points(points)
         .groupBy("zone_id", "times", "demand")
@@ -37,17 +37,17 @@ def daily_feed_ingest(spark: SparkSession, source: str, *, output: str | None =
     )
     series = daily_feed.newest_points(versions, F.count("*").alias("versions"))
     columns = ["zone_id", "times", "demand", "fetched_at", "versions"]
-    return StoredTable(spark, f"{output}/series").replace(series.select(*columns)).read()
+    return StoredTable(spark, f"{output}/feed_series").replace(series.select(*columns)).read()
 
 
 def daily_series_upsert(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Merge the feed's newest values into the stored table ``series``, which starts as ``daily_demand``.
+    """Merge the feed's newest values into the stored table ``daily_series``, which starts as ``daily_demand``.
 
     Only new and revised days are written. Returns the merged table, with what this run did to each row
     as ``action``: inserted, updated, unchanged, or kept for want of a point.
     """
     key, output = list(daily_feed.POINT_KEY), output_folder(spark, output)
-    table = StoredTable(spark, f"{output}/series", DAILY_DEMAND.schema, key=key, partition=by_month("times"))
+    table = StoredTable(spark, f"{output}/daily_series", DAILY_DEMAND.schema, key=key, partition=by_month("times"))
     if not table.exists():
         table.replace(read_daily(spark, source, keep_nulls=True).select(*key, "demand"))
     fetched = materialize(read_daily_feed(spark, source).select(*key, "demand"))
@@ -119,12 +119,12 @@ def csv_warehouse_load(
     accepted = lines.where("reason IS NULL").select("dataset", "file_id", "zone_id", "times", "values")
     [staged] = csv_export(spark, f"{output}/staging").replace(accepted).commits()
     typed = read_detecting_types(spark, staged, DELIVERY_SCHEMA)
-    for dataset in (TRAIN, EVAL):
-        warehouse.append(dataset, typed.where(F.col("dataset") == dataset).drop("dataset"))
+    loads = {dataset: typed.where(F.col("dataset") == dataset).drop("dataset") for dataset in (TRAIN, EVAL)}
+    side_by_side(spark, *(partial(warehouse.append, *load) for load in loads.items()))
     queries = (
         f"SELECT '{dataset}' AS dataset, file_id, zone_id, times, `values` AS scaled, dayofweek(times) AS dow"
         f" FROM `{warehouse.name}`.{dataset}"
-        for dataset in (TRAIN, EVAL)
+        for dataset in loads
     )
     return spark.sql(" UNION ALL ".join(queries))
 
@@ -132,7 +132,7 @@ def csv_warehouse_load(
 def intraday_feed_ingest(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Accumulate the records of both intraday feeds in the tables ``plan`` and ``actuals``, each once.
 
-    A revised value is a further record. Unreadable answers and bad timestamps go to ``quarantine``.
+    A revised value is a further record. Unreadable answers and bad timestamps go to ``intraday_quarantine``.
     """
     output = output_folder(spark, output)
     records = materialize(intraday_feed.read_all_records(INTRADAY_PAYLOADS.read(spark, source)))
@@ -142,19 +142,19 @@ def intraday_feed_ingest(spark: SparkSession, source: str, *, output: str | None
         return table.insert_missing(intraday_feed.good_records(records, feed)).read()
 
     def quarantine() -> None:
-        StoredTable(spark, f"{output}/quarantine").insert_missing(intraday_feed.rejected_records(records))
+        StoredTable(spark, f"{output}/intraday_quarantine").insert_missing(intraday_feed.rejected_records(records))
 
     plan, actuals, _ = side_by_side(spark, partial(accumulate, "plan"), partial(accumulate, "actuals"), quarantine)
     return stack_feeds(plan, actuals).select("zone_id", "feed", "ts", "pro", "pre", "dem")
 
 
 def intraday_actuals_merge(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Add fetched records to the stored table ``actuals``, which starts as ``intraday_actuals``.
+    """Add fetched records to the stored table ``merged_actuals``, which starts as ``intraday_actuals``.
 
     Only records that it lacks are written, marked as ``added``; nothing is overwritten.
     """
-    record = ["zone_id", "ts", "dem"]
-    table = StoredTable(spark, f"{output_folder(spark, output)}/actuals", MERGED_SCHEMA, partition=by_month("ts"))
+    record, output = ["zone_id", "ts", "dem"], output_folder(spark, output)
+    table = StoredTable(spark, f"{output}/merged_actuals", MERGED_SCHEMA, partition=by_month("ts"))
     if not table.exists():
         held = timed(INTRADAY_ACTUALS.read(spark, source)).select(*record).distinct()
         table.replace(held.withColumn("added", F.lit(False)))

@@ -21,6 +21,7 @@ from kilocast.sources.models import ModelStore
 from kilocast.sources.series import DAILY, read_daily_feed
 
 EXPORT_SCHEMA = "zone_id bigint, times date, values double, dataset string"
+TRAIN_TABLE, EVAL_TABLE = "feed_train", "feed_eval"
 ARIMA_MODEL, LINEAR_MODEL = "arima", "lag_regression"
 
 logger = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ class WarehouseRun:
 
     def __init__(self, spark: SparkSession, source: str, output: str, namespace: str | None, eval_start: date):
         self._spark, self._source, self._output, self._eval_start = spark, source, output, eval_start
-        self._export = csv_export(spark, f"{output}/csv", EXPORT_SCHEMA)
+        self._export = csv_export(spark, f"{output}/feed_csv", EXPORT_SCHEMA)
         self._warehouse = Namespace(spark, f"{output}/warehouse", namespace)
         self._store = ModelStore(spark, output)
 
@@ -75,19 +76,19 @@ class WarehouseRun:
         self._export.replace(rows.withColumn("dataset", split_at_date("times", self._eval_start)))
 
     def load_tables(self) -> None:
-        """Load the CSV folders into the named tables ``train`` and ``eval``."""
+        """Load the CSV folders into the named tables ``feed_train`` and ``feed_eval``."""
         [folder] = self._export.commits()
         rows = read_detecting_types(self._spark, folder, EXPORT_SCHEMA).withColumnRenamed("values", "value")
-        for dataset in (TRAIN, EVAL):
-            self._warehouse.replace(dataset, rows.where(F.col("dataset") == dataset))
+        for dataset, table in ((TRAIN, TRAIN_TABLE), (EVAL, EVAL_TABLE)):
+            self._warehouse.replace(table, rows.where(F.col("dataset") == dataset))
 
     def fit_arima(self) -> None:
         """Fit and save an automatic ARIMA model per zone."""
-        fit_and_save(self._store, ARIMA_MODEL, self._warehouse.table(TRAIN))
+        fit_and_save(self._store, ARIMA_MODEL, self._warehouse.table(TRAIN_TABLE))
 
     def build_lags(self) -> None:
         """Replace the lag table of both data sets."""
-        rows = self._warehouse.table(TRAIN).unionByName(self._warehouse.table(EVAL))
+        rows = self._warehouse.table(TRAIN_TABLE).unionByName(self._warehouse.table(EVAL_TABLE))
         replace_lag_table(self._warehouse, rows, LAGS)
 
     def tune_linear(self) -> None:

@@ -68,7 +68,7 @@ class Namespace:
     def _register(self, table: str, stored: StoredTable) -> None:
         name, root = self._qualified(table), f"{self._location}/{table}"
         if not self._spark.catalog.tableExists(name):
-            columns = ", ".join(f"`{column}` {data_type}" for column, data_type in stored.read().dtypes)
+            columns = stored.schema().toDDL()
             self._spark.sql(
                 f"CREATE TABLE {name} ({columns}, generation int, commit int) USING parquet"
                 f" PARTITIONED BY (generation, commit) LOCATION {_quoted(root)}"

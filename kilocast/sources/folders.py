@@ -29,7 +29,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a new file, which appears whole or not at all."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        draft = self._path(self._child(name).getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

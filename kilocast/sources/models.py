@@ -28,7 +28,7 @@ class ModelStore:
 
     def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         """The table behind a name, for changing only some of its models."""
-        return StoredTable(self._spark, f"{self._location}/{checked_name(name)}", key=key)
+        return StoredTable(self._spark, self._folder(name).location, key=key)
 
     def save(self, name: str, models: DataFrame) -> DataFrame:
         """Replace all models of this name, and return them as stored."""
@@ -36,7 +36,7 @@ class ModelStore:
 
     def load(self, name: str) -> DataFrame:
         """The models of this name."""
-        return self.table(name).read()
+        return StoredTable.open(self._spark, self._folder(name).location).read()
 
     def save_network(self, name: str, network: Network) -> None:
         """Replace the network of this name. Weights, momentum and history are saved as one."""

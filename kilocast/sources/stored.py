@@ -7,6 +7,7 @@ bring. No file is ever removed: :meth:`StoredTable.superseded` lists what a rete
 One writer at a time is assumed.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from kilocast.session import small_frame
 from kilocast.sources.folders import Folder
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+DEFINITION_FILE = "_definition.json"
 
 
 class Partition(NamedTuple):
@@ -43,13 +45,13 @@ def by_month(time: str) -> Partition:
 
 
 class StoredTable:
-    """A table at a location.
+    """A table at a location, as its writer defines it. Readers use :meth:`open`.
 
     Args:
         spark: The session.
         location: The table's own folder.
-        schema: Its columns. Needed to read a table that may not exist or have no file; otherwise they
-            are those of the rows written or the files found.
+        schema: Its columns; by default those of the rows written. With them, a table that does not
+            exist yet reads as empty.
         key: Never-null columns that identify a row. With a key, a later commit overrides an earlier one.
         partition: How to divide commits, so that merges read only the folders that they touch. With a
             key, it must depend on the key alone.
@@ -70,12 +72,20 @@ class StoredTable:
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
-        self._declared = self._schema = StructType.fromDDL(schema) if schema else None
+        self._declared = StructType.fromDDL(schema) if schema else None
         self._key = list(key)
         self._partition = partition
         self._format = file_format
         self._options = dict(options or {})
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "StoredTable":
+        """An existing table, with the key, partitions and format that it was written with."""
+        definition = cls(spark, location)._definition()
+        settings = {name: definition[name] for name in ("key", "file_format", "options")}
+        partition = definition["partition"] and Partition(*definition["partition"])
+        return cls(spark, location, partition=partition, **settings)
+
     def commits(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
         generation = self._generation()
@@ -88,6 +98,10 @@ class StoredTable:
         """Whether any write has finished."""
         return self._generation() is not None
 
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return self._declared or StructType.fromJson(self._definition()["schema"])
+
     def superseded(self) -> list[str]:
         """The folders of earlier generations, which no new reader opens."""
         current = self._generation() or 0
@@ -98,7 +112,7 @@ class StoredTable:
         """The current rows; with ``near``, only those in the partitions that these rows belong to."""
         commits = self.commits()
         if not commits:
-            return self._empty()
+            return small_frame(self._spark, [], self.schema())
         touched = None
         if near is not None and self._partition:
             touched = [row[0] for row in near.select(self._partition.value()).distinct().collect()]
@@ -116,6 +130,14 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the whole table. Until they are all written, readers see the old rows."""
         generation = max(self._folder.numbers("generation="), default=0) + 1
+        definition = {
+            "schema": (self._declared or rows.schema).toNullable().jsonValue(),
+            "key": self._key,
+            "partition": self._partition,
+            "file_format": self._format,
+            "options": self._options,
+        }
+        self._folder.write_text(f"generation={generation}/{DEFINITION_FILE}", json.dumps(definition))
         return self._write(rows, generation, 0)
 
     def append(self, rows: DataFrame) -> "StoredTable":
@@ -163,24 +185,24 @@ class StoredTable:
     def _commit_folder(self, generation: int, commit: int) -> str:
         return f"{self._folder.location}/generation={generation}/commit={commit}"
 
-    def _empty(self) -> DataFrame:
-        if self._schema is None:
+    def _definition(self) -> dict:
+        generation = self._generation()
+        if generation is None:
             raise FileNotFoundError(f"No table has been written at {self._folder.location}")
-        return small_frame(self._spark, [], self._schema)
+        return json.loads(self._folder.read_text(f"generation={generation}/{DEFINITION_FILE}"))
 
     def _scan(self, commits: list[str], touched: list[str] | None) -> DataFrame:
-        generation = commits[0].rpartition("/")[0]
+        generation, schema = commits[0].rpartition("/")[0], self.schema()
         reader = self._spark.read.format(self._format).options(**self._options, basePath=generation)
-        rows = (reader.schema(self._schema) if self._schema else reader).load(commits)
+        rows = reader.schema(schema).load(commits)
         # Commits without rows have no file to take the folder columns from.
         if touched is not None and self._partition.name in rows.columns:
             rows = rows.where(F.col(self._partition.name).cast("string").isin(touched))
         commit = F.col("commit") if "commit" in rows.columns else F.lit(0).alias("commit")
-        return rows.select(*(self._schema or rows.drop("commit").schema).names, commit)
+        return rows.select(*schema.names, commit)
 
     def _write(self, rows: DataFrame, generation: int, commit: int) -> "StoredTable":
         rows = rows.to(self._declared) if self._declared else rows
-        self._schema = rows.schema
         writer = rows.write
         if self._partition:
             name = self._partition.name

@@ -5,6 +5,6 @@ store. What a job must remember is therefore kept in partitioned tables, of whic
 the partitions that it touches. Every update gives the same tables if it is repeated, and so the result does
 not depend on arrival order, batch cuts or restarts.
 
-A job takes in what has arrived and returns its table. Run it again with the same ``output`` to go on from
-there, or give it ``poll_seconds`` to keep it running.
+A job takes in what has arrived and returns its table, which lies in ``<output>/<job>``. Run it again with
+the same ``output`` to go on from there, or give it ``poll_seconds`` to keep it running.
 """

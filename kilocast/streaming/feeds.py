@@ -25,7 +25,7 @@ def stream_daily_feed_upsert(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each zone's newest daily values in the table ``series``, in whatever order fetches arrive."""
-    job = StreamOutput(spark, output)
+    job = StreamOutput(spark, output, "stream_daily_feed_upsert")
     series = job.table("series", SERIES_SCHEMA, key=daily_feed.POINT_KEY, partition=by_month("times"))
 
     def update(payloads: DataFrame, _: int) -> None:
@@ -46,7 +46,7 @@ def stream_actuals_dedup(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append each distinct intraday record to the table ``actuals`` once, however late its copies come."""
-    job = StreamOutput(spark, output)
+    job = StreamOutput(spark, output, "stream_actuals_dedup")
     actuals = job.table("actuals", ACTUALS_SCHEMA, partition=by_month("ts"))
 
     def update(records: DataFrame, _: int) -> None:
@@ -69,7 +69,7 @@ def stream_feed_join(
 
     Records wait for their partners in the table ``records``, so either side may come first.
     """
-    job = StreamOutput(spark, output)
+    job = StreamOutput(spark, output, "stream_feed_join")
     records = job.table("records", f"feed string, {PAIR_SCHEMA}", partition=by_month("ts"))
     pairs = job.table("pairs", PAIR_SCHEMA, partition=by_month("ts"))
 

@@ -24,6 +24,8 @@ from kilocast.streaming.runner import StreamOutput
 
 ONLINE = Recipe("squared", batch_size=16, rate=1e-3, max_epochs=50, updates=1_000)
 MAX_REFITS_PER_BATCH = 8
+# The network moves only this far towards each refit, which on its own chases the latest period's weather.
+REFIT_SHARE = 0.5
 
 DAY = ["zone_id", "times"]
 LINE_SCHEMA = "zone_id bigint, pairs bigint, slope double, intercept double, prediction double"
@@ -52,7 +54,7 @@ def stream_next_day_forecast(
     A zone's row also holds its latest window, which is all that the job remembers. It is written again
     only when that window changes.
     """
-    job = StreamOutput(spark, output)
+    job = StreamOutput(spark, output, "stream_next_day_forecast")
     forecasts = job.table("forecasts", NEXT_DAY_SCHEMA, key=DAILY.keys)
     network = find_network(spark, source, model_name, store)
 
@@ -89,7 +91,7 @@ def stream_one_lag_refit(
 
     A late value splits the pair that it falls into, also across months.
     """
-    job = StreamOutput(spark, output)
+    job = StreamOutput(spark, output, "stream_one_lag_refit")
     history, models = DailyHistory(job), job.table("models", LINE_SCHEMA, key=DAILY.keys)
 
     def update(batch: DataFrame, _: int) -> None:
@@ -120,7 +122,7 @@ def stream_dense_online_refit(
     ``<model_name>_online`` with the number of its last batch, so no batch is learned twice. Unlike in the
     other streams, the result depends on the order of arrival: that is what it learns from.
     """
-    job = StreamOutput(spark, output)
+    job = StreamOutput(spark, output, "stream_dense_online_refit")
     history, models = DailyHistory(job), ModelStore(spark, job.folder)
     forecasts = job.table("forecasts", ONLINE_SCHEMA, key=DAY, partition=by_month("month_start"))
     saved, online_name = find_network(spark, source, model_name, store), f"{model_name}_online"
@@ -157,6 +159,7 @@ def _forecast_then_learn(network: Network, examples: DataFrame) -> tuple[DataFra
         version = F.when(month >= period[0], len(network.history)).otherwise(version)
         runs = examples.where(month.between(period[0], period[-1])).select(*DAY, run)
         shards = deal(runs, network.architecture.window, ONLINE, sum(map(counts.get, period)))
-        network = shared.train(network, shards, ONLINE)
+        refit = shared.train(network, shards, ONLINE)
+        network = replace(refit, parameters=network.parameters + REFIT_SHARE * (refit.parameters - network.parameters))
     outcome = {"prediction": forecast_by_version(versions, version, "x"), "epochs_trained": version}
     return examples.withColumns(outcome), network

@@ -36,7 +36,7 @@ def stream_daily_totals(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each zone's daily total and peak demand, and when that first came, in the table ``totals``."""
-    job = StreamOutput(spark, output)
+    job = StreamOutput(spark, output, "stream_daily_totals")
     readings = job.table("readings", VALUE_SCHEMA, key=MINUTE, partition=by_month("times"))
     totals = job.table("totals", TOTALS_SCHEMA, key=DAY)
 
@@ -64,7 +64,7 @@ def stream_error_monitor(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the daily error of the grid operator's expected demand per zone in the table ``errors``."""
-    job, key = StreamOutput(spark, output), (*MINUTE, "feed")
+    job, key = StreamOutput(spark, output, "stream_error_monitor"), (*MINUTE, "feed")
     values = job.table("values", f"{VALUE_SCHEMA}, feed string", key=key, partition=by_month("times"))
     errors = job.table("errors", ERRORS_SCHEMA, key=DAY)
 

@@ -11,17 +11,17 @@ MAX_COMMITS = 256
 
 
 class StreamOutput:
-    """A streaming job's output folder: its tables, and how far it has read."""
+    """A streaming job's own folder, ``<output>/<name>``: its tables, and how far it has read."""
 
-    def __init__(self, spark: SparkSession, output: str | None):
-        self.folder = output_folder(spark, output)
+    def __init__(self, spark: SparkSession, output: str | None, name: str):
+        self.folder = f"{output_folder(spark, output)}/{name}"
         self._spark = spark
         self._tables: list[StoredTable] = []
 
     def table(
         self, name: str, schema: str, *, key: Sequence[str] = (), partition: Partition | None = None
     ) -> StoredTable:
-        """A table of the job. It gains a commit per batch, and is compacted whenever it has too many."""
+        """A table of the job. It gains a commit per batch, and is compacted at intervals."""
         table = StoredTable(self._spark, f"{self.folder}/{name}", schema, key=key, partition=partition)
         self._tables.append(table)
         return table

@@ -27,7 +27,7 @@ def test_bodies_land_unchanged_and_failures_stop_nothing(spark, tmp_path):
     expected = [(7, "plan", day, day, True, len(body), hashlib.md5(body).hexdigest()) for day, body in bodies.items()]
     expected += [(7, "plan", days[2], days[2], False, None, None), (7, "daily", *days[:2], False, None, None)]
     assert_rows(fetch_planned_requests(spark, source, output=source), expected)
-    for row in StoredTable(spark, f"{source}/landed").read().where("feed = 'plan'").collect():
+    for row in StoredTable.open(spark, f"{source}/landed").read().where("feed = 'plan'").collect():
         assert row.url.endswith(f"day={row.first_day}") and row.body == bodies.get(row.first_day)
         assert row.first_day in bodies or "No such file" in row.error
 

@@ -26,14 +26,14 @@ def run_twice(job, spark, source, output):
 
 def test_daily_ingest_quarantines_with_reasons(spark, made_up, tmp_path):
     run_twice(ingest.daily_feed_ingest, spark, made_up, tmp_path)
-    quarantine = StoredTable(spark, str(tmp_path / "quarantine")).read()
+    quarantine = StoredTable.open(spark, str(tmp_path / "daily_quarantine")).read()
     assert reasons(quarantine.where("zone_id = 22")) == {"empty": 2, "malformed": 7, "no_series": 3, "no_points": 1}
     assert reasons(quarantine.where("payload_id = 4")) == {"bad_value": 8, "bad_date": 9}
 
 
 def test_intraday_ingest_quarantines_once(spark, made_up, tmp_path):
     run_twice(ingest.intraday_feed_ingest, spark, made_up, tmp_path)
-    quarantine = StoredTable(spark, str(tmp_path / "quarantine")).read()
+    quarantine = StoredTable.open(spark, str(tmp_path / "intraday_quarantine")).read()
     assert reasons(quarantine.where("payload_id >= 16")) == {"unreadable": 11, "bad_timestamp": 2}
 
 
@@ -89,7 +89,7 @@ def test_only_later_saves_replace_stored_models(spark, tmp_path):
 
 def test_inferred_records_are_delivered_as_typed_tables(spark, made_up, tmp_path):
     fields = audits.intraday_schema_inference(spark, made_up, output=str(tmp_path))
-    actuals = StoredTable(spark, str(tmp_path / "actuals_records")).read()
+    actuals = StoredTable.open(spark, str(tmp_path / "actuals_records")).read()
     assert actuals.count() == fields.where("feed = 'actuals'").first().records
     wanted = {"Dem_": "bigint", "hz": "double", "ok": "boolean", "nested": "string", "odd_name": "bigint"}
     assert wanted.items() <= dict(actuals.dtypes).items()
@@ -103,7 +103,7 @@ def test_inferred_records_are_delivered_as_typed_tables(spark, made_up, tmp_path
 def test_the_next_step_forecast_reports_its_distinct_plan_records(spark, made_up, tmp_path):
     ridge.intraday_next_step_forecast(spark, made_up, output=str(tmp_path))
     counts = f"SELECT zone_id, count(*) AS count FROM ({INTRADAY_FEED_INGEST_SQL}) WHERE feed = 'plan' GROUP BY ALL"
-    assert_rows(StoredTable(spark, str(tmp_path / "plan_records")).read(), run_sql(made_up, counts))
+    assert_rows(StoredTable.open(spark, str(tmp_path / "plan_records")).read(), run_sql(made_up, counts))
 
 
 def test_the_first_record_can_be_kept(spark, tmp_path):

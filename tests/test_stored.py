@@ -54,12 +54,13 @@ def test_inserting_treats_nulls_as_equal(table, rows):
     assert_rows(result, [(MAY, 1, None), (MAY, 1, 0.0), (JUNE, None, 1.0)])
 
 
-def test_an_older_row_never_overrides_a_newer(table, rows):
+def test_an_older_row_never_overrides_a_newer(spark, tmp_path, table, rows):
     keyed = table(key=["day"])
     for batch in ([(MAY, 1, 1.0), (JUNE, 5, 5.0)], [(MAY, 2, 2.0), (JUNE, 4, 4.0)], [(MAY, 3, None)], [(MAY, 0, 0.0)]):
         keyed.upsert_newer(rows(*batch), ["version"])
     assert_rows(keyed.read(), [(MAY, 3, None), (JUNE, 5, 5.0)])
-    assert_rows(keyed.compact().read(), [(MAY, 3, None), (JUNE, 5, 5.0)])
+    opened = StoredTable.open(spark, str(tmp_path / "a table"))
+    assert_rows(opened.compact().read(), [(MAY, 3, None), (JUNE, 5, 5.0)])
     assert len(keyed.commits()) == 1
 
 

@@ -87,7 +87,8 @@ def test_online_refit_forecasts_before_it_learns_and_learns_once(spark, tmp_path
                 forecasts.stream_dense_online_refit(spark, source, output=source)
         result = forecasts.stream_dense_online_refit(spark, source, output=source)
         predictions = result.select("times", "prediction", "epochs_trained").toArrow()
-        results[name] = predictions, ModelStore(spark, source).load_network("dense_online").parameters
+        network = ModelStore(spark, f"{source}/stream_dense_online_refit").load_network("dense_online")
+        results[name] = predictions, network.parameters
 
     for name in ("stopped", "changed"):
         assert_rows(results[name][0], results["straight"][0], tolerance=1e-12)
