@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
@@ -51,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kilocast", description="Run a demand ingestion or forecasting job.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in jobs().items():
-        about = inspect.getdoc(job).replace("``", "")
+        about = re.sub(r":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("source", help="folder of the input tables, or the one table that the job reads")

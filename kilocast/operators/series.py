@@ -59,6 +59,12 @@ class Layout:
         return self.whole(*columns).orderBy(self.time, *self.ties)
 
 
+def require_positive(*sizes: int) -> None:
+    """Refuse window sizes that would silently give empty frames."""
+    if min(sizes) < 1:
+        raise ValueError(f"A window needs at least one row, not {min(sizes)}")
+
+
 def with_window_columns(
     rows: DataFrame,
     layout: Layout,
@@ -137,17 +143,17 @@ def with_position(rows: DataFrame, layout: Layout) -> DataFrame:
     return with_window_columns(rows, layout, lambda window: {})
 
 
-def join_series(rows: DataFrame, per_series: DataFrame, layout: Layout, how: str = "inner") -> DataFrame:
+def join_series(rows: DataFrame, per_series: DataFrame, layout: Layout) -> DataFrame:
     """Give every row the columns of its series in ``per_series``, such as a fitted model.
 
     The rows of an unbounded series are salted by block, so no task receives all of them; adaptive
     execution splits what is still too large, or broadcasts ``per_series`` if it proves small.
     """
     if layout.block is None:
-        return rows.join(per_series, list(layout.keys), how)
+        return rows.join(per_series, list(layout.keys))
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.expr(layout.block)), F.lit(JOIN_SALTS)))
     copies = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted.join(copies, [*layout.keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*layout.keys, "_salt"]).drop("_salt")
 
 
 def with_series_totals(rows: DataFrame, layout: Layout, **aggregates: Column) -> DataFrame:

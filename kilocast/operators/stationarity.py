@@ -23,9 +23,13 @@ def with_differencing_order(rows: DataFrame, layout: Layout) -> DataFrame:
     ``d`` is the fewest differences, at most 2, after which the test no longer rejects stationarity.
     """
     rows = with_differences(rows, layout)
-    rows = _with_kpss(_with_kpss(rows, layout, layout.value, "kpss_level"), layout, "change", "kpss_diff")
+    kept = [*rows.columns, "kpss_level", "kpss_diff"]
+    # Both statistics advance together, so that they share each step's window.
+    steps = zip(_kpss_steps(layout, layout.value, "kpss_level"), _kpss_steps(layout, "change", "kpss_diff"))
+    for level, change in steps:
+        rows = rows.withColumns(level | change)
     order = F.when(F.col("kpss_level") <= KPSS_LIMIT, 0).when(F.col("kpss_diff") <= KPSS_LIMIT, 1).otherwise(2)
-    return rows.withColumn("d", order)
+    return rows.select(*kept, order.alias("d"))
 
 
 def varies(low: Column, high: Column, level: Column) -> Column:
@@ -33,28 +37,25 @@ def varies(low: Column, high: Column, level: Column) -> Column:
     return high - low > NOISE * level
 
 
-def _with_kpss(rows: DataFrame, layout: Layout, column: str, name: str) -> DataFrame:
-    """Add the statistic of a column's non-null values, which is 0 if they are constant.
+def _kpss_steps(layout: Layout, column: str, name: str) -> list[dict[str, Column]]:
+    """Columns to add in turn, ending in the statistic of a column's non-null values; 0 if they are constant.
 
     With S the running sum of deviations, the Bartlett-weighted long-run variance over ``span - 1`` lags
     equals ``sum((S[t] - S[t - span])^2) / (m * span)``, S being 0 outside the series. That needs a single
     lag, though one that differs by series: it is the previous row among those ``span`` apart.
     """
-    whole = layout.whole()
-    totals = {
-        "_m": F.count(column).over(whole),
-        "_mean": F.avg(column).over(whole),
-        "_varies": varies(F.min(column).over(whole), F.max(column).over(whole), F.max(F.abs(layout.value)).over(whole)),
-    }
-    span = F.floor(3 * F.sqrt("_m") / 13) + 1
-    so_far = layout.ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running, apart = F.col("_running"), layout.ordered("_stride")
-    run_out = F.when(F.lead(running).over(apart).isNull(), running**2).otherwise(0.0)
-    energy = (running - F.coalesce(F.lag(running).over(apart), F.lit(0.0))) ** 2 + run_out
-    statistic = F.try_divide(F.sum(running**2).over(whole) * span, F.col("_m") * F.sum("_energy").over(whole))
-    return (
-        rows.withColumns(totals)
-        .withColumns({"_running": F.sum(F.col(column) - F.col("_mean")).over(so_far), "_stride": F.col("pos") % span})
-        .withColumn("_energy", energy)
-        .select(*rows.columns, F.when(F.col("_varies"), statistic).otherwise(0.0).alias(name))
+    m, mean, changing, running, stride, energy = (
+        f"_{name}_{part}" for part in ("m", "mean", "changing", "running", "stride", "energy")
     )
+    whole, apart = layout.whole(), layout.ordered(stride)
+    so_far = layout.ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    extremes = (aggregate.over(whole) for aggregate in (F.min(column), F.max(column), F.max(F.abs(layout.value))))
+    span, square = F.floor(3 * F.sqrt(m) / 13) + 1, F.col(running) ** 2
+    step = F.col(running) - F.coalesce(F.lag(running).over(apart), F.lit(0.0))
+    statistic = F.try_divide(F.sum(square).over(whole) * span, F.col(m) * F.sum(energy).over(whole))
+    return [
+        {m: F.count(column).over(whole), mean: F.avg(column).over(whole), changing: varies(*extremes)},
+        {running: F.sum(F.col(column) - F.col(mean)).over(so_far), stride: F.col("pos") % span},
+        {energy: step**2 + F.when(F.lead(running).over(apart).isNull(), square).otherwise(0.0)},
+        {name: F.when(F.col(changing), statistic).otherwise(0.0)},
+    ]

@@ -6,7 +6,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.operators.series import Layout, in_order, with_position, with_series_totals, with_window_columns
+from kilocast.operators.series import (
+    Layout,
+    in_order,
+    require_positive,
+    with_position,
+    with_series_totals,
+    with_window_columns,
+)
 
 
 def lag_names(count: int, prefix: str = "values") -> list[str]:
@@ -16,6 +23,7 @@ def lag_names(count: int, prefix: str = "values") -> list[str]:
 
 def with_lags(rows: DataFrame, layout: Layout, count: int, prefix: str = "values") -> DataFrame:
     """Add ``pos`` and one column for each of the ``count`` previous values. A null keeps its place."""
+    require_positive(count)
     names = lag_names(count, prefix)
     return with_window_columns(
         rows,
@@ -34,6 +42,7 @@ def with_previous(rows: DataFrame, layout: Layout, *columns: str) -> DataFrame:
 
 def with_history(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
     """Add ``pos`` and ``x``, the non-null values among the ``size`` previous rows, oldest first."""
+    require_positive(size)
     return with_window_columns(
         rows,
         layout,
@@ -47,6 +56,7 @@ def labelled_windows(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
 
     ``first_time`` is the time of the oldest input.
     """
+    require_positive(size)
     runs = with_window_columns(
         rows,
         layout,
@@ -77,6 +87,7 @@ def with_trailing_window(
     A forecast from ``x`` aims at the next row. Its ``following`` columns are added with the prefix
     ``next_``, and are null at the series' end.
     """
+    require_positive(size)
     return with_window_columns(
         rows,
         layout,
@@ -101,6 +112,7 @@ def example_runs(numbered: DataFrame, layout: Layout, size: int, examples_per_ru
     take about twice the room of the series, where a row per window takes ``size`` times as much.
     ``run_times`` are the values' times. ``numbered`` must have a ``pos`` without holes.
     """
+    require_positive(size)
     pos = F.col("pos")
     first = F.floor(F.greatest(pos - size, F.lit(0)) / examples_per_run)
     return (

@@ -111,8 +111,8 @@ def arima_baseline_forecast(
 ) -> DataFrame:
     """Fit automatic ARIMA to each zone's history and set its forecast beside every evaluation row.
 
-    A row gets the step for its own date or the next one; rows past the horizon get the last step. See
-    :func:`fit_and_save` for what is stored.
+    A row gets the step for its own date or the next one; rows past the horizon get the last step. The
+    models, with their orders, variance and AIC, replace those saved as ``model_name``.
     """
     rows = read_daily(spark, source)
     history = split_at_date("times", eval_start) == TRAIN

@@ -12,7 +12,7 @@ from kilocast.sources.tables import DAILY_PAYLOADS, FEED_ENDPOINTS, FETCH_RANGES
 
 def feed_request_plan(spark: SparkSession, source: str) -> DataFrame:
     """Expand the wanted date ranges into the distinct requests, with their URLs, that load them."""
-    return plan_requests(FETCH_RANGES.read(spark, source), FEED_ENDPOINTS.read(spark, source))
+    return plan_requests(FETCH_RANGES.read(spark, source), FEED_ENDPOINTS.read(spark, source)).drop("cadence")
 
 
 def fetch_planned_requests(
@@ -36,7 +36,7 @@ def fetch_planned_requests(
         }
     )
     for table, cadence in ((DAILY_PAYLOADS, "daily"), (INTRADAY_PAYLOADS, "intraday")):
-        table.append(payloads.join(endpoints.where(F.col("cadence") == cadence), "feed", "semi"), output)
+        table.append(payloads.where(F.col("cadence") == cadence), output)
     return report
 
 

@@ -95,7 +95,7 @@ def fill_cores(scan: DataFrame, unique_column: str) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark fixed-width ``rows`` for broadcast if there are few; otherwise leave them to a shuffle join."""
+    """Mark narrow ``rows`` for broadcast if there are few; otherwise leave them to a shuffle join."""
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return rows

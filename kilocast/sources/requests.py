@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilocast.session import task_count
+from kilocast.session import broadcast_if_small, task_count
 
 # What each cadence appends to a feed's base URL: the zone, then the first and last day or the single day.
 DAILY_QUERY = "&zone=%d&start_date=%sT00:00&end_date=%sT22:00&time_trunc=day"
 INTRADAY_QUERY = "&zone=%d&day=%s"
 
+MAX_BROADCAST_FEEDS = 10_000
 RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
 BODIES_PER_BATCH = 64
 
@@ -51,8 +52,8 @@ def plan_requests(ranges: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
     return (
         wanted_spans(ranges)
-        .join(endpoints, "cadence")
-        .select("zone_id", "feed", "first_day", "last_day", F.concat("base_url", query).alias("url"))
+        .join(broadcast_if_small(endpoints, MAX_BROADCAST_FEEDS), "cadence")
+        .select("zone_id", "feed", "cadence", "first_day", "last_day", F.concat("base_url", query).alias("url"))
     )
 
 

@@ -42,8 +42,9 @@ def test_feature_jobs_stay_in_the_jvm_and_reuse_their_partitioning(spark, made_u
 
 
 def test_automatic_arima_shuffles_by_series_once(spark, made_up, plan_of):
-    plan = plan_of(jobs()["arima_model_report"](spark, made_up))
-    assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (2, 1)
+    after_fitting, before_fitting = plan_of(jobs()["arima_model_report"](spark, made_up)).split("ArrowEvalPython")
+    assert (before_fitting.count("Exchange"), after_fitting.count("Exchange")) == (2, 1)
+    assert re.search(r"Exchange .*\n.*partial_first", after_fitting), "only one row per series may follow"
 
 
 def test_copies_are_combined_before_the_shuffle_and_scans_are_pruned(spark, made_up, plan_of):

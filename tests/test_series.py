@@ -99,6 +99,12 @@ def test_whole_series_windows_refuse_unbounded_series(spark):
         CHUNKED.whole()
 
 
+def test_empty_windows_are_refused(six):
+    for operator in (windows.labelled_windows, windows.scoring_windows, windows.with_lags):
+        with pytest.raises(ValueError, match="at least one row"):
+            operator(six, PLAIN, 0)
+
+
 def test_runs_hold_every_example_once(ragged):
     numbered = series.with_position(ragged.dropna(), PLAIN)
     runs = windows.example_runs(numbered, PLAIN, 4, examples_per_run=3).collect()
