@@ -23,6 +23,7 @@ from kilocast.operators.windows import labelled_windows
 MAX_ORDER = WARM_UP
 MAX_DIFFERENCES = 2
 MIN_OBSERVATIONS = 30
+MIN_RESIDUALS_PER_TERM = 4
 MIN_VARIANCE = 1e-18
 
 
@@ -30,13 +31,18 @@ def fit_candidates(series: DataFrame, values: str, with_drift: Column) -> DataFr
     """Fan each row out into all orders with ``p + q <= 5``, fitted to its array of ``values``.
 
     Adds the count ``n`` of residuals, the fit, its Gaussian ``log_likelihood`` and its ``aic``. The values
-    of one series are bounded by the calendar, and each candidate is a unit of work of its own.
+    of one series are bounded by the calendar, and each candidate is a unit of work of its own. Orders with
+    too few residuals to estimate them are left out, but a series always gets the order (0, 0).
     """
+    shortfall = F.greatest(WARM_UP + 1 - F.size(values), F.lit(0))
+    padded = series.withColumn(values, F.concat(F.array_repeat(F.get(values, 0), shortfall), values))
     orders = (f"({p} AS p, {q} AS q)" for p in range(MAX_ORDER + 1) for q in range(MAX_ORDER + 1 - p))
     likelihood = -F.col("n") / 2 * (F.ln(2 * math.pi * F.greatest("variance", F.lit(MIN_VARIANCE))) + 1)
     return (
-        series.select("*", F.expr(f"inline(array({', '.join(orders)}))"))
-        .withColumns({"n": (F.size(values) - WARM_UP).cast("long"), "_fit": fit_arma(values, "p", "q", with_drift)})
+        padded.withColumn("n", (F.size(values) - WARM_UP).cast("long"))
+        .selectExpr("*", f"inline(array({', '.join(orders)}))")
+        .where((F.col("p") + F.col("q")) * MIN_RESIDUALS_PER_TERM <= F.col("n"))
+        .withColumn("_fit", fit_arma(values, "p", "q", with_drift))
         .select("*", "_fit.*")
         .drop("_fit", values)
         .withColumn("log_likelihood", likelihood)
@@ -47,9 +53,9 @@ def fit_candidates(series: DataFrame, values: str, with_drift: Column) -> DataFr
 def decompose(rows: DataFrame, layout: Layout, seasons: Sequence[Season] = SEASONS) -> DataFrame:
     """First half of automatic ARIMA: find each series' step, fill its gaps and split off its components.
 
-    Series with fewer than 30 observations are left out.
+    The grid ends at the last observation. Series with fewer than 30 observations are left out.
     """
-    grid = regular_grid(spread_series(rows, layout), layout, MIN_OBSERVATIONS)
+    grid = regular_grid(spread_series(rows, layout), layout, min_rows=MIN_OBSERVATIONS, from_end=True)
     return model_components(grid, layout, seasons)
 
 

@@ -26,12 +26,13 @@ def sampling_steps(times: DataFrame, layout: Layout, tick: Column) -> DataFrame:
     )
 
 
-def regular_grid(rows: DataFrame, layout: Layout, min_rows: int = 1) -> DataFrame:
-    """Put null-free series of dates on a grid that starts at the first date and has the commonest gap.
+def regular_grid(rows: DataFrame, layout: Layout, *, min_rows: int = 1, from_end: bool = False) -> DataFrame:
+    """Put null-free series of dates, with at least ``min_rows`` rows, on a grid of their commonest gap.
 
-    Gives ``step_days``, ``observed`` and the value, which is interpolated between the nearest
-    observations, on the grid or not, where it was not observed. Each observation emits the grid dates up
-    to the next one, so no calendar table is joined. Series of under ``min_rows`` rows are left out.
+    The grid passes through the first date or, with ``from_end``, the last. Gives ``step_days``,
+    ``observed`` and the value, which is interpolated between the nearest observations, on the grid or not,
+    where it was not observed. Each observation emits the grid dates up to the next one, so no calendar
+    table is joined.
     """
     time, value = F.col(layout.time), F.col(layout.value)
     spans = with_window_columns(
@@ -43,7 +44,8 @@ def regular_grid(rows: DataFrame, layout: Layout, min_rows: int = 1) -> DataFram
         },
         after=1,
     ).where(F.col("length") >= min_rows)
-    spans = with_series_totals(spans, layout, _origin=F.min(time), _step=F.mode("_gap", deterministic=True))
+    origin = F.max(time) if from_end else F.min(time)
+    spans = with_series_totals(spans, layout, _origin=origin, _step=F.mode("_gap", deterministic=True))
     step = F.coalesce("_step", F.lit(1))
     first = F.pmod(F.datediff("_origin", time), step)
     last = F.coalesce("_gap", F.lit(1)) - 1

@@ -38,7 +38,7 @@ def run_trials(history: DataFrame, layout: Layout, lags: int, strengths: Sequenc
     """
     rows = history.where(F.col("length") >= MIN_HISTORY)
     training = split_by_share() == TRAIN
-    filled = fill_with_means(rows.where(training), layout, lag_names(lags), F.lit(True))
+    filled = fill_with_means(rows.where(training), layout, lag_names(lags))
     fits = fit_linear(filled, layout.keys, F.array(*feature_names(lags)), layout.value, lasso(strengths))
     models = materialize(fits.drop("examples", "mse"))
     holdout = predict_lags(rows.where(~training), layout, models, lags)

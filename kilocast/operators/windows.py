@@ -123,9 +123,11 @@ def example_runs(numbered: DataFrame, layout: Layout, size: int, examples_per_ru
     )
 
 
-def fill_with_means(rows: DataFrame, layout: Layout, columns: Sequence[str], training: Column) -> DataFrame:
+def fill_with_means(
+    rows: DataFrame, layout: Layout, columns: Sequence[str], training: Column | bool = True
+) -> DataFrame:
     """Replace the nulls in each column by its mean over the series' ``training`` rows, if it has one."""
-    means = {f"_mean_{name}": F.avg(F.when(training, F.col(name))) for name in columns}
+    means = {f"_mean_{name}": F.avg(F.when(F.lit(training), F.col(name))) for name in columns}
     filled = {name: F.coalesce(name, f"_mean_{name}") for name in columns}
     return with_series_totals(rows, layout, **means).withColumns(filled).drop(*means)
 

@@ -135,6 +135,17 @@ def test_baseline_forecast(spark, source, tmp_path):
     assert parts[list(jobs.COMPONENTS)].sum(axis=1).to_numpy() == pytest.approx(parts.value.to_numpy())
 
 
+def test_irregular_histories_are_forecast_one_step_after_their_last_date(spark, tmp_path):
+    gaps = {"ends off its weekly grid": [7] * 40 + [3], "has three grid dates": [900, 900, *range(1, 29)]}
+    rows, expected = [], []
+    for zone, own in enumerate(gaps.values()):
+        days = 365 - sum(own) + np.cumsum([0, *own])
+        rows += [(zone, day(n), 5e5 + 1e4 * np.sin(n)) for n in [*days, 370]]
+        expected.append((zone, day(365 + own[0]), True))
+    result = jobs.arima_baseline_forecast(spark, deliver(tmp_path, DAILY_DEMAND, rows))
+    assert_rows(result.selectExpr("zone_id", "forecast_date", "prediction BETWEEN 0.45 AND 0.55"), expected)
+
+
 def test_model_report_says_what_was_detected(spark, made_up):
     report = jobs.arima_model_report(spark, made_up, all_candidates=True).toPandas()
     assert (report.groupby("zone_id").size() == 21).all()
