@@ -2,7 +2,7 @@
 
 A daily series has one row per date, so the calendar bounds it and a plain window is safe. A series of
 minutes, or of numbered steps, has no such bound and may hold a large share of a table. Its layout names a
-``block``, and the operators here then cut it into chunks of equal size that overlap just enough for the
+``block``, and the operators here then cut it into chunks of about equal size that overlap enough for the
 result to be that of one window over the whole series.
 """
 
@@ -29,8 +29,8 @@ class Layout:
         value: Column that holds the measurement.
         block: SQL expression that never falls as time rises and is shared by few rows of a series, such
             as the date of a timestamp. Leave it out only where the calendar bounds every series.
-        ties: Further columns that order rows of equal time.
-        chunk_rows: Rows of one series that a window covers, where ``block`` is set.
+        ties: Further columns that order rows of equal time. No two rows may be equal in all of them.
+        chunk_rows: About how many rows of one series a window covers, where ``block`` is set.
     """
 
     keys: tuple[str, ...]
@@ -94,42 +94,46 @@ def with_window_columns(
     if not chunked:
         return rows.withColumns({"pos": pos, "length": length, **columns(window)})
 
-    pos = pos + F.coalesce(F.first("_start").over(everything), F.lit(0))
+    pos = pos + F.first("_start").over(everything)
     length = F.coalesce(F.max("_length").over(everything), length)
     return (
         rows.withColumns({"pos": pos, "length": length, **columns(window)})
-        .where(F.floor(F.col("pos") / layout.chunk_rows) == F.col("_chunk"))
-        .drop("_start", "_length", "_chunk")
+        .where("_owned")
+        .drop("_start", "_length", "_chunk", "_owned")
     )
 
 
 def _copy_to_chunks(rows: DataFrame, layout: Layout, before: int, after: int) -> DataFrame:
-    """Send every block to each ``_chunk`` that owns or looks at one of its rows.
+    """Send every block to the ``_chunk`` in which it starts, and a copy to each chunk that looks into it.
 
     Block sizes are counted before the shuffle. Their running total is each block's first position,
     ``_start``, and their sum the series' ``_length``. Only blocks that reach the end of the first chunk
     need a route, so short series add nothing to the routing table and it can usually be broadcast.
     """
+
+    def chunk_of(position: Column) -> Column:
+        return F.floor(position / layout.chunk_rows)
+
     block_key, series = [*layout.keys, "_block"], Window.partitionBy(*layout.keys)
+    by_block, end = series.orderBy("_block"), F.col("_end")
+    own_and_earlier = F.collect_set(chunk_of(F.col("_start"))).over(by_block.rowsBetween(-after, 0))
+    later = F.sequence(chunk_of(end), chunk_of(end + before - 1)) if before else F.array()
     blocks = rows.withColumn("_block", F.expr(layout.block))
-    start, end = F.col("_end") - F.col("count"), F.col("_end")
     routes = (
         blocks.groupBy(*block_key)
         .count()
-        .withColumns({"_end": F.sum("count").over(series.orderBy("_block")), "_length": F.sum("count").over(series)})
+        .withColumns({"_end": F.sum("count").over(by_block), "_length": F.sum("count").over(series)})
+        .withColumn("_start", end - F.col("count"))
+        .withColumn("_chunks", F.array_union(own_and_earlier, later))
         .where(end + before >= layout.chunk_rows)
-        .select(
-            *block_key,
-            start.alias("_start"),
-            "_length",
-            F.floor(F.greatest(start - after, F.lit(0)) / layout.chunk_rows).alias("_first"),
-            F.floor((end - 1 + before) / layout.chunk_rows).alias("_last"),
-        )
+        .select(*block_key, "_start", "_length", "_chunks")
     )
     return (
         blocks.join(broadcast_if_small(routes), block_key, "left")
-        .withColumn("_chunk", F.expr("explode(sequence(coalesce(_first, 0), coalesce(_last, 0)))"))
-        .select(*rows.columns, "_start", "_length", "_chunk")
+        .fillna({"_start": 0})
+        .withColumn("_chunk", F.expr("explode(coalesce(_chunks, array(0L)))"))
+        .withColumn("_owned", F.col("_chunk") == chunk_of(F.col("_start")))
+        .select(*rows.columns, "_start", "_length", "_chunk", "_owned")
     )
 
 

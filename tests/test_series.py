@@ -68,6 +68,9 @@ def test_splits(six, layout):
 OPERATORS = {
     "lags longer than a chunk": partial(windows.with_lags, count=11),
     "scoring windows": partial(windows.scoring_windows, size=3),
+    "far ahead": lambda rows, layout: series.with_window_columns(
+        rows, layout, lambda window: {"later": F.lead("time", 9).over(window)}, after=9
+    ),
     "positions": series.with_position,
     "filled": lambda rows, layout: windows.fill_with_means(rows, layout, ["value"], F.col("time") < 0),
     "batches": partial(windows.shuffled_batches, epochs=2, batch_size=3, seed=1),
@@ -94,6 +97,14 @@ def test_a_hot_series_is_spread_over_tasks(spark):
     assert hot.task.value_counts(normalize=True).max() < 0.25
 
 
+def test_a_block_far_larger_than_a_chunk_is_not_copied_to_every_chunk_it_spans(spark):
+    revisions = spark.range(3000).selectExpr("0 AS key", "if(id % 3 = 0, 1500, id) AS time", "double(id) AS value")
+    plain = replace(PLAIN, ties=("value",))
+    layout = replace(plain, block="time", chunk_rows=50)
+    assert series._copy_to_chunks(revisions, layout, before=2, after=1).count() < 2 * 3000
+    assert_rows(windows.scoring_windows(revisions, layout, 3), windows.scoring_windows(revisions, plain, 3).toArrow())
+
+
 def test_whole_series_windows_refuse_unbounded_series(spark):
     with pytest.raises(ValueError, match="calendar"):
         CHUNKED.whole()
