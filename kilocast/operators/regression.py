@@ -102,7 +102,7 @@ def _factors(examples: DataFrame, keys: Sequence[str], features: str | Column, l
         *keys, F.lit(1).alias("_count"), (F.size(features) + 2).alias("_width"), cells.alias("_cells")
     )
     factors = _map_summaries(rows, keys, _factor_rows, FACTOR_FIELDS)
-    tasks = task_count(examples.sparkSession)
+    tasks = task_count(examples)
     if tasks <= MAX_FACTORS_PER_MERGE:
         return factors
     salted = factors.withColumn("_salt", F.spark_partition_id() % math.isqrt(tasks))
@@ -110,7 +110,7 @@ def _factors(examples: DataFrame, keys: Sequence[str], features: str | Column, l
 
 
 def _gather(factors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return factors.repartition(task_count(factors.sparkSession), *keys) if keys else factors.repartition(1)
+    return factors.repartition(task_count(factors), *keys) if keys else factors.repartition(1)
 
 
 def _map_summaries(

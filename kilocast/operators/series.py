@@ -87,7 +87,7 @@ def with_window_columns(
     if chunked:
         rows = _copy_to_chunks(rows, layout, before, after)
     if before + after >= WIDE_WINDOW and group:
-        rows = rows.repartition(task_count(rows.sparkSession), *group)
+        rows = rows.repartition(task_count(rows), *group)
     window = Window.partitionBy(*group).orderBy(layout.time, *layout.ties)
     everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pos, length = F.row_number().over(window).cast("long") - 1, F.count("*").over(everything)
@@ -139,7 +139,7 @@ def _copy_to_chunks(rows: DataFrame, layout: Layout, before: int, after: int) ->
 
 def spread_series(rows: DataFrame, layout: Layout) -> DataFrame:
     """Partition calendar-bounded series over every core, ahead of work that costs far more than its bytes."""
-    return rows.repartition(task_count(rows.sparkSession), *layout.keys) if layout.keys else rows
+    return rows.repartition(task_count(rows), *layout.keys) if layout.keys else rows
 
 
 def with_position(rows: DataFrame, layout: Layout) -> DataFrame:

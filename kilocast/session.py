@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 250_000
+MIN_BYTES_PER_TASK = 2**20
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -81,11 +82,19 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that costs processor time rather than bytes, and so must not be coalesced."""
-    shuffle = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    shuffle = shuffle or spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(shuffle), spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a stage over ``rows`` that costs processor time rather than bytes, and must not be coalesced.
+
+    That is one per core for small inputs, and rises with their estimated size to the shuffle partitions.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    most = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    if most <= cores:
+        return cores
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(cores, min(most, estimate // MIN_BYTES_PER_TASK))
 
 
 def fill_cores(scan: DataFrame, unique_column: str) -> DataFrame:

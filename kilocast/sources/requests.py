@@ -62,7 +62,7 @@ class FetchPolicy:
     """How hard to press a feed.
 
     Attributes:
-        tasks: Tasks that fetch; by default as many as the session suggests.
+        tasks: Tasks that fetch; by default at least one per core.
         connections: Requests in flight per task.
         timeout: Seconds of silence after which an attempt fails.
         attempts: Tries per request, where the failure may pass.
@@ -92,7 +92,7 @@ def fetch(requests: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame
                     part = part.append_column("body", pa.array(bodies, pa.binary()))
                     yield part.append_column("error", pa.array(errors, pa.string()))
 
-    tasks = policy.tasks or task_count(requests.sparkSession)
+    tasks = policy.tasks or task_count(requests)
     return requests.repartition(tasks, "url").mapInArrow(fetch_all, schema)
 
 

@@ -53,10 +53,13 @@ NETWORK_LAYERS = (
     " bias: array<double>>>"
 )
 
+# One row per feed, and one per range of dates that someone wants loaded.
 FEED_ENDPOINTS = InputTable("feed_endpoints", "feed string, cadence string, base_url string")
 FETCH_RANGES = InputTable(
     "fetch_ranges", "range_id bigint, zone_id bigint, cadence string, start_date date, end_date date"
 )
+
+# Daily kWh per zone: raw answers by fetch, the series as appended loads left it, and delivered files.
 DAILY_PAYLOADS = InputTable(
     "daily_payloads",
     "payload_id bigint, zone_id bigint, start_date date, end_date date, fetched_at timestamp_ntz, body string",
@@ -66,6 +69,8 @@ DAILY_DEMAND = InputTable("daily_demand", "zone_id bigint, times date, demand do
 CSV_FILES = InputTable(
     "csv_files", "file_id bigint, zone_id bigint, dataset string, csv_text string", document_id="file_id"
 )
+
+# Intraday kW per zone, as raw answers and as records: scheduled (pro), expected (pre) and measured (dem).
 INTRADAY_PAYLOADS = InputTable(
     "intraday_payloads",
     "payload_id bigint, zone_id bigint, feed string, feed_day date, fetched_at timestamp_ntz, body string",
@@ -77,7 +82,11 @@ INTRADAY_PLAN = InputTable(
 INTRADAY_ACTUALS = InputTable(
     "intraday_actuals", "zone_id bigint, ts string, dem double, feed_day date, fetched_at timestamp_ntz"
 )
+
+# Long series that number their days from the start of metering.
 FEEDER_LOADS = InputTable("feeder_loads", "feeder_id bigint, day_no int, load_mw float")
+
+# Models supplied from outside, one row per save. Linear weights are listed oldest value first.
 SAVED_LINEAR_MODELS = InputTable(
     "saved_linear_models",
     "model_id bigint, zone_id bigint, saved_at timestamp_ntz, bias double, weights array<double>",

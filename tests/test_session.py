@@ -23,3 +23,10 @@ def test_only_small_tables_are_broadcast(spark):
     rows = spark.range(5)
     assert session.broadcast_if_small(rows, max_rows=4) is rows
     assert session.broadcast_if_small(rows, max_rows=5).collect() == rows.collect()
+
+
+def test_tasks_grow_with_the_data_from_the_cores_to_the_shuffle_partitions(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "5000")
+    counts = [session.task_count(large.range(rows)) for rows in (10, 2**27, 10**12)]
+    assert counts == [spark.sparkContext.defaultParallelism, 1024, 5000]
