@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = re.sub(r":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("source", help="folder of the input tables, or the one table that the job reads")
+        command.add_argument("source", help="folder or catalog:<namespace> of the input tables, or a single table")
         command.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -1,5 +1,7 @@
 """Strict readers for the text in feeds and files. Whatever does not fit becomes null, never an error."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """``value`` if it meets the condition, else null. Unlike ``when``, this computes a costly value once."""
+    return F.get(F.filter(F.array(value), condition), 0)
+
+
 def finite(number: Column) -> Column:
     """Null in place of NaN and the infinities."""
     return F.when(F.abs(number) < float("inf"), number)
@@ -67,8 +74,13 @@ def json_document(text: Column, schema: str) -> Column:
         F.try_parse_json(envelope).try_cast(envelope_schema),
         F.when(well_formed, F.from_json(envelope, envelope_schema, STRICT_JSON)),
     )
-    intact = F.filter(F.array(parsed), lambda read: (read["seal"] == seal) & (F.size(read["content"]) == 1))
-    return F.get(F.get(intact, 0)["content"], 0)
+    intact = only_if(parsed, lambda read: (read["seal"] == seal) & (F.size(read["content"]) == 1))
+    return F.get(intact["content"], 0)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one complete JSON object, whatever it holds."""
+    return json_document(text, "struct<any_member: string>").isNotNull()
 
 
 def jsonp_argument(text: Column) -> Column:

@@ -123,11 +123,20 @@ def example_runs(numbered: DataFrame, layout: Layout, size: int, examples_per_ru
     )
 
 
-def fill_with_means(
-    rows: DataFrame, layout: Layout, columns: Sequence[str], training: Column | bool = True
-) -> DataFrame:
-    """Replace the nulls in each column by its mean over the series' ``training`` rows, if it has one."""
-    means = {f"_mean_{name}": F.avg(F.when(F.lit(training), F.col(name))) for name in columns}
+def lag_means(value: str, count: int, length: str = "length", prefix: str = "values") -> list[Column]:
+    """Aggregates: the mean of each lag over the first ``length`` rows of series that have a ``pos``.
+
+    A value is some row's lag k unless it is among the last k, so the lags need not be built.
+    """
+    return [
+        F.expr(f"avg(`{value}`) FILTER (WHERE pos + {lag} < `{length}`)").alias(name)
+        for lag, name in enumerate(lag_names(count, prefix), 1)
+    ]
+
+
+def fill_with_means(rows: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
+    """Replace the nulls in each column by its mean over the series, if it has one."""
+    means = {f"_mean_{name}": F.avg(name) for name in columns}
     filled = {name: F.coalesce(name, f"_mean_{name}") for name in columns}
     return with_series_totals(rows, layout, **means).withColumns(filled).drop(*means)
 

@@ -1,6 +1,6 @@
 """The batch jobs.
 
-Every job takes a session and a ``source``, the folder of the input tables, and returns a DataFrame. Its
+Every job takes a session and a ``source``, where the input tables are, and returns a DataFrame. Its
 other arguments are keywords with defaults. A job that writes takes an ``output`` folder; without one it
 writes to a new folder inside ``spark.checkpoint.dir``. Each ``*_sql`` module states, as DuckDB SQL, what
 the jobs of the module beside it return; the tests compare the two.

@@ -8,7 +8,7 @@ from kilocast.operators.intraday import MEASURES
 from kilocast.session import materialize, output_folder
 from kilocast.sources import daily_feed
 from kilocast.sources.inference import infer_fields, typed_records, untyped_records
-from kilocast.sources.intraday_feed import FEED_MEASURES
+from kilocast.sources.intraday_feed import FEEDS
 from kilocast.sources.series import read_both_feeds, timed
 from kilocast.sources.stored import StoredTable
 from kilocast.sources.tables import DAILY_PAYLOADS, INTRADAY_PAYLOADS
@@ -42,7 +42,7 @@ def intraday_schema_inference(spark: SparkSession, source: str, *, output: str |
     output = output_folder(spark, output)
     records = materialize(untyped_records(INTRADAY_PAYLOADS.read(spark, source)))
     fields = materialize(infer_fields(records))
-    for feed in FEED_MEASURES:
+    for feed in FEEDS:
         StoredTable(spark, f"{output}/{feed}_records").replace(typed_records(records, fields, feed))
     return fields
 
@@ -67,7 +67,7 @@ def feed_join_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Show per zone and day what joining plan and actuals would match, lose and multiply, without joining."""
     records = timed(read_both_feeds(spark, source)).select("zone_id", "ts", "feed", *MEASURES).distinct()
     times = records.groupBy("zone_id", "ts").agg(
-        *(F.count_if(F.col("feed") == feed).alias(feed) for feed in FEED_MEASURES)
+        *(F.count_if(F.col("feed") == feed).alias(feed) for feed in FEEDS)
     )
     plan, actuals = F.col("plan"), F.col("actuals")
     return times.groupBy("zone_id", F.col("ts").cast("date").alias("times")).agg(

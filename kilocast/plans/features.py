@@ -62,21 +62,23 @@ def lag_imputation(spark: SparkSession, source: str, *, eval_start: date = EVAL_
 
     ``imputed`` counts the entries of ``lags`` that a mean stands in for.
     """
-    own, real = windows.lag_names(lags, "own"), windows.lag_names(lags, "real")
+    real, means = windows.lag_names(lags), windows.lag_names(lags, "mean")
     training = splits.split_at_date("times", eval_start) == splits.TRAIN
-    rows = windows.with_lags(read_daily(spark, source, keep_nulls=True), DAILY, lags, "real")
-    rows = with_series_totals(rows, DAILY, train_rows=F.count(F.when(training, 1)))
-    # A lag within a row's own data set is its real lag, unless that reaches back past the set's start.
-    rows = rows.withColumn("own_pos", F.col("pos") - F.when(training, 0).otherwise(F.col("train_rows")))
-    rows = rows.withColumns({name: F.expr(f"if(own_pos > {i}, {real[i]}, NULL)") for i, name in enumerate(own)})
-    present = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in own))
-    filled = windows.fill_with_means(rows.withColumn("present", present), DAILY, own, training)
-    return filled.where(~training).select(
-        "zone_id",
-        "times",
-        F.array(*own).alias("lags"),
-        (present - F.col("present")).alias("imputed"),
-        F.array(*real).alias("history_lags"),
+    rows = windows.with_lags(read_daily(spark, source, keep_nulls=True), DAILY, lags)
+    zone_means = (
+        with_series_totals(rows, DAILY, train_rows=F.count(F.when(training, 1)))
+        .groupBy("zone_id", "train_rows")
+        .agg(*windows.lag_means("value", lags, length="train_rows", prefix="mean"))
+    )
+    # A lag within the evaluation set is the real lag, unless that reaches back into training.
+    own = [f"if(pos - train_rows >= {lag}, {name}, NULL)" for lag, name in enumerate(real, 1)]
+    filled = ", ".join(f"coalesce({lag}, {mean})" for lag, mean in zip(own, means))
+    imputed = " + ".join(f"int({lag} IS NULL AND {mean} IS NOT NULL)" for lag, mean in zip(own, means))
+    return (
+        rows.where(~training)
+        .join(zone_means, "zone_id")
+        .withColumn("history_lags", F.array(*real))
+        .selectExpr("zone_id", "times", f"array({filled}) AS lags", f"{imputed} AS imputed", "history_lags")
     )
 
 

@@ -65,13 +65,13 @@ def pending_request_backfill(spark: SparkSession, source: str) -> DataFrame:
     """List the wanted intraday days for which no answer has held a record, with the attempts so far."""
     request = ["zone_id", "feed", "feed_day"]
     days = wanted_spans(FETCH_RANGES.read(spark, source).where("cadence = 'intraday'"))
-    feeds = F.explode(F.lit(list(intraday_feed.FEED_MEASURES)))
+    feeds = F.explode(F.lit(list(intraday_feed.FEEDS)))
     wanted = days.select("zone_id", feeds.alias("feed"), F.col("first_day").alias("feed_day"))
-    answers = intraday_feed.read_answers(INTRADAY_PAYLOADS.read(spark, source), intraday_feed.record_schema(()))
-    tried = answers.groupBy(*request).agg(
+    records = intraday_feed.record_list(F.col("body"), "struct<ts: string>")
+    tried = INTRADAY_PAYLOADS.read(spark, source).groupBy(*request).agg(
         F.count("*").alias("attempts"),
         F.max("fetched_at").alias("last_attempt"),
-        F.bool_or(F.size("records") > 0).alias("done"),
+        F.bool_or(F.size(records) > 0).alias("done"),
     )
     return wanted.join(tried, request, "left").where("done IS NOT TRUE").drop("done").fillna({"attempts": 0})
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilocast.functions.parsing import is_json_object
 from kilocast.operators.selection import latest
 from kilocast.operators.splits import EVAL, TRAIN, split_at_date
 from kilocast.plans.defaults import EVAL_START
@@ -67,8 +68,7 @@ def raw_payload_archive(spark: SparkSession, source: str, *, output: str | None
 
     Returns the length and MD5 of each body as read back.
     """
-    answers = daily_feed.read_answers(DAILY_PAYLOADS.read(spark, source))
-    complete = answers.where(F.col("status").isin("ok", "no_series")).drop("points", "status")
+    complete = DAILY_PAYLOADS.read(spark, source).where(is_json_object(F.col("body")))
     newest = latest(complete, ["zone_id", "start_date", "end_date"], ["fetched_at", "payload_id"])
     location = f"{output_folder(spark, output)}/archive"
     # The default format would cut fetch times to milliseconds.
@@ -135,7 +135,7 @@ def intraday_feed_ingest(spark: SparkSession, source: str, *, output: str | None
     A revised value is a further record. Unreadable answers and bad timestamps go to ``intraday_quarantine``.
     """
     output = output_folder(spark, output)
-    records = materialize(intraday_feed.read_all_records(INTRADAY_PAYLOADS.read(spark, source)))
+    records = materialize(intraday_feed.read_records(INTRADAY_PAYLOADS.read(spark, source)))
 
     def accumulate(feed: str) -> DataFrame:
         table = StoredTable(spark, f"{output}/{feed}", intraday_feed.table_schema(feed), partition=by_month("ts"))
@@ -158,7 +158,7 @@ def intraday_actuals_merge(spark: SparkSession, source: str, *, output: str | No
     if not table.exists():
         held = timed(INTRADAY_ACTUALS.read(spark, source)).select(*record).distinct()
         table.replace(held.withColumn("added", F.lit(False)))
-    records = intraday_feed.read_records(INTRADAY_PAYLOADS.read(spark, source), "actuals")
+    records = intraday_feed.read_records(INTRADAY_PAYLOADS.read(spark, source), ["actuals"])
     fetched = intraday_feed.good_records(records, "actuals").withColumn("added", F.lit(True))
     return table.insert_missing(materialize(fetched), record).read()
 

@@ -10,7 +10,7 @@ from kilocast.operators.penalties import lasso
 from kilocast.operators.regression import fit_linear, weights_by_name
 from kilocast.operators.series import with_position
 from kilocast.operators.splits import EVAL, TRAIN, split_at_date
-from kilocast.operators.windows import lag_names
+from kilocast.operators.windows import lag_means
 from kilocast.plans.defaults import EVAL_START, LAGS
 from kilocast.session import materialize, output_folder
 from kilocast.sources.catalog import Namespace
@@ -72,11 +72,7 @@ def l1_trial_report(
 def lasso_pooled_fit(spark: SparkSession, source: str, *, lags: int = LAGS, strength: float = 0.001) -> DataFrame:
     """Fit one sparse model over all zones and list its weights. A missing lag counts as that lag's mean."""
     rows = materialize(read_daily(spark, source).drop("demand"))
-    # A value is some row's lag k unless it is among the last k, so the means need no lags to be built.
-    means = (
-        F.expr(f"coalesce(avg(value) FILTER (WHERE pos + {lag} < length), 0) AS {name}")
-        for lag, name in enumerate(lag_names(lags), 1)
-    )
-    filled = lag_table(rows, DAILY, lags).fillna(with_position(rows, DAILY).agg(*means).first().asDict())
+    means = with_position(rows, DAILY).agg(*lag_means("value", lags)).fillna(0.0).first()
+    filled = lag_table(rows, DAILY, lags).fillna(means.asDict())
     model = fit_linear(filled, (), F.array(*feature_names(lags)), "value", lasso([strength]))
     return weights_by_name(model, feature_names(lags)).select("term", "weight", "examples")

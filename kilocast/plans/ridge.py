@@ -10,7 +10,7 @@ from kilocast.operators.regression import fit_linear, predict, weights_by_name
 from kilocast.operators.series import join_series, with_position
 from kilocast.operators.splits import TRAIN, split_by_share
 from kilocast.session import materialize, output_folder
-from kilocast.sources.intraday_feed import good_records, read_all_records
+from kilocast.sources.intraday_feed import good_records, read_records
 from kilocast.sources.series import INTRADAY, read_aligned_feeds, read_pairs
 from kilocast.sources.stored import StoredTable
 from kilocast.sources.tables import INTRADAY_PAYLOADS
@@ -28,7 +28,7 @@ def intraday_next_step_forecast(
     ``ts`` is the origin of ``next_prediction``, which uses the plan of that moment. It is no holdout; for
     one, see :func:`ridge_holdout_report`. The table ``plan_records`` gets each zone's count of distinct ones.
     """
-    parsed = read_all_records(INTRADAY_PAYLOADS.read(spark, source))
+    parsed = read_records(INTRADAY_PAYLOADS.read(spark, source))
     records = materialize(parsed.drop("payload_id", "record_no").distinct())
     plan = good_records(records, "plan")
     StoredTable(spark, f"{output_folder(spark, output)}/plan_records").replace(plan.groupBy("zone_id").count())

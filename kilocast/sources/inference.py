@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.sources.intraday_feed import read_answers
+from kilocast.sources.intraday_feed import record_list
 
 MAX_COLUMNS = 1000
 OVERFLOW_COLUMN = "other_fields"
@@ -14,9 +14,9 @@ OVERFLOW_COLUMN = "other_fields"
 
 def untyped_records(payloads: DataFrame) -> DataFrame:
     """Every record but the first of each readable answer, as a map of ``fields``."""
+    records = record_list(F.col("body"), "map<string, variant>")
     return (
-        read_answers(payloads, "map<string, variant>")
-        .select("payload_id", "zone_id", "feed", F.posexplode_outer("records").alias("record_no", "fields"))
+        payloads.select("payload_id", "zone_id", "feed", F.posexplode_outer(records).alias("record_no", "fields"))
         .where("record_no > 0")
         .drop("record_no")
     )

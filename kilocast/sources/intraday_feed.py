@@ -6,18 +6,26 @@ belongs to the evening before, which the previous day's answer covers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.functions.parsing import clock_minute, evaluated_once, json_document, json_number, jsonp_argument
+from kilocast.functions.parsing import (
+    clock_minute,
+    evaluated_once,
+    json_document,
+    json_number,
+    jsonp_argument,
+    only_if,
+)
 
 # The numeric fields of each feed's records, besides ts.
 FEED_MEASURES = {"plan": ("pro", "pre"), "actuals": ("dem",)}
+FEEDS = tuple(FEED_MEASURES)
 
 
-def record_schema(measures: Sequence[str]) -> str:
-    """The declared schema of a record. A measure stays a variant until it is known to be a number."""
-    return f"struct<{', '.join(['ts: string', *(f'{name}: variant' for name in measures)])}>"
+def record_schema(feed: str) -> str:
+    """The declared schema of a feed's records. A measure stays a variant until it is known to be a number."""
+    return f"struct<ts: string, {', '.join(f'{name}: variant' for name in FEED_MEASURES[feed])}>"
 
 
 def table_schema(feed: str) -> str:
@@ -25,45 +33,42 @@ def table_schema(feed: str) -> str:
     return ", ".join(["zone_id bigint", "ts timestamp_ntz", *(f"{name} double" for name in FEED_MEASURES[feed])])
 
 
-def read_answers(payloads: DataFrame, schema: str) -> DataFrame:
-    """Parse each ``body`` into its list of ``records`` of the given schema; null if it is unreadable."""
-    answer = json_document(jsonp_argument(F.col("body")), f"map<string, array<{schema}>>")
-    records = F.get("_members", 0)
-    readable = (F.size("_members") == 1) & F.forall(records, lambda record: record.isNotNull())
-    return (
-        payloads.withColumn("_members", evaluated_once(F.map_values(answer)))
-        .withColumn("records", F.when(readable, records))
-        .drop("_members", "body")
-    )
+def record_list(body: Column, schema: str) -> Column:
+    """An answer's records, each read into ``schema``; null if the answer is unreadable."""
+
+    def one_list_of_objects(members: Column) -> Column:
+        return (F.size(members) == 1) & F.forall(F.get(members, 0), lambda record: record.isNotNull())
+
+    answer = json_document(jsonp_argument(body), f"map<string, array<{schema}>>")
+    return F.get(only_if(F.map_values(answer), one_list_of_objects), 0)
 
 
-def read_records(payloads: DataFrame, feed: str, *, skip_first: bool = True) -> DataFrame:
-    """One row per record of a feed, and one per unreadable answer. ``reason`` says why a row is unusable."""
-    measures = FEED_MEASURES[feed]
-    answers = read_answers(payloads.where(F.col("feed") == feed), record_schema(measures))
-    entries = answers.select(
-        "payload_id",
-        "zone_id",
-        "feed",
-        F.col("records").isNull().alias("unreadable"),
-        F.posexplode_outer("records").alias("record_no", "raw"),
-    ).where(F.col("unreadable") | (F.col("record_no") >= int(skip_first)))
+def read_records(payloads: DataFrame, feeds: Sequence[str] = FEEDS, *, skip_first: bool = True) -> DataFrame:
+    """One row per record of these feeds, and one per unreadable answer. ``reason`` says why a row is unusable.
+
+    Each answer is read with the schema of its own feed, in one scan. The other feeds' measures are null.
+    """
+    identity = ["payload_id", "zone_id", "feed"]
+    lists = (F.when(F.col("feed") == feed, record_list(F.col("body"), record_schema(feed))) for feed in feeds)
+    by_feed = F.struct(*(records.alias(feed) for feed, records in zip(feeds, lists)))
+    entries = F.arrays_zip(*(F.coalesce(f"lists.{feed}", F.array()).alias(feed) for feed in feeds))
+    unreadable = F.expr(" AND ".join(f"lists.{feed} IS NULL" for feed in feeds))
     record = F.struct(
-        clock_minute(F.col("raw.ts")).alias("ts"),
-        *(json_number(F.col("raw")[name]).alias(name) for name in measures),
+        clock_minute(F.coalesce(*(f"raw.{feed}.ts" for feed in feeds))).alias("ts"),
+        *(json_number(F.col(f"raw.{feed}.{name}")).alias(name) for feed in feeds for name in FEED_MEASURES[feed]),
     )
     reason = F.when(F.col("unreadable"), "unreadable").when(F.col("record.ts").isNull(), "bad_timestamp")
-    return entries.withColumn("record", evaluated_once(record)).select(
-        "payload_id", "zone_id", "feed", "record_no", "record.*", reason.alias("reason")
+    return (
+        payloads.where(F.col("feed").isin(*feeds))
+        .select(*identity, evaluated_once(by_feed).alias("lists"))
+        .withColumn("unreadable", unreadable)
+        .select(*identity, "unreadable", F.posexplode_outer(entries).alias("record_no", "raw"))
+        .where(F.col("unreadable") | (F.col("record_no") >= int(skip_first)))
+        .withColumn("record", evaluated_once(record))
+        .select(*identity, "record_no", "record.*", reason.alias("reason"))
     )
 
 
-def read_all_records(payloads: DataFrame) -> DataFrame:
-    """:func:`read_records` of both feeds, each with null for the other's measures."""
-    plan, actuals = (read_records(payloads, feed) for feed in FEED_MEASURES)
-    return plan.unionByName(actuals, allowMissingColumns=True)
-
-
 def good_records(records: DataFrame, feed: str) -> DataFrame:
     """The usable records of one feed, repeats included: zone, time and the feed's measures."""
     usable = records.where((F.col("feed") == feed) & F.col("reason").isNull())

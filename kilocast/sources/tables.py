@@ -3,17 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilocast.session import fill_cores
 
+CATALOG_PREFIX = "catalog:"
+
 
 @dataclass(frozen=True)
 class InputTable:
-    """A Parquet table that jobs read.
+    """A table that jobs read.
 
-    A job's ``source`` is a folder that holds the tables as ``<name>.parquet``. A job that reads a single
-    table also takes that table's own location, whatever its name, if it ends in ``.parquet``.
+    A job's ``source`` is a folder that holds the tables as ``<name>.parquet``, or ``catalog:<namespace>``
+    for tables of these names in the session's catalog. A job that reads a single table also takes that
+    table itself, whatever its name: a location that ends in ``.parquet``, or ``catalog:<namespace>.<table>``.
 
     Attributes:
         name: The table's usual name.
@@ -26,26 +30,38 @@ class InputTable:
     document_id: str | None = None
 
     def location(self, source: str) -> str:
-        """Where the table lies."""
+        """Where the table's files lie."""
         source = source.rstrip("/")
         return source if source.endswith(".parquet") else f"{source}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         """The whole table."""
-        scan = spark.read.schema(self.schema).parquet(self.location(source))
+        if source.startswith(CATALOG_PREFIX):
+            scan = self._conformed(spark.table(self._catalog_name(spark, source)))
+        else:
+            scan = spark.read.schema(self.schema).parquet(self.location(source))
         return fill_cores(scan, self.document_id) if self.document_id else scan
 
     def append(self, rows: DataFrame, source: str) -> None:
         """Add the table's columns of ``rows`` as new files."""
-        rows.to(StructType.fromDDL(self.schema)).write.mode("append").parquet(self.location(source))
+        self._conformed(rows).write.mode("append").parquet(self.location(source))
 
     def stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and gains."""
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if source.startswith(CATALOG_PREFIX):
+            return self._conformed(reader.table(self._catalog_name(spark, source)))
         # A file stream takes a folder or a pattern. This pattern also matches a table that is one file.
-        return reader.parquet(self.location(source).removesuffix(".parquet") + "{.parquet}")
+        return reader.schema(self.schema).parquet(self.location(source).removesuffix(".parquet") + "{.parquet}")
+
+    def _catalog_name(self, spark: SparkSession, source: str) -> str:
+        name = source.removeprefix(CATALOG_PREFIX)
+        return name if spark.catalog.tableExists(name) else f"{name}.{self.name}"
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
 
 NETWORK_LAYERS = (

@@ -110,5 +110,5 @@ def test_the_first_record_can_be_kept(spark, tmp_path):
     body = intraday_body([{"ts": "2017-02-14 00:00", "dem": 1}, {"ts": "2017-02-14 00:10", "dem": 3}])
     source = deliver(tmp_path, tables.INTRADAY_PAYLOADS, [(1, 1, "actuals", date(2017, 2, 14), NOON, body)])
     for skip_first, expected in ((True, [(3.0,)]), (False, [(1.0,), (3.0,)])):
-        records = read_records(tables.INTRADAY_PAYLOADS.read(spark, source), "actuals", skip_first=skip_first)
+        records = read_records(tables.INTRADAY_PAYLOADS.read(spark, source), skip_first=skip_first)
         assert_rows(good_records(records, "actuals").select("dem"), expected)

@@ -28,7 +28,7 @@ def plan_of(capsys):
         ("windows_to_sequence", 1),
         ("plan_error_metrics", 2),
         ("baseline_comparison", 2),
-        ("lag_imputation", 2),
+        ("time_split_labels", 2),
         ("regular_grid_fill", 2),
         ("seasonal_decomposition", 2),
         ("differencing_order_selection", 2),
@@ -41,6 +41,14 @@ def test_feature_jobs_stay_in_the_jvm_and_reuse_their_partitioning(spark, made_u
     assert not re.search("Python|Arrow|Join|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["lag_imputation", "arima_interval_backtest", "monthly_refit_backtest"])
+def test_fitting_and_applying_share_one_scan(spark, made_up, plan_of, name):
+    result = jobs()[name](spark, made_up)
+    result.collect()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_automatic_arima_shuffles_by_series_once(spark, made_up, plan_of):
     after_fitting, before_fitting = plan_of(jobs()["arima_model_report"](spark, made_up)).split("ArrowEvalPython")
     assert (before_fitting.count("Exchange"), after_fitting.count("Exchange")) == (2, 1)

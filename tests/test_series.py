@@ -72,7 +72,7 @@ OPERATORS = {
         rows, layout, lambda window: {"later": F.lead("time", 9).over(window)}, after=9
     ),
     "positions": series.with_position,
-    "filled": lambda rows, layout: windows.fill_with_means(rows, layout, ["value"], F.col("time") < 0),
+    "filled": partial(windows.fill_with_means, columns=["value"]),
     "batches": partial(windows.shuffled_batches, epochs=2, batch_size=3, seed=1),
 }
 
