@@ -1,9 +1,10 @@
 """Ordered work on many series at once, including series too long for one task.
 
-A daily series has one row per date, so the calendar bounds it and a plain window is safe. A series of
-minutes, or of numbered steps, has no such bound and may hold a large share of a table. Its layout names a
-``block``, and the operators here then cut it into chunks of about equal size that overlap enough for the
-result to be that of one window over the whole series.
+Once its copies are combined, a daily series has one row per date. The calendar bounds it, at 36,525 rows a
+century however large the table grows, and a plain window is safe. A series of minutes, or of numbered steps,
+has no such bound and may hold a large share of a table. Its layout names a ``block``, and the operators here
+then cut it into chunks of about equal size that overlap enough for the result to be that of one window over
+the whole series.
 """
 
 from collections.abc import Callable

@@ -1,4 +1,7 @@
-"""Lags and sliding windows. They count rows, not time, so they step over gaps and never mix series."""
+"""Lags and sliding windows. They count rows, not time, so they step over gaps and never mix series.
+
+The operators that add lags or windows also add each row's ``pos`` and its series' ``length``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -21,10 +24,10 @@ def lag_names(count: int, prefix: str = "values") -> list[str]:
     return [f"{prefix}_{lag}" for lag in range(1, count + 1)]
 
 
-def with_lags(rows: DataFrame, layout: Layout, count: int, prefix: str = "values") -> DataFrame:
-    """Add ``pos`` and one column for each of the ``count`` previous values. A null keeps its place."""
+def with_lags(rows: DataFrame, layout: Layout, count: int) -> DataFrame:
+    """Add one column for each of the ``count`` previous values. A null keeps its place."""
     require_positive(count)
-    names = lag_names(count, prefix)
+    names = lag_names(count)
     return with_window_columns(
         rows,
         layout,
@@ -34,14 +37,14 @@ def with_lags(rows: DataFrame, layout: Layout, count: int, prefix: str = "values
 
 
 def with_previous(rows: DataFrame, layout: Layout, *columns: str) -> DataFrame:
-    """Add ``pos`` and the previous row's ``columns``, each with the suffix ``_lag1``."""
+    """Add the previous row's ``columns``, each with the suffix ``_lag1``."""
     return with_window_columns(
         rows, layout, lambda window: {f"{name}_lag1": F.lag(name).over(window) for name in columns}, before=1
     )
 
 
 def with_history(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
-    """Add ``pos`` and ``x``, the non-null values among the ``size`` previous rows, oldest first."""
+    """Add ``x``, the non-null values among the ``size`` previous rows, oldest first."""
     require_positive(size)
     return with_window_columns(
         rows,
@@ -79,9 +82,7 @@ def sequence_windows(rows: DataFrame, layout: Layout, size: int) -> DataFrame:
     return labelled_windows(channels, layout, size).withColumn("y", F.array_append(F.slice("x", 2, size - 1), value))
 
 
-def with_trailing_window(
-    rows: DataFrame, layout: Layout, size: int, following: Sequence[str] = ()
-) -> DataFrame:
+def with_trailing_window(rows: DataFrame, layout: Layout, size: int, following: Sequence[str] = ()) -> DataFrame:
     """Add ``x``, the non-null values among the last ``size`` rows including this one, oldest first.
 
     A forecast from ``x`` aims at the next row. Its ``following`` columns are added with the prefix

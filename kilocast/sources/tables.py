@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from kilocast.session import fill_cores
 
 CATALOG_PREFIX = "catalog:"
+BYTES_PER_BATCH = 128 * 2**30
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,9 @@ class InputTable:
         self._conformed(rows).write.mode("append").parquet(self.location(source))
 
     def stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that it has and gains."""
-        reader = spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """The table as a stream of the files that it has and gains. A backlog comes in bounded batches."""
+        limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+        reader = spark.readStream.option(*limit)
         if source.startswith(CATALOG_PREFIX):
             return self._conformed(reader.table(self._catalog_name(spark, source)))
         # A file stream takes a folder or a pattern. This pattern also matches a table that is one file.

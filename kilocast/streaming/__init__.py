@@ -2,8 +2,8 @@
 
 Feeds revise values months later, so no row may be dropped as late and no watermark could ever clear a state
 store. What a job must remember is therefore kept in partitioned tables, of which each micro-batch reads only
-the partitions that it touches. Every update gives the same tables if it is repeated, and so the result does
-not depend on arrival order, batch cuts or restarts.
+the partitions that it touches. Every update gives the same tables if it is repeated, so restarts change
+nothing; nor, except in online training, do arrival order and batch cuts.
 
 A job takes in what has arrived and returns its table, which lies in ``<output>/<job>``. Run it again with
 the same ``output`` to go on from there, or give it ``poll_seconds`` to keep it running.
