@@ -22,7 +22,8 @@ from kilocast.sources.tables import DAILY_DEMAND
 from kilocast.streaming.history import DailyHistory, arrived_values
 from kilocast.streaming.runner import StreamOutput
 
-ONLINE = Recipe("squared", batch_size=16, rate=1e-3, max_epochs=50, updates=1_000)
+# Shards are averaged once per refit, so a period's examples are shuffled once and need no cache.
+ONLINE = Recipe("squared", batch_size=16, rate=1e-3, max_epochs=50, updates=1_000, sync_every=16_000)
 MAX_REFITS_PER_BATCH = 8
 # The network moves only this far towards each refit, which on its own chases the latest period's weather.
 REFIT_SHARE = 0.5
