@@ -21,7 +21,6 @@ from kilocast.session import materialize
 
 THRESHOLD = 0.93
 BLOCK_ROWS = 2048
-FIT_ROWS = 4096
 SUBTILE_ROWS = 256
 STEPS = 4
 # Below this share of surviving pairs, following them one by one is cheaper than a product of matrices.
@@ -105,16 +104,24 @@ def embedding_groups(
 def principal_axes(nodes: DataFrame) -> np.ndarray:
     """Orthonormal columns by falling energy, for vectors of the commonest length. Others are not rotated.
 
-    They are fitted to a sample of at most ``FIT_ROWS`` vectors. Any axes give the same links.
+    Every task sums the products of its unit vectors' components, and one square matrix is collected.
     """
     lengths = nodes.groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return np.eye(0)
-    alike = nodes.where(F.size("vector") == commonest.length).orderBy("node").select("vector")
-    sample = alike.limit(FIT_ROWS).toArrow()
-    units = _units(_matrix(sample["vector"].combine_chunks()))
-    return np.ascontiguousarray(np.linalg.eigh(units.T @ units).eigenvectors[:, ::-1])
+    length = commonest.length
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((length, length))
+        for units in (_units(_matrix(batch["vector"])) for batch in batches):
+            products += units.T @ units
+        yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
+
+    alike = nodes.where(F.size("vector") == length).select("vector")
+    cells = alike.mapInArrow(sum_products, "cell bigint, product double").groupBy("cell").sum("product").toArrow()
+    moments = cells.sort_by("cell")[1].to_numpy().reshape(length, length)
+    return np.ascontiguousarray(np.linalg.eigh(moments).eigenvectors[:, ::-1])
 
 
 def _compare(nodes: DataFrame, axes: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
