@@ -26,6 +26,7 @@ from kilocast.session import fill_cores, materialize
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 FOLDS = 5
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -34,8 +35,19 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, source: str) -> DataFrame:
-    """The id and text of all documents, spread over the cores if they lie in too few files."""
-    return fill_cores(read_table(spark, source, "documents").select("doc_id", "text"), "doc_id")
+    """The id and text of all documents, :func:`ready_for_python`."""
+    return ready_for_python(read_table(spark, source, "documents").select("doc_id", "text"))
+
+
+def ready_for_python(docs: DataFrame) -> DataFrame:
+    """``docs``, spread over the cores if they lie in too few files.
+
+    Unless the session has its own setting, this also makes its Arrow batches small. By default one holds 64 MB of
+    text, and both the JVM and every Python worker of an executor keep room for several.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return fill_cores(docs, "doc_id")
 
 
 def tokenizer_path(name: str) -> str:
