@@ -14,19 +14,19 @@ from kilocast.llm.frames import spare_name
 from kilocast.llm.mixing import mix_sources, word_count
 from kilocast.llm.quality import keep_good_documents
 from kilocast.llm.simhash import drop_near_duplicates
-from kilocast.session import fill_cores, output_folder
+from kilocast.session import output_folder
 from kilocast.sources.stored import StoredTable
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the ``labels`` table, rejects. Without labels all stay."""
-    docs = fill_cores(docs, "doc_id")
+    docs = jobs.ready_for_python(docs)
     return keep_good_documents(docs, jobs.quality_model(docs, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that many documents repeat, and correct ``n_chars`` of the texts that lost some."""
-    given = spare_name(docs, "given")
+    docs, given = jobs.ready_for_python(docs), spare_name(docs, "given")
     cleaned = jobs.without_repeated_lines(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias(given)))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col(given)["n_chars"])
     changed = {"text": F.col("text"), "n_chars": n_chars}
@@ -35,7 +35,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHash fingerprints are linked within 4 bits."""
-    return drop_near_duplicates(fill_cores(docs, "doc_id"), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(jobs.ready_for_python(docs), shingle_words=4, max_distance=4)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``n_tokens``, its ``packed_ids`` and the text ``decoded`` from them."""
     vocabulary = Vocabulary(jobs.tokenizer_path(jobs.ENCODING_TOKENIZER))
-    return encode_and_decode(fill_cores(docs, "doc_id"), vocabulary).drop("text")
+    return encode_and_decode(jobs.ready_for_python(docs), vocabulary).drop("text")
 
 
 STAGES = [
