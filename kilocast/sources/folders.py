@@ -1,9 +1,13 @@
-"""Small files and folder listings on whatever file system a location names. Nothing here deletes."""
+"""Small files and folder listings on whatever file system a location names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from kilocast.session import shared_folder
+
 
 class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
@@ -15,16 +19,30 @@ class Folder:
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = self._files.makeQualified(root).toString()
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[str]:
+        """A new location in the shared folder, for a block of code. It is the only kind that is ever removed."""
+        folder = cls(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+        try:
+            yield folder.location
+        finally:
+            folder._files.delete(folder._path(folder.location), True)
+
     def exists(self, name: str) -> bool:
         """Whether the folder has this file or subfolder."""
         return self._files.exists(self._child(name))
 
-    def numbers(self, prefix: str, subfolder: str = ".") -> list[int]:
-        """The numbers ``n`` of all entries named ``<prefix><n>``, in rising order."""
+    def names(self, prefix: str, subfolder: str = ".") -> list[str]:
+        """The names of all entries that begin with ``prefix``."""
         if not self.exists(subfolder):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._child(subfolder)))
-        endings = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [name for name in names if name.startswith(prefix)]
+
+    def numbers(self, prefix: str, subfolder: str = ".") -> list[int]:
+        """The numbers ``n`` of all entries named ``<prefix><n>``, in rising order."""
+        endings = (name.removeprefix(prefix) for name in self.names(prefix, subfolder))
         return sorted(int(ending) for ending in endings if ending.isdigit())
 
     def write_text(self, name: str, text: str) -> None:

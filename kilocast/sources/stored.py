@@ -1,14 +1,14 @@
 """Tables that jobs can replace, extend and merge into without a stop ever losing a stored row.
 
 Overwriting a folder in place deletes the old rows before the new ones are safe. Here every write goes to a
-new folder, ``generation=G/commit=C``, and counts once Spark has marked it with ``_SUCCESS``. Replacing a
-table starts a generation; appends and upserts add commits to it and cost only as much as the rows they
-bring. No file is ever removed: :meth:`StoredTable.superseded` lists what a retention job may take.
-One writer at a time is assumed.
+new folder, ``generation=G/commit=C``, and counts once it is complete and has its manifest, which says what
+commits each partition now consists of. Replacing a table starts a generation. Appends, upserts and compactions
+add commits to it, and cost only as much as the partitions that they touch. No file is ever removed:
+:meth:`StoredTable.superseded` lists what a retention job may take. One writer at a time is assumed.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,15 @@ from kilocast.session import small_frame
 from kilocast.sources.folders import Folder
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-DEFINITION_FILE = "_definition.json"
+MANIFEST_FILE = "_manifest.json"
+BUCKETS = 32
 
 
 class Partition(NamedTuple):
     """A folder level named ``name``, holding the value of a SQL ``expression`` with few distinct results.
 
+    The values must be plain words, numbers or dates, which stand in a folder's name unescaped.
+
     With ``rebalance`` a shuffle gives a small partition one file and splits a large one over many tasks.
     Without it every task writes a file to every partition, which suits a handful of them.
     """
@@ -44,6 +47,16 @@ def by_month(time: str) -> Partition:
     return Partition("month", f"trunc(cast({time} AS date), 'month')")
 
 
+def by_day(time: str) -> Partition:
+    """For tables that gain many rows a day."""
+    return Partition("on_day", f"cast({time} AS date)")
+
+
+def by_bucket(key: str, buckets: int = BUCKETS) -> Partition:
+    """For the state of each series, which has no date to be divided by."""
+    return Partition("bucket", f"pmod(hash({key}), {buckets})")
+
+
 class StoredTable:
     """A table at a location, as its writer defines it. Readers use :meth:`open`.
 
@@ -81,47 +94,44 @@ class StoredTable:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "StoredTable":
         """An existing table, with the key, partitions and format that it was written with."""
-        definition = cls(spark, location)._definition()
-        settings = {name: definition[name] for name in ("key", "file_format", "options")}
-        partition = definition["partition"] and Partition(*definition["partition"])
+        manifest = cls(spark, location)._required_manifest()
+        settings = {name: manifest[name] for name in ("key", "file_format", "options")}
+        partition = manifest["partition"] and Partition(*manifest["partition"])
         return cls(spark, location, partition=partition, **settings)
 
     def commits(self) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        generation = self._generation()
-        if generation is None:
-            return []
-        numbers = self._folder.numbers("commit=", f"generation={generation}")
-        return [self._commit_folder(generation, n) for n in numbers if self._finished(generation, n)]
+        """The commits that hold the table's rows now, and the last one, oldest first."""
+        manifest = self._manifest()
+        numbers = {manifest["commit"]}.union(*manifest["parts"].values()) if manifest else ()
+        return [self._commit_folder(manifest["generation"], number) for number in sorted(numbers)]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._generation() is not None
+        return self._manifest() is not None
 
     def schema(self) -> StructType:
         """The table's columns."""
-        return self._declared or StructType.fromJson(self._definition()["schema"])
+        return self._declared or StructType.fromJson(self._required_manifest()["schema"])
 
     def superseded(self) -> list[str]:
-        """The folders of earlier generations, which no new reader opens."""
-        current = self._generation() or 0
-        earlier = (number for number in self._folder.numbers("generation=") if number < current)
-        return [f"{self._folder.location}/generation={number}" for number in earlier]
+        """The folders of earlier generations and of compacted partitions, which no new reader opens."""
+        manifest = self._required_manifest()
+        current = f"generation={manifest['generation']}"
+        old = [f"generation={n}" for n in self._folder.numbers("generation=") if n < manifest["generation"]]
+        for commit in self._folder.numbers("commit=", current):
+            for part in self._parts_in(f"{current}/commit={commit}"):
+                if commit < min(manifest["parts"].get(part, [0])):
+                    old.append(f"{current}/commit={commit}/{part}")
+        return [f"{self._folder.location}/{folder}" for folder in old]
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only those in the partitions that these rows belong to."""
-        commits = self.commits()
-        if not commits:
-            return small_frame(self._spark, [], self.schema())
-        touched = None
-        if near is not None and self._partition:
-            touched = [row[0] for row in near.select(self._partition.value()).distinct().collect()]
-        if not self._key or len(commits) == 1:
-            return self._scan(commits, touched).drop("commit")
-        base = self._scan(commits[:1], touched).drop("commit")
-        changes = self._scan(commits[1:], touched)
-        newest = latest(changes, self._key, ["commit"]) if len(commits) > 2 else changes
-        return base.join(changes, self._key, "anti").unionByName(newest.drop("commit")).select(*base.columns)
+        manifest = self._manifest()
+        parts = set(manifest["parts"] if manifest else ())
+        if parts and near is not None and self._partition:
+            touched = near.select(self._partition.value()).distinct().collect()
+            parts &= {f"{self._partition.name}={value}" for (value,) in touched}
+        return self._scan(manifest, parts)
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows that equal any of ``rows`` in ``columns``, which must fix the partition."""
@@ -129,23 +139,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Make ``rows`` the whole table. Until they are all written, readers see the old rows."""
-        generation = max(self._folder.numbers("generation="), default=0) + 1
-        definition = {
-            "schema": (self._declared or rows.schema).toNullable().jsonValue(),
-            "key": self._key,
-            "partition": self._partition,
-            "file_format": self._format,
-            "options": self._options,
-        }
-        self._folder.write_text(f"generation={generation}/{DEFINITION_FILE}", json.dumps(definition))
-        return self._write(rows, generation, 0)
+        return self._write(rows, max(self._folder.numbers("generation="), default=0) + 1, {})
 
     def append(self, rows: DataFrame) -> "StoredTable":
         """Add ``rows``, all or none. In a table with a key they override stored rows, so this upserts."""
-        generation = self._generation()
-        if generation is None:
-            return self.replace(rows)
-        return self._write(rows, generation, self._folder.numbers("commit=", f"generation={generation}")[-1] + 1)
+        manifest = self._manifest()
+        return self._write(rows, manifest["generation"], manifest["parts"]) if manifest else self.replace(rows)
 
     def insert_missing(
         self, rows: DataFrame, identity: Sequence[str] | None = None, near: DataFrame | None = None
@@ -171,44 +170,72 @@ class StoredTable:
             newer = newer.alias("new").join(self.read(near=rows).alias("old"), outranked, "anti")
         return self.append(newer)
 
-    def compact(self) -> "StoredTable":
-        """Rewrite a table of many commits as one, to keep reading cheap."""
-        return self.replace(self.read()) if len(self.commits()) > 1 else self
-
-    def _generation(self) -> int | None:
-        numbers = reversed(self._folder.numbers("generation="))
-        return next((number for number in numbers if self._finished(number, 0)), None)
-
-    def _finished(self, generation: int, commit: int) -> bool:
-        return self._folder.exists(f"generation={generation}/commit={commit}/_SUCCESS")
+    def compact(self, min_commits: int = 2) -> "StoredTable":
+        """Rewrite the partitions that consist of ``min_commits`` or more, to keep reading them cheap."""
+        manifest = self._manifest()
+        parts = manifest["parts"] if manifest else {}
+        tidy = {part: commits for part, commits in parts.items() if len(commits) < min_commits}
+        if tidy == parts:
+            return self
+        return self._write(self._scan(manifest, parts.keys() - tidy.keys()), manifest["generation"], tidy)
 
     def _commit_folder(self, generation: int, commit: int) -> str:
         return f"{self._folder.location}/generation={generation}/commit={commit}"
 
-    def _definition(self) -> dict:
-        generation = self._generation()
-        if generation is None:
-            raise FileNotFoundError(f"No table has been written at {self._folder.location}")
-        return json.loads(self._folder.read_text(f"generation={generation}/{DEFINITION_FILE}"))
-
-    def _scan(self, commits: list[str], touched: list[str] | None) -> DataFrame:
-        generation, schema = commits[0].rpartition("/")[0], self.schema()
-        reader = self._spark.read.format(self._format).options(**self._options, basePath=generation)
-        rows = reader.schema(schema).load(commits)
-        # Commits without rows have no file to take the folder columns from.
-        if touched is not None and self._partition.name in rows.columns:
-            rows = rows.where(F.col(self._partition.name).cast("string").isin(touched))
-        commit = F.col("commit") if "commit" in rows.columns else F.lit(0).alias("commit")
-        return rows.select(*schema.names, commit)
-
-    def _write(self, rows: DataFrame, generation: int, commit: int) -> "StoredTable":
+    def _manifest(self) -> dict | None:
+        for generation in reversed(self._folder.numbers("generation=")):
+            for commit in reversed(self._folder.numbers("commit=", f"generation={generation}")):
+                folder = f"generation={generation}/commit={commit}"
+                if all(self._folder.exists(f"{folder}/{name}") for name in ("_SUCCESS", MANIFEST_FILE)):
+                    return json.loads(self._folder.read_text(f"{folder}/{MANIFEST_FILE}"))
+        return None
+
+    def _required_manifest(self) -> dict:
+        if manifest := self._manifest():
+            return manifest
+        raise FileNotFoundError(f"No table has been written at {self._folder.location}")
+
+    def _parts_in(self, commit_folder: str) -> list[str]:
+        return self._folder.names(f"{self._partition.name}=", commit_folder) if self._partition else [""]
+
+    def _scan(self, manifest: dict | None, parts: Collection[str]) -> DataFrame:
+        """The first commit of each partition, less the keys that its later commits override, and their rows."""
+        schema = self.schema()
+        if not parts:
+            return small_frame(self._spark, [], schema)
+        root = f"{self._folder.location}/generation={manifest['generation']}"
+        folders = [[f"{root}/commit={commit}/{part}" for commit in manifest["parts"][part]] for part in parts]
+        first, later = [own[0] for own in folders], [folder for own in folders for folder in own[1:]]
+
+        def load(paths: list[str]) -> DataFrame:
+            return self._spark.read.load(paths, self._format, schema, **self._options, basePath=root)
+
+        changes = load(later) if later and self._key else None
+        # Commits without rows may have no file to take the column of their number from.
+        if changes is None or "commit" not in changes.columns:
+            return load(first + later).select(*schema.names)
+        newest = latest(changes, self._key, ["commit"]) if max(map(len, folders)) > 2 else changes
+        return load(first).join(changes, self._key, "anti").select(*schema.names).union(newest.select(*schema.names))
+
+    def _write(self, rows: DataFrame, generation: int, kept: Mapping[str, list[int]]) -> "StoredTable":
+        """Commit ``rows`` on top of the ``kept`` commits of each partition."""
+        commit = max(self._folder.numbers("commit=", f"generation={generation}"), default=-1) + 1
         rows = rows.to(self._declared) if self._declared else rows
-        writer = rows.write
+        schema, writer, folder = rows.schema.toNullable(), rows.write, f"generation={generation}/commit={commit}"
         if self._partition:
             name = self._partition.name
             rows = rows.withColumn(name, self._partition.value())
             writer = (rows.hint("rebalance", name) if self._partition.rebalance else rows).write.partitionBy(name)
-        writer.format(self._format).options(**self._options, **MARK_SUCCESS).save(
-            self._commit_folder(generation, commit)
-        )
+        writer.save(self._commit_folder(generation, commit), self._format, **self._options, **MARK_SUCCESS)
+        manifest = {
+            "generation": generation,
+            "commit": commit,
+            "parts": {**kept, **{part: [*kept.get(part, ()), commit] for part in self._parts_in(folder)}},
+            "schema": schema.jsonValue(),
+            "key": self._key,
+            "partition": self._partition,
+            "file_format": self._format,
+            "options": self._options,
+        }
+        self._folder.write_text(f"{folder}/{MANIFEST_FILE}", json.dumps(manifest))
         return self

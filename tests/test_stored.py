@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from pathlib import Path
 
@@ -61,7 +62,8 @@ def test_an_older_row_never_overrides_a_newer(spark, tmp_path, table, rows):
     assert_rows(keyed.read(), [(MAY, 3, None), (JUNE, 5, 5.0)])
     opened = StoredTable.open(spark, str(tmp_path / "a table"))
     assert_rows(opened.compact().read(), [(MAY, 3, None), (JUNE, 5, 5.0)])
-    assert len(keyed.commits()) == 1
+    partitions = {re.search(r"commit=(\d+)/(month=.*/)?", file).groups() for file in keyed.read().inputFiles()}
+    assert partitions in ({("4", None)}, {("4", "month=2020-05-01/"), ("0", "month=2020-06-01/")})
 
 
 def test_a_merge_reads_only_the_months_that_it_touches(spark, tmp_path, rows):
