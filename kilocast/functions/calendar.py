@@ -18,6 +18,11 @@ def weekday_name(time: Column) -> Column:
     return F.element_at(F.lit(list(WEEKDAY_NAMES)), F.dayofweek(time))
 
 
+def month_number(time: str | Column) -> Column:
+    """Calendar months since the start of year 0."""
+    return F.year(time) * 12 + F.month(time) - 1
+
+
 def epoch_seconds(clock: Column) -> Column:
     """Seconds since 1970-01-01 00:00 on the same clock."""
     return (clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")

@@ -1,5 +1,6 @@
 """Training settings, losses, and the gradient step that tasks repeat."""
 
+import math
 from dataclasses import dataclass
 from typing import Literal
 
@@ -8,21 +9,31 @@ import numpy as np
 from kilocast.operators.networks.model import Architecture
 
 HUBER_DELTA = 1.0
+RATE_DROP = 0.25
+# Losses far below this are rounding, and lowering them is no progress.
+NO_LOSS = 1e-10
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train by gradient descent with momentum.
+    """How to train by gradient descent with momentum, and when to stop.
+
+    Training is judged after every stint, the fewest whole epochs that make ``patience`` consecutive updates. It
+    has levelled off when a stint's typical training loss is not ``tolerance`` below that of all earlier ones.
 
     Attributes:
         loss: What to minimise.
         batch_size: Examples per update.
         rate: The learning rate at the start.
         max_epochs: The most passes over the examples that a run makes unless told a number.
-        updates: Consecutive updates after which the network has learned what it will. A run makes as many
-            whole epochs as that takes, and at least one, so more data means fewer epochs.
-        sync_every: Updates that each shard makes between two averagings of a shared network.
-        final_rate_share: The share of ``rate`` left at the end; the fall is geometric.
+        patience: The updates in a stint.
+        tolerance: The share by which a stint must lower the loss.
+        rate_drops: How often levelling off cuts the rate to ``RATE_DROP`` of itself before it ends the run.
+        max_gradient: Longer gradients are shortened to this norm, so one absurd value cannot wreck the weights.
+        input_scale: Divides the first weights that meet the inputs, so that large inputs saturate no unit.
+        sync_every: About how many updates a shard makes between two averagings of a shared network.
+        min_shards: The fewest shards that train a shared network side by side.
+        shard_examples: The most examples that a shard has on average. More data means more shards.
         momentum: The share of the velocity that carries over to the next update.
         seed: Fixes the first weights and the order of examples.
     """
@@ -31,12 +42,32 @@ class Recipe:
     batch_size: int = 16
     rate: float = 1e-3
     max_epochs: int = 4000
-    updates: int = 20_000
+    patience: int = 2_000
+    tolerance: float = 0.02
+    rate_drops: int = 0
+    max_gradient: float | None = None
+    input_scale: float = 1.0
     sync_every: int = 2_500
-    final_rate_share: float = 1.0
+    min_shards: int = 8
+    shard_examples: int = 250_000
     momentum: float = 0.9
     seed: int = 51
 
+    def epochs_per_stint(self, updates_per_epoch: int) -> int:
+        """How many epochs are judged together."""
+        return math.ceil(self.patience / updates_per_epoch)
+
+    def log_loss(self, errors: np.ndarray) -> np.ndarray:
+        """The logarithm of the typical loss: the geometric mean over batches, which no single outlier rules."""
+        losses = self.losses(errors).mean(-2)
+        firsts = np.arange(0, losses.shape[-1], self.batch_size)
+        sizes = np.diff(firsts, append=losses.shape[-1])
+        return np.average(np.log(np.add.reduceat(losses, firsts, axis=-1) / sizes + NO_LOSS), -1, sizes)
+
+    def has_levelled_off(self, log_loss: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """Whether a stint's :meth:`log_loss` fails to beat the ``lowest`` before it by the tolerance."""
+        return ~np.less(log_loss, lowest + math.log1p(-self.tolerance))
+
     def losses(self, errors: np.ndarray) -> np.ndarray:
         """The loss of each error."""
         if self.loss == "squared":
@@ -78,6 +109,10 @@ class Descent:
 
     def update(self, gradient: np.ndarray, rate: float) -> None:
         """Move the parameters against ``gradient``, which is used up."""
+        if limit := self.recipe.max_gradient:
+            squared_norm = np.vecdot(gradient, gradient, dtype=np.float64)[..., None]
+            if (squared_norm > limit**2).any():
+                gradient *= limit / np.sqrt(np.maximum(squared_norm, limit**2))
         gradient *= rate
         self.velocity *= self.recipe.momentum
         self.velocity -= gradient

@@ -1,5 +1,6 @@
 """What a network is: its architecture, one flat vector of parameters, and how it has been trained."""
 
+import hashlib
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -166,6 +167,7 @@ class Network:
         history: The epochs trained so far.
         network_id: The save that it was loaded from.
         last_batch: The last micro-batch that it has learned from, if a stream trains it.
+        origin: What an unfinished run started from and trains on, by which a later run knows it as its own.
     """
 
     architecture: Architecture
@@ -174,11 +176,19 @@ class Network:
     history: tuple[Epoch, ...] = ()
     network_id: int | None = None
     last_batch: int | None = None
+    origin: str | None = None
+
+    def digest(self) -> str:
+        """Tells networks apart by their weights, also where two stores give them the same id."""
+        return hashlib.sha256(self.parameters.tobytes()).hexdigest()[:16]
 
     @classmethod
-    def untrained(cls, architecture: Architecture, seed: int) -> "Network":
-        """A network with seeded random weights."""
-        return cls(architecture, architecture.initial_parameters(seed), np.zeros(architecture.size))
+    def untrained(cls, architecture: Architecture, seed: int, input_scale: float = 1.0) -> "Network":
+        """A network with seeded random weights, whose first layer responds to ``input_scale`` as others do to 1."""
+        parameters = architecture.initial_parameters(seed)
+        kernel, _, _ = architecture.layers[0].parts(architecture.split(parameters)[0])
+        kernel /= input_scale
+        return cls(architecture, parameters, np.zeros(architecture.size))
 
     @classmethod
     def from_document(cls, document: Mapping) -> "Network":
@@ -194,7 +204,8 @@ class Network:
             raise ValueError("The saved weights do not fit the shapes of their layers")
         velocity = np.array(document.get("velocity", np.zeros_like(parameters)))
         history = tuple(Epoch(**epoch) for epoch in document.get("history", ()))
-        return cls(architecture, parameters, velocity, history, document["network_id"], document.get("last_batch"))
+        marks = (document.get(name) for name in ("network_id", "last_batch", "origin"))
+        return cls(architecture, parameters, velocity, history, *marks)
 
     def to_document(self) -> dict:
         """Plain lists and numbers. ``layers`` has the form of the table of supplied networks."""
@@ -212,6 +223,7 @@ class Network:
             "history": [epoch._asdict() for epoch in self.history],
             "network_id": self.network_id,
             "last_batch": self.last_batch,
+            "origin": self.origin,
         }
 
 

@@ -1,7 +1,5 @@
 """Applying one network to windows."""
 
-from collections.abc import Mapping
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,23 +18,16 @@ def forecast(network: Network, window: str) -> Column:
     A network with an output per step forecasts by its last one. The weights travel with the task: their
     size is fixed by the architecture.
     """
-    return forecast_by_version({0: network}, F.lit(0), window)
-
-
-def forecast_by_version(networks: Mapping[int, Network], version: str | Column, window: str) -> Column:
-    """:func:`forecast` by whichever of a few networks a row's ``version`` names."""
-    versions = {number: (network.architecture, network.parameters) for number, network in networks.items()}
+    architecture, parameters = network.architecture, network.parameters
 
     @F.arrow_udf("double")
-    def network_forecast(numbers: pa.Array, windows: pa.Array) -> pa.Array:
-        forecasts = np.full(len(windows), np.nan)
-        for number, (architecture, parameters) in versions.items():
-            rows = (numbers.to_numpy() == number) & (windows.value_lengths().to_numpy() == architecture.window)
-            matrix = windows.filter(rows).flatten().to_numpy().reshape(-1, architecture.window)
-            forecasts[rows] = score_windows(architecture, parameters, matrix)
+    def network_forecast(windows: pa.Array) -> pa.Array:
+        forecasts, whole = np.full(len(windows), np.nan), windows.value_lengths().to_numpy() == architecture.window
+        matrix = windows.filter(whole).flatten().to_numpy().reshape(-1, architecture.window)
+        forecasts[whole] = score_windows(architecture, parameters, matrix)
         return pa.array(forecasts, mask=np.isnan(forecasts))
 
-    return network_forecast(version, window)
+    return network_forecast(window)
 
 
 def score_windows(architecture: Architecture, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:

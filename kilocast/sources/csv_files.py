@@ -1,30 +1,59 @@
 """Daily series as CSV: delivered files with the header ``times,values``, and our own exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from kilocast.functions.parsing import decimal_number, evaluated_once, iso_date
+from kilocast.functions.parsing import decimal_number, evaluated_once, finite, iso_date
+from kilocast.operators.selection import latest
+from kilocast.operators.splits import EVAL, TRAIN
 from kilocast.session import small_frame
 from kilocast.sources.stored import Partition, StoredTable
+from kilocast.sources.tables import CSV_FILES
 
 CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd"}
+FOLDER_PREFIX = "csv:"
 
 
-def read_lines(files: DataFrame) -> DataFrame:
+def read_files(spark: SparkSession, source: str) -> DataFrame:
+    """The delivered files: the table ``csv_files`` or, for ``csv:<folder>``, every ``.csv`` file under a folder.
+
+    A real file also has its ``path``, where ``zone_id=<n>``, ``file_id=<n>`` and ``dataset=<name>`` may stand in
+    any folder or file name. Without them it belongs to zone 0, is known by a hash of its path, and is for
+    evaluation if its name holds "eval", else for training.
+    """
+    if not source.startswith(FOLDER_PREFIX):
+        return CSV_FILES.read(spark, source)
+
+    def named(name: str) -> Column:
+        return F.try_element_at(F.regexp_extract_all("path", F.lit(rf"\b{name}=(-?\w+)")), F.lit(-1))
+
+    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    files = spark.read.text(source.removeprefix(FOLDER_PREFIX), **options)
+    by_name = F.when(F.substring_index("path", "/", -1).contains(EVAL), EVAL).otherwise(TRAIN)
+    return files.selectExpr("_metadata.file_path AS path", "value AS csv_text").select(
+        F.coalesce(named("file_id").try_cast("long"), F.xxhash64("path")).alias("file_id"),
+        F.coalesce(named("zone_id").try_cast("long"), F.lit(0)).alias("zone_id"),
+        F.coalesce(named("dataset"), by_name).alias("dataset"),
+        "path",
+        "csv_text",
+    )
+
+
+def read_lines(files: DataFrame, *, single_precision: bool = False) -> DataFrame:
     """One row per non-empty line of each ``csv_text``, with ``line_no`` counted from the header's 0.
 
     A good line is a date, a comma and a finite number or nothing; it gives ``times`` and ``values``. Any
     other line, a header too, has a ``reason``.
     """
-    lines = files.select(
-        "file_id", "zone_id", "dataset", F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "line")
-    ).where("line != ''")
+    numbered = F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "line")
+    lines = files.select(*files.drop("csv_text").columns, numbered).where("line != ''")
     cells = F.split("line", ",")
+    number = decimal_number(F.get(cells, 1))
     parsed = F.struct(
         (F.size(cells) == 2).alias("two_cells"),
         iso_date(F.get(cells, 0)).alias("times"),
-        decimal_number(F.get(cells, 1)).alias("values"),
+        (finite(number.cast("float").cast("double")) if single_precision else number).alias("values"),
     )
     reason = (
         F.when(~F.col("parsed.two_cells"), "bad_cell_count")
@@ -36,6 +65,13 @@ def read_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def newest_values(lines: DataFrame) -> DataFrame:
+    """One ``value`` per data set, zone and date of :func:`read_lines`: the latest file's, then the greatest."""
+    key = ["dataset", "zone_id", "times"]
+    values = lines.where("reason IS NULL AND values IS NOT NULL").selectExpr(*key, "file_id", "`values` AS value")
+    return latest(values, key, ["file_id", "value"])
+
+
 def csv_export(spark: SparkSession, location: str, schema: str | None = None) -> StoredTable:
     """CSV files with headers, in one folder per ``dataset``."""
     by_dataset = Partition("dataset", "dataset", rebalance=False)

@@ -7,9 +7,9 @@ from kilocast.operators.intraday import pair_feeds
 from kilocast.session import cached, fill_cores
 from kilocast.sources import daily_feed
 from kilocast.sources.series import INTRADAY, stack_feeds, timed
-from kilocast.sources.stored import by_month
+from kilocast.sources.stored import by_day, by_month
 from kilocast.sources.tables import DAILY_PAYLOADS, INTRADAY_ACTUALS, INTRADAY_PLAN
-from kilocast.streaming.runner import StreamOutput
+from kilocast.streaming.runner import StreamOutput, arrived_or_held
 
 SERIES_SCHEMA = "zone_id bigint, times date, demand double, fetched_at timestamp_ntz"
 ACTUALS_SCHEMA = "zone_id bigint, ts timestamp_ntz, dem double"
@@ -47,7 +47,7 @@ def stream_actuals_dedup(
 ) -> DataFrame:
     """Append each distinct intraday record to the table ``actuals`` once, however late its copies come."""
     job = StreamOutput(spark, output, "stream_actuals_dedup")
-    actuals = job.table("actuals", ACTUALS_SCHEMA, partition=by_month("ts"))
+    actuals = job.table("actuals", ACTUALS_SCHEMA, partition=by_day("ts"))
 
     def update(records: DataFrame, _: int) -> None:
         actuals.insert_missing(records)
@@ -70,15 +70,16 @@ def stream_feed_join(
     Records wait for their partners in the table ``records``, so either side may come first.
     """
     job = StreamOutput(spark, output, "stream_feed_join")
-    records = job.table("records", f"feed string, {PAIR_SCHEMA}", partition=by_month("ts"))
-    pairs = job.table("pairs", PAIR_SCHEMA, partition=by_month("ts"))
+    records = job.table("records", f"feed string, {PAIR_SCHEMA}", partition=by_day("ts"))
+    pairs = job.table("pairs", PAIR_SCHEMA, partition=by_day("ts"))
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as arrived:
-            touched = arrived.unionByName(records.read_matching(arrived, ["zone_id", "ts"])).distinct()
-            plan, actuals = (touched.where(F.col("feed") == feed) for feed in ("plan", "actuals"))
-            pairs.insert_missing(pair_feeds(plan, actuals, INTRADAY), near=arrived)
-            records.insert_missing(arrived)
+            held = records.read_matching(arrived, ["zone_id", "ts"])
+            with cached(arrived_or_held(arrived, held)) as touched:
+                plan, actuals = (touched.where(F.col("feed") == feed) for feed in ("plan", "actuals"))
+                pairs.insert_missing(pair_feeds(plan, actuals, INTRADAY), near=arrived)
+                records.append(touched.where("new"))
 
     feeds = (table.stream(spark, source, files_per_batch) for table in (INTRADAY_PLAN, INTRADAY_ACTUALS))
     job.run(timed(stack_feeds(*feeds)).drop("feed_day", "fetched_at"), update, poll_seconds)

@@ -1,37 +1,35 @@
 """Streams that keep models and forecasts current as daily values arrive."""
 
-import math
-from contextlib import ExitStack
 from dataclasses import replace
-from itertools import batched
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilocast.functions.calendar import month_number
 from kilocast.operators.networks import shared
 from kilocast.operators.networks.descent import Recipe
 from kilocast.operators.networks.model import Network
-from kilocast.operators.networks.scoring import forecast, forecast_by_version
+from kilocast.operators.networks.scoring import forecast
 from kilocast.operators.networks.shards import deal
 from kilocast.operators.windows import labelled_windows
-from kilocast.session import cached
+from kilocast.session import cached, materialize, side_by_side
+from kilocast.sources.folders import Folder
 from kilocast.sources.models import ModelStore, find_network
 from kilocast.sources.series import DAILY, KWH_PER_GWH, daily_values
-from kilocast.sources.stored import by_month
+from kilocast.sources.stored import by_bucket, by_month
 from kilocast.sources.tables import DAILY_DEMAND
 from kilocast.streaming.history import DailyHistory, arrived_values
 from kilocast.streaming.runner import StreamOutput
 
-# Shards are averaged once per refit, so a period's examples are shuffled once and need no cache.
-ONLINE = Recipe("squared", batch_size=16, rate=1e-3, max_epochs=50, updates=1_000, sync_every=16_000)
-MAX_REFITS_PER_BATCH = 8
+ONLINE = Recipe(max_epochs=50, patience=250, tolerance=0.1, max_gradient=1.0, sync_every=16_000)
 # The network moves only this far towards each refit, which on its own chases the latest period's weather.
 REFIT_SHARE = 0.5
 
 DAY = ["zone_id", "times"]
 LINE_SCHEMA = "zone_id bigint, pairs bigint, slope double, intercept double, prediction double"
 NEXT_DAY_SCHEMA = (
-    "zone_id bigint, first_day date, origin date, prediction double,"
+    "zone_id bigint, first_day date, origin date, prediction double, network_id bigint, network_digest string,"
     " latest array<struct<times: date, value: double>>"
 )
 ONLINE_SCHEMA = (
@@ -53,12 +51,16 @@ def stream_next_day_forecast(
     """Keep each zone's forecast for the step after its latest value, in kWh, in the table ``forecasts``.
 
     A zone's row also holds its latest window, which is all that the job remembers. It is written again
-    only when that window changes.
+    when that window changes, and when the job starts with another network than the one that made it.
     """
     job = StreamOutput(spark, output, "stream_next_day_forecast")
-    forecasts = job.table("forecasts", NEXT_DAY_SCHEMA, key=DAILY.keys)
+    forecasts = job.table("forecasts", NEXT_DAY_SCHEMA, key=DAILY.keys, partition=by_bucket("zone_id"))
     network = find_network(spark, source, model_name, store)
 
+    def store_forecasts(windows: DataFrame) -> None:
+        maker = {"network_id": F.lit(network.network_id), "network_digest": F.lit(network.digest())}
+        forecasts.append(windows.withColumns({"prediction": KWH_PER_GWH * forecast(network, "latest.value"), **maker}))
+
     def update(batch: DataFrame, _: int) -> None:
         held = forecasts.read_matching(batch, DAILY.keys)
         values = daily_values(batch).drop("demand").unionByName(held.select("zone_id", F.inline("latest")))
@@ -73,11 +75,14 @@ def stream_next_day_forecast(
             )
             .join(held, ["zone_id", "latest"], "anti")
         )
-        forecasts.append(changed.withColumn("prediction", KWH_PER_GWH * forecast(network, "latest.value")))
+        store_forecasts(changed)
 
     if network is not None:
+        stale = forecasts.read().where(F.col("network_digest") != network.digest())
+        if not stale.isEmpty():
+            store_forecasts(stale)
         job.run(DAILY_DEMAND.stream(spark, source, files_per_batch), update, poll_seconds)
-    return forecasts.read().where("prediction IS NOT NULL").drop("latest")
+    return forecasts.read().where("prediction IS NOT NULL").select("zone_id", "first_day", "origin", "prediction")
 
 
 def stream_one_lag_refit(
@@ -93,7 +98,8 @@ def stream_one_lag_refit(
     A late value splits the pair that it falls into, also across months.
     """
     job = StreamOutput(spark, output, "stream_one_lag_refit")
-    history, models = DailyHistory(job), job.table("models", LINE_SCHEMA, key=DAILY.keys)
+    history = DailyHistory(job)
+    models = job.table("models", LINE_SCHEMA, key=DAILY.keys, partition=by_bucket("zone_id"))
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(arrived_values(batch)) as arrived:
@@ -112,36 +118,51 @@ def stream_dense_online_refit(
     output: str | None = None,
     model_name: str = "dense",
     store: str | None = None,
+    refit_months: int = 1,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Forecast each daily value with the network as trained so far, and only then learn from it.
 
-    A value is forecast once, as soon as a window of earlier ones has come. A backlog is worked through
-    in time order. The table ``forecasts`` has each ``prediction`` in GWh, the ``epochs_trained`` before
-    it and, for comparison, the untouched network's ``saved_prediction``. The network is saved as
-    ``<model_name>_online`` with the number of its last batch, so no batch is learned twice. Unlike in the
-    other streams, the result depends on the order of arrival: that is what it learns from.
+    A value is forecast once, as soon as a window of earlier ones has come. A backlog of any length is worked
+    through in time order, with a refit after every ``refit_months`` calendar months. The table ``forecasts``
+    has each ``prediction`` in GWh, the ``epochs_trained`` before it and, for comparison, the untouched
+    network's ``saved_prediction``. The network is saved as ``<model_name>_online`` with the number of its last
+    batch, so no batch is learned twice. Unlike in the other streams, the result depends on the order of
+    arrival: that is what it learns from.
     """
     job = StreamOutput(spark, output, "stream_dense_online_refit")
     history, models = DailyHistory(job), ModelStore(spark, job.folder)
     forecasts = job.table("forecasts", ONLINE_SCHEMA, key=DAY, partition=by_month("month_start"))
     saved, online_name = find_network(spark, source, model_name, store), f"{model_name}_online"
+    period = F.floor(month_number("times") / refit_months)
+
+    def forecast_then_learn(network: Network, examples: DataFrame, batch_id: int) -> Network:
+        outcome = {
+            "actual": F.col("value"),
+            "prediction": forecast(network, "x"),
+            "saved_prediction": forecast(saved, "x"),
+            "epochs_trained": F.lit(len(network.history)),
+            "batch_id": F.lit(batch_id),
+        }
+        store_forecasts = partial(forecasts.append, examples.withColumns(outcome))
+        return side_by_side(spark, store_forecasts, partial(_refit, network, examples))[1]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         network = models.load_network(online_name) or replace(saved, history=(), last_batch=None)
         if network.last_batch == batch_id:
             return
         window = network.architecture.window
-        with ExitStack() as caches:
-            arrived = caches.enter_context(cached(arrived_values(batch)))
+        with cached(arrived_values(batch)) as arrived:
             history.add(arrived)
-            months = caches.enter_context(cached(history.months_around(arrived, window)))
-            done = forecasts.read(near=months).where(F.col("batch_id") < batch_id)
-            fresh = labelled_windows(history.values_in(months), DAILY, window).join(done, DAY, "anti")
-            predicted, network = _forecast_then_learn(network, caches.enter_context(cached(fresh)))
-            marks = {"saved_prediction": forecast(saved, "x"), "batch_id": F.lit(batch_id)}
-            forecasts.append(predicted.withColumns(marks).withColumnRenamed("value", "actual"))
+            months = materialize(history.months_around(arrived, window))
+        done = forecasts.read(near=months).where(F.col("batch_id") < batch_id)
+        fresh = labelled_windows(history.values_in(months), DAILY, window).join(done, DAY, "anti")
+        with Folder.scratch(spark) as staged:
+            fresh.withColumn("period", period).hint("rebalance", "period").write.partitionBy("period").parquet(staged)
+            for number in Folder(spark, staged).numbers("period="):
+                examples = spark.read.schema(fresh.schema).parquet(f"{staged}/period={number}")
+                network = forecast_then_learn(network, examples, batch_id)
         models.save_network(online_name, replace(network, last_batch=batch_id))
 
     if saved is not None:
@@ -149,18 +170,8 @@ def stream_dense_online_refit(
     return forecasts.read().drop("batch_id", "month_start")
 
 
-def _forecast_then_learn(network: Network, examples: DataFrame) -> tuple[DataFrame, Network]:
-    """Train on a few periods of whole months in turn; each is predicted by the network before it."""
-    month = F.unix_date("month_start")
-    counts = dict(examples.groupBy(month).count().collect())
-    run = F.array_append("x", F.col("value")).alias("run")
-    versions, version = {}, F.lit(0)
-    for period in batched(sorted(counts), math.ceil(len(counts) / MAX_REFITS_PER_BATCH) or 1):
-        versions[len(network.history)] = network
-        version = F.when(month >= period[0], len(network.history)).otherwise(version)
-        runs = examples.where(month.between(period[0], period[-1])).select(*DAY, run)
-        shards = deal(runs, network.architecture.window, ONLINE, sum(map(counts.get, period)))
+def _refit(network: Network, examples: DataFrame) -> Network:
+    runs = examples.select(*DAY, F.array_append("x", F.col("value")).alias("run"))
+    with deal(runs, network.architecture.window, ONLINE) as shards:
         refit = shared.train(network, shards, ONLINE)
-        network = replace(refit, parameters=network.parameters + REFIT_SHARE * (refit.parameters - network.parameters))
-    outcome = {"prediction": forecast_by_version(versions, version, "x"), "epochs_trained": version}
-    return examples.withColumns(outcome), network
+    return replace(refit, parameters=network.parameters + REFIT_SHARE * (refit.parameters - network.parameters))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.operators.windows import with_previous
+from kilocast.session import cached
 from kilocast.sources.series import DAILY, daily_values
-from kilocast.sources.stored import by_month
-from kilocast.streaming.runner import StreamOutput
+from kilocast.sources.stored import by_bucket, by_month
+from kilocast.streaming.runner import StreamOutput, arrived_or_held
 
 MONTH = ("zone_id", "month_start")
 MONTH_SCHEMA = "zone_id bigint, month_start date"
@@ -26,18 +27,23 @@ def arrived_values(batch: DataFrame) -> DataFrame:
 class DailyHistory:
     """The table ``values``, partitioned by month, and the table ``months`` with a summary per zone and month.
 
-    A batch reads the values of the months that it touches, and only summaries of the others.
+    A batch reads the values of the months that it touches, and the summaries in the buckets of its zones.
     """
 
     def __init__(self, job: StreamOutput):
         self._values = job.table("values", VALUE_SCHEMA, partition=by_month("month_start"))
-        self._months = job.table("months", SUMMARY_SCHEMA, key=MONTH)
+        self._months = job.table("months", SUMMARY_SCHEMA, key=MONTH, partition=by_bucket("zone_id"))
 
     def add(self, arrived: DataFrame) -> None:
         """Store the new ones among :func:`arrived_values`, and summarise their months afresh."""
-        touched = arrived.unionByName(self.values_in(arrived)).distinct()
+        with cached(arrived_or_held(arrived, self.values_in(arrived))) as touched:
+            self._months.append(self._summaries(touched))
+            self._values.append(touched.where("new"))
+
+    @staticmethod
+    def _summaries(touched: DataFrame) -> DataFrame:
         x, y = "value_lag1", "value"
-        summaries = with_previous(touched, DAILY.within("month_start"), y).groupBy(*MONTH).agg(
+        return with_previous(touched, DAILY.within("month_start"), y).groupBy(*MONTH).agg(
             F.count("*").alias("days"),
             F.min_by(y, "times").alias("opening"),
             F.max_by(y, "times").alias("closing"),
@@ -49,8 +55,6 @@ class DailyHistory:
             F.min(x).alias("min_x"),
             F.max(x).alias("max_x"),
         )
-        self._months.append(summaries)
-        self._values.insert_missing(arrived)
 
     def lines(self, arrived: DataFrame) -> DataFrame:
         """For each zone in ``arrived``, the least-squares line of all its values on the previous ones.

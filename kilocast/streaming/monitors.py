@@ -14,7 +14,7 @@ from kilocast.functions.errors import absolute_error, mae, mse
 from kilocast.operators.selection import latest
 from kilocast.session import cached
 from kilocast.sources.series import stack_feeds, timed
-from kilocast.sources.stored import StoredTable, by_month
+from kilocast.sources.stored import StoredTable, by_day, by_month
 from kilocast.sources.tables import INTRADAY_ACTUALS, INTRADAY_PLAN
 from kilocast.streaming.runner import StreamOutput
 
@@ -37,8 +37,8 @@ def stream_daily_totals(
 ) -> DataFrame:
     """Keep each zone's daily total and peak demand, and when that first came, in the table ``totals``."""
     job = StreamOutput(spark, output, "stream_daily_totals")
-    readings = job.table("readings", VALUE_SCHEMA, key=MINUTE, partition=by_month("times"))
-    totals = job.table("totals", TOTALS_SCHEMA, key=DAY)
+    readings = job.table("readings", VALUE_SCHEMA, key=MINUTE, partition=by_day("times"))
+    totals = job.table("totals", TOTALS_SCHEMA, key=DAY, partition=by_month("times"))
 
     def update(batch: DataFrame, _: int) -> None:
         with _days_touched(readings, batch, MINUTE) as newest:
@@ -65,8 +65,8 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Keep the daily error of the grid operator's expected demand per zone in the table ``errors``."""
     job, key = StreamOutput(spark, output, "stream_error_monitor"), (*MINUTE, "feed")
-    values = job.table("values", f"{VALUE_SCHEMA}, feed string", key=key, partition=by_month("times"))
-    errors = job.table("errors", ERRORS_SCHEMA, key=DAY)
+    values = job.table("values", f"{VALUE_SCHEMA}, feed string", key=key, partition=by_day("times"))
+    errors = job.table("errors", ERRORS_SCHEMA, key=DAY, partition=by_month("times"))
 
     def update(batch: DataFrame, _: int) -> None:
         with _days_touched(values, batch, key) as newest:
@@ -95,5 +95,8 @@ def _dated_values(records: DataFrame, *kept: str) -> DataFrame:
 def _days_touched(values: StoredTable, batch: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
     """The newest values, stored or just arrived, of the days in a batch. Afterwards the batch is stored."""
     with cached(latest(batch, key, REVISION_ORDER)) as arrived:
-        yield latest(arrived.unionByName(values.read_matching(arrived, DAY)), key, REVISION_ORDER)
-        values.upsert_newer(arrived, REVISION_ORDER)
+        held = values.read_matching(arrived, DAY).withColumn("held", F.lit(True))
+        both = arrived.withColumn("held", F.lit(False)).unionByName(held)
+        with cached(latest(both, key, [*REVISION_ORDER, "held"])) as newest:
+            yield newest
+            values.append(newest.where("NOT held"))

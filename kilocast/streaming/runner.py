@@ -3,11 +3,18 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilocast.session import output_folder
 from kilocast.sources.stored import Partition, StoredTable
 
-MAX_COMMITS = 256
+MAX_COMMITS = 32
+
+
+def arrived_or_held(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct rows of a batch and of what was stored before it. Those not yet stored are ``new``."""
+    both = arrived.withColumn("new", F.lit(True)).unionByName(held.withColumn("new", F.lit(False)))
+    return both.groupBy(*arrived.columns).agg(F.every("new").alias("new"))
 
 
 class StreamOutput:
@@ -21,7 +28,7 @@ class StreamOutput:
     def table(
         self, name: str, schema: str, *, key: Sequence[str] = (), partition: Partition | None = None
     ) -> StoredTable:
-        """A table of the job. It gains a commit per batch, and is compacted at intervals."""
+        """A table of the job. A partition is compacted once ``MAX_COMMITS`` batches have written to it."""
         table = StoredTable(self._spark, f"{self.folder}/{name}", schema, key=key, partition=partition)
         self._tables.append(table)
         return table
@@ -34,9 +41,8 @@ class StreamOutput:
 
         def update_and_compact(batch: DataFrame, batch_id: int) -> None:
             update(batch, batch_id)
-            if (batch_id + 1) % MAX_COMMITS == 0:
-                for table in self._tables:
-                    table.compact()
+            for table in self._tables:
+                table.compact(MAX_COMMITS)
 
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(update_and_compact).trigger(**trigger)

@@ -9,6 +9,7 @@ from kilocast.operators.networks.model import Network
 from kilocast.operators.series import Layout, with_position
 from kilocast.sources.models import ModelStore
 from tests import brute_force as brute
+from tests import made_up
 from tests.support import frame
 
 ARCHITECTURES = {
@@ -21,7 +22,7 @@ ARCHITECTURES = {
 }
 LAYOUT = Layout(("key",), "time")
 SERIES = {1: np.sin(np.arange(700) / 3), 2: np.cos(np.arange(41.0)), 3: np.ones(5), 4: np.ones(4)}
-RECIPE = Recipe(batch_size=4, rate=0.01, updates=200, sync_every=10)
+RECIPE = Recipe(batch_size=4, rate=0.01, sync_every=10)
 
 
 def dealt(spark, partitions: int = 3, recipe: Recipe = RECIPE):
@@ -75,7 +76,7 @@ def test_shards_hold_every_example_once(spark, monkeypatch, vectors_per_sum):
     examples = np.vstack([brute.windows(values, 5) for values in SERIES.values()])
     with dealt(spark) as all_shards:
         totals = all_shards.total(lambda shard: np.append((shard.examples(slice(None)) ** 3).sum(axis=1), len(shard)))
-        assert (all_shards.count, all_shards.examples) == (7, len(examples))
+        assert (all_shards.count, all_shards.examples) == (8, len(examples))
     assert totals == pytest.approx([*(examples**3).sum(axis=0), len(examples)])
 
 
@@ -86,13 +87,13 @@ def test_an_epoch_meets_every_example_once(spark):
         assert epoch.loss == pytest.approx(shared.mean_loss(start, all_shards, still), rel=1e-6)
 
 
-def test_training_repeats_after_losing_the_cache_and_under_other_partitions(spark):
+def test_training_repeats_after_dealing_again_and_under_other_partitions(spark):
     start = Network.untrained(model.dense(4), 1)
     with dealt(spark) as all_shards:
         straight = shared.train(start, all_shards, RECIPE, epochs=2)
     with dealt(spark, partitions=5) as all_shards:
         halfway = shared.train(start, all_shards, RECIPE, epochs=1)
-        all_shards.rows.unpersist(blocking=True)
+    with dealt(spark, partitions=2) as all_shards:
         resumed = shared.train(halfway, all_shards, RECIPE, epochs=1)
     assert np.array_equal(straight.parameters, resumed.parameters)
     assert straight.history == resumed.history
@@ -101,15 +102,61 @@ def test_training_repeats_after_losing_the_cache_and_under_other_partitions(spar
 
 def test_averaging_one_whole_step_per_shard_is_the_full_batch_step(spark):
     start, whole_shards = Network.untrained(model.dense(4), 1), replace(RECIPE, batch_size=1000, sync_every=1)
-    with dealt(spark) as all_shards:
+    with dealt(spark, recipe=whole_shards) as all_shards:
         averaged = shared.train(start, all_shards, whole_shards, epochs=3)
         *_, exact = shared.full_batch_epochs(start, all_shards, RECIPE, until=3)
     assert averaged.parameters == pytest.approx(exact.parameters, abs=1e-6)
     assert np.array(averaged.history) == pytest.approx(np.array(exact.history), abs=1e-6)
 
 
-def test_divergence_keeps_the_last_finite_weights(spark):
+def test_a_sweep_keeps_the_last_finite_weights_after_divergence(spark):
     with dealt(spark) as all_shards:
         network = shared.sweep_rates(Network.untrained(model.linear_unit(4), 1), all_shards, RECIPE, [0.01, 1e9, 0.01])
     assert [epoch.loss is None for epoch in network.history] == [False, True, True]
     assert np.isfinite(network.parameters).all()
+
+
+def test_training_that_diverges_raises(spark):
+    with dealt(spark) as all_shards, pytest.raises(shared.DivergenceError):
+        shared.train(Network.untrained(model.linear_unit(4), 1), all_shards, replace(RECIPE, rate=1e9))
+
+
+def test_an_epoch_of_many_parts_sends_every_example_to_python_once(spark, monkeypatch):
+    received, total = spark.sparkContext.accumulator(0), shards.Shards.total
+
+    def counting_total(self, work, parts=None):
+        return total(self, lambda shard: received.add(len(shard)) or work(shard), parts)
+
+    monkeypatch.setattr(shards.Shards, "total", counting_total)
+    often = replace(RECIPE, sync_every=3)
+    with dealt(spark, recipe=often) as all_shards:
+        shared.train(Network.untrained(model.dense(4), 1), all_shards, often, epochs=1)
+    assert len(all_shards.parts) > 5 and received.value == all_shards.examples
+
+
+def test_training_goes_on_until_the_loss_levels_off_at_every_rate(spark):
+    recipe = replace(RECIPE, patience=100, tolerance=0.3, rate_drops=2, sync_every=1000)
+    with dealt(spark, recipe=recipe) as all_shards:
+        history = shared.train(Network.untrained(model.dense(4), 1), all_shards, recipe).history
+        capped = shared.train(Network.untrained(model.dense(4), 1), all_shards, replace(recipe, max_epochs=7)).history
+    assert sorted({epoch.lr for epoch in history}) == [0.01 / 16, 0.01 / 4, 0.01]
+    assert len(capped) == 7 < len(history) < recipe.max_epochs and history[-1].loss < history[0].loss / 5
+
+
+def test_64_shards_forecast_as_well_as_8(spark):
+    series = {key: made_up.demand_curve(key, 1000) / 1e6 for key in range(24)}
+    rows = [(key, time, value) for key, values in series.items() for time, value in enumerate(values)]
+    numbered = with_position(frame(spark, rows, "key int, time int, value double"), LAYOUT)
+    (x, y), errors = brute.examples(made_up.demand_curve(99) / 1e6, 14), {}
+    for count in (8, 64):
+        recipe = Recipe(rate=0.003, min_shards=count)
+        with shards.series_shards(numbered, LAYOUT, 14, recipe) as all_shards:
+            network = shared.train(Network.untrained(model.dense(14), 1), all_shards, recipe, epochs=count)
+        errors[all_shards.count] = np.abs(brute.network_output(network.to_document()["layers"], x) - y).mean()
+    assert errors[64] < 1.1 * errors[8] and errors[64] < np.abs(x[:, -1] - y).mean()
+
+
+def test_only_rounding_is_corrected_in_a_reported_loss():
+    assert shared._reported(4 - 1e-14, 2.0, RECIPE) == (4.0, 2.0)
+    with pytest.raises(ArithmeticError):
+        shared._reported(3.99, 2.0, RECIPE)

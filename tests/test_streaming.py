@@ -1,5 +1,6 @@
 """Streams fed in shuffled parts, with a stop in the middle of a batch, end at the tables that SQL gives."""
 
+import math
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -108,3 +109,44 @@ def test_online_refit_forecasts_late_values_and_those_they_complete(spark, tmp_p
         outputs = brute.network_output(layers, brute.examples(np.array(demands) / 1e6, 30)[0])
         expected = dict(zip(times[30:], outputs)) | expected
     assert_rows(result.select("times", "saved_prediction"), expected.items())
+
+
+@pytest.mark.parametrize("months", [4, 36])
+def test_a_backlog_of_any_length_is_refitted_at_the_same_period(spark, tmp_path, months):
+    deliver(tmp_path, SAVED_NETWORKS, tables.saved_networks())
+    rows = [(1, tables.day(n), value) for n, value in enumerate(tables.demand_curve(1, 30 * months))]
+    result = forecasts.stream_dense_online_refit(spark, deliver(tmp_path, DAILY_DEMAND, rows), refit_months=3)
+    quarters, versions = zip(*result.selectExpr("trunc(times, 'quarter')", "epochs_trained").distinct().collect())
+    assert len(quarters) == len(set(quarters)) == len(set(versions)) == math.ceil(months / 3)
+
+
+def test_a_newer_network_rescores_the_zones_that_gain_no_value(spark, tmp_path):
+    for zone, network in enumerate(tables.saved_networks()[:2]):
+        deliver(tmp_path, SAVED_NETWORKS, [network])
+        source = deliver(tmp_path, DAILY_DEMAND, [(zone, tables.day(n), 5e5) for n in range(30)])
+        result = forecasts.stream_next_day_forecast(spark, source, output=source)
+        assert_rows(result, run_sql(source, sql_of(forecasts.stream_next_day_forecast)))
+
+
+def test_a_batch_of_one_day_and_its_compaction_leave_the_other_partitions_alone(spark, tmp_path, monkeypatch):
+    def reading(day: int, hour: int) -> tuple:
+        return 1, f"{tables.day(day)} {hour:02}:00", 5.0, tables.day(day), tables.NOON
+
+    monkeypatch.setattr(runner, "MAX_COMMITS", 2)
+    source = deliver(tmp_path, INTRADAY_ACTUALS, [reading(day, 0) for day in range(0, 120, 5)])
+    monitors.stream_daily_totals(spark, source, output=source)
+    touched, stored = {"on_day=2019-05-11", "month=2019-05-01"}, set(tmp_path.glob("stream_*/**/*.parquet"))
+    others = {file: file.read_bytes() for file in stored if file.parent.name not in touched}
+    assert len(others) == 23 + 3
+    for file in others:
+        file.write_text("made-up damage that would fail any read")
+
+    deliver(tmp_path, INTRADAY_ACTUALS, [reading(40, 1)])
+    monitors.stream_daily_totals(spark, source, output=source)
+    written = set(tmp_path.glob("stream_*/**/*.parquet")) - stored
+    assert sorted(file.parent.name for file in written) == sorted([*touched] * 2)
+    for file, content in others.items():
+        file.write_bytes(content)
+    totals = StoredTable.open(spark, f"{source}/stream_daily_totals/totals")
+    assert_rows(totals.read(), run_sql(source, sql_of(monitors.stream_daily_totals)))
+    assert [Path(folder).name for folder in totals.superseded()] == ["month=2019-05-01"] * 2
