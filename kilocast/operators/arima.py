@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.functions.vectors import dot, total
-from kilocast.operators.arma import WARM_UP, fit_arma
-from kilocast.operators.decomposition import SEASONS, Season, model_components
+from kilocast.operators.arma import ORDERS, WARM_UP, fit_orders
+from kilocast.operators.decomposition import SEASONS, Season, model_components, with_off_grid_rows
 from kilocast.operators.frequency import regular_grid
 from kilocast.operators.series import Layout, in_order, last_values, spread_series
 from kilocast.operators.stationarity import with_differences, with_differencing_order
@@ -23,40 +23,36 @@ from kilocast.operators.windows import labelled_windows
 MAX_ORDER = WARM_UP
 MAX_DIFFERENCES = 2
 MIN_OBSERVATIONS = 30
-MIN_RESIDUALS_PER_TERM = 4
 MIN_VARIANCE = 1e-18
 
 
-def fit_candidates(series: DataFrame, values: str, with_drift: Column) -> DataFrame:
-    """Fan each row out into all orders with ``p + q <= 5``, fitted to its array of ``values``.
+def with_candidates(series: DataFrame, values: str, with_drift: Column) -> DataFrame:
+    """Replace each row's array of ``values`` by ``fits`` of all orders with ``p + q <= 5``, lowest ``aic`` first.
 
-    Adds the count ``n`` of residuals, the fit, its Gaussian ``log_likelihood`` and its ``aic``. The values
-    of one series are bounded by the calendar, and each candidate is a unit of work of its own. Orders with
-    too few residuals to estimate them are left out, but a series always gets the order (0, 0).
+    The values of one series are bounded by the calendar. Orders with too few residuals to estimate them are
+    counted in ``skipped_orders``, but a series always gets the order (0, 0).
     """
-    shortfall = F.greatest(WARM_UP + 1 - F.size(values), F.lit(0))
-    padded = series.withColumn(values, F.concat(F.array_repeat(F.get(values, 0), shortfall), values))
-    orders = (f"({p} AS p, {q} AS q)" for p in range(MAX_ORDER + 1) for q in range(MAX_ORDER + 1 - p))
-    likelihood = -F.col("n") / 2 * (F.ln(2 * math.pi * F.greatest("variance", F.lit(MIN_VARIANCE))) + 1)
-    return (
-        padded.withColumn("n", (F.size(values) - WARM_UP).cast("long"))
-        .selectExpr("*", f"inline(array({', '.join(orders)}))")
-        .where((F.col("p") + F.col("q")) * MIN_RESIDUALS_PER_TERM <= F.col("n"))
-        .withColumn("_fit", fit_arma(values, "p", "q", with_drift))
-        .select("*", "_fit.*")
-        .drop("_fit", values)
-        .withColumn("log_likelihood", likelihood)
-        .withColumn("aic", 2 * (F.col("p") + F.col("q") + 2) - 2 * F.col("log_likelihood"))
+
+    def scored(fit: Column) -> Column:
+        likelihood = -fit["n"] / 2 * (F.ln(2 * math.pi * F.greatest(fit["variance"], F.lit(MIN_VARIANCE))) + 1)
+        aic = 2 * (fit["p"] + fit["q"] + 2) - 2 * likelihood
+        names = ("p", "q", "n", "drift", "ar", "ma", "variance", "shocks", "converged")
+        fields = (fit[name].alias(name) for name in names)
+        return F.struct(aic.alias("aic"), *fields, likelihood.alias("log_likelihood"))
+
+    fitted = series.withColumn("fits", fit_orders(values, with_drift)).drop(values)
+    return fitted.withColumns(
+        {"fits": F.sort_array(F.transform("fits", scored)), "skipped_orders": len(ORDERS) - F.size("fits")}
     )
 
 
 def decompose(rows: DataFrame, layout: Layout, seasons: Sequence[Season] = SEASONS) -> DataFrame:
     """First half of automatic ARIMA: find each series' step, fill its gaps and split off its components.
 
-    The grid ends at the last observation. Series with fewer than 30 observations are left out.
+    The grid passes through as many observations as it can. Each of the others has a row too, not ``on_grid``.
     """
-    grid = regular_grid(spread_series(rows, layout), layout, min_rows=MIN_OBSERVATIONS, from_end=True)
-    return model_components(grid, layout, seasons)
+    grid = regular_grid(spread_series(rows, layout), layout, through_most=True)
+    return with_off_grid_rows(model_components(grid, layout, seasons), layout, seasons)
 
 
 def fit_automatic(components: DataFrame, layout: Layout, seasons: Sequence[Season] = SEASONS) -> DataFrame:
@@ -64,10 +60,14 @@ def fit_automatic(components: DataFrame, layout: Layout, seasons: Sequence[Seaso
 
     KPSS tests choose ``d``, and the lowest AIC then chooses ``p`` and ``q``. There is no drift after two
     differences, where it would bend the forecast. A model also has its series' ``last_date``, ``last_value``,
-    ``step_days``, final ``level_shift``, the effects of each season by phase, and all ``candidates``.
+    ``step_days``, final ``level_shift``, the effects of each season by phase, and all ``candidates``. Series
+    with fewer than 30 observations get none.
     """
     keys, time = layout.keys, layout.time
-    tested = with_differencing_order(components, layout.of("adjusted"))
+    last = F.max(F.struct(F.col(time).alias("last_date"), F.col(layout.value).alias("last_value")))
+    long_enough = components.where(F.col("observations") >= MIN_OBSERVATIONS)
+    grid = long_enough.withColumn("_last", last.over(layout.whole())).where("on_grid")
+    tested = with_differencing_order(grid, layout.of("adjusted"))
     bend = F.col("change") - F.lag("change").over(layout.ordered())
     differenced = F.get(F.array("adjusted", "change", bend), F.col("d"))
     effects = (F.collect_set(F.struct(season.phase(time), season.name)) for season in seasons)
@@ -76,27 +76,20 @@ def fit_automatic(components: DataFrame, layout: Layout, seasons: Sequence[Seaso
         .groupBy(*keys)
         .agg(
             in_order(time, "_z").alias("_values"),
-            F.struct(
-                F.max(time).alias("last_date"),
-                F.max_by(layout.value, time).alias("last_value"),
-                F.first("step_days").alias("step_days"),
-                F.max_by("level_shift", time).alias("level_shift"),
-                *(F.map_from_entries(entries).alias(season.name) for season, entries in zip(seasons, effects)),
-                last_values("adjusted", MAX_ORDER + MAX_DIFFERENCES).alias("recent"),
-                F.first("d").alias("d"),
-            ).alias("_state"),
+            *(F.first("_last")[name].alias(name) for name in ("last_date", "last_value")),
+            F.first("step_days").alias("step_days"),
+            F.max_by("level_shift", time).alias("level_shift"),
+            *(F.map_from_entries(entries).alias(season.name) for season, entries in zip(seasons, effects)),
+            last_values("adjusted", MAX_ORDER + MAX_DIFFERENCES).alias("recent"),
+            F.first("d").alias("d"),
         )
     )
-    summary = ["aic", "p", "q", "variance", "log_likelihood"]
+    summaries = F.transform("fits", lambda fit: fit.dropFields("drift", "ar", "ma", "shocks"))
     return (
-        fit_candidates(series, "_values", F.col("_state.d") < MAX_DIFFERENCES)
-        .groupBy(*keys)
-        .agg(
-            F.first("_state").alias("_state"),
-            F.min(F.struct(*summary, "drift", "ar", "ma", "shocks")).alias("_best"),
-            F.sort_array(F.collect_list(F.struct(*summary))).alias("candidates"),
-        )
-        .select(*keys, "_state.*", "_best.*", "candidates")
+        with_candidates(series, "_values", F.col("d") < MAX_DIFFERENCES)
+        .withColumns({"_best": F.get("fits", 0), "candidates": summaries})
+        .select("*", "_best.*")
+        .drop("_best", "fits")
     )
 
 

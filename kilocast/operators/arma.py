@@ -13,35 +13,48 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 WARM_UP = 5
-MAX_ITERATIONS = 25
-# A search ends once a step gains less than this much AIC, which is too little to change a choice.
+ORDERS = [(p, q) for p in range(WARM_UP + 1) for q in range(WARM_UP + 1 - p)]
+MIN_RESIDUALS_PER_TERM = 4
+# A search has converged once a step changes the AIC by less than this, which is too little to change a choice.
 MIN_AIC_GAIN = 0.01
+# Only a guard against a search that never settles. A fit that reaches it is marked as not converged.
+MAX_ITERATIONS = 2_000
 VALUES_PER_STACK = 2**15
 VALUES_PER_SLICE = 2**10
-FIT_SCHEMA = "struct<drift: double, ar: array<double>, ma: array<double>, variance: double, shocks: array<double>>"
+FITS_SCHEMA = (
+    "array<struct<p: int, q: int, n: bigint, drift: double, ar: array<double>, ma: array<double>,"
+    " variance: double, shocks: array<double>, converged: boolean>>"
+)
 
 
-def fit_arma(values: str, p: str, q: str, with_drift: Column) -> Column:
-    """Fit orders ``p`` and ``q`` to an array of ``values``. ``shocks`` are the last residuals, newest first."""
+def fit_orders(values: str, with_drift: Column) -> Column:
+    """Fit each of the ``ORDERS`` that an array of ``values`` has enough residuals for; (0, 0) always.
 
-    @F.arrow_udf(FIT_SCHEMA)
-    def arma_fit(series: pa.Array, ar_orders: pa.Array, ma_orders: pa.Array, drifts: pa.Array) -> pa.Array:
-        alike = defaultdict(list)
-        sizes = (length.bit_length() for length in series.value_lengths().to_pylist())
-        for row, kind in enumerate(zip(sizes, ar_orders.to_pylist(), ma_orders.to_pylist(), drifts.to_pylist())):
-            alike[kind].append(row)
-        fits = {}
+    ``n`` counts a fit's residuals, and ``shocks`` are the last of them, newest first.
+    """
+    fits_type = to_arrow_type(DataType.fromDDL(FITS_SCHEMA))
+
+    @F.arrow_udf(FITS_SCHEMA)
+    def arma_fits(series: pa.Array, drifts: pa.Array) -> pa.Array:
+        alike, fits = defaultdict(list), [[] for _ in range(len(series))]
+        for row, (length, drift) in enumerate(zip(series.value_lengths().to_pylist(), drifts.to_pylist())):
+            if length <= WARM_UP:
+                fits[row].append(_fit_level(series[row].values.to_numpy(), drift))
+            for p, q in ORDERS:
+                if max(1, (p + q) * MIN_RESIDUALS_PER_TERM) <= length - WARM_UP:
+                    alike[length.bit_length(), p, q, drift].append(row)
         for (size, *orders), rows in alike.items():
             for stack in batched(rows, max(1, VALUES_PER_STACK >> size)):
                 with np.errstate(all="ignore"):
-                    fits.update(zip(stack, fit_stack([series[row].values.to_numpy() for row in stack], *orders)))
-        numbers = pa.list_(pa.float64())
-        fields = {"drift": pa.float64(), "ar": numbers, "ma": numbers, "variance": pa.float64(), "shocks": numbers}
-        return pa.array([fits[row] for row in range(len(series))], pa.struct(fields))
+                    for row, fit in zip(stack, fit_stack([series[row].values.to_numpy() for row in stack], *orders)):
+                        fits[row].append(fit)
+        return pa.array(fits, fits_type)
 
-    return arma_fit(values, p, q, with_drift)
+    return arma_fits.asNondeterministic()(values, with_drift)
 
 
 def fit_stack(series: list[np.ndarray], p: int, q: int, with_drift: bool) -> list[dict]:
@@ -61,27 +74,40 @@ def fit_stack(series: list[np.ndarray], p: int, q: int, with_drift: bool) -> lis
     coefficients = np.zeros((len(series), 1 + p + q))
     coefficients[:, : 1 + p] = (target[:, None] @ np.linalg.pinv(design, rcond=1e-12))[:, 0]
     residuals = _residuals(coefficients, design, target, present)
-    if q:
-        _search(coefficients, residuals, design, target, present)
+    unsettled = _search(coefficients, residuals, design, target, present) if q else ()
 
     ar, residuals = coefficients[:, 1 : 1 + p], residuals * scales[:, None]
     drifts = coefficients[:, 0] * scales + centres * (1 - ar.sum(axis=1))
     return [
         {
+            "p": p,
+            "q": q,
+            "n": count,
             "drift": drifts[row],
             "ar": ar[row],
             "ma": coefficients[row, 1 + p :],
             "variance": residuals[row] @ residuals[row] / count,
             "shocks": residuals[row, :count][::-1][:q].tolist(),
+            "converged": row not in unsettled,
         }
         for row, count in enumerate(counts)
     ]
 
 
+def _fit_level(values: np.ndarray, with_drift: bool) -> dict:
+    """The order (0, 0) for a series that the warm-up would use up. It needs none, and has no rival."""
+    drift = values.mean() * with_drift
+    fit = {"n": len(values), "drift": drift, "variance": np.mean((values - drift) ** 2), "converged": True}
+    return {"p": 0, "q": 0, "ar": [], "ma": [], "shocks": [], **fit}
+
+
 def _search(
     coefficients: np.ndarray, residuals: np.ndarray, design: np.ndarray, target: np.ndarray, present: np.ndarray
-) -> None:
-    """Improve ``coefficients`` and ``residuals`` in place. Only better, invertible models are accepted."""
+) -> np.ndarray:
+    """Improve ``coefficients`` and ``residuals`` in place, and return the series that have not converged.
+
+    Only better, invertible models are accepted.
+    """
     linear, width = design.shape[1], coefficients.shape[1]
     damping = np.full(len(target), 1e-2)
     live = np.arange(len(target))
@@ -100,9 +126,11 @@ def _search(
         better = (gain > 0) & _invertible(trial[:, linear:])
         coefficients[live[better]], residuals[live[better]] = trial[better], tried[better]
         damping[live] *= np.where(better, 0.3, 5.0)
-        live = live[np.abs(gain) >= MIN_AIC_GAIN]
+        improvable = np.isfinite(np.log(np.vecdot(current, current)))
+        live = live[improvable & ~(np.abs(gain) < MIN_AIC_GAIN)]
         if not len(live):
-            return
+            break
+    return live
 
 
 def _residuals(coefficients: np.ndarray, design: np.ndarray, target: np.ndarray, present: np.ndarray) -> np.ndarray:

@@ -83,6 +83,36 @@ def model_components(grid: DataFrame, layout: Layout, seasons: Sequence[Season]
     return rows.withColumn("trend", trend).withColumn("remainder", F.col("adjusted") - F.col("trend"))
 
 
+def with_off_grid_rows(components: DataFrame, layout: Layout, seasons: Sequence[Season] = SEASONS) -> DataFrame:
+    """Give each observation that a grid lists as ``off_grid`` a row of :func:`model_components`, not ``on_grid``.
+
+    It takes the trend and level of the grid date before it (or of the first one) and the seasons' effects at its
+    own phase. What they leave is its remainder.
+    """
+    time, own = layout.time, F.array(F.struct(layout.time, layout.value))
+    entries = components.select("*", F.posexplode(F.concat(own, F.nvl("off_grid", F.array()))).alias("_entry", "_own"))
+    rows = entries.withColumns(
+        {"on_grid": F.col("_entry") == 0, **{name: F.col("_own")[name] for name in (time, layout.value)}}
+    ).drop("_entry", "_own", "off_grid")
+
+    def of_grid(name: str) -> Column:
+        return F.when(F.col("on_grid"), F.col(name))
+
+    carried = ("trend", "level_shift")
+    borrowed = {name: F.nvl(F.last(of_grid(name), ignorenulls=True).over(layout.ordered()), name) for name in carried}
+    for season in seasons:
+        borrowed[season.name] = F.nvl(F.max(of_grid(season.name)).over(layout.whole(season.phase(time))), F.lit(0.0))
+    left = F.col(layout.value) - F.expr(" + ".join(borrowed))
+    return rows.withColumns(borrowed).withColumns(
+        {
+            "observed": of_grid("observed").otherwise(True),
+            "spike": of_grid("spike").otherwise(0.0),
+            "remainder": of_grid("remainder").otherwise(left),
+            "adjusted": of_grid("adjusted").otherwise(F.col("trend") + left),
+        }
+    )
+
+
 def _split_off(rows: DataFrame, component: str) -> DataFrame:
     return rows.withColumn("adjusted", F.col("adjusted") - F.col(component))
 

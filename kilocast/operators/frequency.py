@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.operators.series import Layout, with_series_totals, with_window_columns
+from kilocast.operators.series import Layout
 from kilocast.operators.windows import with_previous
 
 
@@ -26,34 +26,37 @@ def sampling_steps(times: DataFrame, layout: Layout, tick: Column) -> DataFrame:
     )
 
 
-def regular_grid(rows: DataFrame, layout: Layout, *, min_rows: int = 1, from_end: bool = False) -> DataFrame:
-    """Put null-free series of dates, with at least ``min_rows`` rows, on a grid of their commonest gap.
+def regular_grid(rows: DataFrame, layout: Layout, *, through_most: bool = False) -> DataFrame:
+    """Put null-free series of dates on a grid of their commonest gap.
 
-    The grid passes through the first date or, with ``from_end``, the last. Gives ``step_days``,
-    ``observed`` and the value, which is interpolated between the nearest observations, on the grid or not,
-    where it was not observed. Each observation emits the grid dates up to the next one, so no calendar
-    table is joined.
+    The grid passes through the first date or, with ``through_most``, through as many dates as it can (on a tie,
+    the latest). Gives ``step_days``, the series' count of ``observations``, ``observed`` and the value, which is
+    interpolated between the nearest observations, on the grid or not, where it was not observed. The first row
+    of a series lists the times and values that lie ``off_grid``. Each observation emits the grid dates up to the
+    next one, so no calendar table is joined.
     """
-    time, value = F.col(layout.time), F.col(layout.value)
-    spans = with_window_columns(
-        rows,
-        layout,
-        lambda window: {
-            "_gap": F.datediff(F.lead(time).over(window), time),
-            "_rise": F.lead(value).over(window) - value,
-        },
-        after=1,
-    ).where(F.col("length") >= min_rows)
-    origin = F.max(time) if from_end else F.min(time)
-    spans = with_series_totals(spans, layout, _origin=origin, _step=F.mode("_gap", deterministic=True))
-    step = F.coalesce("_step", F.lit(1))
-    first = F.pmod(F.datediff("_origin", time), step)
-    last = F.coalesce("_gap", F.lit(1)) - 1
-    ahead = F.col("_ahead")
-    return spans.withColumn("_ahead", F.explode(F.when(first <= last, F.sequence(first, last, step)))).select(
-        *layout.keys,
-        F.date_add(time, ahead).alias(layout.time),
-        step.alias("step_days"),
-        (ahead == 0).alias("observed"),
-        F.when(ahead == 0, value).otherwise(value + F.col("_rise") * ahead / F.col("_gap")).alias(layout.value),
+    time, value, whole = F.col(layout.time), F.col(layout.value), layout.whole()
+    step, day = F.coalesce(F.mode("_gap", deterministic=True).over(whole), F.lit(1)), F.unix_date(time)
+    spans = (
+        rows.withColumn("_gap", F.datediff(F.lead(time).over(layout.ordered()), time))
+        .withColumn("_rise", F.lead(value).over(layout.ordered()) - value)
+        .withColumns({"step_days": step, "observations": F.count("*").over(whole), "_origin": F.min(time).over(whole)})
+    )
+    if through_most:
+        spans = spans.withColumn("_peers", F.count("*").over(layout.whole(F.pmod(day, "step_days"))))
+        spans = spans.withColumn("_origin", F.max(F.struct("_peers", time)).over(whole)[layout.time])
+    first, last, ahead = F.pmod(F.datediff("_origin", time), "step_days"), F.nvl("_gap", F.lit(1)) - 1, F.col("_ahead")
+    strays = {"_strays": F.collect_list(F.when(first != 0, F.struct(time, value))), "_opening": F.min(day + first)}
+    return (
+        spans.withColumns({name: aggregate.over(whole) for name, aggregate in strays.items()})
+        .withColumn("_ahead", F.explode(F.when(first <= last, F.sequence(first, last, "step_days"))))
+        .select(
+            *layout.keys,
+            F.date_add(time, ahead).alias(layout.time),
+            "step_days",
+            "observations",
+            (ahead == 0).alias("observed"),
+            F.when(ahead == 0, value).otherwise(value + F.col("_rise") * ahead / F.col("_gap")).alias(layout.value),
+            F.when(day + ahead == F.col("_opening"), F.col("_strays")).alias("off_grid"),
+        )
     )

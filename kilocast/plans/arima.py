@@ -9,14 +9,14 @@ from kilocast.functions.errors import absolute_error, mae
 from kilocast.operators import arima
 from kilocast.operators.decomposition import SEASONS, classical_decomposition
 from kilocast.operators.regression import fit_linear, predict
-from kilocast.operators.selection import mark_best
 from kilocast.operators.series import in_order, last_values, spread_series, with_position
 from kilocast.operators.splits import TRAIN, split_at_date
 from kilocast.operators.stationarity import varies, with_differences, with_differencing_order
 from kilocast.plans.defaults import CONFIDENCE, EVAL_START
 from kilocast.session import materialize, output_folder
 from kilocast.sources.models import ModelStore
-from kilocast.sources.series import DAILY, read_daily
+from kilocast.sources.series import DAILY, daily_values, read_daily
+from kilocast.sources.tables import MULTIYEAR_DEMAND
 
 MIN_ROWS = 60
 WEEK_OF_LAGS = 7
@@ -52,9 +52,9 @@ def arima_candidate_report(spark: SparkSession, source: str) -> DataFrame:
         .agg(in_order("times", "change").alias("changes"), changing.alias("changing"))
         .where(F.col("changing") & (F.size("changes") >= MIN_ROWS - 1))
     )
-    candidates = mark_best(arima.fit_candidates(series, "changes", F.lit(True)), DAILY.keys, "aic", ["p", "q"])
-    fit = ["n", "drift", "ar", "ma", "variance", "log_likelihood", "aic"]
-    return candidates.select("zone_id", "p", "q", *fit, F.col("best").alias("chosen"))
+    candidates = arima.with_candidates(series, "changes", F.lit(True)).select("zone_id", F.posexplode("fits"))
+    fit = (f"col.{name}" for name in ("p", "q", "n", "drift", "ar", "ma", "variance", "log_likelihood", "aic"))
+    return candidates.select("zone_id", *fit, (F.col("pos") == 0).alias("chosen"))
 
 
 def arima_horizon_forecast(
@@ -139,35 +139,33 @@ def fit_and_save(store: ModelStore, model_name: str, history: DataFrame) -> None
 
 
 def arima_model_report(
-    spark: SparkSession, source: str, *, eval_start: date = EVAL_START, all_candidates: bool = False
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    model_name: str = "arima",
+    eval_start: date = EVAL_START,
+    all_candidates: bool = False,
 ) -> DataFrame:
-    """Describe the automatic model of each zone's history: step, orders, fit, and what it detected."""
-    history = read_daily(spark, source).where(split_at_date("times", eval_start) == TRAIN)
-    models = arima.fit_automatic(arima.decompose(history, DAILY), DAILY)
-    seasons = (
-        F.exists(F.map_values(season.name), lambda effect: effect != 0).alias(f"has_{season.name}_season")
-        for season in SEASONS
-    )
-    candidates = F.col("candidates") if all_candidates else F.slice("candidates", 1, 1)
-    return models.select("*", F.posexplode(candidates).alias("place", "candidate")).select(
-        "zone_id",
-        "step_days",
-        "candidate.p",
-        "d",
-        "candidate.q",
-        "candidate.variance",
-        "candidate.log_likelihood",
-        "candidate.aic",
-        (F.col("place") == 0).alias("chosen"),
-        *seasons,
-        (F.col("level_shift") != 0).alias("has_level_shift"),
-    )
+    """Describe the automatic model of each zone's history: step, orders, fit, and what it detected.
+
+    With ``store``, the output folder of an earlier job, these are its models ``model_name``, and none is fitted.
+    """
+    return _described(_models(spark, source, store, model_name, eval_start), all_candidates)
+
+
+def multiyear_season_report(spark: SparkSession, source: str) -> DataFrame:
+    """Describe the automatic model of each series in ``multiyear_demand``, where years can show as a season."""
+    rows = daily_values(MULTIYEAR_DEMAND.read(spark, source))
+    return _described(arima.fit_automatic(arima.decompose(rows, DAILY), DAILY), all_candidates=False)
 
 
 def arima_holdout_report(
     spark: SparkSession,
     source: str,
     *,
+    store: str | None = None,
+    model_name: str = "arima",
     eval_start: date = EVAL_START,
     horizon: int = 14,
     confidence: float = CONFIDENCE,
@@ -175,11 +173,11 @@ def arima_holdout_report(
     """Show over all zones how the automatic models' error grows with each step into the evaluation period.
 
     ``naive_mae`` is the error of repeating the last known value, and ``coverage`` the share of actual
-    values inside their interval.
+    values inside their interval. ``store`` is as in :func:`arima_model_report`.
     """
     rows = read_daily(spark, source)
     history = split_at_date("times", eval_start) == TRAIN
-    models = arima.fit_automatic(arima.decompose(rows.where(history), DAILY), DAILY)
+    models = _models(spark, source, store, model_name, eval_start)
     forecasts = arima.with_interval(arima.forecast_automatic(models, horizon), confidence)
     return (
         rows.where(~history)
@@ -199,10 +197,17 @@ def arima_model_components(
 ) -> DataFrame:
     """Explain each zone's history and forecast by its automatic model's components, which add up to ``value``.
 
-    ``role`` is ``history``, ``filled`` for a gap in it, or ``forecast``; only forecasts have an interval.
+    Every observation has a row. Its ``role`` is ``history`` if the model was fitted to it, ``off_grid`` if it
+    lies between the dates of the zone's step, and ``too_short`` in a zone of under 30 observations, which gets no
+    model. Further rows are ``filled`` gaps and the ``forecast``, which alone has an interval.
     """
     components = materialize(arima.decompose(read_daily(spark, source), DAILY))
-    role = F.when(F.col("observed"), "history").otherwise("filled")
+    role = (
+        F.when(~F.col("observed"), "filled")
+        .when(F.col("observations") < arima.MIN_OBSERVATIONS, "too_short")
+        .when(F.col("on_grid"), "history")
+        .otherwise("off_grid")
+    )
     past = components.select("zone_id", "times", role.alias("role"), "value", *COMPONENTS)
     forecasts = arima.forecast_automatic(arima.fit_automatic(spread_series(components, DAILY), DAILY), horizon)
     future = (
@@ -216,3 +221,33 @@ def arima_model_components(
 def _fit_differences(examples: DataFrame, p: int) -> DataFrame:
     fits = fit_linear(examples, DAILY.keys, "x", "change").withColumnRenamed("mse", "variance")
     return fits.where(F.col("examples") + p + 1 >= MIN_ROWS)
+
+
+def _models(spark: SparkSession, source: str, store: str | None, model_name: str, eval_start: date) -> DataFrame:
+    if store:
+        return ModelStore(spark, store).load(model_name)
+    history = read_daily(spark, source).where(split_at_date("times", eval_start) == TRAIN)
+    return arima.fit_automatic(arima.decompose(history, DAILY), DAILY)
+
+
+def _described(models: DataFrame, all_candidates: bool) -> DataFrame:
+    seasons = (
+        F.exists(F.map_values(season.name), lambda effect: effect != 0).alias(f"has_{season.name}_season")
+        for season in SEASONS
+    )
+    candidates = F.col("candidates") if all_candidates else F.slice("candidates", 1, 1)
+    return models.select("*", F.posexplode(candidates).alias("place", "candidate")).select(
+        "zone_id",
+        "step_days",
+        "candidate.p",
+        "d",
+        "candidate.q",
+        "candidate.variance",
+        "candidate.log_likelihood",
+        "candidate.aic",
+        (F.col("place") == 0).alias("chosen"),
+        *seasons,
+        (F.col("level_shift") != 0).alias("has_level_shift"),
+        "candidate.converged",
+        "skipped_orders",
+    )

@@ -82,6 +82,7 @@ DAILY_PAYLOADS = InputTable(
     document_id="payload_id",
 )
 DAILY_DEMAND = InputTable("daily_demand", "zone_id bigint, times date, demand double")
+MULTIYEAR_DEMAND = InputTable("multiyear_demand", DAILY_DEMAND.schema)
 CSV_FILES = InputTable(
     "csv_files", "file_id bigint, zone_id bigint, dataset string, csv_text string", document_id="file_id"
 )
