@@ -7,7 +7,7 @@ from kilocast.functions.parsing import clock_minute, evaluated_once
 from kilocast.operators.intraday import MEASURES
 from kilocast.session import materialize, output_folder
 from kilocast.sources import daily_feed
-from kilocast.sources.inference import infer_fields, typed_records, untyped_records
+from kilocast.sources.inference import infer_fields, table_name, typed_records, untyped_records
 from kilocast.sources.intraday_feed import FEEDS
 from kilocast.sources.series import read_both_feeds, timed
 from kilocast.sources.stored import StoredTable
@@ -34,16 +34,23 @@ def daily_payload_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def intraday_schema_inference(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def intraday_schema_inference(
+    spark: SparkSession, source: str, *, output: str | None = None, max_fields: int = 20_000
+) -> DataFrame:
     """Report the fields and types in each intraday feed, as found in all its records.
 
-    Also writes each feed's records, with the inferred columns, as the table ``<feed>_records``.
+    Also writes each feed's records, with all inferred columns, as the table ``<feed>_records``. The job fails,
+    and writes nothing, if the feeds have more than ``max_fields`` together: such names are data, not columns.
     """
     output = output_folder(spark, output)
     records = materialize(untyped_records(INTRADAY_PAYLOADS.read(spark, source)))
     fields = materialize(infer_fields(records))
-    for feed in FEEDS:
-        StoredTable(spark, f"{output}/{feed}_records").replace(typed_records(records, fields, feed))
+    found = fields.orderBy(F.desc("filled"), "field").limit(max_fields + 1).collect()
+    if len(found) > max_fields:
+        raise ValueError(f"The feeds have more than {max_fields} fields; raise max_fields if they are all columns")
+    for feed in sorted({*FEEDS, *(row.feed for row in found)}):
+        field_types = {row.field: row.field_type for row in found if row.feed == feed}
+        StoredTable(spark, f"{output}/{table_name(feed)}").replace(typed_records(records, feed, field_types))
     return fields
 
 

@@ -13,10 +13,11 @@ from kilocast.plans.defaults import EVAL_START
 from kilocast.session import materialize, output_folder, side_by_side
 from kilocast.sources import daily_feed, intraday_feed
 from kilocast.sources.catalog import Namespace
-from kilocast.sources.csv_files import csv_export, read_detecting_types, read_lines
+from kilocast.sources.csv_files import csv_export, read_detecting_types, read_files, read_lines
+from kilocast.sources.folders import Folder
 from kilocast.sources.series import KWH_PER_GWH, read_daily, read_daily_feed, stack_feeds, timed
 from kilocast.sources.stored import StoredTable, by_month
-from kilocast.sources.tables import CSV_FILES, DAILY_DEMAND, DAILY_PAYLOADS, INTRADAY_ACTUALS, INTRADAY_PAYLOADS
+from kilocast.sources.tables import DAILY_DEMAND, DAILY_PAYLOADS, INTRADAY_ACTUALS, INTRADAY_PAYLOADS
 
 DELIVERY_SCHEMA = "dataset string, file_id bigint, zone_id bigint, times date, values double"
 MERGED_SCHEMA = "zone_id bigint, ts timestamp_ntz, dem double, added boolean"
@@ -29,16 +30,19 @@ def daily_feed_ingest(spark: SparkSession, source: str, *, output: str | None =
     tables ``feed_series`` and ``daily_quarantine``, which names each unusable answer and point and says why.
     """
     output = output_folder(spark, output)
-    points = materialize(daily_feed.read_points(DAILY_PAYLOADS.read(spark, source)))
-    StoredTable(spark, f"{output}/daily_quarantine").replace(daily_feed.rejected_points(points))
-    versions = (
-        daily_feed.good_points(points)
-        .groupBy("zone_id", "times", "demand")
-        .agg(F.max("fetched_at").alias("fetched_at"))
-    )
-    series = daily_feed.newest_points(versions, F.count("*").alias("versions"))
-    columns = ["zone_id", "times", "demand", "fetched_at", "versions"]
-    return StoredTable(spark, f"{output}/feed_series").replace(series.select(*columns)).read()
+    parsed = daily_feed.read_points(DAILY_PAYLOADS.read(spark, source)).withColumn("usable", F.isnull("reason"))
+    with Folder.scratch(spark) as staged:
+        parsed.write.partitionBy("usable").parquet(staged)
+        points = spark.read.schema(parsed.schema).parquet(staged)
+        StoredTable(spark, f"{output}/daily_quarantine").replace(daily_feed.rejected_points(points.where("NOT usable")))
+        versions = (
+            daily_feed.good_points(points.where("usable"))
+            .groupBy("zone_id", "times", "demand")
+            .agg(F.max("fetched_at").alias("fetched_at"))
+        )
+        series = daily_feed.newest_points(versions, F.count("*").alias("versions"))
+        columns = ["zone_id", "times", "demand", "fetched_at", "versions"]
+        return StoredTable(spark, f"{output}/feed_series").replace(series.select(*columns)).read()
 
 
 def daily_series_upsert(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -108,11 +112,12 @@ def csv_warehouse_load(
     """Append the valid lines of newly delivered CSV files to the named tables ``train`` and ``eval``.
 
     Other lines go to the table ``rejected_lines``. Each table takes all of a run's files or none, and
-    skips the files that it already has. Returns both tables' rows with their weekday.
+    skips the files that it already has. Returns both tables' rows with their weekday. ``source`` may also be
+    ``csv:<folder>``.
     """
     output = output_folder(spark, output)
     warehouse = Namespace(spark, f"{output}/warehouse", namespace)
-    files = CSV_FILES.read(spark, source).where(F.col("dataset").isin(TRAIN, EVAL))
+    files = read_files(spark, source).where(F.col("dataset").isin(TRAIN, EVAL))
     lines = materialize(read_lines(_not_yet_in(warehouse, [TRAIN, EVAL], files)).where("line_no > 0"))
     rejected = lines.where("reason IS NOT NULL").drop("times", "values")
     warehouse.append("rejected_lines", _not_yet_in(warehouse, ["rejected_lines"], rejected))

@@ -1,16 +1,14 @@
 """Reading intraday records without a declared schema."""
 
+import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.sources.intraday_feed import record_list
 
-MAX_COLUMNS = 1000
-OVERFLOW_COLUMN = "other_fields"
-
 
 def untyped_records(payloads: DataFrame) -> DataFrame:
     """Every record but the first of each readable answer, as a map of ``fields``."""
@@ -48,23 +46,22 @@ def infer_fields(records: DataFrame) -> DataFrame:
     return fields.where("field IS NOT NULL").drop("records").join(totals, "feed")
 
 
-def typed_records(records: DataFrame, fields: DataFrame, feed: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """A feed's records with a typed column for each field that :func:`infer_fields` found.
-
-    A feed with more than ``max_columns`` fields keeps the least filled ones in a map of text.
-    """
-    of_feed = F.col("feed") == feed
-    found = fields.where(of_feed).orderBy(F.desc("filled"), "field").limit(max_columns + 1).collect()
-    chosen = found[:max_columns]
-    names = _column_names((row.field for row in chosen), taken={"payload_id", "zone_id", OVERFLOW_COLUMN})
+def typed_records(records: DataFrame, feed: str, field_types: Mapping[str, str]) -> DataFrame:
+    """A feed's records with a column for each of its fields, of the type that :func:`infer_fields` found."""
+    names = _column_names(field_types, taken={"payload_id", "zone_id", "commit"})
     columns = [
-        F.try_element_at("fields", F.lit(row.field)).try_cast(row.field_type).alias(name)
-        for row, name in zip(chosen, names)
+        F.try_element_at("fields", F.lit(field)).try_cast(field_type).alias(name)
+        for (field, field_type), name in zip(field_types.items(), names)
     ]
-    if len(found) > max_columns:
-        rest = F.map_filter("fields", lambda name, _: ~name.isin([row.field for row in chosen]))
-        columns.append(rest.cast("map<string, string>").alias(OVERFLOW_COLUMN))
-    return records.where(of_feed).select("payload_id", "zone_id", *columns)
+    return records.where(F.col("feed") == feed).select("payload_id", "zone_id", *columns)
+
+
+def table_name(feed: str) -> str:
+    """The name of a feed's table. A hash keeps apart the feeds whose own names no file system could."""
+    if re.fullmatch(r"[a-z]{1,60}", feed):
+        return f"{feed}_records"
+    stem = re.sub("[^a-z0-9]", "", feed.lower())[:60] or "feed"
+    return f"{stem}_{hashlib.sha256(feed.encode()).hexdigest()[:12]}_records"
 
 
 def _column_names(fields: Iterable[str], taken: set[str]) -> Iterator[str]:

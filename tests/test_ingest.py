@@ -95,9 +95,20 @@ def test_inferred_records_are_delivered_as_typed_tables(spark, made_up, tmp_path
     assert wanted.items() <= dict(actuals.dtypes).items()
     assert_rows(actuals.where("Dem_ = 5").select("hz", "nested", "dem"), [(50.0, '{"a":[1]}', None)])
 
-    records = inference.untyped_records(tables.INTRADAY_PAYLOADS.read(spark, made_up))
-    narrow = inference.typed_records(records, fields, "actuals", max_columns=3)
-    assert narrow.where("other_fields['note'] = 'a),{(b'").count() == 1
+    third_feed = StoredTable.open(spark, str(tmp_path / "other_records")).read()
+    assert third_feed.where("note = 'a),{(b'").count() == 1
+    assert len(third_feed.columns) == 2 + fields.where("feed = 'other'").count()
+
+
+def test_every_field_of_a_wide_feed_with_an_unsafe_name_is_typed(spark, tmp_path):
+    body = intraday_body([{}, {f"f{n}": n for n in range(1001)}])
+    source = deliver(tmp_path, tables.INTRADAY_PAYLOADS, [(1, 1, "../Wide", date(2017, 2, 14), NOON, body)])
+    with pytest.raises(ValueError, match="more than 1000 fields"):
+        audits.intraday_schema_inference(spark, source, output=source, max_fields=1000)
+    audits.intraday_schema_inference(spark, source, output=source)
+    wide = StoredTable.open(spark, f"{source}/{inference.table_name('../Wide')}").read()
+    assert [kind for _, kind in wide.dtypes] == ["bigint"] * 1003 and wide.select("f1000").first()[0] == 1000
+    assert len(list(tmp_path.glob("wide_*_records"))) == 1
 
 
 def test_the_next_step_forecast_reports_its_distinct_plan_records(spark, made_up, tmp_path):
