@@ -1,34 +1,73 @@
 """Jobs that find a series' sampling step or bring it onto another clock."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilocast.functions.calendar import epoch_seconds, hour_start
+from kilocast.functions.calendar import epoch_seconds, hour_start, month_number
 from kilocast.operators.frequency import regular_grid, sampling_steps
 from kilocast.session import materialize
 from kilocast.sources.series import DAILY, INTRADAY, read_aligned_feeds, read_daily, read_readings, timed
-from kilocast.sources.tables import INTRADAY_ACTUALS
+from kilocast.sources.tables import FETCH_RANGES, INTRADAY_ACTUALS
+
 
+def resample_daily(
+    spark: SparkSession, source: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Reduce the newest intraday readings to their count, sum and mean per zone and local day.
 
-def resample_daily(spark: SparkSession, source: str) -> DataFrame:
-    """Reduce the newest intraday readings to their count, sum and mean per zone and local day."""
+    ``first_day`` and ``last_day`` are both included, and bound what is read.
+    """
     return (
-        read_readings(spark, source)
+        read_readings(spark, source, first_day, last_day)
         .groupBy("zone_id", F.col("ts").cast("date").alias("times"))
         .agg(F.count("*").alias("readings"), F.sum("dem").alias("total"), F.avg("dem").alias("mean_dem"))
     )
 
 
-def resample_hourly(spark: SparkSession, source: str) -> DataFrame:
-    """Average the newest plan and actual values per zone and clock hour, whatever their sampling step."""
+def resample_hourly(
+    spark: SparkSession, source: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Average the newest plan and actual values per zone and clock hour, whatever their sampling step.
+
+    ``first_day`` and ``last_day`` are both included, and bound what is read.
+    """
     return (
-        read_aligned_feeds(spark, source)
+        read_aligned_feeds(spark, source, first_day, last_day)
         .where("coalesce(dem, pro, pre) IS NOT NULL")
         .groupBy("zone_id", hour_start(F.col("ts")).alias("hour_start"))
         .agg(F.count("dem").alias("readings"), *(F.avg(name).alias(name) for name in ("dem", "pro", "pre")))
     )
 
 
+def requested_range_resample(spark: SparkSession, source: str) -> DataFrame:
+    """Answer each wanted date range from the newest readings: a daily range by day, an intraday range by hour."""
+    return resample_ranges(read_readings(spark, source), FETCH_RANGES.read(spark, source))
+
+
+def resample_ranges(readings: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The count, sum and mean of ``readings`` in every bucket of each range that holds any.
+
+    A daily range includes its ``end_date`` and an intraday range does not; other ranges get no answer. Readings
+    are reduced to hours once, however many ranges overlap, and meet only the ranges that touch their month.
+    """
+    start, daily = hour_start(F.col("ts")).alias("hour"), F.col("cadence") == "daily"
+    hours = readings.groupBy("zone_id", start).agg(F.count("*").alias("readings"), F.sum("dem").alias("total"))
+    on_day = F.col("hour").cast("date")
+    last_day = F.when(daily, F.col("end_date")).when(F.col("cadence") == "intraday", F.date_sub("end_date", 1))
+    months = F.when(F.col("start_date") <= last_day, F.sequence(month_number("start_date"), month_number(last_day)))
+    bucket = F.when(daily, on_day.cast("timestamp_ntz")).otherwise(F.col("hour"))
+    return (
+        hours.withColumn("month", month_number(on_day))
+        .join(ranges.withColumn("month", F.explode(months)), ["zone_id", "month"])
+        .where(on_day.between(F.col("start_date"), last_day))
+        .groupBy("range_id", "zone_id", bucket.alias("bucket_start"))
+        .agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
+        .withColumn("mean_dem", F.col("total") / F.col("readings"))
+    )
+
+
 def infer_frequency(spark: SparkSession, source: str) -> DataFrame:
     """Find each intraday series' commonest step in minutes, how regular it is, and its longest gap."""
     times = materialize(timed(INTRADAY_ACTUALS.read(spark, source)).select("zone_id", "ts").distinct())

@@ -15,6 +15,16 @@ SELECT zone_id, date_trunc('hour', ts) AS hour_start, count(dem) AS readings,
 FROM aligned WHERE coalesce(dem, pro, pre) IS NOT NULL GROUP BY ALL
 """
 
+REQUESTED_RANGE_RESAMPLE_SQL = f"""
+WITH {NEWEST_VALUES_SQL}
+SELECT range_id, zone_id, if(cadence = 'daily', ts::DATE::TIMESTAMP, date_trunc('hour', ts)) AS bucket_start,
+    count(*) AS readings, sum(dem) AS total, avg(dem) AS mean_dem
+FROM readings JOIN fetch_ranges USING (zone_id)
+WHERE ts::DATE >= start_date
+    AND (cadence = 'daily' AND ts::DATE <= end_date OR cadence = 'intraday' AND ts::DATE < end_date)
+GROUP BY ALL
+"""
+
 INFER_FREQUENCY_SQL = f"""
 WITH {INTRADAY_RECORDS_SQL}, gaps AS (
     SELECT zone_id, date_diff('minute', lag(ts) OVER (PARTITION BY zone_id ORDER BY ts), ts) AS gap

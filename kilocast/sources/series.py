@@ -1,5 +1,7 @@
 """The three kinds of series in the input tables, cleaned and with their layouts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,14 +71,26 @@ def read_pairs(spark: SparkSession, source: str) -> DataFrame:
     return pair_feeds(plan, actuals, INTRADAY)
 
 
-def read_readings(spark: SparkSession, source: str) -> DataFrame:
-    """The newest measured demand ``dem`` of each zone and minute."""
-    return newest_values(timed(INTRADAY_ACTUALS.read(spark, source).where("dem IS NOT NULL")), INTRADAY)
+def read_readings(
+    spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The newest measured demand ``dem`` of each zone and minute, on the days from first to last if given."""
+    records = _on_days(INTRADAY_ACTUALS.read(spark, source), first_day, last_day)
+    return newest_values(timed(records.where("dem IS NOT NULL")), INTRADAY)
+
+
+def read_aligned_feeds(
+    spark: SparkSession, source: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The newest ``pro``, ``pre`` and ``dem`` of each zone and minute, likewise; each is null if none came."""
+    return newest_values(timed(_on_days(read_both_feeds(spark, source), first_day, last_day)), INTRADAY)
 
 
-def read_aligned_feeds(spark: SparkSession, source: str) -> DataFrame:
-    """The newest ``pro``, ``pre`` and ``dem`` of each zone and minute; each is null if none came."""
-    return newest_values(timed(read_both_feeds(spark, source)), INTRADAY)
+def _on_days(records: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """Real clock minutes sort as their text does, so the range is tested unparsed and reaches the scan."""
+    if first_day:
+        records = records.where(F.col("ts") >= f"{first_day} 00:00")
+    return records.where(F.col("ts") <= f"{last_day} 23:59") if last_day else records
 
 
 def _keyed(rows: DataFrame, layout: Layout) -> DataFrame:

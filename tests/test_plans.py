@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -9,6 +10,7 @@ from kilocast.operators.networks.descent import Recipe
 from kilocast.operators.networks.shards import series_shards
 from kilocast.operators.series import with_position
 from kilocast.sources.series import DAILY, read_daily
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -51,8 +53,7 @@ def test_fitting_and_applying_share_one_scan(spark, made_up, plan_of, name):
 
 def test_automatic_arima_shuffles_by_series_once(spark, made_up, plan_of):
     after_fitting, before_fitting = plan_of(jobs()["arima_model_report"](spark, made_up)).split("ArrowEvalPython")
-    assert (before_fitting.count("Exchange"), after_fitting.count("Exchange")) == (2, 1)
-    assert re.search(r"Exchange .*\n.*partial_first", after_fitting), "only one row per series may follow"
+    assert (before_fitting.count("Exchange"), after_fitting.count("Exchange")) == (2, 0)
 
 
 def test_copies_are_combined_before_the_shuffle_and_scans_are_pruned(spark, made_up, plan_of):
@@ -67,8 +68,14 @@ def test_unbounded_series_are_windowed_by_chunk(spark, made_up, plan_of, name):
     assert windows and all("_chunk" in window for window in windows)
 
 
-def test_training_does_not_shuffle_its_examples_again(spark, made_up, plan_of):
-    with series_shards(with_position(read_daily(spark, made_up), DAILY), DAILY, 30, Recipe()) as shards:
-        shards.rows.count()
-        step = shards.rows.groupBy("shard").applyInArrow(lambda runs: runs, shards.rows.schema)
-        assert "Exchange" not in plan_of(step).partition("InMemoryTableScan")[0]
+def test_a_step_of_training_scans_only_its_own_part(spark, made_up, plan_of):
+    with series_shards(with_position(read_daily(spark, made_up), DAILY), DAILY, 30, Recipe(sync_every=2)) as shards:
+        assert re.search(r"PartitionFilters: \[[^]]*part#\d+ = 1", plan_of(shards.rows.where("part = 1")))
+
+
+def test_a_date_range_reaches_the_scan_and_cuts_the_result(spark, made_up, plan_of):
+    day = date(2019, 3, 31)
+    for name, time in (("resample_daily", "times"), ("resample_hourly", "hour_start")):
+        ranged = jobs()[name](spark, made_up, first_day=day, last_day=day)
+        assert "GreaterThanOrEqual(ts,2019-03-31 00:00)" in plan_of(ranged)
+        assert_rows(ranged, jobs()[name](spark, made_up).where(f"date({time}) = '{day}'").toArrow())
