@@ -19,8 +19,10 @@ from kilocast.plans import (
     fetching,
     ingest,
     lag_regression,
+    refresh,
     resampling,
     ridge,
+    saved,
     scoring,
     training,
     warehouse,
@@ -30,20 +32,25 @@ from kilocast.streaming import feeds, forecasts, monitors
 
 JOB_MODULES = (
     *(fetching, ingest, audits, resampling, features),
-    *(baselines, ridge, autoregression, lag_regression, arima, training, scoring, warehouse),
+    *(baselines, ridge, autoregression, lag_regression, arima, training, scoring, saved, warehouse, refresh),
     *(feeds, monitors, forecasts),
 )
+INPUTS = {
+    "source": "folder or catalog:<namespace> of the input tables, or a single table",
+    "store": "output folder of the job that saved the models",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the functions of the job modules that take a session and a source."""
+    """All jobs by name: the functions of the job modules that take a session and a source or a store."""
     return {
         name: function
         for module in JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        and list(inspect.signature(function).parameters)[:2] in (["spark", first] for first in INPUTS)
     }
 
 
@@ -55,11 +62,12 @@ def build_parser() -> argparse.ArgumentParser:
         about = re.sub(r":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("source", help="folder or catalog:<namespace> of the input tables, or a single table")
         command.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            elif parameter.name in INPUTS:
+                command.add_argument(parameter.name, help=INPUTS[parameter.name])
     return parser
 
 
@@ -79,7 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _option(parameter: inspect.Parameter) -> dict:
     """How to parse a keyword of a plain type, an optional one, or a tuple of one."""
     plain = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    option = {"default": parameter.default, "help": "default: %(default).60s"}
+    required = parameter.default is parameter.empty
+    option = {"required": True} if required else {"default": parameter.default, "help": "default: %(default).60s"}
     if plain is bool:
         return {**option, "action": argparse.BooleanOptionalAction}
     several = get_origin(parameter.annotation) is tuple

@@ -11,11 +11,12 @@ from kilocast.operators.regression import fit_linear
 from kilocast.operators.selection import mark_best
 from kilocast.operators.series import Layout, join_series, with_series_totals
 from kilocast.operators.splits import TRAIN, split_by_share
-from kilocast.operators.windows import fill_with_means, lag_names, with_lags
-from kilocast.session import materialize
+from kilocast.operators.windows import lag_means, lag_names, with_lags
+from kilocast.session import broadcast_if_small, materialize
 
 L1_TRIALS = (0.0, 0.001, 0.01, 1.0)
 MIN_HISTORY = 100
+TRAIN_PERCENT = 70
 TIE_TOLERANCE = 1e-12
 
 
@@ -37,9 +38,12 @@ def run_trials(history: DataFrame, layout: Layout, lags: int, strengths: Sequenc
     are therefore the model's ``means``. All strengths share one pass over the training rows.
     """
     rows = history.where(F.col("length") >= MIN_HISTORY)
-    training = split_by_share() == TRAIN
-    filled = fill_with_means(rows.where(training), layout, lag_names(lags))
-    fits = fit_linear(filled, layout.keys, F.array(*feature_names(lags)), layout.value, lasso(strengths))
+    training = split_by_share(TRAIN_PERCENT) == TRAIN
+    counted = rows.withColumn("trained", F.expr(f"length * {TRAIN_PERCENT} div 100"))
+    means = materialize(counted.groupBy(*layout.keys).agg(*lag_means(layout.value, lags, "trained", "mean")))
+    filled = F.array("dow", *(F.coalesce(*names) for names in zip(lag_names(lags), lag_names(lags, "mean"))))
+    examples = rows.where(training).join(broadcast_if_small(means), list(layout.keys))
+    fits = fit_linear(examples, layout.keys, filled, layout.value, lasso(strengths))
     models = materialize(fits.drop("examples", "mse"))
     holdout = predict_lags(rows.where(~training), layout, models, lags)
     metrics = (metric(layout.value, "prediction").alias(metric.__name__) for metric in (mae, mse, median_ae, r2))
@@ -49,10 +53,10 @@ def run_trials(history: DataFrame, layout: Layout, lags: int, strengths: Sequenc
     return mark_best(trials.withColumn("trial", trial), layout.keys, "mae", ["l1"], TIE_TOLERANCE)
 
 
-def predict_lags(rows: DataFrame, layout: Layout, models: DataFrame, lags: int) -> DataFrame:
+def predict_lags(rows: DataFrame, layout: Layout, models: DataFrame, lags: int, how: str = "inner") -> DataFrame:
     """Add each model's columns and ``prediction`` to the rows of its series in a lag table."""
     terms = (f"weights[{i}] * coalesce({name}, means[{i}])" for i, name in enumerate(feature_names(lags)))
-    return join_series(rows, models, layout).withColumn("prediction", F.expr(" + ".join(["bias", *terms])))
+    return join_series(rows, models, layout, how).withColumn("prediction", F.expr(" + ".join(["bias", *terms])))
 
 
 def evaluate(rows: DataFrame, layout: Layout, models: DataFrame, lags: int) -> DataFrame:

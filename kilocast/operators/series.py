@@ -130,7 +130,7 @@ def _copy_to_chunks(rows: DataFrame, layout: Layout, before: int, after: int) ->
         .select(*block_key, "_start", "_length", "_chunks")
     )
     return (
-        blocks.join(broadcast_if_small(routes), block_key, "left")
+        blocks.join(broadcast_if_small(materialize(routes)), block_key, "left")
         .fillna({"_start": 0})
         .withColumn("_chunk", F.expr("explode(coalesce(_chunks, array(0L)))"))
         .withColumn("_owned", F.col("_chunk") == chunk_of(F.col("_start")))
@@ -148,17 +148,17 @@ def with_position(rows: DataFrame, layout: Layout) -> DataFrame:
     return with_window_columns(rows, layout, lambda window: {})
 
 
-def join_series(rows: DataFrame, per_series: DataFrame, layout: Layout) -> DataFrame:
+def join_series(rows: DataFrame, per_series: DataFrame, layout: Layout, how: str = "inner") -> DataFrame:
     """Give every row the columns of its series in ``per_series``, such as a fitted model.
 
     The rows of an unbounded series are salted by block, so no task receives all of them; adaptive
     execution splits what is still too large, or broadcasts ``per_series`` if it proves small.
     """
     if layout.block is None:
-        return rows.join(per_series, list(layout.keys))
+        return rows.join(per_series, list(layout.keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.expr(layout.block)), F.lit(JOIN_SALTS)))
     copies = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted.join(copies, [*layout.keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*layout.keys, "_salt"], how).drop("_salt")
 
 
 def with_series_totals(rows: DataFrame, layout: Layout, **aggregates: Column) -> DataFrame:

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from kilocast.session import output_folder
 from kilocast.sources import intraday_feed
+from kilocast.sources.folders import Folder
 from kilocast.sources.requests import FetchPolicy, fetch, plan_requests, wanted_spans
 from kilocast.sources.stored import StoredTable
 from kilocast.sources.tables import DAILY_PAYLOADS, FEED_ENDPOINTS, FETCH_RANGES, INTRADAY_PAYLOADS
 
+LANDED_SCHEMA = (
+    "zone_id bigint, feed string, cadence string, first_day date, last_day date, url string, body binary,"
+    " error string, fetched_at timestamp_ntz"
+)
+
 
 def feed_request_plan(spark: SparkSession, source: str) -> DataFrame:
     """Expand the wanted date ranges into the distinct requests, with their URLs, that load them."""
@@ -16,17 +22,46 @@ def feed_request_plan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fetch_planned_requests(
-    spark: SparkSession, source: str, *, output: str | None = None, tasks: int | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, tasks: int | None = None, again: bool = False
 ) -> DataFrame:
-    """Fetch every wanted range from the feeds' endpoints, as :func:`land_answers` does.
+    """Fetch from the feeds' endpoints the wanted ranges that have no answer yet, or with ``again`` all of them.
 
-    The answers are also appended to the two payload tables in ``output``, which is therefore a source for
-    the ingest and streaming jobs. A failed request has a null body there.
+    New answers are also appended to the two payload tables in ``output``, which is therefore a source for
+    the ingest and streaming jobs. A failed request has a null body there. Returns the :func:`fetch_report`.
     """
     output = output_folder(spark, output)
-    ranges, endpoints = FETCH_RANGES.read(spark, source), FEED_ENDPOINTS.read(spark, source)
-    report = land_answers(ranges, endpoints, output, FetchPolicy(tasks=tasks))
-    payloads = _landed(spark, output).read().withColumns(
+    requests = plan_requests(FETCH_RANGES.read(spark, source), FEED_ENDPOINTS.read(spark, source))
+    answers = land_answers(requests, output, FetchPolicy(tasks=tasks), again=again)
+    for table, cadence in ((DAILY_PAYLOADS, "daily"), (INTRADAY_PAYLOADS, "intraday")):
+        payloads = as_payloads(answers.where(F.col("cadence") == cadence))
+        if Folder(spark, table.location(output)).exists("."):
+            payloads = payloads.join(table.read(spark, output), "payload_id", "anti")
+        table.append(payloads, output)
+    return fetch_report(answers)
+
+
+def land_answers(
+    requests: DataFrame, output: str, policy: FetchPolicy = FetchPolicy(), *, again: bool = False
+) -> DataFrame:
+    """Fetch ``requests`` in parallel, and return the latest answer to each.
+
+    The table ``landed`` keeps each URL with its unchanged body or its error. A URL that has a body there is not
+    fetched ``again`` unless asked, so a restart fetches only what failed or was never tried.
+    """
+    landed = landed_answers(requests.sparkSession, output)
+    unanswered = requests if again else requests.join(landed.read().where("error IS NULL"), "url", "anti")
+    landed.append(fetch(unanswered, policy).withColumn("fetched_at", F.localtimestamp()))
+    return landed.read().join(requests, "url", "semi")
+
+
+def landed_answers(spark: SparkSession, output: str) -> StoredTable:
+    """The latest answer to every URL that was fetched into ``output``."""
+    return StoredTable(spark, f"{output}/landed", LANDED_SCHEMA, key=["url"])
+
+
+def as_payloads(answers: DataFrame) -> DataFrame:
+    """Landed answers with the columns of both payload tables."""
+    return answers.withColumns(
         {
             "payload_id": F.xxhash64("url", "fetched_at"),
             "body": F.make_valid_utf8(F.col("body").cast("string")),
@@ -35,22 +70,11 @@ def fetch_planned_requests(
             "end_date": F.col("last_day"),
         }
     )
-    for table, cadence in ((DAILY_PAYLOADS, "daily"), (INTRADAY_PAYLOADS, "intraday")):
-        table.append(payloads.where(F.col("cadence") == cadence), output)
-    return report
 
 
-def land_answers(
-    ranges: DataFrame, endpoints: DataFrame, output: str, policy: FetchPolicy = FetchPolicy()
-) -> DataFrame:
-    """Fetch the requests for ``ranges`` from the ``base_url`` of each feed in ``endpoints``, in parallel.
-
-    The table ``landed`` gets each URL with its unchanged body or its error. Returns whether each request
-    succeeded, and its body's length and MD5.
-    """
-    answers = fetch(plan_requests(ranges, endpoints), policy).withColumn("fetched_at", F.localtimestamp())
-    landed = _landed(ranges.sparkSession, output).replace(answers).read()
-    return landed.select(
+def fetch_report(answers: DataFrame) -> DataFrame:
+    """Whether each request succeeded, and its body's length and MD5."""
+    return answers.select(
         "zone_id",
         "feed",
         "first_day",
@@ -74,7 +98,3 @@ def pending_request_backfill(spark: SparkSession, source: str) -> DataFrame:
         F.bool_or(F.size(records) > 0).alias("done"),
     )
     return wanted.join(tried, request, "left").where("done IS NOT TRUE").drop("done").fillna({"attempts": 0})
-
-
-def _landed(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/landed")

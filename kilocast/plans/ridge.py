@@ -11,6 +11,7 @@ from kilocast.operators.series import join_series, with_position
 from kilocast.operators.splits import TRAIN, split_by_share
 from kilocast.session import materialize, output_folder
 from kilocast.sources.intraday_feed import good_records, read_records
+from kilocast.sources.models import ModelStore
 from kilocast.sources.series import INTRADAY, read_aligned_feeds, read_pairs
 from kilocast.sources.stored import StoredTable
 from kilocast.sources.tables import INTRADAY_PAYLOADS
@@ -21,20 +22,27 @@ COMPLETE_EXAMPLE = "features IS NOT NULL AND dem IS NOT NULL"
 
 
 def intraday_next_step_forecast(
-    spark: SparkSession, source: str, *, output: str | None = None, strength: float = STRENGTH
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    model_name: str = "ridge",
+    strength: float = STRENGTH,
 ) -> DataFrame:
     """Go from both raw intraday feeds to a ridge model per zone, its fitted values and next-step forecasts.
 
     ``ts`` is the origin of ``next_prediction``, which uses the plan of that moment. It is no holdout; for
-    one, see :func:`ridge_holdout_report`. The table ``plan_records`` gets each zone's count of distinct ones.
+    one, see :func:`ridge_holdout_report`. The table ``plan_records`` gets each zone's count of distinct ones,
+    and the models replace those saved as ``model_name``.
     """
+    output = output_folder(spark, output)
     parsed = read_records(INTRADAY_PAYLOADS.read(spark, source))
     records = materialize(parsed.drop("payload_id", "record_no").distinct())
     plan = good_records(records, "plan")
-    StoredTable(spark, f"{output_folder(spark, output)}/plan_records").replace(plan.groupBy("zone_id").count())
+    StoredTable(spark, f"{output}/plan_records").replace(plan.groupBy("zone_id").count())
     pairs = pair_feeds(plan, good_records(records, "actuals"), INTRADAY)
     examples = feature_table(pairs, INTRADAY).where(COMPLETE_EXAMPLE)
-    models = fit_linear(examples, INTRADAY.keys, "features", "dem", ridge(strength))
+    models = fit_and_save(ModelStore(spark, output), model_name, examples, strength)
     return join_series(examples, models, INTRADAY).select(
         "zone_id",
         "pos",
@@ -45,6 +53,11 @@ def intraday_next_step_forecast(
     )
 
 
+def fit_and_save(store: ModelStore, model_name: str, examples: DataFrame, strength: float) -> DataFrame:
+    """Replace the ridge models of a name by one per zone of the complete ``examples``, and return them."""
+    return store.save(model_name, fit_linear(examples, INTRADAY.keys, "features", "dem", ridge(strength)))
+
+
 def ridge_pooled_fit(spark: SparkSession, source: str, *, strength: float = STRENGTH) -> DataFrame:
     """Fit one intraday ridge model over all zones and list its weights."""
     examples = feature_table(read_pairs(spark, source), INTRADAY).where(COMPLETE_EXAMPLE)

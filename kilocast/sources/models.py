@@ -62,8 +62,8 @@ def read_linear_models(spark: SparkSession, source: str) -> DataFrame:
 
 
 def longest_linear_window(spark: SparkSession, source: str) -> int:
-    """How many values a window needs to serve every saved linear model."""
-    return SAVED_LINEAR_MODELS.read(spark, source).agg(F.max(F.size("weights"))).first()[0] or 1
+    """How many values a window needs to serve every zone's current linear model."""
+    return read_linear_models(spark, source).agg(F.max(F.size("weights"))).first()[0] or 1
 
 
 def find_network(spark: SparkSession, source: str, name: str, store: str | None = None) -> Network | None:

@@ -2,10 +2,12 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from kilocast.operators import arima
+from kilocast.operators import arima, arma
 from kilocast.operators.arma import fit_stack
 from kilocast.plans import arima as jobs
+from kilocast.plans.saved import arima_forecast
 from kilocast.sources.models import ModelStore
 from kilocast.sources.tables import DAILY_DEMAND
 from tests import brute_force as brute
@@ -195,3 +197,50 @@ def test_components_find_what_was_planted(spark, tmp_path):
     assert np.ptp(yearly.yearly) == pytest.approx(0.2, abs=0.02)
     for own, values in zip((planted, plain, yearly), series.values()):
         assert np.abs(own.value[-14:] - values[-14:] / 1e6).mean() < 0.015
+
+
+def test_every_observation_is_explained_also_off_the_grid_and_in_short_zones(spark, tmp_path):
+    days = {1: [*range(0, 287, 7), 283], 2: [*range(0, 287, 7), *range(281, 311)], 3: [0, *range(3, 290, 7)], 4: [0, 5]}
+    rows = [(zone, day(n), demand_curve(zone)[n]) for zone, own in days.items() for n in own]
+    parts = jobs.arima_model_components(spark, deliver(tmp_path, DAILY_DEMAND, rows), horizon=1).toPandas()
+    assert parts[list(jobs.COMPONENTS)].sum(axis=1, skipna=False).to_numpy() == pytest.approx(parts.value.to_numpy())
+    observed = parts.query("role != 'forecast'")[["zone_id", "times", "value"]]
+    assert_rows(observed.itertuples(index=False), [(zone, time, kwh / 1e6) for zone, time, kwh in rows])
+    assert {zone: own.role.value_counts().to_dict() for zone, own in parts.groupby("zone_id")} == {
+        1: {"history": 41, "off_grid": 1, "forecast": 1},
+        2: {"history": 45, "off_grid": 26, "forecast": 1},
+        3: {"history": 41, "off_grid": 1, "forecast": 1},
+        4: {"too_short": 2},
+    }
+    assert list(parts.query("role == 'forecast'").sort_values("zone_id").times) == [day(290), day(317), day(290)]
+
+
+def test_a_short_grid_is_not_padded_and_its_skipped_orders_are_reported(spark):
+    series = frame(spark, [(1, [1.0, 2.0, 6.0]), (2, np.sin(np.arange(13.0)))], "id int, z array<double>")
+    short, longer = arima.with_candidates(series, "z", F.lit(True)).orderBy("id").collect()
+    assert (short.skipped_orders, longer.skipped_orders) == (20, 15)
+    assert (short.fits[0].n, short.fits[0].drift, short.fits[0].variance) == pytest.approx((3, 3, 14 / 3))
+
+
+def test_the_search_ends_by_its_tolerance_and_says_so_when_it_is_cut_off(supplied, monkeypatch):
+    changes = [np.diff(values) for _, values in brute.daily_series(supplied).values() if len(values) > 60]
+    with np.errstate(all="ignore"):
+        assert all(fit["converged"] for p in range(5) for fit in fit_stack(changes, p, 5 - p, True))
+        monkeypatch.setattr(arma, "MAX_ITERATIONS", 2)
+        assert not all(fit["converged"] for fit in fit_stack(changes, 2, 3, True))
+
+
+def test_saved_models_report_and_forecast_without_being_fitted_again(spark, made_up, tmp_path, monkeypatch):
+    store, forecast = str(tmp_path), ["zone_id", "forecast_date", "prediction", "lower", "upper"]
+    baseline = jobs.arima_baseline_forecast(spark, made_up, output=store).select(forecast).distinct().toArrow()
+    fitted = {job: job(spark, made_up).toArrow() for job in (jobs.arima_model_report, jobs.arima_holdout_report)}
+    monkeypatch.delattr(arima, "fit_automatic")
+    assert_rows(arima_forecast(spark, store).select(forecast), baseline)
+    for job, expected in fitted.items():
+        assert_rows(job(spark, made_up, store=store), expected)
+
+
+def test_some_long_series_have_each_season_and_some_do_not(spark, supplied):
+    report = jobs.multiyear_season_report(spark, supplied).toPandas()
+    assert report.converged.all() and report.zone_id.is_unique
+    assert set(report.has_yearly_season) == set(report.has_weekly_season) == {True, False}

@@ -1,16 +1,21 @@
 import hashlib
 import io
 from datetime import date
+from functools import partial
 from urllib.error import HTTPError, URLError
 
+import numpy as np
 import pytest
 
 from kilocast.plans.fetching import fetch_planned_requests
 from kilocast.plans.ingest import daily_feed_ingest
+from kilocast.plans.refresh import daily_refresh
 from kilocast.sources import requests
 from kilocast.sources.stored import StoredTable
-from kilocast.sources.tables import FEED_ENDPOINTS, FETCH_RANGES
-from tests.made_up import daily_body, point
+from kilocast.sources.tables import DAILY_DEMAND, FEED_ENDPOINTS, FETCH_RANGES, INTRADAY_PAYLOADS, SAVED_NETWORKS
+from tests import brute_force as brute
+from tests.made_up import daily_body, point, saved_networks
+from tests.made_up import day as nth_day
 from tests.support import assert_rows, deliver
 
 
@@ -42,6 +47,43 @@ def test_fetched_answers_can_be_ingested(spark, tmp_path):
     assert_rows(daily_feed_ingest(spark, source).select("zone_id", "times", "demand"), [(7, day, 5.5)])
 
 
+def test_a_second_run_fetches_only_what_has_no_answer(spark, tmp_path):
+    day = date(2017, 2, 14)
+    deliver(tmp_path, FEED_ENDPOINTS, [("plan", "intraday", f"{tmp_path.as_uri()}/plan")])
+    source = deliver(tmp_path, FETCH_RANGES, [(zone, zone, "intraday", day, date(2017, 2, 15)) for zone in (1, 2)])
+    for body, zones in (("first", [1]), ("second", [1, 2]), ("third", [1, 2])):
+        for zone in zones:
+            (tmp_path / f"plan&zone={zone}&day={day}").write_text(body)
+        fetch_planned_requests(spark, source, output=source)
+    payloads = INTRADAY_PAYLOADS.read(spark, source).select("zone_id", "body")
+    assert_rows(payloads, [(1, "first"), (2, None), (2, "second")])
+
+
+def test_the_daily_refresh_fetches_what_is_lacking_and_survives_a_restart(spark, tmp_path):
+    def answer(zone: int, first: int, last: int, points: list) -> None:
+        name = f"daily&zone={zone}&start_date={nth_day(first)}T00:00&end_date={nth_day(last)}T22:00&time_trunc=day"
+        (tmp_path / name).write_text(daily_body([point(kwh, nth_day(n)) for n, kwh in points]), encoding="utf-8")
+
+    deliver(tmp_path, SAVED_NETWORKS, saved_networks())
+    deliver(tmp_path, DAILY_DEMAND, [*((1, nth_day(n), 5e5) for n in range(29)), (3, nth_day(0), 1.0)])
+    spans = [(1, 0, 28), (1, 28, 29), (1, 28, 29), (1, 29, 31), (2, 0, 0), (2, 1, 1), (3, 5, 4)]
+    ranges = [(n, zone, "daily", nth_day(first), nth_day(last)) for n, (zone, first, last) in enumerate(spans)]
+    source = deliver(tmp_path, FETCH_RANGES, ranges)
+    answer(1, 0, 28, [(0, 1.0)])
+    answer(1, 28, 29, [(28, 4e5), (29, 7e5)])
+    answer(1, 29, 31, [(29, 6e5)])
+    answer(2, 0, 0, [])
+    refresh = partial(daily_refresh, spark, source, base_url=f"{tmp_path.as_uri()}/daily", output=source)
+
+    [output] = brute.network_output(brute.saved_network(source, "dense")["layers"], np.array([[0.5] * 28 + [0.4, 0.7]]))
+    others = [(2, 2, 2, 0, None, None), (3, 0, 0, 0, nth_day(0), None)]
+    assert_rows(refresh(), [(1, 2, 0, 1, nth_day(29), 1e6 * output), *others])
+    reasons = StoredTable.open(spark, f"{source}/failed_requests").read().selectExpr("first_day", "left(reason, 9)")
+    assert_rows(reasons, [(nth_day(0), "no_points"), (nth_day(1), "URLError:")])
+    answer(1, 29, 31, [(30, 9e9)])
+    assert_rows(refresh(), [(1, 1, 0, 0, nth_day(29), 1e6 * output), *others])
+
+
 @pytest.mark.parametrize(
     ("failures", "body", "calls"),
     [

@@ -3,13 +3,16 @@
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from kilocast.operators.networks.per_series import history_per_series
-from kilocast.plans import scoring, training
+from kilocast.operators.networks.shared import DivergenceError
+from kilocast.plans import saved, scoring, training
+from kilocast.sources.catalog import Namespace
 from kilocast.sources.models import ModelStore
 from kilocast.sources.series import DAILY
-from kilocast.sources.tables import DAILY_DEMAND, FEEDER_LOADS
+from kilocast.sources.tables import CSV_FILES, DAILY_DEMAND, DAILY_PAYLOADS, FEEDER_LOADS, SAVED_NETWORKS
 from tests import brute_force as brute
 from tests import made_up as tables
 from tests.support import assert_rows, deliver
@@ -32,15 +35,15 @@ def test_scores_of_saved_networks(spark, source, job, name, read, scale):
 
 
 @pytest.mark.parametrize(
-    ("job", "read", "split", "window", "scale", "rival"),
+    ("job", "read", "split", "window", "scale"),
     [
-        (training.dense_daily_backtest, brute.feed_series, 300, 30, 1, "previous value"),
-        (training.rnn_daily_backtest, brute.feed_series, 300, 30, 1, "previous value"),
-        (training.rnn_huber_backtest, brute.feeder_series, 1000, 20, 100, "half the mean's error"),
-        (training.conv_lstm_backtest, brute.feeder_series, 1000, 30, 200, "half the mean's error"),
+        (training.dense_daily_backtest, brute.feed_series, 300, 30, 1),
+        (training.rnn_daily_backtest, brute.feed_series, 300, 30, 1),
+        (training.rnn_huber_backtest, brute.feeder_series, 1000, 20, 100),
+        (training.conv_lstm_backtest, brute.feeder_series, 1000, 30, 200),
     ],
 )
-def test_shared_backtests(spark, source, tmp_path, job, read, split, window, scale, rival):
+def test_shared_backtests(spark, source, tmp_path, job, read, split, window, scale):
     result = job(spark, source, output=str(tmp_path), model_name="trained").toArrow()
     network = ModelStore(spark, str(tmp_path)).load_network("trained")
     series, expected, previous = read(source), [], []
@@ -52,11 +55,9 @@ def test_shared_backtests(spark, source, tmp_path, job, read, split, window, sca
     assert_rows(result, expected)
 
     actual, training_values = result["actual"].to_numpy(), [values[:split] for _, values in series.values()]
-    limits = {
-        "previous value": np.mean(previous),
-        "half the mean's error": np.abs(actual - np.concatenate(training_values).mean()).mean() / 2,
-    }
-    assert np.abs(actual - result["prediction"].to_numpy()).mean() < limits[rival]
+    error = np.abs(actual - result["prediction"].to_numpy()).mean()
+    assert error < np.mean(previous)
+    assert error < np.abs(actual - np.concatenate(training_values).mean()).mean() / 2
     assert [epoch.epoch for epoch in network.history] == list(range(len(network.history)))
     assert network.history[0].examples == sum(max(len(values) - window, 0) for values in training_values)
 
@@ -163,3 +164,96 @@ def test_a_zones_own_network_ignores_other_zones(spark, made_up, tmp_path):
     alone = deliver(tmp_path, DAILY_DEMAND, [row for row in tables.daily_demand() if row[0] == tables.GAPPY])
     together = training.dense_per_zone_backtest(spark, made_up, epochs=5).where(f"zone_id = {tables.GAPPY}")
     assert_rows(training.dense_per_zone_backtest(spark, alone, epochs=5), together.toArrow(), tolerance=0)
+
+
+def test_each_zone_stops_when_its_own_loss_levels_off(spark, made_up, tmp_path):
+    training.dense_per_zone_backtest(spark, made_up, output=str(tmp_path))
+    lengths = {row.zone_id: len(row.loss) for row in ModelStore(spark, str(tmp_path)).load("dense_per_zone").collect()}
+    assert lengths[tables.CONSTANT] < lengths[tables.ORDINARY] < training.DENSE.max_epochs
+
+
+def test_progress_on_other_data_is_not_resumed(spark, made_up, tmp_path):
+    deliver(tmp_path, SAVED_NETWORKS, tables.saved_networks())
+    other = deliver(tmp_path, DAILY_DEMAND, [row for row in tables.daily_demand() if row[0] == tables.GAPPY])
+    for source in (other, made_up):
+        history = training.dense_resumable_training(spark, source, output=other, epochs=2)
+        assert_rows(history, list(full_batch_history(source))[:2])
+
+
+@pytest.mark.parametrize("kwh", [5e8, 5e11])
+def test_one_absurd_value_does_not_spoil_the_other_zones(spark, supplied, tmp_path, kwh):
+    series = brute.feed_series(supplied)
+    zone = max(series, key=lambda zone: len(series[zone][0]))
+    day = series.pop(zone)[0][100]
+    deliver(tmp_path, DAILY_PAYLOADS, pq.read_table(DAILY_PAYLOADS.location(supplied)))
+    # The value is made up to be corrupt.
+    body = tables.daily_body([tables.point(kwh, day)])
+    source = deliver(tmp_path, DAILY_PAYLOADS, [(-1, zone, day, day, tables.NOON.replace(year=2030), body)])
+    others = training.dense_daily_backtest(spark, source).where(f"zone_id != {zone}").toPandas()
+    naive = np.concatenate([np.abs(np.diff(values[299:])) for _, values in series.values()])
+    assert (others.actual - others.prediction).abs().mean() < naive.mean()
+
+
+def test_a_diverged_run_leaves_the_earlier_network_in_place(spark, tmp_path):
+    # Both lines are made up to be corrupt: the first unscaled, the second beyond all arithmetic.
+    source = deliver(tmp_path, CSV_FILES, [*tables.csv_files(), (9, 1, "train", "times,values\n2019-06-01,512345.678")])
+    history = training.csv_dense_training(spark, source, output=source).toPandas()
+    assert np.isfinite(history[["loss", "mae"]].to_numpy()).all()
+    deliver(tmp_path, CSV_FILES, [(10, 1, "train", "times,values\n2019-06-02,3e38")])
+    with pytest.raises(DivergenceError):
+        training.csv_dense_training(spark, source, output=source)
+    assert ModelStore(spark, source).load_network("dense").network_id == 1
+
+
+def test_the_parameter_search_saves_its_best_trial(spark, made_up, tmp_path):
+    trials = training.dense_parameter_search(spark, made_up, output=str(tmp_path)).collect()
+    store, series = ModelStore(spark, str(tmp_path)), [values for _, values in brute.daily_series(made_up).values()]
+    assert [trial[:2] for trial in trials] == [(20, 16), (20, 32), (30, 16), (30, 32)]
+    for window, batch_size, *figures, best in trials:
+        network = store.load_network(f"dense_w{window}_b{batch_size}")
+        runs = np.vstack([brute.windows(values[300 - window :], window + 1) for values in series])
+        guesses = brute.network_output(network.to_document()["layers"], runs[:, :-1]), runs[:, -2]
+        examples = sum(max(len(values[:300]) - window, 0) for values in series)
+        errors = [np.abs(guess - runs[:, -1]).mean() for guess in guesses]
+        assert figures == pytest.approx([examples, len(network.history), len(runs), *errors])
+        assert best == (network.digest() == store.load_network("dense").digest())
+    winner = min(trials, key=lambda trial: trial.mae)
+    assert winner.best and winner.mae < winner.naive_mae
+
+
+def test_a_folder_of_csv_files_loads_trains_and_is_backtested(spark, tmp_path):
+    values = (tables.demand_curve(1, 140) / 1e6).astype(np.float32)
+    lines = [f"{tables.day(n)},{value}" for n, value in enumerate(values)]
+    files = {
+        "demand.csv": [*lines[:100], "2019-02-30,1", "2019-01-01,1e39"],
+        "demand_eval.csv": lines[100:],
+        "zone_id=7/dataset=eval/file_id=2.csv": lines[:32],
+        "zone_id=7/dataset=eval/file_id=1.csv": [f"{tables.day(31)},9"],
+    }
+    for name, own in files.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_text("\r\n".join(["times,values", *own]))
+    result = training.csv_backtest(spark, f"csv:{tmp_path}/files", output=str(tmp_path))
+
+    network = ModelStore(spark, str(tmp_path)).load_network("dense")
+    x, y = brute.examples(values.astype(float), 30)
+    rows = list(zip(map(tables.day, range(30, 140)), y, brute.network_output(network.to_document()["layers"], x)))
+    expected = [*((0, *row) for row in rows[70:]), *((7, *row) for row in rows[:2])]
+    assert_rows(result, expected)
+    assert [epoch.examples for epoch in network.history] == [70] * 10
+    warehouse = Namespace(spark, f"{tmp_path}/warehouse")
+    rejected = warehouse.table("csv_quarantine").selectExpr("substring_index(path, '/', -1)", "reason")
+    assert_rows(rejected, [("demand.csv", "bad_date"), ("demand.csv", "bad_value")])
+    assert_rows(warehouse.table("csv_eval_error"), [(42, np.mean([abs(row[2] - row[3]) for row in expected]))])
+
+
+def test_the_curves_of_saved_networks_are_read_from_the_store(spark, made_up, tmp_path):
+    def curves(name: str, first: int) -> tuple:
+        history = ModelStore(spark, str(tmp_path)).load_network(name).history
+        _, rates, _, losses, errors = map(list, zip(*history[first:]))
+        return name, history[0].examples, 3, rates, losses, errors
+
+    report = saved.saved_network_history(spark, made_up, output=str(tmp_path), epochs=3)
+    assert_rows(report, [curves("rnn_huber", 0), curves("conv_lstm", 0)])
+    later = saved.network_history_report(spark, str(tmp_path), model_names=("conv_lstm", "unknown"), first_epoch=2)
+    assert_rows(later, [curves("conv_lstm", 2)])

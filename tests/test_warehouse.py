@@ -3,7 +3,11 @@ import functools
 import numpy as np
 import pytest
 
+from kilocast.plans.arima import arima_baseline_forecast
+from kilocast.plans.lag_regression import lag_regression_evaluation
 from kilocast.plans.warehouse import WarehouseRun, warehouse_forecast_run
+from kilocast.sources.series import read_daily_feed
+from kilocast.sources.tables import DAILY_DEMAND
 from tests import brute_force as brute
 from tests.support import assert_rows
 
@@ -20,8 +24,14 @@ def check_summary(summary, source):
     assert np.nanmedian(summary.toPandas().mape) < 0.1
 
 
-def test_a_whole_run(spark, supplied):
-    check_summary(warehouse_forecast_run(spark, supplied), supplied)
+def test_a_whole_run_agrees_with_the_separate_jobs_on_the_same_series(spark, supplied, tmp_path):
+    summary = warehouse_forecast_run(spark, supplied)
+    check_summary(summary, supplied)
+    DAILY_DEMAND.append(read_daily_feed(spark, supplied), str(tmp_path))
+    next_steps = arima_baseline_forecast(spark, str(tmp_path)).select("zone_id", "prediction").distinct().collect()
+    assert_rows(summary.where("eval_rows > 0").select("zone_id", "arima_prediction").dropna(), next_steps)
+    errors = lag_regression_evaluation(spark, str(tmp_path)).select("zone_id", "mape").distinct().collect()
+    assert_rows(summary.select("zone_id", "mape").dropna(), errors)
 
 
 def test_a_restart_continues_after_the_last_finished_stage(spark, made_up, tmp_path, monkeypatch):
