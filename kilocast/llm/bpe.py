@@ -24,7 +24,7 @@ from kilocast.llm.texts import Kernel, cut_at
 
 ROUND_TRIP_SCHEMA = "n_tokens bigint, packed_ids binary, decoded string"
 ROWS_PER_DECODE = 256
-REMEMBERED_WORDS = 2**17
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 2**17, 32
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -84,11 +84,12 @@ class Vocabulary:
         longest_first = sorted(self._specials, key=len, reverse=True)
         around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
-        @lru_cache(REMEMBERED_WORDS)
         def encode_word(word: str) -> tuple[int, ...]:
             symbols = [*map(symbol, word[:-1]), last_symbol(word[-1])]
             return tuple(walk([known for known in symbols if known is not None] if None in symbols else symbols))
 
+        recall_word = lru_cache(REMEMBERED_WORDS)(encode_word)
+
         def encode_piece(piece: str) -> list[int]:
             ids = []
             for part in around_specials(piece):
@@ -96,7 +97,7 @@ class Vocabulary:
                     ids.append(self._specials[part])
                     continue
                 for word, _ in split(normalise(part)):
-                    ids += encode_word(word)
+                    ids += recall_word(word) if len(word) <= REMEMBERED_LENGTH else encode_word(word)
             return ids
 
         return encode_piece

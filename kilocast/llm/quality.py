@@ -1,6 +1,5 @@
 """Scoring documents for quality by gradient-boosted trees over statistics of their whole texts."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -66,12 +66,12 @@ def drop_near_duplicates(
     row_key = content_key(id_column, valid_text(text_column))
     rank = F.struct(F.isnull(id_column).alias("no_id"), F.col(id_column).alias("id"), row_key.alias("row_key"))
     members = docs.select(rank.alias("id"), simhash(text_column, shingle_words).alias("node"))
-    verdicts = _grouped(members, max_distance, TREES, SHARD_SIZE).groupBy("id.row_key").agg(
+    outcomes = _grouped(members, max_distance, TREES, SHARD_SIZE).groupBy("id.row_key").agg(
         F.every(F.col("id.row_key") == F.col("component_id.row_key")).alias("stays"), F.count("*").alias("rows")
     )
-    surplus = materialize(verdicts.where("NOT stays OR rows > 1"))
+    surplus = materialize(outcomes.where("NOT stays OR rows > 1"))
 
-    # Only the documents that may have to go are shuffled to meet their verdict.
+    # Only the documents that may have to go are shuffled to learn whether they do.
     key, doubtful = spare_name(docs, "row_key"), member_filter(surplus, F.xxhash64("row_key"))
     in_doubt = doubtful.may_hold(F.xxhash64(row_key))
     going = surplus.where("NOT stays").select(F.col("row_key").alias(key))
