@@ -30,7 +30,8 @@ class Recipe:
         tolerance: The share by which a stint must lower the loss.
         rate_drops: How often levelling off cuts the rate to ``RATE_DROP`` of itself before it ends the run.
         max_gradient: Longer gradients are shortened to this norm, so one absurd value cannot wreck the weights.
-        input_scale: Divides the first weights that meet the inputs, so that large inputs saturate no unit.
+        input_scale: Divides the first weights that meet the inputs.
+        forget_bias: The first bias of an LSTM's forget gates. The lower it is, the shorter the first memory.
         sync_every: About how many updates a shard makes between two averagings of a shared network.
         min_shards: The fewest shards that train a shared network side by side.
         shard_examples: The most examples that a shard has on average. More data means more shards.
@@ -47,6 +48,7 @@ class Recipe:
     rate_drops: int = 0
     max_gradient: float | None = None
     input_scale: float = 1.0
+    forget_bias: float = 1.0
     sync_every: int = 2_500
     min_shards: int = 8
     shard_examples: int = 250_000

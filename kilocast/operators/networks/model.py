@@ -103,20 +103,23 @@ class Architecture:
     def _inputs(self, windows: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(windows)[:, None] if self.reads_sequences else windows
 
-    def initial_parameters(self, seed: int) -> np.ndarray:
-        """Glorot-uniform kernels, orthogonal recurrent weights, and biases of 0, or 1 in forget gates."""
+    def initial_parameters(self, seed: int, input_scale: float = 1.0, forget_bias: float = 1.0) -> np.ndarray:
+        """Glorot-uniform kernels, orthogonal recurrent weights, and biases of 0 except in forget gates.
+
+        The first kernel is divided by ``input_scale``, so that large inputs saturate no unit.
+        """
         random = np.random.default_rng(seed)
         parameters = np.zeros(self.size)
         for layer, weights in zip(self.layers, self.split(parameters)):
             kernel, recurrent, bias = layer.parts(weights)
             fan_out = kernel.shape[-1] * (layer.inputs if layer.kind == "causal_conv" else 1)
             limit = math.sqrt(6 / (layer.inputs + fan_out))
-            kernel[...] = random.uniform(-limit, limit, kernel.shape)
+            kernel[...] = random.uniform(-limit, limit, kernel.shape) / (input_scale if layer is self.layers[0] else 1)
             if layer.state:
                 basis, triangle = np.linalg.qr(random.standard_normal(recurrent.mT.shape))
                 recurrent[...] = basis.mT * np.sign(np.linalg.diagonal(triangle))[..., None]
             if "lstm" in layer.kind:
-                bias[..., layer.units : 2 * layer.units] = 1
+                bias[..., layer.units : 2 * layer.units] = forget_bias
         return parameters
 
 
@@ -183,12 +186,9 @@ class Network:
         return hashlib.sha256(self.parameters.tobytes()).hexdigest()[:16]
 
     @classmethod
-    def untrained(cls, architecture: Architecture, seed: int, input_scale: float = 1.0) -> "Network":
-        """A network with seeded random weights, whose first layer responds to ``input_scale`` as others do to 1."""
-        parameters = architecture.initial_parameters(seed)
-        kernel, _, _ = architecture.layers[0].parts(architecture.split(parameters)[0])
-        kernel /= input_scale
-        return cls(architecture, parameters, np.zeros(architecture.size))
+    def untrained(cls, architecture: Architecture, seed: int, **first_weights: float) -> "Network":
+        """A network with the seeded random weights of :meth:`Architecture.initial_parameters`."""
+        return cls(architecture, architecture.initial_parameters(seed, **first_weights), np.zeros(architecture.size))
 
     @classmethod
     def from_document(cls, document: Mapping) -> "Network":
