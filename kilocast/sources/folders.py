@@ -39,8 +39,8 @@ class Folder:
             return []
         # The listing crosses over from the JVM as one text, since a call per entry would add up over many commits.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._child(subfolder)))
-        listing = self._jvm.org.apache.hadoop.util.StringUtils.join("\0\0", self._jvm.java.util.Arrays.asList(paths))
-        names = (path.rpartition("/")[2] for path in listing.split("\0\0"))
+        listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
         return [name for name in names if name.startswith(prefix)]
 
     def numbers(self, prefix: str, subfolder: str = ".") -> list[int]:
