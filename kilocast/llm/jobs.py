@@ -70,9 +70,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     return drop_repeated_lines(docs, min_chars=40, min_documents=5, keep="largest")
 
 
-def mix_rates(docs: DataFrame, size: Column) -> DataFrame:
-    """The sources weigh 5, 2 and 1 in turn and share 150% of the corpus, but none is taken more than twice."""
-    return mixing.source_rates(docs, size, (5, 2, 1), total_share=1.5, max_repeats=2)
+def mix_rates(docs: DataFrame, size: Column, seed: int = 0) -> DataFrame:
+    """The sources weigh 5, 2 and 1 in turn and share 150% of the corpus, but none is taken more than twice.
+
+    Each keeps the draw that comes nearest to its target. ``docs`` are read once.
+    """
+    sized = materialize(docs.select("doc_id", "source", size.alias("size")))
+    rates = mixing.source_rates(sized, F.col("size"), (5, 2, 1), total_share=1.5, max_repeats=2)
+    return mixing.with_nearest_draws(rates, sized, F.col("size"), seed=seed)
 
 
 def repeated_line_report(spark: SparkSession, source: str) -> DataFrame:
@@ -140,7 +145,7 @@ def source_mix_report(spark: SparkSession, source: str, *, seed: int = 0) -> Dat
     """Mix the sources to their weights, and report each source's target and the words taken of each document."""
     docs = read_table(spark, source, "documents")
     sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
-    mixed = mixing.with_copies(sized, mix_rates(sized, F.col("size")), seed=seed)
+    mixed = mixing.with_copies(sized, mix_rates(sized, F.col("size"), seed), seed=seed)
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 

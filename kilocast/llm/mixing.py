@@ -1,8 +1,9 @@
 """Mixing the sources of a corpus to target weights, by repeating and thinning their documents.
 
 Sizes are summed per source, and a source's target over its size is its repetition rate. Every document is then
-taken ``floor(rate)`` times, and once more if a seeded hash of its id falls below the rate's fraction. Everything
-runs as Spark expressions, and no step needs the sources to fit in one task.
+taken ``floor(rate)`` times, and once more if a seeded hash of its id falls below the rate's fraction. A source of
+few or very uneven documents can be unlucky in that draw, so each may keep the best of several. Everything runs as
+Spark expressions, and no step needs the sources to fit in one task.
 """
 
 import math
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from kilocast.llm.frames import content_key, spare_name, valid_text, with_fields, with_rank
 from kilocast.session import MAX_BROADCAST_ROWS, materialize
 
+DRAWS = 32
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -36,7 +39,7 @@ def source_rates(
     The sources share ``total_share`` times the sum of all sizes by their weights. No target exceeds
     ``max_repeats`` times its source's size: the excess is shared again, by weight, among the others. If all are
     at that limit, the mix falls short. ``weights`` are given by source, where one left out weighs 0, or as a
-    pattern that repeats over the sources in code point order.
+    pattern that repeats over the sources in code point order. ``draw`` is 0; see :func:`with_nearest_draws`.
 
     Null is a source of its own, the last in that order. A null size is 0, and a source of size 0 has rate 0.
     """
@@ -48,7 +51,37 @@ def source_rates(
     sources = _weighted(materialize(sources), weights).withColumn("limit", limit)
     target = F.least("limit", F.col("weight") * _tokens_per_weight(sources, total_share))
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    return sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
+    figures = target.alias("target"), rate.alias("rate"), F.lit(0).alias("draw")
+    return sources.select("source", "source_size", "weight", *figures)
+
+
+def with_nearest_draws(
+    rates: DataFrame,
+    docs: DataFrame,
+    size: Column,
+    *,
+    draws: int = DRAWS,
+    seed: int = 0,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+) -> DataFrame:
+    """``rates`` with the ``draw`` that brings each source nearest to its target. Mix with the same ``seed``.
+
+    One pass sums what each of ``draws`` independent draws would take, which leaves a miss about that many times
+    smaller than a single draw's. The price is that a document which makes up much of its source is no longer
+    taken with just the probability that the rate says. Of equally near draws the first stays, as it does for a
+    source without documents. A null size is 0.
+    """
+    if draws < 1:
+        raise ValueError("A mix needs at least one draw")
+    rates = materialize(rates)
+    tickets = docs.select(F.col(source_column), size, _ticket(seed, id_column, source_column))
+    rated = _with_figures(tickets.toDF("source", "size", "ticket"), rates, "source", "mix")
+    taken = (F.sum(F.col("size") * _copies(F.col("mix.rate"), F.col("ticket"), F.lit(draw))) for draw in range(draws))
+    outcomes = rated.groupBy(F.col("source").alias("drawn_from")).agg(F.array(*taken).alias("taken"))
+    misses = F.transform("taken", lambda total, draw: F.struct(F.abs(total - F.col("target")), draw.alias("draw")))
+    judged = rates.join(outcomes, F.col("source").eqNullSafe(F.col("drawn_from")), "left")
+    return judged.withColumn("draw", F.coalesce(F.array_min(misses)["draw"], F.lit(0))).select(rates.columns)
 
 
 def with_copies(
@@ -56,8 +89,8 @@ def with_copies(
 ) -> DataFrame:
     """``docs`` with their source's ``source_size`` and ``target``, and the ``copies`` of each that the mix takes.
 
-    The draw depends on the seed, the id and the source alone, so reruns agree, and rows that share these (repeated
-    rows, or rows without an id) draw alike. A source that ``rates`` lack gets no copies.
+    Under given ``rates``, the copies depend on the seed, the id and the source alone. So reruns agree, and rows
+    that share these (repeated rows, or rows without an id) draw alike. A source that ``rates`` lack gets no copies.
     """
     held = spare_name(docs, "mix")
     return with_fields(_drawn(docs, rates, seed, id_column, source_column, held), F.col(held)).drop(held)
@@ -94,12 +127,25 @@ def _tokens_per_weight(sources: DataFrame, total_share: float) -> float:
 
 
 def _drawn(docs: DataFrame, rates: DataFrame, seed: int, id_column: str, source_column: str, held: str) -> DataFrame:
-    key, figures = spare_name(docs, "source"), F.struct("source_size", "target", "rate")
-    rates = materialize(rates.select(content_key("source").alias(key), figures.alias(held)))
-    # Beyond this bound the join shuffles, in a shape that lets adaptive execution split a hot source.
-    rates = F.broadcast(rates) if rates.count() <= MAX_BROADCAST_ROWS else rates
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, source_column), 11) / 2**53
     rate = F.coalesce(F.col(held)["rate"], F.lit(0.0))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    copies = _copies(rate, _ticket(seed, id_column, source_column), F.col(held)["draw"])
     outcome = F.struct(f"{held}.source_size", f"{held}.target", copies.alias("copies"))
-    return docs.withColumn(key, content_key(source_column)).join(rates, key, "left").withColumn(held, outcome).drop(key)
+    return _with_figures(docs, materialize(rates), source_column, held).withColumn(held, outcome)
+
+
+def _with_figures(docs: DataFrame, rates: DataFrame, source_column: str, held: str) -> DataFrame:
+    """``docs`` with their source's row of ``rates``, which are read twice, as the struct ``held``."""
+    key, figures = spare_name(docs, "source"), F.struct("source_size", "target", "rate", "draw")
+    rates = rates.select(content_key("source").alias(key), figures.alias(held))
+    # Beyond this bound the join shuffles, in a shape that lets adaptive execution split a hot source.
+    rates = F.broadcast(rates) if rates.count() <= MAX_BROADCAST_ROWS else rates
+    return docs.withColumn(key, content_key(source_column)).join(rates, key, "left").drop(key)
+
+
+def _ticket(seed: int, id_column: str, source_column: str) -> Column:
+    return F.xxhash64(F.lit(seed), id_column, source_column)
+
+
+def _copies(rate: Column, ticket: Column, draw: Column) -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64(ticket, draw), 11) / 2**53
+    return F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilocast.llm.jobs import source_mix_report
-from kilocast.llm.mixing import mix_sources, source_rates, with_copies, word_count
+from kilocast.llm.mixing import mix_sources, source_rates, with_copies, with_nearest_draws, word_count
 from tests.llm import brute_force
 from tests.llm.made_up import assert_clutter_kept, cluttered
 from tests.support import assert_rows, frame
@@ -49,6 +49,29 @@ def test_many_documents_come_near_their_targets_however_they_are_partitioned(spa
     assert not copies.exceptAll(with_copies(docs, rates, seed=1)).isEmpty()
 
 
+def test_small_uneven_sources_keep_the_draw_nearest_to_their_target(spark):
+    sizes = "CAST(pow(1 + pmod(hash(id), 40), 2) AS bigint) AS size"
+    docs = spark.range(600).selectExpr("id AS doc_id", "nullif(string(id % 12), '0') AS source", sizes)
+    rates = source_rates(docs, F.col("size"), (3, 2))
+
+    def misses(chosen) -> dict:
+        miss = F.abs(F.sum(F.col("size") * F.col("copies")) / F.max("target") - 1)
+        return dict(with_copies(docs, chosen, seed=7).groupBy("source").agg(miss).collect())
+
+    each = [misses(rates.withColumn("draw", F.lit(draw))) for draw in range(3)]
+    best_of_three = misses(with_nearest_draws(rates, docs.repartition(5), F.col("size"), draws=3, seed=7))
+    assert best_of_three == {source: min(drawn[source] for drawn in each) for source in each[0]}
+    assert max(misses(with_nearest_draws(rates, docs, F.col("size"), seed=7)).values()) < 0.03 < max(each[0].values())
+
+
+def test_the_first_draw_stays_where_none_is_nearer(spark):
+    rows = [(1, "whole", 4), (2, "unsized", None), (3, "absent", 4)]
+    docs = cluttered(spark, rows, "doc_id bigint, source string, size bigint")
+    rates = source_rates(docs, F.col("size"), [1], total_share=3)
+    nearest = with_nearest_draws(rates, docs.where("source != 'absent'"), F.col("size"))
+    assert_rows(nearest.select("source", "draw"), [("whole", 0), ("unsized", 0), ("absent", 0)])
+
+
 def test_the_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
     docs = frame(spark, [("a", 10), ("b", 90), ("c", 200), ("d", None)], "source string, size bigint")
     rates = source_rates(docs, F.col("size"), (5, 2, 1), total_share=1.5, max_repeats=2)
