@@ -151,7 +151,7 @@ def minhash_groups(
         return materialize(_verified_links(texts, materialize(seats), family, threshold, block_bytes))
 
     near_leader = verify(_seats_with_leader(candidates))
-    others = verify(_seats_of_stragglers(candidates, near_leader, block_bytes))
+    others = verify(_seats_of_stragglers(candidates, signed, near_leader, block_bytes))
     grouped = with_component_ids(signed.select("id", "node"), near_leader.union(others))
     return grouped.select(F.col("id").alias(id_column), "component_id")
 
@@ -178,18 +178,33 @@ def _seats_with_leader(candidates: DataFrame) -> DataFrame:
     return seats.select("node", "weight", F.xxhash64("cluster", "block").alias("tile"), F.lit(True).alias("asking"))
 
 
-def _seats_of_stragglers(candidates: DataFrame, near_leader: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which the texts that have not reached their leader meet every block of their cluster."""
+def _seats_of_stragglers(
+    candidates: DataFrame, signed: DataFrame, near_leader: DataFrame, block_bytes: int
+) -> DataFrame:
+    """Tiles in which a block of texts that have not reached their leader meets a block of their cluster.
+
+    A text is seated only where it shares a band with the other side. So a vast cluster of small buckets, as
+    common passages chain together, costs a few seats per text however many blocks it has.
+    """
     divided = candidates.where("blocks > 1")
     unsettled = divided.join(near_leader.withColumnRenamed("root", "cluster"), ["node", "cluster"], "anti")
-    unsettled = unsettled.where("node != cluster").selectExpr("node", "cluster", "weight", "blocks AS columns")
-    stragglers = _in_blocks(materialize(unsettled), block_bytes)
-    rows = materialize(stragglers.selectExpr("cluster", "blocks AS rows").distinct())
-    asking = stragglers.selectExpr("*", "block AS row", "explode(sequence(0, columns - 1)) AS column", "true AS asking")
-    asked = divided.join(rows, "cluster")
-    asked = asked.selectExpr("*", "explode(sequence(0, rows - 1)) AS row", "block AS column", "false AS asking")
-    seat = ("node", "weight", F.xxhash64("cluster", "row", "column").alias("tile"), "asking")
-    return asking.select(*seat).union(asked.select(*seat))
+    unsettled = materialize(unsettled.where("node != cluster").select("node", "cluster", "weight"))
+    if unsettled.isEmpty():
+        return _seats_with_leader(candidates).limit(0)
+    bands = materialize(signed.select("node", "bands").distinct().join(divided, "node", "semi"))
+
+    def by_band(members: DataFrame, side: str) -> DataFrame:
+        place = F.col("block").alias(side), F.explode("bands").alias("hash")
+        return members.join(bands, "node").select("node", "cluster", "weight", *place)
+
+    def facing(own: DataFrame, other: DataFrame) -> DataFrame:
+        # The optimiser underrates exploded rows, so the hint keeps it from broadcasting them.
+        met = own.join(other.drop("node", "weight").distinct().hint("merge"), ["cluster", "hash"])
+        return met.select("node", "weight", F.xxhash64("cluster", "row", "column").alias("tile")).distinct()
+
+    rows, columns = by_band(_in_blocks(unsettled, block_bytes), "row"), by_band(divided, "column")
+    asking, asked = facing(rows, columns), facing(columns, rows)
+    return asking.withColumn("asking", F.lit(True)).union(asked.withColumn("asking", F.lit(False)))
 
 
 def _verified_links(

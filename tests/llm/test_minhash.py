@@ -3,7 +3,7 @@ import random
 import pytest
 
 from kilocast.llm.jobs import read_texts
-from kilocast.llm.minhash import MinHash, likeness, minhash_groups
+from kilocast.llm.minhash import MinHash, _seats_of_stragglers, likeness, minhash_groups
 from tests.llm import brute_force
 from tests.llm.made_up import cluttered, prose
 from tests.support import assert_rows, frame
@@ -32,6 +32,16 @@ def test_a_cluster_of_many_blocks_loses_no_link(spark):
     assert_rows(minhash_groups(docs, MinHash(bands=40, band_rows=3), block_bytes=60_000), expected.items())
 
 
+def test_a_chain_of_small_buckets_seats_each_text_a_few_times_and_beside_its_neighbours(spark):
+    nodes = spark.range(2000).toDF("node")
+    candidates = nodes.selectExpr("node", "0L AS cluster", "1L AS weight", "200L AS blocks", "node % 200 AS block")
+    signed = nodes.selectExpr("node", "array(node, node + 1) AS bands")
+    seats = _seats_of_stragglers(candidates, signed, frame(spark, [], "node bigint, root bigint"), 10).toPandas()
+    assert seats.node.value_counts().max() <= 6
+    tiles = seats.groupby(["node", "asking"]).tile.agg(set)
+    assert all(tiles[node, True] & tiles[node - 1, False] for node in range(1, 2000))
+
+
 def test_likeness_estimates_the_jaccard_similarity(spark):
     words = prose(0, 400).split()
     pairs = [(" ".join(words), " ".join(words[:kept]) + " " + prose(1, 400 - kept)) for kept in (0, 150, 300, 400)]
