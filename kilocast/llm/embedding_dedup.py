@@ -12,12 +12,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.llm.components import Forest, with_component_ids
 from kilocast.llm.frames import content_key, with_rank
-from kilocast.session import materialize
+from kilocast.session import materialize, task_count
 
 THRESHOLD = 0.93
 BLOCK_ROWS = 2048
@@ -124,6 +124,21 @@ def principal_axes(nodes: DataFrame) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.eigh(moments).eigenvectors[:, ::-1])
 
 
+def tiles_within_reach(blocked: DataFrame, reach: float) -> DataFrame:
+    """The blocks ``left`` and ``right`` of a ``pool``, in that order, whose ``coordinate`` come within ``reach``.
+
+    A pool's blocks are numbered without gaps along the coordinate, so a block's partners are a run of numbers.
+    One sweep over two marks per block finds where each run ends, and the runs are unrolled all over the cluster.
+    """
+    extents = blocked.groupBy("pool", "block").agg(F.min("coordinate").alias("low"), F.max("coordinate").alias("high"))
+    places = F.array("low", F.col("high") + reach)
+    marks = extents.select("pool", "block", F.posexplode(places).alias("is_horizon", "place"))
+    sweep = Window.partitionBy("pool").orderBy("place", "is_horizon")
+    runs = marks.withColumn("last", F.max(F.when(F.col("is_horizon") == 0, F.col("block"))).over(sweep))
+    runs = runs.where("is_horizon = 1").repartition(task_count(blocked), "pool", "block")
+    return runs.select("pool", F.col("block").alias("left"), F.explode(F.sequence("block", "last")).alias("right"))
+
+
 def _compare(nodes: DataFrame, axes: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
     """For each tile and linked ``node`` in it: its ``n_links`` there, and the ``root`` that it is connected to."""
 
@@ -143,15 +158,11 @@ def _compare(nodes: DataFrame, axes: np.ndarray, threshold: float, block_rows: i
 
     ranked = with_rank(materialize(_with_first_coordinate(nodes, axes)), ["pool", "coordinate", "node"], "rank")
     blocked = ranked.withColumn("block", F.floor(F.col("rank") / block_rows))
-    extents = blocked.groupBy("pool", "block").agg(F.min("coordinate").alias("low"), F.max("coordinate").alias("high"))
     # Unit vectors whose cosine reaches the threshold are at most this far apart, along any axis.
-    reach = math.sqrt(2 - 2 * threshold + ROUNDING)
-    lefts = extents.select("pool", F.col("block").alias("left"), "high")
-    rights = extents.select("pool", F.col("block").alias("right"), "low")
-    within_reach = (F.col("left") <= F.col("right")) & (F.col("low") - F.col("high") <= reach)
-    tiles = lefts.join(rights, "pool").where(within_reach)
+    tiles = tiles_within_reach(blocked, math.sqrt(2 - 2 * threshold + ROUNDING))
     seats = tiles.select("pool", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    seated = blocked.join(seats, ["pool", "block"]).drop("coordinate").groupBy("pool", "left", "right")
+    # The optimiser underrates the unrolled runs, so the hint keeps it from broadcasting them.
+    seated = blocked.join(seats.hint("merge"), ["pool", "block"]).drop("coordinate").groupBy("pool", "left", "right")
     return seated.applyInArrow(compare_tile, "node binary, root binary, n_links bigint")
 
 

@@ -2,11 +2,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kilocast.llm.embedding_dedup import Rotated, embedding_groups
+from kilocast.llm.embedding_dedup import Rotated, embedding_groups, tiles_within_reach
 from kilocast.llm.jobs import embedding_duplicate_report, read_table
 from kilocast.llm.jobs_sql import EMBEDDING_DUPLICATE_REPORT_SQL
 from tests.llm.made_up import cluttered
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, frame, run_sql
 
 
 def test_the_report_matches_its_sql(spark, corpus):
@@ -19,6 +19,13 @@ def test_small_blocks_change_nothing(spark, odd_corpus):
     assert_rows(embedding_groups(read_table(spark, odd_corpus, "embeddings"), block_rows=7), expected)
 
 
+def test_only_blocks_of_one_pool_and_within_reach_form_a_tile(spark):
+    rows = [("a", 0, 0.0), ("a", 0, 1.0), ("a", 1, 1.0), ("a", 2, 2.0), ("a", 2, 2.5), ("a", 3, 4.0), ("b", 3, 0.0)]
+    tiles = tiles_within_reach(frame(spark, rows, "pool string, block bigint, coordinate double"), 1.0)
+    pairs = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2), (3, 3)]
+    assert_rows(tiles, [*(("a", *pair) for pair in pairs), ("b", 3, 3)])
+
+
 @pytest.mark.parametrize("threshold", [-0.5, 0.5, 0.93])
 def test_stopping_early_loses_no_pair(threshold):
     vectors = np.random.default_rng(0).normal(size=(300, 16)) * 0.7 ** np.arange(16)
