@@ -13,9 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kilocast.session import broadcast_if_small, materialize, task_count
+from kilocast.session import MAX_BROADCAST_ROWS, broadcast_if_small, materialize, task_count
 
 JOIN_SALTS = 32
+# A block with more rows than this many chunks is cut, in about so many places at a time.
+CROWDED_CHUNKS, BLOCK_CUTS = 4, 64
 # A window this wide multiplies its rows' size after the shuffle, so small partitions must not be coalesced.
 WIDE_WINDOW = 16
 
@@ -28,8 +30,8 @@ class Layout:
         keys: Columns that name a series, never null. Without any, the table is a single series.
         time: Column that orders a series, never null.
         value: Column that holds the measurement.
-        block: SQL expression that never falls as time rises and is shared by few rows of a series, such
-            as the date of a timestamp. Leave it out only where the calendar bounds every series.
+        block: SQL expression that never falls as time rises and is usually shared by few rows of a series,
+            such as the date of a timestamp. Leave it out only where the calendar bounds every series.
         ties: Further columns that order rows of equal time. No two rows may be equal in all of them.
         chunk_rows: About how many rows of one series a window covers, where ``block`` is set.
     """
@@ -107,9 +109,31 @@ def with_window_columns(
 def _copy_to_chunks(rows: DataFrame, layout: Layout, before: int, after: int) -> DataFrame:
     """Send every block to the ``_chunk`` in which it starts, and a copy to each chunk that looks into it.
 
-    Block sizes are counted before the shuffle. Their running total is each block's first position,
-    ``_start``, and their sum the series' ``_length``. Only blocks that reach the end of the first chunk
-    need a route, so short series add nothing to the routing table and it can usually be broadcast.
+    Crowded blocks, such as a day with very many revisions, are first cut, for as long as the largest shrinks.
+    """
+    blocks, was_largest = rows.withColumn("_block", F.expr(layout.block)), None
+    while True:
+        routes = materialize(_routes(blocks, layout, before, after))
+        crowded = routes.where(F.col("count") > CROWDED_CHUNKS * layout.chunk_rows)
+        largest = crowded.agg(F.max("count")).first()[0]
+        if largest in (None, was_largest):
+            break
+        blocks, was_largest = _cut_blocks(blocks, crowded, layout), largest
+    return (
+        blocks.join(broadcast_if_small(routes.drop("count")), [*layout.keys, "_block"], "left")
+        .fillna({"_start": 0})
+        .withColumn("_chunk", F.expr("explode(coalesce(_chunks, array(0L)))"))
+        .withColumn("_owned", F.col("_chunk") == F.floor(F.col("_start") / layout.chunk_rows))
+        .select(*rows.columns, "_start", "_length", "_chunk", "_owned")
+    )
+
+
+def _routes(blocks: DataFrame, layout: Layout, before: int, after: int) -> DataFrame:
+    """Each block's ``count`` of rows and the ``_chunks`` that need it.
+
+    The running total of the counts is each block's first position, ``_start``, and their sum the series'
+    ``_length``. Only blocks that reach the end of the first chunk need a route, so short series add nothing
+    to the routing table and it can usually be broadcast.
     """
 
     def chunk_of(position: Column) -> Column:
@@ -119,25 +143,30 @@ def _copy_to_chunks(rows: DataFrame, layout: Layout, before: int, after: int) ->
     by_block, end = series.orderBy("_block"), F.col("_end")
     own_and_earlier = F.collect_set(chunk_of(F.col("_start"))).over(by_block.rowsBetween(-after, 0))
     later = F.sequence(chunk_of(end), chunk_of(end + before - 1)) if before else F.array()
-    blocks = rows.withColumn("_block", F.expr(layout.block))
-    routes = (
+    return (
         blocks.groupBy(*block_key)
         .count()
         .withColumns({"_end": F.sum("count").over(by_block), "_length": F.sum("count").over(series)})
         .withColumn("_start", end - F.col("count"))
         .withColumn("_chunks", F.array_union(own_and_earlier, later))
         .where(end + before >= layout.chunk_rows)
-        .select(*block_key, "_start", "_length", "_chunks")
-    )
-    return (
-        blocks.join(broadcast_if_small(materialize(routes)), block_key, "left")
-        .fillna({"_start": 0})
-        .withColumn("_chunk", F.expr("explode(coalesce(_chunks, array(0L)))"))
-        .withColumn("_owned", F.col("_chunk") == chunk_of(F.col("_start")))
-        .select(*rows.columns, "_start", "_length", "_chunk", "_owned")
+        .select(*block_key, "count", "_start", "_length", "_chunks")
     )
 
 
+def _cut_blocks(blocks: DataFrame, crowded: DataFrame, layout: Layout) -> DataFrame:
+    """Refine ``_block`` by the number of cuts that a row lies beyond. The cuts are rows drawn by a hash."""
+    block_key, place = [*layout.keys, "_block"], F.struct(layout.time, *layout.ties)
+    strides = crowded.select(*block_key, F.ceil(F.col("count") / BLOCK_CUTS).alias("_stride"))
+    is_cut = F.pmod(F.xxhash64("_stride", place), F.col("_stride")) == 0
+    drawn = blocks.join(broadcast_if_small(strides), block_key).where(is_cut)
+    cuts = materialize(drawn.groupBy(*block_key).agg(F.collect_set(place).alias("_cuts")))
+    if cuts.count() * BLOCK_CUTS <= MAX_BROADCAST_ROWS:
+        cuts = F.broadcast(cuts)
+    part = F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut < place)), F.lit(0))
+    return blocks.join(cuts, block_key, "left").withColumn("_block", F.struct("_block", part)).drop("_cuts")
+
+
 def spread_series(rows: DataFrame, layout: Layout) -> DataFrame:
     """Partition calendar-bounded series over every core, ahead of work that costs far more than its bytes."""
     return rows.repartition(task_count(rows), *layout.keys) if layout.keys else rows
@@ -148,17 +177,31 @@ def with_position(rows: DataFrame, layout: Layout) -> DataFrame:
     return with_window_columns(rows, layout, lambda window: {})
 
 
-def join_series(rows: DataFrame, per_series: DataFrame, layout: Layout, how: str = "inner") -> DataFrame:
+def join_series(
+    rows: DataFrame, per_series: DataFrame, layout: Layout, how: str = "inner", *, size: str | None = None
+) -> DataFrame:
     """Give every row the columns of its series in ``per_series``, such as a fitted model.
 
     The rows of an unbounded series are salted by block, so no task receives all of them; adaptive
     execution splits what is still too large, or broadcasts ``per_series`` if it proves small.
+
+    ``size`` may name a column of ``per_series`` that says about how many rows each series has. A series then
+    gets one salt per chunk, so short ones are not copied. ``per_series`` must have one row per series for that,
+    and is read twice. Without it, every series gets ``JOIN_SALTS``.
     """
+    keys = list(layout.keys)
     if layout.block is None:
-        return rows.join(per_series, list(layout.keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.expr(layout.block)), F.lit(JOIN_SALTS)))
-    copies = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted.join(copies, [*layout.keys, "_salt"], how).drop("_salt")
+        return rows.join(per_series, keys, how)
+    if size and keys:
+        salts = F.greatest(F.ceil(F.col(size) / layout.chunk_rows), F.lit(1))
+        long = per_series.select(*keys, salts.alias("_salts")).where("_salts > 1")
+        rows = rows.join(broadcast_if_small(long), keys, "left")
+    else:
+        salts = F.lit(JOIN_SALTS)
+        rows = rows.withColumn("_salts", salts)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.expr(layout.block)), F.coalesce("_salts", F.lit(1))))
+    copies = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def with_series_totals(rows: DataFrame, layout: Layout, **aggregates: Column) -> DataFrame:
@@ -167,8 +210,9 @@ def with_series_totals(rows: DataFrame, layout: Layout, **aggregates: Column) ->
         whole = layout.whole()
         return rows.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
     rows = materialize(rows)
-    totals = rows.groupBy(*layout.keys).agg(*(column.alias(name) for name, column in aggregates.items()))
-    return join_series(rows, totals, layout)
+    named = (column.alias(name) for name, column in aggregates.items())
+    totals = materialize(rows.groupBy(*layout.keys).agg(F.count("*").alias("_rows"), *named))
+    return join_series(rows, totals, layout, size="_rows").drop("_rows")
 
 
 def in_order(order: str, value: str | Column) -> Column:

@@ -43,7 +43,7 @@ def intraday_next_step_forecast(
     pairs = pair_feeds(plan, good_records(records, "actuals"), INTRADAY)
     examples = feature_table(pairs, INTRADAY).where(COMPLETE_EXAMPLE)
     models = fit_and_save(ModelStore(spark, output), model_name, examples, strength)
-    return join_series(examples, models, INTRADAY).select(
+    return join_series(examples, models, INTRADAY, size="examples").select(
         "zone_id",
         "pos",
         "ts",
@@ -73,7 +73,7 @@ def ridge_holdout_report(spark: SparkSession, source: str, *, strength: float =
     training = split_by_share() == TRAIN
     models = fit_linear(examples.where(training), INTRADAY.keys, "features", "dem", ridge(strength))
     return (
-        join_series(examples.where(~training), models, INTRADAY)
+        join_series(examples.where(~training), materialize(models), INTRADAY, size="examples")
         .withColumn("prediction", predict("features", len(FEATURES)))
         .groupBy("zone_id")
         .agg(

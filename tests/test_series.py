@@ -105,6 +105,28 @@ def test_a_block_far_larger_than_a_chunk_is_not_copied_to_every_chunk_it_spans(s
     assert_rows(windows.scoring_windows(revisions, layout, 3), windows.scoring_windows(revisions, plain, 3).toArrow())
 
 
+def test_the_revisions_of_one_time_are_cut_into_chunks(spark):
+    ties = "nullif(id % 7, 0) AS version", "double(id) AS value"
+    revisions = spark.range(9000).selectExpr("id % 2 AS key", "if(id % 3 = 0, id, 1500) AS time", *ties)
+    plain = replace(PLAIN, ties=("version", "value"))
+    layout = replace(plain, block="floor(time / 10)", chunk_rows=20)
+    chunks = series._copy_to_chunks(revisions, layout, before=2, after=1).where("_owned").groupBy("key", "_chunk")
+    assert max(row["count"] for row in chunks.count().collect()) <= (series.CROWDED_CHUNKS + 1) * 20
+    assert_rows(windows.scoring_windows(revisions, layout, 3), windows.scoring_windows(revisions, plain, 3).toArrow())
+
+
+def test_a_block_of_equal_rows_cannot_be_cut_and_is_still_numbered(spark):
+    equal = frame(spark, [("a", 1, 1.0)] * 40, SCHEMA)
+    assert_rows(series.with_position(equal, CHUNKED).select("pos", "length"), [(pos, 40) for pos in range(40)])
+
+
+def test_salting_by_size_joins_every_row_once(spark, ragged):
+    models = frame(spark, [("150", 150), ("13", 2), ("8", None), ("5", 0), ("absent", 99)], "key string, examples int")
+    for how in ("inner", "left"):
+        expected = ragged.join(models, "key", how).toArrow()
+        assert_rows(series.join_series(ragged, models, CHUNKED, how, size="examples"), expected)
+
+
 def test_whole_series_windows_refuse_unbounded_series(spark):
     with pytest.raises(ValueError, match="calendar"):
         CHUNKED.whole()
