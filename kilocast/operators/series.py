@@ -178,30 +178,43 @@ def with_position(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def join_series(
-    rows: DataFrame, per_series: DataFrame, layout: Layout, how: str = "inner", *, size: str | None = None
+    rows: DataFrame,
+    per_series: DataFrame,
+    layout: Layout,
+    how: str = "inner",
+    *,
+    size: str | None = None,
+    scan: DataFrame | None = None,
 ) -> DataFrame:
     """Give every row the columns of its series in ``per_series``, such as a fitted model.
 
     The rows of an unbounded series are salted by block, so no task receives all of them; adaptive
     execution splits what is still too large, or broadcasts ``per_series`` if it proves small.
 
-    ``size`` may name a column of ``per_series`` that says about how many rows each series has. A series then
-    gets one salt per chunk, so short ones are not copied. ``per_series`` must have one row per series for that,
-    and is read twice. Without it, every series gets ``JOIN_SALTS``.
+    Where its length is known, a series gets one salt per chunk, so short ones are not copied. Otherwise every
+    series gets ``JOIN_SALTS``. The lengths need only be about right, and never change the result.
+
+    Args:
+        rows: The series.
+        per_series: What to add to them.
+        layout: How ``rows`` form series.
+        how: ``inner``, or ``left`` to keep the series that ``per_series`` lacks.
+        size: A column of ``per_series`` with the lengths. It must then have one row per series, and is read twice.
+        scan: Without ``size``, a cheap table in which to count the lengths, such as the one ``rows`` come from.
     """
     keys = list(layout.keys)
     if layout.block is None:
         return rows.join(per_series, keys, how)
-    if size and keys:
-        salts = F.greatest(F.ceil(F.col(size) / layout.chunk_rows), F.lit(1))
-        long = per_series.select(*keys, salts.alias("_salts")).where("_salts > 1")
-        rows = rows.join(broadcast_if_small(long), keys, "left")
+    if keys and (size or scan is not None):
+        lengths = per_series.select(*keys, F.col(size).alias("count")) if size else scan.groupBy(*keys).count()
+        salts = lengths.select(*keys, F.ceil(F.col("count") / layout.chunk_rows).alias("_salts"))
+        long = broadcast_if_small(salts.where("_salts > 1"))
+        rows, per_series = (side.join(long, keys, "left").fillna({"_salts": 1}) for side in (rows, per_series))
     else:
-        salts = F.lit(JOIN_SALTS)
-        rows = rows.withColumn("_salts", salts)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.expr(layout.block)), F.coalesce("_salts", F.lit(1))))
-    copies = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
+        rows, per_series = (side.withColumn("_salts", F.lit(JOIN_SALTS)) for side in (rows, per_series))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.expr(layout.block)), F.col("_salts"))).drop("_salts")
+    copies = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_series_totals(rows: DataFrame, layout: Layout, **aggregates: Column) -> DataFrame:

@@ -46,10 +46,11 @@ def linear_ar_backtest(
 
     Each feeder's weights and bias are saved under ``model_name``.
     """
-    examples = labelled_windows(read_feeders(spark, source), FEEDER, window)
+    loads = read_feeders(spark, source)
+    examples = labelled_windows(loads, FEEDER, window)
     store = ModelStore(spark, output_folder(spark, output))
     models = store.save(model_name, fit_linear(examples.where(F.col("pos") < split), FEEDER.keys, "x", "value"))
-    validation = join_series(examples.where(F.col("pos") >= split), models, FEEDER)
+    validation = join_series(examples.where(F.col("pos") >= split), models, FEEDER, scan=loads)
     return backtest_report(validation.withColumn("prediction", predict("x", window)), FEEDER)
 
 
@@ -105,7 +106,8 @@ def trend_season_regression(spark: SparkSession, source: str, *, split: int = FE
     A feeder needs a year of training values.
     """
     profile = season_profile(season_phase(F.col("day_no"), DAYS_PER_YEAR))
-    rows = with_position(read_feeders(spark, source), FEEDER).withColumn("x", F.array("day_no", profile))
+    loads = read_feeders(spark, source)
+    rows = with_position(loads, FEEDER).withColumn("x", F.array("day_no", profile))
     models = fit_linear(rows.where(F.col("pos") < split), FEEDER.keys, "x", "value")
     coefficients = [
         F.first("bias").alias("baseline"),
@@ -114,7 +116,7 @@ def trend_season_regression(spark: SparkSession, source: str, *, split: int = FE
     ]
     # A feeder's first row is kept too, so that one without validation values is still reported.
     return (
-        join_series(rows.where(~F.col("pos").between(1, split - 1)), models, FEEDER)
+        join_series(rows.where(~F.col("pos").between(1, split - 1)), models, FEEDER, scan=loads)
         .where(F.col("examples") >= DAYS_PER_YEAR)
         .withColumn("prediction", F.when(F.col("pos") >= split, predict("x", 2)))
         .groupBy("feeder_id")

@@ -127,6 +127,14 @@ def test_salting_by_size_joins_every_row_once(spark, ragged):
         assert_rows(series.join_series(ragged, models, CHUNKED, how, size="examples"), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_by_a_scan_joins_every_row_once_even_if_the_scan_is_off(spark, ragged, how):
+    models = frame(spark, [("150", 1), ("150", 2), ("13", None), ("absent", 3)], "key string, model int")
+    expected = ragged.join(models, "key", how).toArrow()
+    for scan in (ragged, ragged.union(ragged), ragged.limit(0)):
+        assert_rows(series.join_series(ragged, models, CHUNKED, how, scan=scan), expected)
+
+
 def test_whole_series_windows_refuse_unbounded_series(spark):
     with pytest.raises(ValueError, match="calendar"):
         CHUNKED.whole()
