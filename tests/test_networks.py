@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -160,3 +161,36 @@ def test_only_rounding_is_corrected_in_a_reported_loss():
     assert shared._reported(4 - 1e-14, 2.0, RECIPE) == (4.0, 2.0)
     with pytest.raises(ArithmeticError):
         shared._reported(3.99, 2.0, RECIPE)
+
+
+def peak_bytes(action) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def bytes_of_a_later_step(architecture: model.Architecture, batch_size: int, *stack: int) -> int:
+    parameters = np.tile(architecture.initial_parameters(1).astype(np.float32), (*stack, 1))
+    descent = Descent(architecture, Recipe(max_gradient=1e9), parameters, np.zeros_like(parameters))
+    examples = np.random.default_rng(0).random((*stack, architecture.window + 1, batch_size), np.float32)
+    descent.step(examples, 1e-8)
+    return peak_bytes(lambda: descent.step(examples, 1e-8))
+
+
+def test_a_bidirectional_network_reuses_its_memory_from_batch_to_batch():
+    assert bytes_of_a_later_step(model.conv_lstm(30, taps=5, bidirectional=True), 128) < 3e6
+
+
+@pytest.mark.parametrize("name", ARCHITECTURES)
+def test_a_batch_leaves_no_trace_in_the_next(name):
+    architecture, random = ARCHITECTURES[name], np.random.default_rng(0)
+    parameters = random.normal(0, 0.5, architecture.size)
+    used = Descent(architecture, RECIPE, parameters, parameters)
+    for size in (5, 2, 9, 1, 9):
+        examples = random.normal(size=(architecture.window + 1, size))
+        fresh = Descent(architecture, RECIPE, parameters, parameters)
+        assert np.array_equal(*(descent.errors(examples, with_gradient=True) for descent in (used, fresh)))
+        assert np.array_equal(used.gradient, fresh.gradient)
