@@ -194,3 +194,22 @@ def test_a_batch_leaves_no_trace_in_the_next(name):
         fresh = Descent(architecture, RECIPE, parameters, parameters)
         assert np.array_equal(*(descent.errors(examples, with_gradient=True) for descent in (used, fresh)))
         assert np.array_equal(used.gradient, fresh.gradient)
+
+
+def test_a_stack_of_dense_networks_steps_without_copying_its_gradients():
+    architecture, stack = model.dense(30), 64
+    assert bytes_of_a_later_step(architecture, 16, stack) < stack * architecture.size * 4 / 2
+
+
+def test_only_the_long_gradients_of_a_stack_are_shortened():
+    descent = Descent(model.linear_unit(1), Recipe(max_gradient=1.0), *np.zeros((2, 3, 2), np.float32))
+    with np.errstate(over="ignore"):
+        descent.update(np.array([[0.3, 0.4], [3, 4], [3e30, 4e30]], np.float32), 1.0)
+    assert -descent.parameters == pytest.approx(np.array([[0.3, 0.4], [0.6, 0.8], [0.6, 0.8]]))
+
+
+def test_the_velocity_of_a_dead_unit_comes_to_rest():
+    descent = Descent(model.linear_unit(1), RECIPE, *np.ones((2, 2), np.float32))
+    for _ in range(1200):
+        descent.update(np.array([0, 1e-9], np.float32), 1.0)
+    assert descent.velocity[0] == 0 and descent.velocity[1] == pytest.approx(-1e-8)
