@@ -2,6 +2,8 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from kilocast.operators.networks import model, shards, shared
@@ -213,3 +215,22 @@ def test_the_velocity_of_a_dead_unit_comes_to_rest():
     for _ in range(1200):
         descent.update(np.array([0, 1e-9], np.float32), 1.0)
     assert descent.velocity[0] == 0 and descent.velocity[1] == pytest.approx(-1e-8)
+
+
+@pytest.mark.parametrize("name", ARCHITECTURES)
+def test_a_shard_descends_in_a_stack_exactly_as_it_does_alone(name):
+    architecture, random = ARCHITECTURES[name], np.random.default_rng(0)
+    sizes = {(0, 0): 23, (0, 1): 8, (3, 0): 40, (3, 1): 8, (4, 0): 13, (7, 0): 3, (7, 1): 9}
+    runs = pa.Table.from_pylist(
+        [
+            {"shard": shard, "part": part, "draw": size, "run": random.normal(size=architecture.window + size)}
+            for (shard, part), size in sizes.items()
+        ]
+    )
+    start, legs = Network.untrained(architecture, 1), [shared._Leg(0, 0.01, 0), shared._Leg(1, 0.01, 1)]
+
+    def descend(rows: pa.Table) -> np.ndarray:
+        return shared._descend(start, replace(RECIPE, max_gradient=2.0), legs, shards.Shard(rows, architecture.window))
+
+    alone = [descend(runs.filter(pc.field("shard") == number)) for number in (0, 3, 4, 7)]
+    assert np.array_equal(descend(runs), np.vstack(alone))
