@@ -234,3 +234,12 @@ def test_a_shard_descends_in_a_stack_exactly_as_it_does_alone(name):
 
     alone = [descend(runs.filter(pc.field("shard") == number)) for number in (0, 3, 4, 7)]
     assert np.array_equal(descend(runs), np.vstack(alone))
+
+
+def test_the_vectors_of_many_shards_are_added_up_before_they_are_collected(spark, monkeypatch):
+    collected, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+    with dealt(spark, recipe=replace(RECIPE, min_shards=40)) as all_shards:
+        monkeypatch.setattr(frame_type, "collect", lambda rows: collected.extend(collect(rows)) or collected)
+        assert all_shards.total(lambda shard: np.array([len(shard)])) == [all_shards.examples]
+    assert len(collected) == 1
