@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark import TaskContext
 
 from kilocast.operators.networks import model, shards, shared
 from kilocast.operators.networks.descent import Descent, Recipe
@@ -243,3 +244,10 @@ def test_the_vectors_of_many_shards_are_added_up_before_they_are_collected(spark
         monkeypatch.setattr(frame_type, "collect", lambda rows: collected.extend(collect(rows)) or collected)
         assert all_shards.total(lambda shard: np.array([len(shard)])) == [all_shards.examples]
     assert len(collected) == 1
+
+
+def test_many_shards_share_a_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with dealt(spark, recipe=replace(RECIPE, min_shards=10 * cores)) as all_shards:
+        by_task = all_shards.total(lambda shard: np.eye(10 * cores)[TaskContext.get().partitionId()] * len(shard))
+    assert by_task[: 2 * cores].sum() == by_task.sum() == all_shards.examples
