@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from kilocast.operators.networks import model, shards, shared
 from kilocast.operators.networks.descent import Descent, Recipe
 from kilocast.operators.networks.model import Network
+from kilocast.operators.networks.scoring import score_windows
 from kilocast.operators.series import Layout, with_position
 from kilocast.sources.models import ModelStore
 from tests import brute_force as brute
@@ -251,3 +252,13 @@ def test_many_shards_share_a_few_tasks(spark):
     with dealt(spark, recipe=replace(RECIPE, min_shards=10 * cores)) as all_shards:
         by_task = all_shards.total(lambda shard: np.eye(10 * cores)[TaskContext.get().partitionId()] * len(shard))
     assert by_task[: 2 * cores].sum() == by_task.sum() == all_shards.examples
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("level", [1.0, 1e6])
+def test_scoring_keeps_one_step_of_an_lstm_and_is_exact_also_where_gates_saturate(level):
+    network = Network.untrained(model.conv_lstm(30, taps=5, bidirectional=True), 1)
+    windows, scores = np.random.default_rng(0).normal(0, level, (300, 30)), []
+    assert peak_bytes(lambda: scores.extend(score_windows(network.architecture, network.parameters, windows))) < 6e6
+    with np.errstate(over="ignore"):
+        assert scores == pytest.approx(brute.network_output(network.to_document()["layers"], windows, 200), abs=1e-9)
