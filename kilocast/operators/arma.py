@@ -3,7 +3,7 @@
 Residuals are ``e[t] = z[t] - drift - sum(ar[i] * z[t-i]) - sum(ma[j] * e[t-j])``, and 0 for the first
 ``WARM_UP`` values, so all candidates are scored on the same sample. Their mean square is minimised exactly
 without moving-average terms, and from that solution by damped Gauss-Newton steps with them (conditional
-least squares; Box and Jenkins 1970). Arrays have one series per row, padded with zeros at the end.
+least squares; Box and Jenkins 1970). Arrays have one series per row, padded with zeros to whole blocks.
 """
 
 from collections import defaultdict
@@ -11,6 +11,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -23,8 +24,9 @@ MIN_RESIDUALS_PER_TERM = 4
 MIN_AIC_GAIN = 0.01
 # Only a guard against a search that never settles. A fit that reaches it is marked as not converged.
 MAX_ITERATIONS = 2_000
-VALUES_PER_STACK = 2**15
-VALUES_PER_SLICE = 2**10
+VALUES_PER_STACK = 2**17
+# The residual recursion advances by blocks of this many values, which must be at least its order.
+BLOCK = 16
 FITS_SCHEMA = (
     "array<struct<p: int, q: int, n: bigint, drift: double, ar: array<double>, ma: array<double>,"
     " variance: double, shocks: array<double>, converged: boolean>>"
@@ -61,13 +63,14 @@ def fit_stack(series: list[np.ndarray], p: int, q: int, with_drift: bool) -> lis
     """Inside a task: fit the same orders to several series at once, each on its own."""
     counts = np.array([len(values) - WARM_UP for values in series])
     centres = np.array([values[0] * with_drift for values in series])
-    z = np.zeros((len(series), counts.max() + WARM_UP))
+    length = counts.max() + -counts.max() % BLOCK
+    z = np.zeros((len(series), length + WARM_UP))
     for row, values, centre in zip(z, series, centres):
         row[: len(values)] = values - centre
     scales = np.abs(z).max(axis=1)
     z /= np.where(scales > 0, scales, 1)[:, None]
 
-    present = np.arange(counts.max()) < counts[:, None]
+    present = np.arange(length) < counts[:, None]
     lagged = [z[:, WARM_UP - lag : -lag] for lag in range(1, p + 1)]
     design = np.stack([present * float(with_drift), *lagged], axis=1) * present[:, None]
     target = z[:, WARM_UP:]
@@ -109,30 +112,46 @@ def _search(
     Only better, invertible models are accepted.
     """
     linear, width = design.shape[1], coefficients.shape[1]
-    damping = np.full(len(target), 1e-2)
-    live = np.arange(len(target))
+    damping, counts, squares = np.full(len(target), 1e-2), present.sum(axis=1), np.vecdot(residuals, residuals)
+    products = np.empty((len(target), width, width + 1))
+    live = moved = np.arange(len(target))
     for _ in range(MAX_ITERATIONS):
-        current = residuals[live]
-        regressors = np.zeros((len(live), width, target.shape[1]))
-        regressors[:, :linear] = design[live]
-        for lag in range(1, width - linear + 1):
-            regressors[:, linear + lag - 1, lag:] = current[:, :-lag]
-        slopes = _invert_ma(regressors, coefficients[live, linear:]) * present[live, None]
-        curvature = slopes @ slopes.mT
+        if len(moved):
+            ma = coefficients[moved, linear:]
+            products[moved] = _slope_products(ma, design[moved], residuals[moved], present[moved])
+        curvature, pull = products[live, :, :-1], products[live, :, -1:]
         curvature += np.eye(width) * (damping[live, None, None] * curvature + 1e-12)
-        trial = coefficients[live] + np.linalg.solve(curvature, slopes @ current[..., None])[..., 0]
+        trial = coefficients[live] + np.linalg.solve(curvature, pull)[..., 0]
         tried = _residuals(trial, design[live], target[live], present[live])
-        gain = present[live].sum(axis=1) * np.log(np.vecdot(current, current) / np.vecdot(tried, tried))
+        before, after = squares[live], np.vecdot(tried, tried)
+        gain = counts[live] * np.log(before / after)
         better = (gain > 0) & _invertible(trial[:, linear:])
-        coefficients[live[better]], residuals[live[better]] = trial[better], tried[better]
+        taken = live[better]
+        coefficients[taken], residuals[taken], squares[taken] = trial[better], tried[better], after[better]
         damping[live] *= np.where(better, 0.3, 5.0)
-        improvable = np.isfinite(np.log(np.vecdot(current, current)))
-        live = live[improvable & ~(np.abs(gain) < MIN_AIC_GAIN)]
+        going = np.isfinite(np.log(before)) & ~(np.abs(gain) < MIN_AIC_GAIN)
+        live, moved = live[going], live[going & better]
         if not len(live):
             break
     return live
 
 
+def _slope_products(ma: np.ndarray, design: np.ndarray, residuals: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """The products of the residuals' slopes by each coefficient with each other and, last, with the residuals.
+
+    The slopes by the moving-average terms are one signal at different lags, so that is filtered only once.
+    """
+    linear, q = design.shape[1], ma.shape[1]
+    filtered = _invert_ma(np.concatenate([design, residuals[:, None]], axis=1), ma)
+    rows = np.zeros((len(ma), linear + q + 1, residuals.shape[1]))
+    weights = present.astype(np.float64)
+    np.multiply(filtered[:, :linear], weights[:, None], rows[:, :linear])
+    for lag in range(1, q + 1):
+        np.multiply(filtered[:, linear, :-lag], weights[:, lag:], rows[:, linear + lag - 1, lag:])
+    rows[:, -1] = residuals
+    return rows[:, :-1] @ rows.mT
+
+
 def _residuals(coefficients: np.ndarray, design: np.ndarray, target: np.ndarray, present: np.ndarray) -> np.ndarray:
     linear = design.shape[1]
     unexplained = target[:, None] - coefficients[:, None, :linear] @ design
@@ -142,28 +161,32 @@ def _residuals(coefficients: np.ndarray, design: np.ndarray, target: np.ndarray,
 def _invert_ma(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """Solve ``y[t] = signal[t] - sum(ma[j] * y[t-j])`` for arrays of (series, signals, time).
 
-    Multiplying both sides by the lag polynomial with alternating signs leaves one in even lags only
-    (cyclic reduction). That is repeated until values depend on each other only from so far that the
-    recursion can advance by large slices, however few the series.
+    One matrix product solves every block as if nothing came before it. What the blocks' last values hand on is
+    then carried over 1, 2, 4 and more blocks (a prefix scan), so the calls grow with the logarithm of the length.
     """
-    if not ma.shape[1]:
+    count, q = ma.shape
+    if not q:
         return signals
-    length = signals.shape[-1]
-    y = signals.reshape(-1, length).T.copy()
-    polynomial = np.vstack([np.ones(len(ma)), ma.T]).repeat(signals.shape[1], axis=1)
-    terms, stride = len(polynomial), 1
-    while stride < length and stride * y.shape[1] < VALUES_PER_SLICE:
-        before, product = y.copy(), np.zeros((2 * terms - 1, y.shape[1]))
-        for lag, weight in enumerate(polynomial * (-1) ** np.arange(terms)[:, None]):
-            product[lag : lag + terms] += weight * polynomial
-            if lag:
-                y[lag * stride :] += weight * before[: -lag * stride]
-        polynomial, stride = product[::2], 2 * stride
-    for start in range(stride, length, stride):
-        current = y[start : start + stride]
-        for weight, earlier in zip(polynomial[1:], range(start - stride, -1, -stride)):
-            current -= weight * y[earlier : earlier + len(current)]
-    return np.ascontiguousarray(y.T).reshape(signals.shape)
+    response, feedback = np.zeros((count, 2 * BLOCK - 1)), -ma[:, ::-1]
+    response[:, BLOCK - 1] = 1
+    for t in range(BLOCK, 2 * BLOCK - 1):
+        np.vecdot(response[:, t - q : t], feedback, out=response[:, t])
+    within = np.ascontiguousarray(sliding_window_view(response, BLOCK, axis=1)[:, ::-1])
+    pushes = np.zeros((count, q, q))
+    for t in range(q):
+        pushes[:, t:, t] = feedback[:, : q - t]
+    handed_on = pushes @ within[:, :q]
+
+    y = (signals.reshape(count, -1, BLOCK) @ within).reshape(*signals.shape[:2], -1, BLOCK)
+    # Blocks come before signals here, so that one product per series moves all its signals ahead.
+    starts = np.zeros((count, y.shape[2], y.shape[1], q))
+    starts[:, 1:] = y[:, :, :-1, -q:].swapaxes(1, 2)
+    scan, across, stride = starts.reshape(count, -1, q), handed_on[..., -q:], y.shape[1]
+    while stride < scan.shape[1]:
+        scan[:, stride:] += scan[:, :-stride] @ across if q > 1 else scan[:, :-stride] * across
+        across, stride = across @ across, 2 * stride
+    y += (starts.swapaxes(1, 2).reshape(count, -1, q) @ handed_on).reshape(y.shape)
+    return y.reshape(signals.shape)
 
 
 def _invertible(ma: np.ndarray) -> np.ndarray:

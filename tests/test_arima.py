@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from kilocast.operators import arima, arma
 from kilocast.operators.arma import fit_stack
+from kilocast.operators.series import spread_series
 from kilocast.plans import arima as jobs
 from kilocast.plans.saved import arima_forecast
 from kilocast.sources.models import ModelStore
+from kilocast.sources.series import DAILY
 from kilocast.sources.tables import DAILY_DEMAND
 from tests import brute_force as brute
 from tests import made_up as zones
@@ -244,3 +246,27 @@ def test_some_long_series_have_each_season_and_some_do_not(spark, supplied):
     report = jobs.multiyear_season_report(spark, supplied).toPandas()
     assert report.converged.all() and report.zone_id.is_unique
     assert set(report.has_yearly_season) == set(report.has_weekly_season) == {True, False}
+
+
+@pytest.mark.parametrize("length", [16, 48, 1936])
+@pytest.mark.parametrize("ma", [[-0.999], [0.5, -0.3], [-1.9, 0.9025], [0.1, 0.2, -0.3, 0.1, -0.6]])
+def test_the_recursion_by_blocks_equals_the_one_by_values(ma, length):
+    signals = np.random.default_rng(0).normal(size=(2, 3, length))
+    expected = signals.copy()
+    for t in range(length):
+        for lag, weight in enumerate(ma[:t], 1):
+            expected[0, :, t] -= weight * expected[0, :, t - lag]
+    assert arma._invert_ma(signals, np.array([ma, np.zeros(len(ma))])) == pytest.approx(expected, abs=1e-9)
+
+
+def test_the_search_filters_one_signal_for_all_moving_average_terms(monkeypatch):
+    filtered, invert = [], arma._invert_ma
+    monkeypatch.setattr(arma, "_invert_ma", lambda signals, ma: filtered.append(len(signals[0])) or invert(signals, ma))
+    [fit] = fit_stack([simulate_arma(1, [], [0.5, -0.3], 1500)], 0, 5, True)
+    assert fit["converged"] and max(filtered) == 2
+
+
+def test_series_are_spread_evenly_over_the_cores(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("kilocast.operators.series.task_count", lambda rows: 3 * cores - 1)
+    assert spread_series(spark.range(100).toDF("zone_id"), DAILY).rdd.getNumPartitions() == 2 * cores
