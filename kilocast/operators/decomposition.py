@@ -100,10 +100,16 @@ def with_off_grid_rows(components: DataFrame, layout: Layout, seasons: Sequence[
 
     carried = ("trend", "level_shift")
     borrowed = {name: F.nvl(F.last(of_grid(name), ignorenulls=True).over(layout.ordered()), name) for name in carried}
+    everything = layout.ordered().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows, strays = rows.withColumns({**borrowed, "_strays": ~F.min("on_grid").over(everything)}), F.col("_strays")
+    # Only a series with such observations is sorted by phase.
+    effects = {}
     for season in seasons:
-        borrowed[season.name] = F.nvl(F.max(of_grid(season.name)).over(layout.whole(season.phase(time))), F.lit(0.0))
-    left = F.col(layout.value) - F.expr(" + ".join(borrowed))
-    return rows.withColumns(borrowed).withColumns(
+        effect = F.max(of_grid(season.name)).over(layout.whole(F.when(strays, season.phase(time))))
+        effects[season.name] = F.when(strays, F.nvl(effect, F.lit(0.0))).otherwise(F.col(season.name))
+    left = F.col(layout.value) - F.expr(" + ".join([*borrowed, *effects]))
+    rows = rows.withColumns(effects).drop("_strays")
+    return rows.withColumns(
         {
             "observed": of_grid("observed").otherwise(True),
             "spike": of_grid("spike").otherwise(0.0),
@@ -127,11 +133,10 @@ def _with_season(rows: DataFrame, layout: Layout, season: Season) -> DataFrame:
     count = F.count("adjusted").over(through) - F.count("adjusted").over(before)
     everything = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first, last = F.min("_day").over(everything), F.max("_day").over(everything)
-    measurable = (
-        F.col("_day").between(first + reach, last - reach)
-        & (last - first >= MIN_SEASON_CYCLES * season.days - F.col("step_days"))
-        & (F.col("step_days") <= reach)
-    )
+    possible = (last - first >= MIN_SEASON_CYCLES * season.days - F.col("step_days")) & (F.col("step_days") <= reach)
+    measurable = F.col("_day").between(first + reach, last - reach) & possible
+    # A series that cannot show the season is not cut into phases, and so stays in time order.
+    phase = F.when(possible, season.phase(layout.time))
     swing, effect = F.col("_swing"), F.col("_effect")
     # Sizes are compared, not squares, so that one spike cannot hide a season. Each phase's effect costs
     # one degree of freedom, which its rows share.
@@ -141,8 +146,8 @@ def _with_season(rows: DataFrame, layout: Layout, season: Season) -> DataFrame:
     detected = (unexplained < (1 - MIN_SEASON_STRENGTH) * size) & (size > NOISE * F.max(F.abs("adjusted")).over(whole))
     same_phase = layout.whole("_phase")
     return (
-        rows.withColumns({"_day": F.unix_date(layout.time), "_phase": season.phase(layout.time)})
-        .withColumn("_swing", F.when(measurable, F.col("adjusted") - total / count))
+        rows.withColumn("_day", F.unix_date(layout.time))
+        .withColumns({"_swing": F.when(measurable, F.col("adjusted") - total / count), "_phase": phase})
         .withColumns({"_effect": F.median(swing).over(same_phase), "_peers": F.count(swing).over(same_phase)})
         .withColumn(season.name, F.coalesce(F.when(detected, effect - F.avg(effect).over(whole)), F.lit(0.0)))
         .select(*rows.columns, season.name)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from kilocast.cli import jobs
+from kilocast.operators.arima import decompose
 from kilocast.operators.networks.descent import Recipe
 from kilocast.operators.networks.shards import series_shards
 from kilocast.operators.series import with_position
@@ -79,3 +80,8 @@ def test_a_date_range_reaches_the_scan_and_cuts_the_result(spark, made_up, plan_
         ranged = jobs()[name](spark, made_up, first_day=day, last_day=day)
         assert "GreaterThanOrEqual(ts,2019-03-31 00:00)" in plan_of(ranged)
         assert_rows(ranged, jobs()[name](spark, made_up).where(f"date({time}) = '{day}'").toArrow())
+
+
+def test_only_series_that_need_it_are_cut_into_the_phases_of_a_season(spark, made_up, plan_of):
+    plan = plan_of(decompose(read_daily(spark, made_up), DAILY))
+    assert plan.count("dayofweek(") == plan.count("THEN dayofweek(") > 0
