@@ -1,11 +1,13 @@
 """The jobs that score with or train networks: against brute force where it is exact, else by held-out error."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from kilocast.operators.networks import shards
 from kilocast.operators.networks.per_series import history_per_series
 from kilocast.operators.networks.shared import DivergenceError
 from kilocast.plans import saved, scoring, training
@@ -261,3 +263,10 @@ def test_the_curves_of_saved_networks_are_read_from_the_store(spark, made_up, tm
     assert_rows(report, [curves("rnn_huber", 0), curves("conv_lstm", 0)])
     later = saved.network_history_report(spark, str(tmp_path), model_names=("conv_lstm", "unknown"), first_epoch=2)
     assert_rows(later, [curves("conv_lstm", 2)])
+
+
+def test_the_trials_of_a_search_share_their_examples_and_validation_windows(spark, made_up, monkeypatch):
+    monkeypatch.setattr(shards, "example_runs", runs := Mock(wraps=shards.example_runs))
+    monkeypatch.setattr(training, "labelled_windows", windows := Mock(wraps=training.labelled_windows))
+    trials = training.dense_parameter_search(spark, made_up, epochs=1).collect()
+    assert (len(trials), runs.call_count, windows.call_count) == (4, 2, 1)
