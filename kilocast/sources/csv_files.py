@@ -48,20 +48,22 @@ def read_lines(files: DataFrame, *, single_precision: bool = False) -> DataFrame
     """
     numbered = F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "line")
     lines = files.select(*files.drop("csv_text").columns, numbered).where("line != ''")
-    cells = F.split("line", ",")
-    number = decimal_number(F.get(cells, 1))
+    cells, number = F.col("cells"), F.col("parsed.number")
     parsed = F.struct(
         (F.size(cells) == 2).alias("two_cells"),
         iso_date(F.get(cells, 0)).alias("times"),
-        (finite(number.cast("float").cast("double")) if single_precision else number).alias("values"),
+        decimal_number(F.get(cells, 1)).alias("number"),
     )
+    values = finite(number.cast("float").cast("double")) if single_precision else number
     reason = (
         F.when(~F.col("parsed.two_cells"), "bad_cell_count")
         .when(F.col("parsed.times").isNull(), "bad_date")
-        .when(F.col("parsed.values").isNull() & ~F.col("line").endswith(","), "bad_value")
+        .when(values.isNull() & ~F.col("line").endswith(","), "bad_value")
     )
-    return lines.withColumn("parsed", evaluated_once(parsed)).select(
-        *lines.columns, "parsed.times", "parsed.values", reason.alias("reason")
+    return (
+        lines.withColumn("cells", evaluated_once(F.split("line", ",")))
+        .withColumn("parsed", evaluated_once(parsed))
+        .select(*lines.columns, "parsed.times", values.alias("values"), reason.alias("reason"))
     )
 
 

@@ -10,6 +10,7 @@ from kilocast.operators.arima import decompose
 from kilocast.operators.networks.descent import Recipe
 from kilocast.operators.networks.shards import series_shards
 from kilocast.operators.series import with_position
+from kilocast.sources.csv_files import read_files, read_lines
 from kilocast.sources.series import DAILY, read_daily
 from tests.support import assert_rows
 
@@ -85,3 +86,7 @@ def test_a_date_range_reaches_the_scan_and_cuts_the_result(spark, made_up, plan_
 def test_only_series_that_need_it_are_cut_into_the_phases_of_a_season(spark, made_up, plan_of):
     plan = plan_of(decompose(read_daily(spark, made_up), DAILY))
     assert plan.count("dayofweek(") == plan.count("THEN dayofweek(") > 0
+
+
+def test_a_csv_line_is_split_into_cells_once(spark, made_up, plan_of):
+    assert plan_of(read_lines(read_files(spark, made_up), single_precision=True)).count("split(line") == 1
