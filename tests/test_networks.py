@@ -262,3 +262,8 @@ def test_scoring_keeps_one_step_of_an_lstm_and_is_exact_also_where_gates_saturat
     assert peak_bytes(lambda: scores.extend(score_windows(network.architecture, network.parameters, windows))) < 6e6
     with np.errstate(over="ignore"):
         assert scores == pytest.approx(brute.network_output(network.to_document()["layers"], windows, 200), abs=1e-9)
+
+
+def test_a_recurrent_network_steps_without_copying_its_states():
+    window, units, batch_size = 20, 40, 128
+    assert bytes_of_a_later_step(model.stacked_rnn(window, units), batch_size) < window * units * batch_size * 4 / 2
