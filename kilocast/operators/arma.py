@@ -3,11 +3,13 @@
 Residuals are ``e[t] = z[t] - drift - sum(ar[i] * z[t-i]) - sum(ma[j] * e[t-j])``, and 0 for the first
 ``WARM_UP`` values, so all candidates are scored on the same sample. Their mean square is minimised exactly
 without moving-average terms, and from that solution by damped Gauss-Newton steps with them (conditional
-least squares; Box and Jenkins 1970). Arrays have one series per row, padded with zeros to whole blocks.
+least squares; Box and Jenkins 1970). Arrays have one series per row, padded to whole blocks with zeros at
+the front. Those stay zeros in the recursion, so series of different lengths need no mask.
 """
 
 from collections import defaultdict
-from itertools import batched
+from collections.abc import Sequence
+from itertools import batched, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,13 @@ MIN_RESIDUALS_PER_TERM = 4
 MIN_AIC_GAIN = 0.01
 # Only a guard against a search that never settles. A fit that reaches it is marked as not converged.
 MAX_ITERATIONS = 2_000
-VALUES_PER_STACK = 2**17
+# Many series search together, so that the few that need many steps share the cost of each. A step goes through
+# them in slices that stay in the processor's cache.
+VALUES_PER_STACK, VALUES_PER_SLICE = 2**19, 2**16
 # The residual recursion advances by blocks of this many values, which must be at least its order.
 BLOCK = 16
+# How long after one place in a block another comes, or -1 if it comes before.
+DELAYS = np.maximum(np.arange(BLOCK) - np.arange(BLOCK)[:, None], -1)
 FITS_SCHEMA = (
     "array<struct<p: int, q: int, n: bigint, drift: double, ar: array<double>, ma: array<double>,"
     " variance: double, shocks: array<double>, converged: boolean>>"
@@ -46,55 +52,60 @@ def fit_orders(values: str, with_drift: Column) -> Column:
         for row, (length, drift) in enumerate(zip(series.value_lengths().to_pylist(), drifts.to_pylist())):
             if length <= WARM_UP:
                 fits[row].append(_fit_level(series[row].values.to_numpy(), drift))
-            for p, q in ORDERS:
-                if max(1, (p + q) * MIN_RESIDUALS_PER_TERM) <= length - WARM_UP:
-                    alike[length.bit_length(), p, q, drift].append(row)
-        for (size, *orders), rows in alike.items():
+            else:
+                terms = min(WARM_UP, (length - WARM_UP) // MIN_RESIDUALS_PER_TERM)
+                alike[length.bit_length(), terms, drift].append(row)
+        for (size, terms, drift), rows in alike.items():
             for stack in batched(rows, max(1, VALUES_PER_STACK >> size)):
+                arrays = [series[row].values.to_numpy() for row in stack]
                 with np.errstate(all="ignore"):
-                    for row, fit in zip(stack, fit_stack([series[row].values.to_numpy() for row in stack], *orders)):
-                        fits[row].append(fit)
+                    for p in range(terms + 1):
+                        for row, fit in zip(cycle(stack), fit_stack(arrays, p, range(terms + 1 - p), drift)):
+                            fits[row].append(fit)
         return pa.array(fits, fits_type)
 
     return arma_fits.asNondeterministic()(values, with_drift)
 
 
-def fit_stack(series: list[np.ndarray], p: int, q: int, with_drift: bool) -> list[dict]:
-    """Inside a task: fit the same orders to several series at once, each on its own."""
+def fit_stack(series: list[np.ndarray], p: int, qs: int | Sequence[int], with_drift: bool) -> list[dict]:
+    """Inside a task: fit the same orders to several series at once, each on its own.
+
+    All ``qs`` start from the same autoregression. The fits come by ``q``, then by series.
+    """
     counts = np.array([len(values) - WARM_UP for values in series])
     centres = np.array([values[0] * with_drift for values in series])
-    length = counts.max() + -counts.max() % BLOCK
+    length = counts.max() + WARM_UP + -(counts.max() + WARM_UP) % BLOCK
     z = np.zeros((len(series), length + WARM_UP))
     for row, values, centre in zip(z, series, centres):
-        row[: len(values)] = values - centre
+        row[-len(values) :] = values - centre
     scales = np.abs(z).max(axis=1)
     z /= np.where(scales > 0, scales, 1)[:, None]
 
-    present = np.arange(length) < counts[:, None]
+    # The signals are the regressors and, last, the values that they explain.
+    present = np.arange(length, 0, -1) <= counts[:, None]
     lagged = [z[:, WARM_UP - lag : -lag] for lag in range(1, p + 1)]
-    design = np.stack([present * float(with_drift), *lagged], axis=1) * present[:, None]
-    target = z[:, WARM_UP:]
-    coefficients = np.zeros((len(series), 1 + p + q))
-    coefficients[:, : 1 + p] = (target[:, None] @ np.linalg.pinv(design, rcond=1e-12))[:, 0]
-    residuals = _residuals(coefficients, design, target, present)
-    unsettled = _search(coefficients, residuals, design, target, present) if q else ()
-
-    ar, residuals = coefficients[:, 1 : 1 + p], residuals * scales[:, None]
-    drifts = coefficients[:, 0] * scales + centres * (1 - ar.sum(axis=1))
-    return [
-        {
-            "p": p,
-            "q": q,
-            "n": count,
-            "drift": drifts[row],
-            "ar": ar[row],
-            "ma": coefficients[row, 1 + p :],
-            "variance": residuals[row] @ residuals[row] / count,
-            "shocks": residuals[row, :count][::-1][:q].tolist(),
-            "converged": row not in unsettled,
+    signals = np.stack([present * float(with_drift), *lagged, z[:, WARM_UP:]], axis=1)
+    signals *= present[:, None]
+    slices = _slices(len(series), length)
+    start = np.vstack([(signals[own, -1:] @ np.linalg.pinv(signals[own, :-1], rcond=1e-12))[:, 0] for own in slices])
+
+    fits = []
+    for q in np.atleast_1d(qs).tolist():
+        coefficients = np.pad(start, ((0, 0), (0, q)))
+        unsettled = set(_search(coefficients, signals, counts).tolist()) if q else ()
+        residuals = np.vstack([_residuals(coefficients[own], signals[own]) * scales[own, None] for own in slices])
+        ar = coefficients[:, 1 : 1 + p]
+        columns = {
+            "n": counts,
+            "drift": coefficients[:, 0] * scales + centres * (1 - ar.sum(axis=1)),
+            "ar": ar,
+            "ma": coefficients[:, 1 + p :],
+            "variance": np.vecdot(residuals, residuals) / counts,
+            "shocks": residuals[:, ::-1][:, :q],
         }
-        for row, count in enumerate(counts)
-    ]
+        for row, fit in enumerate(zip(*(column.tolist() for column in columns.values()))):
+            fits.append({"p": p, "q": q, **dict(zip(columns, fit)), "converged": row not in unsettled})
+    return fits
 
 
 def _fit_level(values: np.ndarray, with_drift: bool) -> dict:
@@ -104,91 +115,111 @@ def _fit_level(values: np.ndarray, with_drift: bool) -> dict:
     return {"p": 0, "q": 0, "ar": [], "ma": [], "shocks": [], **fit}
 
 
-def _search(
-    coefficients: np.ndarray, residuals: np.ndarray, design: np.ndarray, target: np.ndarray, present: np.ndarray
-) -> np.ndarray:
-    """Improve ``coefficients`` and ``residuals`` in place, and return the series that have not converged.
+def _slices(count: int, length: int) -> list[slice]:
+    size = max(1, VALUES_PER_SLICE // length)
+    return [slice(first, first + size) for first in range(0, count, size)]
+
+
+def _search(coefficients: np.ndarray, signals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Improve ``coefficients`` in place, and return the series that have not converged.
 
     Only better, invertible models are accepted.
     """
-    linear, width = design.shape[1], coefficients.shape[1]
-    damping, counts, squares = np.full(len(target), 1e-2), present.sum(axis=1), np.vecdot(residuals, residuals)
-    products = np.empty((len(target), width, width + 1))
-    live = moved = np.arange(len(target))
+    (count, width), linear, length = coefficients.shape, signals.shape[1] - 1, signals.shape[2]
+    damping, squares, products = np.full(count, 1e-2), np.empty(count), np.empty((count, width, width + 1))
+    for own in _slices(count, length):
+        # The search starts without moving-average terms, where there is nothing to filter.
+        unfiltered = signals[own].copy()
+        unfiltered[:, -1] = residuals = _residuals(coefficients[own, :linear], unfiltered)
+        squares[own] = np.vecdot(residuals, residuals)
+        products[own] = _slope_products(unfiltered, residuals, width - linear)
+    live = np.arange(count)
     for _ in range(MAX_ITERATIONS):
-        if len(moved):
-            ma = coefficients[moved, linear:]
-            products[moved] = _slope_products(ma, design[moved], residuals[moved], present[moved])
         curvature, pull = products[live, :, :-1], products[live, :, -1:]
         curvature += np.eye(width) * (damping[live, None, None] * curvature + 1e-12)
         trial = coefficients[live] + np.linalg.solve(curvature, pull)[..., 0]
-        tried = _residuals(trial, design[live], target[live], present[live])
-        before, after = squares[live], np.vecdot(tried, tried)
-        gain = counts[live] * np.log(before / after)
-        better = (gain > 0) & _invertible(trial[:, linear:])
-        taken = live[better]
-        coefficients[taken], residuals[taken], squares[taken] = trial[better], tried[better], after[better]
+        before, after, gain = squares[live], np.empty(len(live)), np.empty(len(live))
+        better = _invertible(trial[:, linear:])
+        for own in _slices(len(live), length):
+            rows = live[own]
+            tried = _residuals(trial[own], signals[rows])
+            after[own] = np.vecdot(tried, tried)
+            gain[own] = counts[rows] * np.log(before[own] / after[own])
+            if (moved := better[own] & (gain[own] >= MIN_AIC_GAIN)).any():
+                unfiltered = signals[rows[moved]]
+                unfiltered[:, -1] = residuals = tried[moved]
+                filtered = _invert_ma(unfiltered, trial[own][moved, linear:])
+                products[rows[moved]] = _slope_products(filtered, residuals, width - linear)
+        better &= gain > 0
+        coefficients[live[better]], squares[live[better]] = trial[better], after[better]
         damping[live] *= np.where(better, 0.3, 5.0)
-        going = np.isfinite(np.log(before)) & ~(np.abs(gain) < MIN_AIC_GAIN)
-        live, moved = live[going], live[going & better]
+        live = live[np.isfinite(np.log(before)) & ~(np.abs(gain) < MIN_AIC_GAIN)]
         if not len(live):
             break
     return live
 
 
-def _slope_products(ma: np.ndarray, design: np.ndarray, residuals: np.ndarray, present: np.ndarray) -> np.ndarray:
+def _slope_products(filtered: np.ndarray, residuals: np.ndarray, q: int) -> np.ndarray:
     """The products of the residuals' slopes by each coefficient with each other and, last, with the residuals.
 
-    The slopes by the moving-average terms are one signal at different lags, so that is filtered only once.
+    The slopes are the ``filtered`` regressors and, for the moving-average terms, lags of the filtered residuals.
     """
-    linear, q = design.shape[1], ma.shape[1]
-    filtered = _invert_ma(np.concatenate([design, residuals[:, None]], axis=1), ma)
-    rows = np.zeros((len(ma), linear + q + 1, residuals.shape[1]))
-    weights = present.astype(np.float64)
-    np.multiply(filtered[:, :linear], weights[:, None], rows[:, :linear])
-    for lag in range(1, q + 1):
-        np.multiply(filtered[:, linear, :-lag], weights[:, lag:], rows[:, linear + lag - 1, lag:])
-    rows[:, -1] = residuals
-    return rows[:, :-1] @ rows.mT
+    count, linear = len(filtered), filtered.shape[1] - 1
+    regressors, residuals = filtered[:, :-1, q:], residuals[:, None, q:]
+    lags = sliding_window_view(filtered[:, -1, :-1], residuals.shape[2], axis=1)[:, ::-1]
+    products = np.empty((count, linear + q, linear + q + 1))
+    products[:, :linear, :linear] = np.vecdot(regressors[:, :, None], regressors[:, None])
+    products[:, :linear, linear:-1] = mixed = np.vecdot(regressors[:, :, None], lags[:, None])
+    products[:, linear:, :linear] = mixed.mT
+    products[:, linear:, linear:-1] = np.vecdot(lags[:, :, None], lags[:, None])
+    products[:, :linear, -1], products[:, linear:, -1] = np.vecdot(regressors, residuals), np.vecdot(lags, residuals)
+    return products
 
 
-def _residuals(coefficients: np.ndarray, design: np.ndarray, target: np.ndarray, present: np.ndarray) -> np.ndarray:
-    linear = design.shape[1]
-    unexplained = target[:, None] - coefficients[:, None, :linear] @ design
-    return np.where(present, _invert_ma(unexplained, coefficients[:, linear:])[:, 0], 0.0)
+def _residuals(coefficients: np.ndarray, signals: np.ndarray) -> np.ndarray:
+    linear = signals.shape[1] - 1
+    weights = np.ones((len(signals), 1, linear + 1))
+    weights[:, 0, :-1] = -coefficients[:, :linear]
+    return _invert_ma(weights @ signals, coefficients[:, linear:])[:, 0]
 
 
 def _invert_ma(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """Solve ``y[t] = signal[t] - sum(ma[j] * y[t-j])`` for arrays of (series, signals, time).
 
-    One matrix product solves every block as if nothing came before it. What the blocks' last values hand on is
-    then carried over 1, 2, 4 and more blocks (a prefix scan), so the calls grow with the logarithm of the length.
+    One matrix product solves every block as if nothing came before it, and another adds what the last values of
+    the block before hand on. The small arrays in between have the series last, so one call serves them all.
     """
     count, q = ma.shape
     if not q:
         return signals
-    response, feedback = np.zeros((count, 2 * BLOCK - 1)), -ma[:, ::-1]
-    response[:, BLOCK - 1] = 1
-    for t in range(BLOCK, 2 * BLOCK - 1):
-        np.vecdot(response[:, t - q : t], feedback, out=response[:, t])
-    within = np.ascontiguousarray(sliding_window_view(response, BLOCK, axis=1)[:, ::-1])
-    pushes = np.zeros((count, q, q))
-    for t in range(q):
-        pushes[:, t:, t] = feedback[:, : q - t]
-    handed_on = pushes @ within[:, :q]
-
-    y = (signals.reshape(count, -1, BLOCK) @ within).reshape(*signals.shape[:2], -1, BLOCK)
-    # Blocks come before signals here, so that one product per series moves all its signals ahead.
-    starts = np.zeros((count, y.shape[2], y.shape[1], q))
-    starts[:, 1:] = y[:, :, :-1, -q:].swapaxes(1, 2)
-    scan, across, stride = starts.reshape(count, -1, q), handed_on[..., -q:], y.shape[1]
-    while stride < scan.shape[1]:
-        scan[:, stride:] += scan[:, :-stride] @ across if q > 1 else scan[:, :-stride] * across
-        across, stride = across @ across, 2 * stride
-    y += (starts.swapaxes(1, 2).reshape(count, -1, q) @ handed_on).reshape(y.shape)
+    # How a block goes on from each of the q values before it. The last one's path is the response to an impulse.
+    paths, feedback = np.empty((q + BLOCK, q, count)), np.ascontiguousarray(-ma.T[::-1])
+    paths[:q] = np.eye(q)[..., None]
+    for t in range(BLOCK):
+        np.einsum("jis,js->is", paths[t : t + q], feedback, out=paths[t + q])
+    response = np.zeros((count, BLOCK + 1))
+    response[:, :-1] = paths[q - 1 : -1, -1].T
+    y = signals.reshape(count, -1, BLOCK) @ response.take(DELAYS, axis=1)
+
+    starts = np.zeros((q, signals.shape[2] // BLOCK, signals.shape[1], count))
+    starts[:, 1:] = y.reshape(*signals.shape[:2], -1, BLOCK)[:, :, :-1, -q:].T
+    _carry(starts[:, 1:], paths[-q:])
+    y += np.ascontiguousarray(starts.transpose(3, 0, 2, 1)).reshape(count, q, -1).mT @ np.ascontiguousarray(paths[q:].T)
     return y.reshape(signals.shape)
 
 
+def _carry(ends: np.ndarray, across: np.ndarray) -> None:
+    """Add to the ``ends`` of each block, on the second axis, what reaches them from all earlier blocks.
+
+    Pairs of blocks are merged again and again (a prefix scan), so the calls grow with the logarithm of the length.
+    """
+    if ends.shape[1] < 2:
+        return
+    ends[:, 1::2] += np.einsum("ijs,jbks->ibks", across, ends[:, :-1:2])
+    _carry(ends[:, 1::2], np.einsum("ijs,jks->iks", across, across))
+    ends[:, 2::2] += np.einsum("ijs,jbks->ibks", across, ends[:, 1:-1:2])
+
+
 def _invertible(ma: np.ndarray) -> np.ndarray:
     """Whether the residual recursion forgets its start: all reflection coefficients are below 1 in size."""
     stable = np.ones(len(ma), dtype=bool)

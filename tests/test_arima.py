@@ -270,3 +270,20 @@ def test_series_are_spread_evenly_over_the_cores(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr("kilocast.operators.series.task_count", lambda rows: 3 * cores - 1)
     assert spread_series(spark.range(100).toDF("zone_id"), DAILY).rdd.getNumPartitions() == 2 * cores
+
+
+def test_all_moving_average_orders_start_from_one_autoregression(monkeypatch):
+    series = [simulate_arma(seed, [0.5], [0.4], length) for seed, length in enumerate([300, 411])]
+    apart = [fit for q in range(4) for fit in fit_stack(series, 2, q, True)]
+    solved, pinv = [], np.linalg.pinv
+    monkeypatch.setattr(np.linalg, "pinv", lambda design, rcond: solved.append(len(design)) or pinv(design, rcond))
+    assert fit_stack(series, 2, range(4), True) == apart and solved == [2]
+
+
+def test_a_large_stack_is_filtered_in_slices_with_the_same_fits(monkeypatch):
+    series = [simulate_arma(seed, [0.5], [0.4], 1000 - seed) for seed in range(7)]
+    few = [np.hstack(list(fit.values())) for fit in fit_stack(series, 1, 2, True)]
+    sizes, invert = [], arma._invert_ma
+    monkeypatch.setattr(arma, "_invert_ma", lambda signals, ma: sizes.append(signals[:, 0].size) or invert(signals, ma))
+    many = [np.hstack(list(fit.values())) for fit in fit_stack(series * 30, 1, 2, True)]
+    assert np.array(many) == pytest.approx(np.array(few * 30), abs=1e-8) and max(sizes) <= 2**16
