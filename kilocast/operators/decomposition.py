@@ -1,14 +1,17 @@
-"""Splitting series of dates into trend, seasons, spikes and level shifts, with window functions.
+"""Splitting series of dates into trend, seasons, spikes and level shifts.
 
-All windows share the partitioning by series, so a whole decomposition needs one shuffle. Centred windows
+All steps share the partitioning by series, so a whole decomposition needs one shuffle. Centred windows
 read later rows: the components explain a history and must not be used as forecasting features.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from kilocast.operators.series import Layout
 
@@ -71,16 +74,29 @@ def model_components(grid: DataFrame, layout: Layout, seasons: Sequence[Season]
     They are one column per season, which is 0 throughout a series where the season is not detected, then
     ``spike``, ``level_shift``, a smooth ``trend`` and the ``remainder``. The last two make up ``adjusted``,
     the series for ARIMA to model.
+
+    Each step needs a median or total of the one before. As windows they would copy every row a dozen times, so
+    a series, which the calendar bounds, goes through them all in one aggregate.
     """
-    rows = grid.withColumn("adjusted", F.col(layout.value))
-    for season in seasons:
-        rows = _split_off(_with_season(rows, layout, season), season.name)
-    step = F.abs(F.col("adjusted") - F.lag("adjusted").over(layout.ordered()))
-    rows = rows.withColumn("_step", step).withColumn("_typical_step", F.median("_step").over(layout.whole()))
-    rows = _split_off(_with_spikes(rows, layout), "spike")
-    rows = _split_off(_with_level_shifts(rows, layout), "level_shift").drop("_step", "_typical_step")
-    trend = F.avg("adjusted").over(layout.ordered().rowsBetween(-(NEIGHBOURHOOD // 2), NEIGHBOURHOOD // 2))
-    return rows.withColumn("trend", trend).withColumn("remainder", F.col("adjusted") - F.col("trend"))
+    carried = grid.drop(*layout.keys).schema.toNullable()
+    added = ["adjusted", *(season.name for season in seasons), "spike", "level_shift", "trend", "remainder"]
+    types = {field.name: field.dataType for field in carried} | dict.fromkeys(added, DoubleType())
+    # Some versions of Arrow sort the fields that they infer by name.
+    names, returned, time, value = carried.names, sorted(types), layout.time, layout.value
+
+    @F.arrow_udf(StructType([StructField(name, ArrayType(types[name])) for name in returned]))
+    def components(*columns: pa.Array) -> dict:
+        own = dict(zip(names, map(_unwrapped, columns)))
+        order = np.argsort(own[time], kind="stable")
+        phases = zip(seasons, (phase.to_numpy(zero_copy_only=False)[order] for phase in columns[len(names) :]))
+        parts = _split(own[time][order], own[value][order].astype(np.float64), own["step_days"][0], dict(phases))
+        places = np.argsort(order, kind="stable")
+        return {name: parts[name][places] if name in parts else own[name] for name in returned}
+
+    # A series whose step is too long to show a season needs no phases.
+    phases = (F.when(F.col("step_days") <= season.days // 2, season.phase(time)) for season in seasons)
+    series = grid.groupBy(*layout.keys).agg(components(*names, *phases).alias("_arrays"))
+    return series.select(*layout.keys, F.inline(F.arrays_zip(*(F.col("_arrays")[name].alias(name) for name in types))))
 
 
 def with_off_grid_rows(components: DataFrame, layout: Layout, seasons: Sequence[Season] = SEASONS) -> DataFrame:
@@ -101,14 +117,16 @@ def with_off_grid_rows(components: DataFrame, layout: Layout, seasons: Sequence[
     carried = ("trend", "level_shift")
     borrowed = {name: F.nvl(F.last(of_grid(name), ignorenulls=True).over(layout.ordered()), name) for name in carried}
     everything = layout.ordered().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows, strays = rows.withColumns({**borrowed, "_strays": ~F.min("on_grid").over(everything)}), F.col("_strays")
-    # Only a series with such observations is sorted by phase.
-    effects = {}
+    # Only a series with such observations lists its effects by phase.
+    listed, effects = {}, {}
     for season in seasons:
-        effect = F.max(of_grid(season.name)).over(layout.whole(F.when(strays, season.phase(time))))
-        effects[season.name] = F.when(strays, F.nvl(effect, F.lit(0.0))).otherwise(F.col(season.name))
+        phase, name = F.when(F.col("any_off_grid"), season.phase(time)), f"_{season.name}_effects"
+        entry = F.when(F.col("on_grid") & F.col("any_off_grid"), F.struct(phase, season.name))
+        listed[name] = F.collect_set(entry).over(everything)
+        effect = F.try_element_at(F.map_from_entries(name), phase)
+        effects[season.name] = of_grid(season.name).otherwise(F.coalesce(effect, F.lit(0.0)))
     left = F.col(layout.value) - F.expr(" + ".join([*borrowed, *effects]))
-    rows = rows.withColumns(effects).drop("_strays")
+    rows = rows.withColumns(borrowed | listed).withColumns(effects).drop("any_off_grid", *listed)
     return rows.withColumns(
         {
             "observed": of_grid("observed").otherwise(True),
@@ -119,81 +137,98 @@ def with_off_grid_rows(components: DataFrame, layout: Layout, seasons: Sequence[
     )
 
 
-def _split_off(rows: DataFrame, component: str) -> DataFrame:
-    return rows.withColumn("adjusted", F.col("adjusted") - F.col(component))
-
-
-def _with_season(rows: DataFrame, layout: Layout, season: Season) -> DataFrame:
-    """Add the season's median effect per phase, where the series is long enough and the effects are clear."""
-    reach, whole = season.days // 2, layout.whole()
-    by_day = whole.orderBy("_day")
+def _unwrapped(column: pa.Array) -> np.ndarray | list:
+    """A column as an aggregate can return it cheaply: an Arrow scalar would be rebuilt value by value."""
+    if column.null_count or not pa.types.is_primitive(column.type):
+        return column.to_pylist()
+    return (column.view(pa.int32()) if pa.types.is_date32(column.type) else column).to_numpy(zero_copy_only=False)
+
+
+def _split(days: np.ndarray, values: np.ndarray, step: int, phases: dict[Season, np.ndarray]) -> dict[str, np.ndarray]:
+    """Inside a task: the components of one series in time order."""
+    parts, adjusted = {}, values
+    with np.errstate(all="ignore"):
+        for season, phase in phases.items():
+            parts[season.name] = _season(days, adjusted, step, season, phase)
+            adjusted = adjusted - parts[season.name]
+        typical_step = _median(np.abs(np.diff(adjusted))) if len(adjusted) > 1 else 0.0
+        for name, find in (("spike", _spikes), ("level_shift", _level_shifts)):
+            parts[name] = find(adjusted, typical_step)
+            adjusted = adjusted - parts[name]
+        reach, places = NEIGHBOURHOOD // 2, np.arange(len(adjusted))
+        trend = sum(_around(adjusted, reach)) / (np.minimum(places, reach) + 1 + np.minimum(places[::-1], reach))
+        return {**parts, "adjusted": adjusted, "trend": trend, "remainder": adjusted - trend}
+
+
+def _season(days: np.ndarray, values: np.ndarray, step: int, season: Season, phase: np.ndarray) -> np.ndarray:
+    """The season's median effect per phase, where the series is long enough and the effects are clear."""
+    reach, nothing = season.days // 2, np.zeros(len(values))
+    if step > reach or days[-1] - days[0] < MIN_SEASON_CYCLES * season.days - step:
+        return nothing
     # The centred mean is the difference of two running totals, so a long cycle costs no more than a short.
-    through, before = (by_day.rangeBetween(Window.unboundedPreceding, end) for end in (reach, -reach - 1))
-    total = F.sum("adjusted").over(through) - F.coalesce(F.sum("adjusted").over(before), F.lit(0.0))
-    count = F.count("adjusted").over(through) - F.count("adjusted").over(before)
-    everything = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first, last = F.min("_day").over(everything), F.max("_day").over(everything)
-    possible = (last - first >= MIN_SEASON_CYCLES * season.days - F.col("step_days")) & (F.col("step_days") <= reach)
-    measurable = F.col("_day").between(first + reach, last - reach) & possible
-    # A series that cannot show the season is not cut into phases, and so stays in time order.
-    phase = F.when(possible, season.phase(layout.time))
-    swing, effect = F.col("_swing"), F.col("_effect")
+    measurable, totals = (days >= days[0] + reach) & (days <= days[-1] - reach), np.append(0.0, values.cumsum())
+    first, end = (days.searchsorted(days[measurable] + offset) for offset in (-reach, reach + 1))
+    swing = values[measurable] - (totals[end] - totals[first]) / (end - first)
+    _, phase, rows = np.unique(phase, return_inverse=True, return_counts=True)
+    peers, ranked = np.bincount(phase[measurable], minlength=len(rows)), swing[np.lexsort((swing, phase[measurable]))]
+    seen, effects = peers > 0, np.zeros(len(rows))
+    twice_middle = (2 * peers.cumsum() - peers - 1)[seen]
+    effects[seen] = ranked[twice_middle // 2] / 2 + ranked[(twice_middle + 1) // 2] / 2
     # Sizes are compared, not squares, so that one spike cannot hide a season. Each phase's effect costs
-    # one degree of freedom, which its rows share.
-    freedom = F.sum(F.when(swing.isNotNull(), 1 - 1 / F.col("_peers"))).over(whole)
-    unexplained = F.try_divide(F.sum(F.abs(swing - effect)).over(whole), freedom)
-    size = F.avg(F.abs(swing)).over(whole)
-    detected = (unexplained < (1 - MIN_SEASON_STRENGTH) * size) & (size > NOISE * F.max(F.abs("adjusted")).over(whole))
-    same_phase = layout.whole("_phase")
-    return (
-        rows.withColumn("_day", F.unix_date(layout.time))
-        .withColumns({"_swing": F.when(measurable, F.col("adjusted") - total / count), "_phase": phase})
-        .withColumns({"_effect": F.median(swing).over(same_phase), "_peers": F.count(swing).over(same_phase)})
-        .withColumn(season.name, F.coalesce(F.when(detected, effect - F.avg(effect).over(whole)), F.lit(0.0)))
-        .select(*rows.columns, season.name)
-    )
+    # one degree of freedom.
+    unexplained = np.abs(swing - effects[phase[measurable]]).sum() / (len(swing) - seen.sum())
+    size = np.abs(swing).mean()
+    if not (unexplained < (1 - MIN_SEASON_STRENGTH) * size and size > NOISE * np.abs(values).max()):
+        return nothing
+    return np.where(seen, effects - effects.repeat(rows).cumsum()[-1] / rows[seen].sum(), 0.0)[phase]
 
 
-def _with_spikes(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``spike``: a value's distance from the median around it, where that is exceptional.
+def _spikes(values: np.ndarray, typical_step: float) -> np.ndarray:
+    """Each value's distance from the median around it, where that is exceptional.
 
     Near the ends the neighbourhood shrinks evenly, so a fresh change of level is not taken for a spike.
     """
-    reach, ordered = NEIGHBOURHOOD // 2, layout.ordered()
-    near = {
-        "_near": F.collect_list("adjusted").over(ordered.rowsBetween(-reach, reach)),
-        "_earlier": F.least(F.row_number().over(ordered) - 1, F.lit(reach)),
-    }
-    side = F.least("_earlier", F.size("_near") - F.col("_earlier") - 1)
-    median = F.get(F.sort_array(F.slice("_near", F.col("_earlier") - side + 1, 2 * side + 1)), side)
-    return (
-        rows.withColumns(near)
-        .withColumn("_distance", F.col("adjusted") - median)
-        .select(*rows.columns, _if_exceptional(F.col("_distance"), SPIKE_THRESHOLD).alias("spike"))
-    )
+    reach = NEIGHBOURHOOD // 2
+    medians = np.sort(np.column_stack(_around(values, reach)))[:, reach]
+    for side in range(min(reach, (len(values) + 1) // 2)):
+        medians[side], medians[-1 - side] = _median(values[: 2 * side + 1]), _median(values[-1 - 2 * side :])
+    return _if_exceptional(values - medians, values, SPIKE_THRESHOLD * typical_step)
 
 
-def _with_level_shifts(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``level_shift``: the running total of lasting jumps.
+def _level_shifts(values: np.ndarray, typical_step: float) -> np.ndarray:
+    """The running total of lasting jumps.
 
     A jump lies where the means before and after a row differ most, and differ exceptionally even allowing
     for the series' usual drift.
     """
-    ordered = layout.ordered()
-    before, after = ordered.rowsBetween(-NEIGHBOURHOOD, -1), ordered.rowsBetween(0, NEIGHBOURHOOD - 1)
-    ends = F.lag("adjusted", NEIGHBOURHOOD).over(ordered) + F.lead("adjusted", NEIGHBOURHOOD - 1).over(ordered)
-    change = F.when(ends.isNotNull(), F.avg("adjusted").over(after) - F.avg("adjusted").over(before))
-    size = F.abs("_jump")
-    peak = (size > F.max(size).over(before)) & (size >= F.max(size).over(after))
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("_change", change)
-        .withColumn("_jump", F.coalesce(F.col("_change") - F.median("_change").over(layout.whole()), F.lit(0.0)))
-        .withColumn("_shift", F.when(peak, _if_exceptional(F.col("_jump"), SHIFT_THRESHOLD)).otherwise(0.0))
-        .select(*rows.columns, F.sum("_shift").over(so_far).alias("level_shift"))
-    )
+    jumps = np.zeros(len(values))
+    if len(values) < 2 * NEIGHBOURHOOD:
+        return jumps
+    before, after = slice(NEIGHBOURHOOD), slice(NEIGHBOURHOOD, -1)
+    near, inner = _around(values, NEIGHBOURHOOD), slice(NEIGHBOURHOOD, 1 - NEIGHBOURHOOD)
+    changes = (sum(near[after]) / NEIGHBOURHOOD - sum(near[before]) / NEIGHBOURHOOD)[inner]
+    jumps[inner] = changes - _median(changes)
+    size = np.abs(jumps)
+    sizes = np.array(_around(size, NEIGHBOURHOOD))
+    peak = _exceeds(size, sizes[before].max(axis=0)) & ~_exceeds(sizes[after].max(axis=0), size)
+    return np.where(peak, _if_exceptional(jumps, values, SHIFT_THRESHOLD * typical_step), 0.0).cumsum()
+
+
+def _if_exceptional(distances: np.ndarray, values: np.ndarray, limit: float) -> np.ndarray:
+    return np.where(_exceeds(np.abs(distances), np.maximum(limit, NOISE * np.abs(values))), distances, 0.0)
+
+
+def _around(values: np.ndarray, reach: int) -> list[np.ndarray]:
+    """The values from ``reach`` rows before each row to as many after it, with zeros beyond the ends."""
+    padded = np.concatenate([np.zeros(reach), values, np.zeros(reach)])
+    return [padded[first : first + len(values)] for first in range(2 * reach + 1)]
+
+
+def _median(values: np.ndarray) -> float:
+    ranked = np.sort(values)
+    return ranked[(len(ranked) - 1) // 2] / 2 + ranked[len(ranked) // 2] / 2
 
 
-def _if_exceptional(distance: Column, threshold: float) -> Column:
-    limit = F.greatest(threshold * F.col("_typical_step"), NOISE * F.abs("adjusted"))
-    return F.when(F.abs(distance) > limit, distance).otherwise(0.0)
+def _exceeds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left > right`` as in SQL, where NaN is the greatest number."""
+    return ~(left <= right) & ~np.isnan(right)

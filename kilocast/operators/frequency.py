@@ -32,8 +32,8 @@ def regular_grid(rows: DataFrame, layout: Layout, *, through_most: bool = False)
     The grid passes through the first date or, with ``through_most``, through as many dates as it can (on a tie,
     the latest). Gives ``step_days``, the series' count of ``observations``, ``observed`` and the value, which is
     interpolated between the nearest observations, on the grid or not, where it was not observed. The first row
-    of a series lists the times and values that lie ``off_grid``. Each observation emits the grid dates up to the
-    next one, so no calendar table is joined.
+    of a series lists the times and values that lie ``off_grid``, and all its rows say if there is ``any_off_grid``.
+    Each observation emits the grid dates up to the next one, so no calendar table is joined.
     """
     time, value, whole = F.col(layout.time), F.col(layout.value), layout.whole()
     step, day = F.coalesce(F.mode("_gap", deterministic=True).over(whole), F.lit(1)), F.unix_date(time)
@@ -58,5 +58,6 @@ def regular_grid(rows: DataFrame, layout: Layout, *, through_most: bool = False)
             (ahead == 0).alias("observed"),
             F.when(ahead == 0, value).otherwise(value + F.col("_rise") * ahead / F.col("_gap")).alias(layout.value),
             F.when(day + ahead == F.col("_opening"), F.col("_strays")).alias("off_grid"),
+            (F.size("_strays") > 0).alias("any_off_grid"),
         )
     )
