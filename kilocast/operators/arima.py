@@ -16,8 +16,8 @@ from kilocast.functions.vectors import dot, total
 from kilocast.operators.arma import ORDERS, WARM_UP, fit_orders
 from kilocast.operators.decomposition import SEASONS, Season, model_components, with_off_grid_rows
 from kilocast.operators.frequency import regular_grid
-from kilocast.operators.series import Layout, in_order, last_values, spread_series
-from kilocast.operators.stationarity import with_differences, with_differencing_order
+from kilocast.operators.series import Layout, in_order, spread_series
+from kilocast.operators.stationarity import differences, with_differences, with_differencing_order
 from kilocast.operators.windows import labelled_windows
 
 MAX_ORDER = WARM_UP
@@ -63,27 +63,25 @@ def fit_automatic(components: DataFrame, layout: Layout, seasons: Sequence[Seaso
     ``step_days``, final ``level_shift``, the effects of each season by phase, and all ``candidates``. Series
     with fewer than 30 observations get none.
     """
-    keys, time = layout.keys, layout.time
+    time, on_grid = layout.time, F.col("on_grid")
     last = F.max(F.struct(F.col(time).alias("last_date"), F.col(layout.value).alias("last_value")))
-    long_enough = components.where(F.col("observations") >= MIN_OBSERVATIONS)
-    grid = long_enough.withColumn("_last", last.over(layout.whole())).where("on_grid")
-    tested = with_differencing_order(grid, layout.of("adjusted"))
-    bend = F.col("change") - F.lag("change").over(layout.ordered())
-    differenced = F.get(F.array("adjusted", "change", bend), F.col("d"))
-    effects = (F.collect_set(F.struct(season.phase(time), season.name)) for season in seasons)
-    series = (
-        tested.withColumn("_z", differenced)
-        .groupBy(*keys)
+    effects = (F.collect_set(F.when(on_grid, F.struct(season.phase(time), season.name))) for season in seasons)
+    gathered = (
+        components.where(F.col("observations") >= MIN_OBSERVATIONS)
+        .groupBy(*layout.keys)
         .agg(
-            in_order(time, "_z").alias("_values"),
-            *(F.first("_last")[name].alias(name) for name in ("last_date", "last_value")),
+            in_order(time, F.when(on_grid, F.col("adjusted"))).alias("_levels"),
+            *(last[name].alias(name) for name in ("last_date", "last_value")),
             F.first("step_days").alias("step_days"),
-            F.max_by("level_shift", time).alias("level_shift"),
+            F.max_by("level_shift", F.when(on_grid, F.col(time))).alias("level_shift"),
             *(F.map_from_entries(entries).alias(season.name) for season, entries in zip(seasons, effects)),
-            last_values("adjusted", MAX_ORDER + MAX_DIFFERENCES).alias("recent"),
-            F.first("d").alias("d"),
         )
+        .withColumn("recent", F.slice(F.reverse("_levels"), 1, MAX_ORDER + MAX_DIFFERENCES))
     )
+    d = F.col("d")
+    differenced = F.when(d == 0, F.col("_levels")).when(d == 1, F.col("changes")).otherwise(differences("changes"))
+    tested = with_differencing_order(gathered, "_levels")
+    series = tested.select(*gathered.columns, "d", differenced.alias("_values")).drop("_levels")
     summaries = F.transform("fits", lambda fit: fit.dropFields("drift", "ar", "ma", "shocks"))
     return (
         with_candidates(series, "_values", F.col("d") < MAX_DIFFERENCES)

@@ -1,8 +1,9 @@
 """Choosing how often to difference a series, by the KPSS test (Kwiatkowski et al. 1992)."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilocast.functions.vectors import total
 from kilocast.operators.series import Layout, with_window_columns
 
 # The 5% critical value of the test for a stationary level.
@@ -17,19 +18,22 @@ def with_differences(rows: DataFrame, layout: Layout) -> DataFrame:
     return with_window_columns(rows, layout, lambda window: {"change": value - F.lag(value).over(window)}, before=1)
 
 
-def with_differencing_order(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add :func:`with_differences` and, equal throughout a series, ``kpss_level``, ``kpss_diff`` and ``d``.
+def differences(values: str) -> Column:
+    """The first differences of an array, which are one fewer."""
+    count = F.greatest(F.size(values) - 1, F.lit(0))
+    return F.zip_with(F.slice(values, 2, count), F.slice(values, 1, count), lambda later, earlier: later - earlier)
 
-    ``d`` is the fewest differences, at most 2, after which the test no longer rejects stationarity.
+
+def with_differencing_order(series: DataFrame, values: str) -> DataFrame:
+    """Add to each row's array of ``values`` their ``changes``, ``kpss_level``, ``kpss_diff`` and ``d``.
+
+    ``d`` is the fewest differences, at most 2, after which the test no longer rejects stationarity. The values
+    of one series are bounded by the calendar.
     """
-    rows = with_differences(rows, layout)
-    kept = [*rows.columns, "kpss_level", "kpss_diff"]
-    # Both statistics advance together, so that they share each step's window.
-    steps = zip(_kpss_steps(layout, layout.value, "kpss_level"), _kpss_steps(layout, "change", "kpss_diff"))
-    for level, change in steps:
-        rows = rows.withColumns(level | change)
+    level = F.greatest(F.abs(F.array_min(values)), F.abs(F.array_max(values)))
+    statistics = {"kpss_level": _kpss(F.col(values), level), "kpss_diff": _kpss(F.col("changes"), level)}
     order = F.when(F.col("kpss_level") <= KPSS_LIMIT, 0).when(F.col("kpss_diff") <= KPSS_LIMIT, 1).otherwise(2)
-    return rows.select(*kept, order.alias("d"))
+    return series.withColumn("changes", differences(values)).withColumns(statistics).withColumn("d", order)
 
 
 def varies(low: Column, high: Column, level: Column) -> Column:
@@ -37,25 +41,30 @@ def varies(low: Column, high: Column, level: Column) -> Column:
     return high - low > NOISE * level
 
 
-def _kpss_steps(layout: Layout, column: str, name: str) -> list[dict[str, Column]]:
-    """Columns to add in turn, ending in the statistic of a column's non-null values; 0 if they are constant.
+def _kpss(values: Column, level: Column) -> Column:
+    """The statistic of an array; 0 if it is constant.
 
     With S the running sum of deviations, the Bartlett-weighted long-run variance over ``span - 1`` lags
     equals ``sum((S[t] - S[t - span])^2) / (m * span)``, S being 0 outside the series. That needs a single
-    lag, though one that differs by series: it is the previous row among those ``span`` apart.
+    pass, with a second running sum that follows ``span`` values behind.
     """
-    m, mean, changing, running, stride, energy = (
-        f"_{name}_{part}" for part in ("m", "mean", "changing", "running", "stride", "energy")
+    m, zero = F.size(values), F.lit(0.0)
+    span = (F.floor(3 * F.sqrt(m) / 13) + 1).cast("int")
+    deviations = F.zip_with(values, F.array_repeat(F.try_divide(total(values), m), m), lambda value, mean: value - mean)
+    # The leading array ends first, and its sum is null from there on.
+    pairs = F.arrays_zip(
+        deviations.alias("leading"), F.concat(F.array_repeat(zero, span), deviations, F.array(zero)).alias("following")
     )
-    whole, apart = layout.whole(), layout.ordered(stride)
-    so_far = layout.ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    extremes = (aggregate.over(whole) for aggregate in (F.min(column), F.max(column), F.max(F.abs(layout.value))))
-    span, square = F.floor(3 * F.sqrt(m) / 13) + 1, F.col(running) ** 2
-    step = F.col(running) - F.coalesce(F.lag(running).over(apart), F.lit(0.0))
-    statistic = F.try_divide(F.sum(square).over(whole) * span, F.col(m) * F.sum(energy).over(whole))
-    return [
-        {m: F.count(column).over(whole), mean: F.avg(column).over(whole), changing: varies(*extremes)},
-        {running: F.sum(F.col(column) - F.col(mean)).over(so_far), stride: F.col("pos") % span},
-        {energy: step**2 + F.when(F.lead(running).over(apart).isNull(), square).otherwise(0.0)},
-        {name: F.when(F.col(changing), statistic).otherwise(0.0)},
-    ]
+
+    def advance(sums: Column, pair: Column) -> Column:
+        running = F.coalesce(sums["leading"], zero)
+        step = running - sums["following"]
+        return F.struct(
+            *((sums[name] + pair[name]).alias(name) for name in ("leading", "following")),
+            (sums["squares"] + running * running).alias("squares"),
+            (sums["energy"] + step * step).alias("energy"),
+        )
+
+    start = F.struct(*(zero.alias(name) for name in ("leading", "following", "squares", "energy")))
+    statistic = F.aggregate(pairs, start, advance, lambda end: F.try_divide(end["squares"] * span, m * end["energy"]))
+    return F.when(varies(F.array_min(values), F.array_max(values), level), statistic).otherwise(0.0)

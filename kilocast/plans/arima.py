@@ -31,12 +31,9 @@ def seasonal_decomposition(spark: SparkSession, source: str) -> DataFrame:
 
 def differencing_order_selection(spark: SparkSession, source: str) -> DataFrame:
     """Test each daily series of 30 or more rows for stationarity, and choose how often to difference it."""
-    return (
-        with_differencing_order(read_daily(spark, source), DAILY.of("demand"))
-        .groupBy("zone_id")
-        .agg(F.count("*").alias("n"), *(F.first(name).alias(name) for name in ("kpss_level", "kpss_diff", "d")))
-        .where(F.col("n") >= arima.MIN_OBSERVATIONS)
-    )
+    gathered = F.count("*").alias("n"), in_order("times", "demand").alias("demands")
+    series = read_daily(spark, source).groupBy("zone_id").agg(*gathered).where(F.col("n") >= arima.MIN_OBSERVATIONS)
+    return with_differencing_order(series, "demands").select("zone_id", "n", "kpss_level", "kpss_diff", "d")
 
 
 def arima_candidate_report(spark: SparkSession, source: str) -> DataFrame:
