@@ -9,6 +9,7 @@ from pyspark import TaskContext
 
 from kilocast.operators.networks import model, shards, shared
 from kilocast.operators.networks.descent import Descent, Recipe
+from kilocast.operators.networks.layers import LAYERS, Room
 from kilocast.operators.networks.model import Network
 from kilocast.operators.networks.scoring import score_windows
 from kilocast.operators.series import Layout, with_position
@@ -267,3 +268,49 @@ def test_scoring_keeps_one_step_of_an_lstm_and_is_exact_also_where_gates_saturat
 def test_a_recurrent_network_steps_without_copying_its_states():
     window, units, batch_size = 20, 40, 128
     assert bytes_of_a_later_step(model.stacked_rnn(window, units), batch_size) < window * units * batch_size * 4 / 2
+
+
+@pytest.mark.parametrize(("kind", "blocks"), [("rnn", 1), ("lstm", 4)])
+def test_a_recurrent_layer_lays_out_its_arrays_for_the_first_batch_only(monkeypatch, kind, blocks):
+    random, room, asked, array = np.random.default_rng(0), Room(np.float64), [], Room.__call__
+    weights, x = random.normal(size=(2, 3 + 4 + 1, blocks * 4)), random.normal(size=(6, 2, 3, 5))
+
+    def step() -> list[np.ndarray]:
+        (y, backward), gradient = LAYERS[kind](weights, x, room), np.zeros_like(weights)
+        return [y.copy(), backward(np.ones_like(y), gradient, True).copy(), gradient]
+
+    first = step()
+    monkeypatch.setattr(Room, "__call__", lambda self, name, *shape: asked.append(name) or array(self, name, *shape))
+    assert all(map(np.array_equal, first, step())) and not asked
+
+
+def test_a_stack_of_lstms_keeps_each_step_in_one_piece_and_no_past_gradient_of_its_state():
+    random = np.random.default_rng(0)
+    weights, x = random.normal(size=(2, 3 + 4 + 1, 4 * 4)), random.normal(size=(6, 2, 3, 5))
+    y, backward = LAYERS["lstm"](weights, x, Room(np.float64))
+    for values in (*y, backward(np.ones_like(y), np.zeros_like(weights), True)):
+        first, end = np.lib.array_utils.byte_bounds(values)
+        assert end - first == values.nbytes
+
+
+@pytest.mark.parametrize("batch_size", [2, 3, 4, 32])
+def test_a_stack_of_lstms_has_the_errors_and_gradient_of_each_alone_also_for_tiny_batches(batch_size):
+    architecture = model.conv_lstm(30, taps=3)
+    parameters = np.array([architecture.initial_parameters(seed) for seed in range(3)])
+    examples = np.random.default_rng(0).normal(size=(3, architecture.window + 1, batch_size))
+    stack, alone = (Descent(architecture, RECIPE, own, own) for own in (parameters, parameters[1]))
+    assert np.array_equal(stack.errors(examples, with_gradient=True)[1], alone.errors(examples[1], with_gradient=True))
+    assert np.array_equal(stack.gradient[1], alone.gradient)
+
+
+def test_five_lstm_shards_per_core_train_as_one_stack_on_each(spark, monkeypatch):
+    cores, stacks, total = spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0), shards.Shards.total
+
+    def counting_total(self, work, parts=None):
+        return total(self, lambda shard: stacks.add(1) or work(shard), parts)
+
+    monkeypatch.setattr(shards.Shards, "total", counting_total)
+    recipe = replace(RECIPE, batch_size=32, min_shards=5 * cores)
+    with dealt(spark, recipe=recipe) as all_shards:
+        shared.train(Network.untrained(model.conv_lstm(4, taps=3, units=3), 1), all_shards, recipe, epochs=1)
+    assert 0 < stacks.value <= cores
